@@ -1,0 +1,176 @@
+"""Grow regression trees level by level.
+
+All nodes of a level, in all trees that are grown together, share the passes over the data, as in
+PLANET (Panda et al., VLDB 2009). Rows are never moved to their node: each pass routes them through
+the trees so far, and only the winning split of each node is collected.
+
+Rows whose label or features are not all finite are ignored.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Sequence
+from dataclasses import dataclass, replace
+
+from pyspark.sql import DataFrame, Row
+from pyspark.sql import functions as F
+
+from fitmill.errors import TrainingDataError
+from fitmill.functions.columns import constant_array
+from fitmill.operators.cleaning import keep_finite
+from fitmill.operators.trees.binning import bin_edges, binned_examples, search_examples
+from fitmill.operators.trees.model import DEFAULT_LIMITS, ROOT, Node, RegressionTree, TreeLimits
+from fitmill.operators.trees.scoring import route
+from fitmill.operators.trees.splits import best_binned_splits, best_exact_splits
+from fitmill.runtime import cached, local_table
+
+DEFAULT_MAX_BINS = 32
+
+
+@dataclass(frozen=True)
+class TreeSpec:
+    """One tree to grow: its limits, and the fold whose rows it must not see, if any."""
+
+    limits: TreeLimits = DEFAULT_LIMITS
+    held_out_fold: int | None = None
+
+
+def fit_exact_tree(
+    rows: DataFrame, features: Sequence[str], label: str, limits: TreeLimits = DEFAULT_LIMITS
+) -> RegressionTree:
+    """Grow a tree that tries every split point of every feature, in two passes per level.
+
+    A node is split, even at zero gain, unless it is at the depth limit, its label is constant or no
+    split leaves enough rows on both sides. No rows at all give a single leaf that predicts 0.
+    """
+    rows = keep_finite(rows, [*features, label])
+    n_rows, mean = rows.agg(F.count("*"), F.avg(label)).first()
+    tree = RegressionTree.of(features, [Node(ROOT, mean or 0.0, n_rows)])
+    with cached(search_examples(rows, n_rows, features, label)) as examples:
+        for depth in range(limits.max_depth):
+            if not any(_may_split(leaf, depth, limits) for leaf in tree.leaves):
+                break
+            routed, leaves = route(examples.withColumn("_tree", F.lit(0)), [tree], limits.max_depth - 1)
+            in_open_leaf = _where_leaf(routed, (_may_split(leaf, depth, limits) for _, leaf in leaves))
+            splits = best_exact_splits(in_open_leaf, ["_leaf"], limits.min_rows).collect()
+            tree = _grown(tree, [(leaves[split["_leaf"]][1], split, split.threshold) for split in splits])
+    return tree
+
+
+def best_split_by_feature(rows: DataFrame, features: Sequence[str], label: str, min_rows: int) -> DataFrame:
+    """Each feature's best single split and the variance it leaves (score); is_best marks the overall winner."""
+    rows = keep_finite(rows, [*features, label])
+    n_rows, variance = rows.agg(F.count("*"), F.var_pop(label)).first()
+    with cached(search_examples(rows, n_rows, features, label)) as examples:
+        splits = best_exact_splits(examples, [], min_rows, per_feature=True).collect()
+    splits.sort(key=lambda split: (split["rank"], split.feature))
+    return local_table(
+        rows.sparkSession,
+        (
+            (
+                features[split.feature],
+                split.threshold,
+                split.n_left,
+                n_rows - split.n_left,
+                max(0.0, variance - split.gain / n_rows),
+                place == 0,
+            )
+            for place, split in enumerate(splits)
+        ),
+        "feature string, threshold double, n_left bigint, n_right bigint, score double, is_best boolean",
+    )
+
+
+def fit_binned_tree(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    limits: TreeLimits = DEFAULT_LIMITS,
+    max_bins: int = DEFAULT_MAX_BINS,
+) -> RegressionTree:
+    """Grow a tree that splits only between bins, in one pass per level. Every split lowers the error."""
+    return fit_binned_trees(rows, features, label, [TreeSpec(limits)], max_bins=max_bins)[0]
+
+
+def fit_binned_trees(
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    specs: Sequence[TreeSpec],
+    fold: str | None = None,
+    max_bins: int = DEFAULT_MAX_BINS,
+) -> list[RegressionTree]:
+    """Grow one binned tree per spec, all in the same passes. ``fold`` names a column of fold numbers from 0."""
+    rows = keep_finite(rows, [*features, label]).withColumn("_fold", F.col(fold) if fold else F.lit(0))
+    folds = rows.groupBy("_fold").agg(F.count("*").alias("n"), F.sum(F.col(label).cast("double")).alias("sum")).collect()
+    trees = [RegressionTree.of(features, [_root_without(spec.held_out_fold, folds)]) for spec in specs]
+    n_rows, n_folds = sum(row.n for row in folds), max(row["_fold"] for row in folds) + 1
+    edges = bin_edges(rows, n_rows, features, max_bins)
+    with cached(binned_examples(rows, n_rows, features, label, edges, keep=["_fold"])) as examples:
+        for depth in range(max(spec.limits.max_depth for spec in specs)):
+            if all(tree.depth < depth for tree in trees):
+                break
+            trees = _grow_binned_level(examples, n_folds, edges, specs, trees, depth)
+    return trees
+
+
+def _root_without(held_out_fold: int | None, folds: Sequence[Row]) -> Node:
+    used = [row for row in folds if row["_fold"] != held_out_fold]
+    if not used:
+        raise TrainingDataError("No training row remains to fit a tree to")
+    n_rows = sum(row.n for row in used)
+    return Node(ROOT, sum(row["sum"] for row in used) / n_rows, n_rows)
+
+
+def _grow_binned_level(
+    examples: DataFrame,
+    n_folds: int,
+    edges: Sequence[Sequence[float]],
+    specs: Sequence[TreeSpec],
+    trees: Sequence[RegressionTree],
+    depth: int,
+) -> list[RegressionTree]:
+    """Split the leaves at one depth. Trees that see the same rows and agree so far are counted once."""
+    states = [(spec.held_out_fold, tree) for spec, tree in zip(specs, trees)]
+    distinct = [state for index, state in enumerate(states) if state not in states[:index]]
+    trees_of_fold = constant_array(
+        ([index for index, (held_out, _) in enumerate(distinct) if held_out != fold] for fold in range(n_folds)),
+        "array<int>",
+    )
+    routed, leaves = route(
+        examples.withColumn("_tree", F.explode(trees_of_fold[F.col("_fold")])),
+        [tree for _, tree in distinct],
+        max(spec.limits.max_depth for spec in specs) - 1,
+    )
+    in_open_leaf = _where_leaf(routed, (leaf.depth == depth for _, leaf in leaves))
+    splits = best_binned_splits(in_open_leaf, "_leaf", sorted({spec.limits.min_rows for spec in specs})).collect()
+
+    def splits_for(spec: TreeSpec, state: tuple) -> Iterable[tuple[Node, Row, float]]:
+        own_index = distinct.index(state)
+        for split in splits:
+            index, leaf = leaves[split["_leaf"]]
+            if index == own_index and split.min_rows == spec.limits.min_rows and _may_split(leaf, depth, spec.limits):
+                yield leaf, split, edges[split.feature][split.threshold]
+
+    return [_grown(tree, splits_for(spec, state)) for spec, state, tree in zip(specs, states, trees)]
+
+
+def _may_split(leaf: Node, depth: int, limits: TreeLimits) -> bool:
+    return leaf.depth == depth < limits.max_depth and leaf.n_rows >= 2 * limits.min_rows
+
+
+def _where_leaf(routed: DataFrame, is_wanted: Iterable[bool]) -> DataFrame:
+    return routed.where(constant_array(is_wanted, "boolean")[F.col("_leaf")])
+
+
+def _grown(tree: RegressionTree, splits: Iterable[tuple[Node, Row, float]]) -> RegressionTree:
+    """The tree with each given leaf split at the given threshold."""
+    nodes = list(tree.nodes.values())
+    for leaf, split, threshold in splits:
+        n_right = split.n_total - split.n_left
+        nodes += [
+            replace(leaf, feature=tree.features[split.feature], threshold=threshold),
+            Node(2 * leaf.node_id, split.sum_left / split.n_left, split.n_left),
+            Node(2 * leaf.node_id + 1, (split.sum_total - split.sum_left) / n_right, n_right),
+        ]
+    return RegressionTree.of(tree.features, nodes)

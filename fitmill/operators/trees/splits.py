@@ -1,0 +1,184 @@
+"""Score split points, and find the best one of many nodes at once.
+
+A split's *gain* is how much it lowers the sum of squared errors. The highest gain is the lowest
+row-weighted variance of the two sides, and needs only the count and label sum on each side.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from fitmill.functions.columns import constant_array, double_array
+from fitmill.operators.lookup import join_lookup
+from fitmill.operators.running_totals import running_totals
+
+# Gains are compared in steps of this share of the most that a split of the node could gain. Sums of
+# fractional labels depend on the order of adding, and that noise must not decide between equal splits.
+GAIN_RESOLUTION = 2.0**-46
+# A bin is ruled out only if it falls short of the best known gain by this many such steps.
+PRUNING_SLACK = 1024
+
+SPLIT_COLUMNS = ("feature", "threshold", "n_left", "sum_left", "n_total", "sum_total")
+
+
+def gain_sql(n_left: str = "n_left", sum_left: str = "sum_left") -> str:
+    """The gain of a split, in a form that gives the same bits when its sides are swapped."""
+    n_left, sum_left = f"double({n_left})", f"({sum_left})"
+    n_right, sum_right = f"(n_total - {n_left})", f"(sum_total - {sum_left})"
+    return f"try_divide(pow({sum_left} * {n_right} - {sum_right} * {n_left}, 2), {n_left} * {n_right} * n_total)"
+
+
+def label_totals_by_value(rows: DataFrame, features: Sequence[str], label: str) -> DataFrame:
+    """Per feature and distinct feature_value, the running totals of ``n``, ``sum`` and ``sum_sq`` of the label."""
+    y = F.col("_y")
+    values = rows.select(
+        F.col(label).cast("double").alias("_y"), F.posexplode(double_array(features)).alias("feature", "feature_value")
+    )
+    totals = running_totals(values, ["feature"], "feature_value", {"n": F.lit(1), "sum": y, "sum_sq": y * y})
+    return totals.withColumn("feature", constant_array(features, "string")[F.col("feature")])
+
+
+def score_all_splits(rows: DataFrame, features: Sequence[str], label: str, min_rows: int) -> DataFrame:
+    """Every midpoint of adjacent feature values that leaves ``min_rows`` on each side, with its score.
+
+    The score is the row-weighted mean of the label's population variance on the two sides.
+    """
+    squared_error = "sum_sq_total - sum_total * sum_total / n_total"
+    return (
+        label_totals_by_value(rows, features, label)
+        .where(f"least(n_upto, n_total - n_upto) >= {min_rows}")
+        .selectExpr(
+            "feature",
+            "(feature_value + next_value) / 2 AS threshold",
+            "n_upto AS n_left",
+            "n_total - n_upto AS n_right",
+            f"greatest(0d, {squared_error} - {gain_sql('n_upto', 'sum_upto')}) / n_total AS score",
+        )
+    )
+
+
+def best_binned_splits(examples: DataFrame, node: str, min_rows_options: Sequence[int]) -> DataFrame:
+    """For each node and each ``min_rows``, the split between two bins that gains most, if any gains.
+
+    ``threshold`` is the number of the last bin on the left. Only histograms are shuffled.
+    """
+    bins = _unpivot(examples, [node]).groupBy(node, "feature", "bin").agg(*_label_aggregates())
+    candidates = (
+        _with_running_sums(bins, [node], [node])
+        .selectExpr("*", "bin AS threshold", "n_before + n AS n_left", "sum_before + sum AS sum_left")
+        .withColumn("min_rows", F.explode(constant_array(min_rows_options, "int")))
+        .where(f"least(n_left, n_total - n_left) >= min_rows AND {gain_sql()} > gain_step")
+    )
+    return _best_per(candidates, [node, "min_rows"])
+
+
+def best_exact_splits(examples: DataFrame, node: Sequence[str], min_rows: int, per_feature: bool = False) -> DataFrame:
+    """For each node, the best of all midpoints of adjacent feature values, even if it gains nothing.
+
+    Sorting every feature of every node would shuffle the table many times over. Instead, a first
+    pass builds histograms and rules out each bin that provably holds no winner. A second pass looks
+    at the single values of the few bins that are left, each bin in a window of its own.
+
+    ``node`` names the columns that identify a node, and one whose label is constant is not split.
+    ``per_feature`` asks instead for a winner for every feature of every node.
+    """
+    contest = [*node, "feature"] if per_feature else list(node)
+    bin_key = [*node, "feature", "bin"]
+    values = _unpivot(examples, node)
+    bins = values.groupBy(*bin_key).agg(
+        *_label_aggregates(), F.expr("sum(y * y) AS sum_sq"), F.min("x").alias("x_low"), F.max("x").alias("x_high")
+    )
+    context = ["n_before", "sum_before", "n_total", "sum_total", "gain_step", "x_after"]
+    bins = _with_running_sums(bins, node, contest).where(F.lit(per_feature) | (F.col("y_range") > 0))
+    contenders = _contending_bins(bins, node, contest, min_rows).select(*bin_key, *context)
+
+    distinct_values = (
+        join_lookup(values, contenders, bin_key)
+        .groupBy(*bin_key, "x")
+        .agg(F.count("*").alias("n"), F.sum("y").alias("sum"), *(F.expr(f"max({name}) AS {name}") for name in context))
+    )
+    in_order = Window.partitionBy(*bin_key).orderBy("x")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    candidates = distinct_values.withColumns(
+        {
+            "n_left": F.col("n_before") + F.sum("n").over(so_far),
+            "sum_left": F.col("sum_before") + F.sum("sum").over(so_far),
+            "x_next": F.coalesce(F.lead("x").over(in_order), "x_after"),
+        }
+    ).where(f"least(n_left, n_total - n_left) >= {min_rows}")
+    # Between two neighbouring doubles there is no midpoint, and the upper one would not separate them.
+    threshold = "if((x + x_next) / 2 < x_next, (x + x_next) / 2, x) AS threshold"
+    return _best_per(candidates.selectExpr("*", threshold), contest)
+
+
+def _unpivot(examples: DataFrame, node: Sequence[str]) -> DataFrame:
+    """One row per example and feature, with the feature's number, bin and value ``x``, and the label ``y``."""
+    exploded = examples.select(*node, "_x", "_y", F.posexplode("_bins").alias("feature", "bin"))
+    return exploded.select(*node, "feature", "bin", F.expr("_x[feature] AS x"), F.expr("_y AS y"))
+
+
+def _label_aggregates() -> list[Column]:
+    return [F.expr(text) for text in ("count(*) AS n", "sum(y) AS sum", "min(y) AS y_low", "max(y) AS y_high")]
+
+
+def _with_running_sums(bins: DataFrame, node: Sequence[str], contest: Sequence[str]) -> DataFrame:
+    """Add what lies before each bin and in the whole node. A window holds one histogram, never rows."""
+    in_order = Window.partitionBy(*node, "feature").orderBy("bin")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    summed = bins.repartition(*contest).withColumns(
+        {
+            "n_before": F.coalesce(F.sum("n").over(earlier), F.lit(0)),
+            "sum_before": F.coalesce(F.sum("sum").over(earlier), F.lit(0.0)),
+            "n_total": F.sum("n").over(whole),
+            "sum_total": F.sum("sum").over(whole),
+            "y_range": F.max("y_high").over(whole) - F.min("y_low").over(whole),
+        }
+    )
+    return summed.selectExpr("*", f"n_total * pow(y_range / 2, 2) * {GAIN_RESOLUTION!r}d AS gain_step")
+
+
+def _contending_bins(bins: DataFrame, node: Sequence[str], contest: Sequence[str], min_rows: int) -> DataFrame:
+    """Keep the bins in or right after which the best split of their contest may lie.
+
+    The gain at a bin's end is known. A split inside it moves ``k`` of its ``n`` rows to the left,
+    and by the Cauchy-Schwarz inequality their labels add up to ``k`` times the bin's mean, give or
+    take ``sway = n * deviation / 2``. The gain is convex in the left side's count and sum, so over
+    that parallelogram it is highest at a corner.
+    """
+    # The small multiple of sum_sq covers what the subtraction can lose to cancellation.
+    sway = "sqrt(greatest(n * sum_sq - sum * sum, 0d) + 1e-10 * n * sum_sq) / 2"
+    corners = ", ".join(
+        gain_sql(f"n_before + {k}", f"sum_before + {k} * sum / n {sign} sway")
+        for k in ("k_fewest", "k_most")
+        for sign in "+-"
+    )
+    end_is_legal = f"least(n_before + n, n_total - n_before - n) >= {min_rows}"
+    bounded = bins.selectExpr(
+        "*",
+        f"{sway} AS sway",
+        f"greatest(1, {min_rows} - n_before) AS k_fewest",
+        f"least(n - 1, n_total - {min_rows} - n_before) AS k_most",
+    ).selectExpr(
+        "*",
+        f"if(x_low < x_high AND k_fewest <= k_most, greatest({corners}), null) AS gain_inside",
+        f"if({end_is_legal}, {gain_sql('n_before + n', 'sum_before + sum')}, null) AS gain_at_end",
+    )
+    return bounded.withColumns(
+        {
+            "x_after": F.lead("x_low").over(Window.partitionBy(*node, "feature").orderBy("bin")),
+            "gain_to_beat": F.max("gain_at_end").over(Window.partitionBy(*contest)),
+        }
+    ).where(f"greatest(gain_inside, gain_at_end) + {PRUNING_SLACK} * gain_step >= coalesce(gain_to_beat, 0d)")
+
+
+def _best_per(candidates: DataFrame, contest: Sequence[str]) -> DataFrame:
+    """The lowest ``rank``, or highest gain, of each contest; then the earlier feature and lower threshold."""
+    rank = f"if(gain_step > 0, -rint({gain_sql()} / gain_step), 0d) AS rank"
+    shown = ", ".join(name for name in SPLIT_COLUMNS if name not in contest)
+    winner = F.expr(f"min(struct({rank}, {shown})) AS winner")
+    best = candidates.groupBy(*contest).agg(winner).select(*contest, "winner.*")
+    return best.withColumn("gain", F.expr(gain_sql()))
