@@ -20,7 +20,7 @@ from fitmill.operators.lookup import join_lookup, join_on_keys
 from fitmill.operators.trees.binning import search_examples
 from fitmill.operators.trees.model import ROOT, TreeLimits
 from fitmill.operators.trees.reports import NODE_COLUMNS
-from fitmill.operators.trees.splits import GAIN_RESOLUTION, best_exact_splits
+from fitmill.operators.trees.splits import GAIN_NOISE, best_exact_splits
 from fitmill.runtime import cached, materialize
 
 # Tasks get this module's code along with their work, so executors need no installed copy.
@@ -104,17 +104,17 @@ def _grow_small_groups(rows: DataFrame, group: str, features: Sequence[str], lab
 def _best_split(x: np.ndarray, y: np.ndarray, min_rows: int) -> tuple[int, float] | None:
     """What ``best_exact_splits`` picks for one node whose features are the rows of ``x``."""
     n_total = len(y)
-    gain_step = n_total * (np.ptp(y) / 2) ** 2 * GAIN_RESOLUTION
     order = np.argsort(x, axis=1)
     values = np.take_along_axis(x, order, axis=1)
     n_left = np.arange(1.0, n_total)
     n_right = n_total - n_left
     is_legal = (values[:, :-1] < values[:, 1:]) & (np.minimum(n_left, n_right) >= min_rows)
-    if not gain_step or not is_legal.any():
+    if not np.ptp(y) or not is_legal.any():
         return None
     sum_left = np.cumsum(y[order[:, :-1]], axis=1)
     gain = (sum_left * n_right - (y.sum() - sum_left) * n_left) ** 2 / (n_left * n_right * n_total)
-    feature, place = divmod(int(np.argmax(np.where(is_legal, np.rint(gain / gain_step), -1))), n_total - 1)
+    tolerance = n_total * np.ptp(y) * np.abs(y).max() * GAIN_NOISE
+    feature, place = divmod(int(np.argmax(is_legal & (gain + tolerance >= gain[is_legal].max()))), n_total - 1)
     low, high = values[feature, place : place + 2]
     middle = (low + high) / 2
     return feature, middle if middle < high else low

@@ -63,7 +63,8 @@ def best_split_by_feature(rows: DataFrame, features: Sequence[str], label: str,
     n_rows, variance = rows.agg(F.count("*"), F.var_pop(label)).first()
     with cached(search_examples(rows, n_rows, features, label)) as examples:
         splits = best_exact_splits(examples, [], min_rows, per_feature=True).collect()
-    splits.sort(key=lambda split: (split["rank"], split.feature))
+    top = max((split.gain for split in splits), default=0)
+    winner = min((split.feature for split in splits if split.gain + split.tolerance >= top), default=None)
     return local_table(
         rows.sparkSession,
         (
@@ -73,9 +74,9 @@ def best_split_by_feature(rows: DataFrame, features: Sequence[str], label: str,
                 split.n_left,
                 n_rows - split.n_left,
                 max(0.0, variance - split.gain / n_rows),
-                place == 0,
+                split.feature == winner,
             )
-            for place, split in enumerate(splits)
+            for split in splits
         ),
         "feature string, threshold double, n_left bigint, n_right bigint, score double, is_best boolean",
     )

@@ -8,20 +8,22 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.functions.columns import constant_array, double_array
+from fitmill.functions.columns import constant_array, constant_array_sql, double_array, quoted
 from fitmill.operators.lookup import join_lookup
 from fitmill.operators.running_totals import running_totals
 
-# Gains are compared in steps of this share of the most that a split of the node could gain. Sums of
-# fractional labels depend on the order of adding, and that noise must not decide between equal splits.
-GAIN_RESOLUTION = 2.0**-46
-# A bin is ruled out only if it falls short of the best known gain by this many such steps.
-PRUNING_SLACK = 1024
+# Sums of fractional labels depend on the order of adding, and that noise must not decide between equal
+# splits. Two gains tie if they differ by less than this times the node's rows, label range and largest label.
+GAIN_NOISE = 2.0**-46
 
-SPLIT_COLUMNS = ("feature", "threshold", "n_left", "sum_left", "n_total", "sum_total")
+SPLIT_COLUMNS = ("feature", "threshold", "n_left", "sum_left", "n_total", "sum_total", "gain", "tolerance")
+
+_EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+_SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
+_WHOLE = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
 
 
 def gain_sql(n_left: str = "n_left", sum_left: str = "sum_left") -> str:
@@ -65,12 +67,17 @@ def best_binned_splits(examples: DataFrame, node: str, min_rows_options: Sequenc
 
     ``threshold`` is the number of the last bin on the left. Only histograms are shuffled.
     """
-    bins = _unpivot(examples, [node]).groupBy(node, "feature", "bin").agg(*_label_aggregates())
     candidates = (
-        _with_running_sums(bins, [node], [node])
-        .selectExpr("*", "bin AS threshold", "n_before + n AS n_left", "sum_before + sum AS sum_left")
-        .withColumn("min_rows", F.explode(constant_array(min_rows_options, "int")))
-        .where(f"least(n_left, n_total - n_left) >= min_rows AND {gain_sql()} > gain_step")
+        _histograms(_unpivot(examples, [node]), [node], contest=[node])
+        .selectExpr(
+            "*",
+            "bin AS threshold",
+            "n_before + n AS n_left",
+            "sum_before + sum AS sum_left",
+            f"{gain_sql('n_before + n', 'sum_before + sum')} AS gain",
+            f"explode({constant_array_sql(min_rows_options, 'int')}) AS min_rows",
+        )
+        .where("least(n_left, n_total - n_left) >= min_rows AND gain > tolerance")
     )
     return _best_per(candidates, [node, "min_rows"])
 
@@ -88,57 +95,55 @@ def best_exact_splits(examples: DataFrame, node: Sequence[str], min_rows: int, p
     contest = [*node, "feature"] if per_feature else list(node)
     bin_key = [*node, "feature", "bin"]
     values = _unpivot(examples, node)
-    bins = values.groupBy(*bin_key).agg(
-        *_label_aggregates(), F.expr("sum(y * y) AS sum_sq"), F.min("x").alias("x_low"), F.max("x").alias("x_high")
-    )
-    context = ["n_before", "sum_before", "n_total", "sum_total", "gain_step", "x_after"]
-    bins = _with_running_sums(bins, node, contest).where(F.lit(per_feature) | (F.col("y_range") > 0))
-    contenders = _contending_bins(bins, node, contest, min_rows).select(*bin_key, *context)
+    bins = _histograms(values, node, contest, "sum(y * y) AS sum_sq", "min(x) AS x_low", "max(x) AS x_high")
+    context = ["n_before", "sum_before", "n_total", "sum_total", "tolerance", "x_after"]
+    contenders = _contending_bins(bins if per_feature else bins.where("y_range > 0"), node, contest, min_rows)
 
     distinct_values = (
-        join_lookup(values, contenders, bin_key)
+        join_lookup(values, contenders.select(*bin_key, *context), bin_key)
         .groupBy(*bin_key, "x")
-        .agg(F.count("*").alias("n"), F.sum("y").alias("sum"), *(F.expr(f"max({name}) AS {name}") for name in context))
+        .agg(*map(F.expr, ["count(*) AS n", "sum(y) AS sum", *(f"max({name}) AS {name}" for name in context)]))
     )
-    in_order = Window.partitionBy(*bin_key).orderBy("x")
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    candidates = distinct_values.withColumns(
-        {
-            "n_left": F.col("n_before") + F.sum("n").over(so_far),
-            "sum_left": F.col("sum_before") + F.sum("sum").over(so_far),
-            "x_next": F.coalesce(F.lead("x").over(in_order), "x_after"),
-        }
+    candidates = distinct_values.selectExpr(
+        "*",
+        f"n_before + sum(n) {_over(bin_key, 'x', _SO_FAR)} AS n_left",
+        f"sum_before + sum(sum) {_over(bin_key, 'x', _SO_FAR)} AS sum_left",
+        f"coalesce(lead(x) {_over(bin_key, 'x')}, x_after) AS x_next",
     ).where(f"least(n_left, n_total - n_left) >= {min_rows}")
     # Between two neighbouring doubles there is no midpoint, and the upper one would not separate them.
-    threshold = "if((x + x_next) / 2 < x_next, (x + x_next) / 2, x) AS threshold"
-    return _best_per(candidates.selectExpr("*", threshold), contest)
+    threshold = "if((x + x_next) / 2 < x_next, (x + x_next) / 2, x)"
+    scored = candidates.selectExpr("*", f"{threshold} AS threshold", f"{gain_sql()} AS gain")
+    return _best_per(_best_per(scored, bin_key), contest)
 
 
 def _unpivot(examples: DataFrame, node: Sequence[str]) -> DataFrame:
     """One row per example and feature, with the feature's number, bin and value ``x``, and the label ``y``."""
-    exploded = examples.select(*node, "_x", "_y", F.posexplode("_bins").alias("feature", "bin"))
-    return exploded.select(*node, "feature", "bin", F.expr("_x[feature] AS x"), F.expr("_y AS y"))
-
-
-def _label_aggregates() -> list[Column]:
-    return [F.expr(text) for text in ("count(*) AS n", "sum(y) AS sum", "min(y) AS y_low", "max(y) AS y_high")]
-
-
-def _with_running_sums(bins: DataFrame, node: Sequence[str], contest: Sequence[str]) -> DataFrame:
-    """Add what lies before each bin and in the whole node. A window holds one histogram, never rows."""
-    in_order = Window.partitionBy(*node, "feature").orderBy("bin")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    summed = bins.repartition(*contest).withColumns(
-        {
-            "n_before": F.coalesce(F.sum("n").over(earlier), F.lit(0)),
-            "sum_before": F.coalesce(F.sum("sum").over(earlier), F.lit(0.0)),
-            "n_total": F.sum("n").over(whole),
-            "sum_total": F.sum("sum").over(whole),
-            "y_range": F.max("y_high").over(whole) - F.min("y_low").over(whole),
-        }
+    exploded = examples.selectExpr("*", "posexplode(_bins) AS (feature, bin)")
+    return exploded.selectExpr(*map(quoted, node), "feature", "bin", "_x[feature] AS x", "_y AS y")
+
+
+def _histograms(values: DataFrame, node: Sequence[str], contest: Sequence[str], *more_aggregates: str) -> DataFrame:
+    """Each bin's count ``n`` and label ``sum``, with the same for the bins before it and for the whole node.
+
+    The bins of one contest share a partition. A window over them holds a histogram, never rows.
+    """
+    aggregates = ["count(*) AS n", "sum(y) AS sum", "min(y) AS y_low", "max(y) AS y_high", *more_aggregates]
+    earlier, whole = (_over([*node, "feature"], "bin", frame) for frame in (_EARLIER, _WHOLE))
+    return (
+        values.groupBy(*node, "feature", "bin")
+        .agg(*map(F.expr, aggregates))
+        .repartition(*contest)
+        .selectExpr(
+            "*",
+            f"coalesce(sum(n) {earlier}, 0) AS n_before",
+            f"coalesce(sum(sum) {earlier}, 0) AS sum_before",
+            f"sum(n) {whole} AS n_total",
+            f"sum(sum) {whole} AS sum_total",
+            f"max(y_high) {whole} - min(y_low) {whole} AS y_range",
+            f"max(greatest(y_high, -y_low)) {whole} AS y_size",
+        )
+        .selectExpr("*", f"if(y_range > 0, n_total * y_range * y_size * {GAIN_NOISE!r}d, double('inf')) AS tolerance")
     )
-    return summed.selectExpr("*", f"n_total * pow(y_range / 2, 2) * {GAIN_RESOLUTION!r}d AS gain_step")
 
 
 def _contending_bins(bins: DataFrame, node: Sequence[str], contest: Sequence[str], min_rows: int) -> DataFrame:
@@ -157,28 +162,29 @@ def _contending_bins(bins: DataFrame, node: Sequence[str], contest: Sequence[str
         for sign in "+-"
     )
     end_is_legal = f"least(n_before + n, n_total - n_before - n) >= {min_rows}"
-    bounded = bins.selectExpr(
-        "*",
-        f"{sway} AS sway",
-        f"greatest(1, {min_rows} - n_before) AS k_fewest",
-        f"least(n - 1, n_total - {min_rows} - n_before) AS k_most",
-    ).selectExpr(
-        "*",
-        f"if(x_low < x_high AND k_fewest <= k_most, greatest({corners}), null) AS gain_inside",
-        f"if({end_is_legal}, {gain_sql('n_before + n', 'sum_before + sum')}, null) AS gain_at_end",
+    gain_at_end = f"if({end_is_legal}, {gain_sql('n_before + n', 'sum_before + sum')}, null)"
+    gain_inside = f"if(x_low < x_high AND k_fewest <= k_most, greatest({corners}), null)"
+    return (
+        bins.selectExpr(
+            "*",
+            f"{sway} AS sway",
+            f"greatest(1, {min_rows} - n_before) AS k_fewest",
+            f"least(n - 1, n_total - {min_rows} - n_before) AS k_most",
+            f"{gain_at_end} AS gain_at_end",
+            f"lead(x_low) {_over([*node, 'feature'], 'bin')} AS x_after",
+        )
+        .selectExpr("*", f"coalesce(max(gain_at_end) {_over(contest)}, 0) AS gain_to_beat")
+        .where(f"greatest({gain_inside}, gain_at_end) + 2 * tolerance >= gain_to_beat")
     )
-    return bounded.withColumns(
-        {
-            "x_after": F.lead("x_low").over(Window.partitionBy(*node, "feature").orderBy("bin")),
-            "gain_to_beat": F.max("gain_at_end").over(Window.partitionBy(*contest)),
-        }
-    ).where(f"greatest(gain_inside, gain_at_end) + {PRUNING_SLACK} * gain_step >= coalesce(gain_to_beat, 0d)")
 
 
 def _best_per(candidates: DataFrame, contest: Sequence[str]) -> DataFrame:
-    """The lowest ``rank``, or highest gain, of each contest; then the earlier feature and lower threshold."""
-    rank = f"if(gain_step > 0, -rint({gain_sql()} / gain_step), 0d) AS rank"
-    shown = ", ".join(name for name in SPLIT_COLUMNS if name not in contest)
-    winner = F.expr(f"min(struct({rank}, {shown})) AS winner")
-    best = candidates.groupBy(*contest).agg(winner).select(*contest, "winner.*")
-    return best.withColumn("gain", F.expr(gain_sql()))
+    """The highest gain of each contest; ties go to the earlier feature, then the lower threshold."""
+    columns = [quoted(name) for name in dict.fromkeys([*contest, *SPLIT_COLUMNS])]
+    tied = candidates.selectExpr(*columns, f"max(gain) {_over(contest)} AS top").where("gain + tolerance >= top")
+    ranked = tied.selectExpr(*columns, f"row_number() {_over(contest, 'feature, threshold')} AS place")
+    return ranked.where("place = 1").drop("place")
+
+
+def _over(partition: Sequence[str], order: str = "", frame: str = "") -> str:
+    return f"OVER (PARTITION BY {', '.join(map(quoted, partition))} {order and 'ORDER BY'} {order} {frame})"

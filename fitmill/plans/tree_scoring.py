@@ -25,7 +25,7 @@ def write_predictions_csv(spark: SparkSession, data_dir: str, output: Prediction
     output = output or PredictionFolder(scratch_folder(spark, "predictions"), mode="overwrite", per_model=True)
     requests = with_features(read_table(spark, data_dir, "trip_requests"))
     output.write(score_with_trees(requests, stored_trees(spark, data_dir)))
-    return output.read(spark).select("model_name", "id", DURATION)
+    return output.read(spark)
 
 
 def route_rows(spark: SparkSession, data_dir: str) -> DataFrame:

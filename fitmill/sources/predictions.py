@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from fitmill.errors import reading
 from fitmill.sources.csv_files import DIALECT, write_csv
@@ -31,6 +32,6 @@ class PredictionFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What a consumer of the files gets. Ids and names are never null, so an empty field is empty text."""
-        schema = ("model_name string, " if self.per_model else "") + "id string, trip_duration double"
+        schema = StructType.fromDDL(("model_name string, " if self.per_model else "") + "id string, trip_duration double")
         with reading(self.path):
-            return spark.read.options(**DIALECT).schema(schema).csv(self.path).fillna("")
+            return spark.read.options(**DIALECT).schema(schema).csv(self.path).select(*schema.names).fillna("")
