@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitmill.functions.columns import quoted
+
 MAX_BROADCAST_ROWS = 500_000
 SALTS = 64
 
@@ -21,17 +23,22 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
     head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows <= MAX_BROADCAST_ROWS:
         small = lookup.sparkSession.createDataFrame(head, lookup.schema)
-        return join_on_keys(rows, F.broadcast(small), on, how, [key for key in on if head[key].null_count])
+        return join_on_keys(rows, F.broadcast(small), on, how)
     salted = rows.withColumn("_salt", F.spark_partition_id() % SALTS)
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-    return join_on_keys(salted, copies.hint("merge"), [*on, "_salt"], how, on).drop("_salt")
+    return join_on_keys(salted, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+
 
+def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """An equi-join that keeps one copy of each key, and in which null matches null.
 
-def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str, nullable: Collection[str]) -> DataFrame:
-    """An equi-join that keeps one copy of each key, and in which the ``nullable`` keys match on null."""
+    Rows are paired by a hash of their keys, and the keys are then compared. Spark probes a broadcast
+    table by a single long several times faster than by a composite or null-safe key.
+    """
     aliases = {key: f"_right_{key}" for key in on}
-    same = [
-        F.col(key).eqNullSafe(F.col(alias)) if key in nullable else F.col(key) == F.col(alias)
-        for key, alias in aliases.items()
-    ]
-    return left.join(right.withColumnsRenamed(aliases), same, how).drop(*aliases.values())
+    types = dict(left.dtypes)
+    own, other = [quoted(key) for key in on], [f"CAST({quoted(aliases[key])} AS {types[key]})" for key in on]
+    same_hash = f"xxhash64({', '.join(own)}) = xxhash64({', '.join(other)})"
+    same_keys = [f"coalesce({a} = {b}, {a} IS NULL AND {b} IS NULL)" for a, b in zip(own, other)]
+    condition = F.expr(" AND ".join([same_hash, *same_keys]))
+    return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

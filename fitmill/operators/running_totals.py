@@ -67,9 +67,10 @@ def _with_slice(cells: DataFrame, cuts: list[dict]) -> DataFrame:
         pivot = F.get(pivots, path)
         is_below = (pivot["_group"] < group) | ((pivot["_group"] == group) & (pivot["_value"] < value))
         cells = cells.withColumn("_slice", 2 * path + F.when(is_below, 1).otherwise(0))
-    # No filter may sink below this point, or the two readers of the cells would not share a shuffle.
-    is_cut = group.isin(sorted({cut["_group"] for cut in cuts}))
-    return with_column_once(cells, "_is_cut", is_cut).drop("_group", "_value")
+    # Pasting the steps into one another would take exponential space, and a filter on _is_cut that
+    # sank to the scan would keep the two readers of the cells from sharing a shuffle.
+    is_cut = F.expr("_group IN (" + ", ".join({f"{cut['_group']}L": None for cut in cuts} or ["null"]) + ")")
+    return with_column_once(with_column_once(cells, "_slice", path), "_is_cut", is_cut).drop("_group", "_value")
 
 
 def _carry_across_cuts(
@@ -94,5 +95,5 @@ def _carry_across_cuts(
         carried[f"{name}_upto"] = F.col(f"{name}_upto") + F.coalesce(f"_{name}_earlier", F.lit(0))
         carried[f"{name}_total"] = F.coalesce(f"_{name}_whole", f"{name}_total")
     # Each cut borders two slices, so the carry table has at most 2 * MAX_CUTS rows.
-    joined = join_on_keys(totals, F.broadcast(carry), ["_slice", *keys], "left", nullable=keys)
+    joined = join_on_keys(totals, F.broadcast(carry), ["_slice", *keys], "left")
     return joined.withColumns(carried).select(*totals.columns)

@@ -71,7 +71,7 @@ def _grow_large_groups(
     right = "2 * node_id + 1, n_total - n_left, (sum_total - sum_left) / (n_total - n_left)"
     children = splits.select(group, F.expr(f"stack(2, {left}, {right}) AS (node_id, n_rows, prediction)"))
     rules = splits.select(*node, constant_array(features, "string")[F.col("feature")].alias("feature"), "threshold")
-    nodes = join_on_keys(roots.unionByName(children), rules, node, "left", nullable=[group])
+    nodes = join_on_keys(roots.unionByName(children), rules, node, "left")
     return nodes.withColumn("node_depth", F.length(F.bin("node_id")) - 1)
 
 

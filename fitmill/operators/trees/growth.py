@@ -9,6 +9,7 @@ Rows whose label or features are not all finite are ignored.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass, replace
 
@@ -51,8 +52,8 @@ def fit_exact_tree(
             if not any(_may_split(leaf, depth, limits) for leaf in tree.leaves):
                 break
             routed, leaves = route(examples.withColumn("_tree", F.lit(0)), [tree], limits.max_depth - 1)
-            in_open_leaf = _where_leaf(routed, (_may_split(leaf, depth, limits) for _, leaf in leaves))
-            splits = best_exact_splits(in_open_leaf, ["_leaf"], limits.min_rows).collect()
+            is_open = constant_array((_may_split(leaf, depth, limits) for _, leaf in leaves), "boolean")[F.col("_leaf")]
+            splits = best_exact_splits(routed.where(is_open), ["_leaf"], limits.min_rows).collect()
             tree = _grown(tree, [(leaves[split["_leaf"]][1], split, split.threshold) for split in splits])
     return tree
 
@@ -131,39 +132,40 @@ def _grow_binned_level(
     trees: Sequence[RegressionTree],
     depth: int,
 ) -> list[RegressionTree]:
-    """Split the leaves at one depth. Trees that see the same rows and agree so far are counted once."""
-    states = [(spec.held_out_fold, tree) for spec, tree in zip(specs, trees)]
-    distinct = [state for index, state in enumerate(states) if state not in states[:index]]
-    trees_of_fold = constant_array(
-        ([index for index, (held_out, _) in enumerate(distinct) if held_out != fold] for fold in range(n_folds)),
-        "array<int>",
-    )
-    routed, leaves = route(
-        examples.withColumn("_tree", F.explode(trees_of_fold[F.col("_fold")])),
-        [tree for _, tree in distinct],
-        max(spec.limits.max_depth for spec in specs) - 1,
-    )
-    in_open_leaf = _where_leaf(routed, (leaf.depth == depth for _, leaf in leaves))
-    splits = best_binned_splits(in_open_leaf, "_leaf", sorted({spec.limits.min_rows for spec in specs})).collect()
-
-    def splits_for(spec: TreeSpec, state: tuple) -> Iterable[tuple[Node, Row, float]]:
-        own_index = distinct.index(state)
-        for split in splits:
-            index, leaf = leaves[split["_leaf"]]
-            if index == own_index and split.min_rows == spec.limits.min_rows and _may_split(leaf, depth, spec.limits):
-                yield leaf, split, edges[split.feature][split.threshold]
+    """Split the leaves at one depth, in one pass.
 
-    return [_grown(tree, splits_for(spec, state)) for spec, state, tree in zip(specs, states, trees)]
+    Trees that differ by a fold or a limit mostly agree, the more so the larger the table. Leaves that
+    cover the same region therefore share their counting: the region's rows are taken from the first
+    such leaf only, in as few parts as its holders' held-out folds require.
+    """
+    open_leaves = [
+        (index, leaf) for index, tree in enumerate(trees) for leaf in tree.leaves if _may_split(leaf, depth, specs[index].limits)
+    ]
+    regions = defaultdict(list)
+    for node, (index, leaf) in enumerate(open_leaves):
+        regions[trees[index].region(leaf)].append((node, specs[index]))
+    parts: dict[tuple, int] = {}
+    part_by_fold = defaultdict(lambda: [None] * n_folds)
+    for holders in regions.values():
+        for fold in range(n_folds):
+            if nodes := tuple((node, spec.limits.min_rows) for node, spec in holders if spec.held_out_fold != fold):
+                part_by_fold[open_leaves[holders[0][0]]][fold] = parts.setdefault(nodes, len(parts))
+
+    counted_trees = constant_array(sorted({index for index, _ in part_by_fold}), "int")
+    n_steps = max(spec.limits.max_depth for spec in specs) - 1
+    routed, leaves = route(examples.withColumn("_tree", F.explode(counted_trees)), trees, n_steps)
+    part = constant_array(map(part_by_fold.get, leaves), "array<int>")[F.col("_leaf")][F.col("_fold")]
+    found = defaultdict(list)
+    for split in best_binned_splits(routed.withColumn("_part", part).dropna(subset="_part"), "_part", list(parts)).collect():
+        index, leaf = open_leaves[split.node]
+        found[index].append((leaf, split, edges[split.feature][split.threshold]))
+    return [_grown(tree, found[index]) for index, tree in enumerate(trees)]
 
 
 def _may_split(leaf: Node, depth: int, limits: TreeLimits) -> bool:
     return leaf.depth == depth < limits.max_depth and leaf.n_rows >= 2 * limits.min_rows
 
 
-def _where_leaf(routed: DataFrame, is_wanted: Iterable[bool]) -> DataFrame:
-    return routed.where(constant_array(is_wanted, "boolean")[F.col("_leaf")])
-
-
 def _grown(tree: RegressionTree, splits: Iterable[tuple[Node, Row, float]]) -> RegressionTree:
     """The tree with each given leaf split at the given threshold."""
     nodes = list(tree.nodes.values())

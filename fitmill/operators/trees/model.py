@@ -79,6 +79,11 @@ class RegressionTree:
     def children(self, node: Node) -> tuple[Node, Node]:
         return self.nodes[2 * node.node_id], self.nodes[2 * node.node_id + 1]
 
+    def region(self, node: Node) -> tuple:
+        """The way from the root to a node. Nodes of any trees with equal regions are reached by the same rows."""
+        ancestors = (self.nodes[node.node_id >> steps_up] for steps_up in range(1, node.depth + 1))
+        return node.node_id, *((ancestor.feature, ancestor.threshold) for ancestor in ancestors)
+
     def cut(self, max_depth: int) -> RegressionTree:
         """The tree that growing would have given under a lower depth limit."""
         above = [node for node in self.nodes.values() if node.depth < max_depth]

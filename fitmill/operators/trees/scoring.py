@@ -51,22 +51,28 @@ def score_with_trees(rows: DataFrame, trees: Mapping[str, RegressionTree]) -> Da
 
     The last two are null unless all features are finite, even those that the tree never asks for.
     """
-    names = constant_array(trees, "string")
-    return predict_by_index(rows.select("*", F.posexplode(names).alias("_tree", "model_name")), list(trees.values()))
+    scored = predict_with_each(rows, list(trees.values()))
+    return scored.withColumn("model_name", constant_array(trees, "string")[F.col("tree_index")]).drop("tree_index")
 
 
 def predict(rows: DataFrame, tree: RegressionTree) -> DataFrame:
     """Add one tree's prediction to each row, which keeps its own key and label."""
-    return predict_by_index(rows.withColumn("_tree", F.lit(0)), [tree]).drop("leaf_id")
+    return predict_with_each(rows, [tree]).drop("tree_index", "leaf_id")
 
 
-def predict_by_index(rows: DataFrame, trees: Sequence[RegressionTree]) -> DataFrame:
-    """Replace the column ``_tree``, an index into ``trees``, by that tree's leaf_id and prediction."""
+def predict_with_each(rows: DataFrame, trees: Sequence[RegressionTree], indices: Column | None = None) -> DataFrame:
+    """One row per input row and tree, with tree_index, leaf_id and prediction added.
+
+    ``indices`` is an array column that picks each row's trees; by default it gets all of them.
+    """
     features = all_features(trees)
-    routed, leaves = route(rows.withColumn("_x", F.when(all_finite(features), double_array(features))), trees)
+    indices = constant_array(range(len(trees)), "int") if indices is None else indices
+    inputs = with_column_once(rows, "_x", F.when(all_finite(features), double_array(features)))
+    routed, leaves = route(inputs.withColumn("_tree", F.explode(indices)), trees)
     leaf = F.when(F.col("_x").isNotNull(), F.col("_leaf"))
     return routed.withColumns(
         {
+            "tree_index": F.col("_tree"),
             "leaf_id": constant_array((node.node_id for _, node in leaves), "bigint")[leaf],
             "prediction": constant_array((node.prediction for _, node in leaves), "double")[leaf],
         }

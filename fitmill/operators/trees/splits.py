@@ -62,24 +62,32 @@ def score_all_splits(rows: DataFrame, features: Sequence[str], label: str, min_r
     )
 
 
-def best_binned_splits(examples: DataFrame, node: str, min_rows_options: Sequence[int]) -> DataFrame:
-    """For each node and each ``min_rows``, the split between two bins that gains most, if any gains.
+def best_binned_splits(examples: DataFrame, part: str, nodes_of_part: Sequence[Sequence[tuple[int, int]]]) -> DataFrame:
+    """For each node, the split between two bins that gains most, if any gains. Only histograms are shuffled.
 
-    ``threshold`` is the number of the last bin on the left. Only histograms are shuffled.
+    Nodes of different trees overlap, so the examples come in numbered parts that are counted once.
+    ``nodes_of_part`` gives the nodes that hold each part, as pairs of a number for the column ``node``
+    and the fewest rows allowed in a child. ``threshold`` is the number of the last bin on the left.
     """
+    holders = constant_array(
+        ([{"node": node, "min_rows": min_rows} for node, min_rows in nodes] for nodes in nodes_of_part),
+        "array<struct<node: int, min_rows: bigint>>",
+    )
+    merged = ["sum(n) AS n", "sum(sum) AS sum", "min(y_low) AS y_low", "max(y_high) AS y_high"]
+    bins = (
+        _count_bins(_unpivot(examples, [part]), [part])
+        .select("*", F.inline(holders[F.col(part)]))
+        .repartition("node")
+        .groupBy("node", "min_rows", "feature", "bin")
+        .agg(*map(F.expr, merged))
+    )
     candidates = (
-        _histograms(_unpivot(examples, [node]), [node], contest=[node])
-        .selectExpr(
-            "*",
-            "bin AS threshold",
-            "n_before + n AS n_left",
-            "sum_before + sum AS sum_left",
-            f"{gain_sql('n_before + n', 'sum_before + sum')} AS gain",
-            f"explode({constant_array_sql(min_rows_options, 'int')}) AS min_rows",
-        )
+        _with_running_sums(bins, ["node"])
+        .selectExpr("*", "bin AS threshold", "n_before + n AS n_left", "sum_before + sum AS sum_left")
+        .withColumn("gain", F.expr(gain_sql()))
         .where("least(n_left, n_total - n_left) >= min_rows AND gain > tolerance")
     )
-    return _best_per(candidates, [node, "min_rows"])
+    return _best_per(candidates, ["node"])
 
 
 def best_exact_splits(examples: DataFrame, node: Sequence[str], min_rows: int, per_feature: bool = False) -> DataFrame:
@@ -95,7 +103,8 @@ def best_exact_splits(examples: DataFrame, node: Sequence[str], min_rows: int, p
     contest = [*node, "feature"] if per_feature else list(node)
     bin_key = [*node, "feature", "bin"]
     values = _unpivot(examples, node)
-    bins = _histograms(values, node, contest, "sum(y * y) AS sum_sq", "min(x) AS x_low", "max(x) AS x_high")
+    counted = _count_bins(values, node, "sum(y * y) AS sum_sq", "min(x) AS x_low", "max(x) AS x_high")
+    bins = _with_running_sums(counted.repartition(*contest), node)
     context = ["n_before", "sum_before", "n_total", "sum_total", "tolerance", "x_after"]
     contenders = _contending_bins(bins if per_feature else bins.where("y_range > 0"), node, contest, min_rows)
 
@@ -122,28 +131,29 @@ def _unpivot(examples: DataFrame, node: Sequence[str]) -> DataFrame:
     return exploded.selectExpr(*map(quoted, node), "feature", "bin", "_x[feature] AS x", "_y AS y")
 
 
-def _histograms(values: DataFrame, node: Sequence[str], contest: Sequence[str], *more_aggregates: str) -> DataFrame:
-    """Each bin's count ``n`` and label ``sum``, with the same for the bins before it and for the whole node.
+def _count_bins(values: DataFrame, keys: Sequence[str], *more_aggregates: str) -> DataFrame:
+    """Each bin's count ``n`` and the sum and extremes of its labels."""
+    aggregates = ["count(*) AS n", "sum(y) AS sum", "min(y) AS y_low", "max(y) AS y_high", *more_aggregates]
+    return values.groupBy(*keys, "feature", "bin").agg(*map(F.expr, aggregates))
+
+
+def _with_running_sums(bins: DataFrame, node: Sequence[str]) -> DataFrame:
+    """Add what lies before each bin and in its whole node. A window holds a histogram, never rows.
 
-    The bins of one contest share a partition. A window over them holds a histogram, never rows.
+    If the node's label is constant, all its gains are noise, and the tolerance makes them all tie.
     """
-    aggregates = ["count(*) AS n", "sum(y) AS sum", "min(y) AS y_low", "max(y) AS y_high", *more_aggregates]
     earlier, whole = (_over([*node, "feature"], "bin", frame) for frame in (_EARLIER, _WHOLE))
-    return (
-        values.groupBy(*node, "feature", "bin")
-        .agg(*map(F.expr, aggregates))
-        .repartition(*contest)
-        .selectExpr(
-            "*",
-            f"coalesce(sum(n) {earlier}, 0) AS n_before",
-            f"coalesce(sum(sum) {earlier}, 0) AS sum_before",
-            f"sum(n) {whole} AS n_total",
-            f"sum(sum) {whole} AS sum_total",
-            f"max(y_high) {whole} - min(y_low) {whole} AS y_range",
-            f"max(greatest(y_high, -y_low)) {whole} AS y_size",
-        )
-        .selectExpr("*", f"if(y_range > 0, n_total * y_range * y_size * {GAIN_NOISE!r}d, double('inf')) AS tolerance")
+    summed = bins.selectExpr(
+        "*",
+        f"coalesce(sum(n) {earlier}, 0) AS n_before",
+        f"coalesce(sum(sum) {earlier}, 0) AS sum_before",
+        f"sum(n) {whole} AS n_total",
+        f"sum(sum) {whole} AS sum_total",
+        f"max(y_high) {whole} - min(y_low) {whole} AS y_range",
+        f"max(greatest(y_high, -y_low)) {whole} AS y_size",
     )
+    tolerance = f"if(y_range > 0, n_total * y_range * y_size * {GAIN_NOISE!r}d, double('inf'))"
+    return summed.withColumn("tolerance", F.expr(tolerance))
 
 
 def _contending_bins(bins: DataFrame, node: Sequence[str], contest: Sequence[str], min_rows: int) -> DataFrame:

@@ -10,11 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.errors import TrainingDataError
-from fitmill.functions.columns import constant_array
 from fitmill.operators.metrics.regression import regression_metrics
 from fitmill.operators.trees.growth import TreeSpec, fit_binned_trees
 from fitmill.operators.trees.model import RegressionTree, TreeLimits
-from fitmill.operators.trees.scoring import predict_by_index
+from fitmill.operators.trees.scoring import predict_with_each
 from fitmill.runtime import local_table
 
 
@@ -68,26 +67,21 @@ def cross_validate_tree(
     def tree_for(limits: TreeLimits, held_out_fold: int | None) -> RegressionTree:
         return grown[TreeSpec(replace(limits, max_depth=max_depth), held_out_fold)].cut(limits.max_depth)
 
-    trials = rows.withColumn("_setting", F.explode(constant_array(range(len(grid)), "int")))
-    scored = predict_by_index(
-        trials.withColumn("_tree", F.col("_setting") * n_folds + F.col(fold)),
-        [tree_for(limits, held) for limits in grid for held in folds],
-    )
-    results = {(row["_setting"], row[fold]): row for row in regression_metrics(scored, label, ["_setting", fold]).collect()}
-    if empty := [held for held in folds if (0, held) not in results]:
+    own_trees = F.sequence(F.col(fold) * len(grid), (F.col(fold) + 1) * len(grid) - 1)
+    trials = [(limits, held) for held in folds for limits in grid]
+    scored = predict_with_each(rows, [tree_for(*trial) for trial in trials], own_trees)
+    results = {trials[row.tree_index]: row for row in regression_metrics(scored, label, ["tree_index"]).collect()}
+    if empty := [held for held in folds if (grid[0], held) not in results]:
         raise TrainingDataError(f"Too few rows for {n_folds}-fold cross-validation: folds {empty} are empty")
-    fold_rmse = {limits: [results[index, held].rmse for held in folds] for index, limits in enumerate(grid)}
+    fold_rmse = {limits: [results[limits, held].rmse for held in folds] for limits in grid}
     best = min(grid, key=lambda limits: (fmean(fold_rmse[limits]), limits))
-    return CrossValidation([results[0, held].n_rows for held in folds], fold_rmse, best, tree_for(best, None))
+    return CrossValidation([results[best, held].n_rows for held in folds], fold_rmse, best, tree_for(best, None))
 
 
 def errors_by_depth(rows: DataFrame, tree: RegressionTree, label: str, is_holdout: Column, max_depth: int) -> DataFrame:
     """Training and holdout errors of the tree cut off at each depth from 0 to ``max_depth``, in one pass."""
     cuts = [tree.cut(depth) for depth in range(max_depth + 1)]
-    trials = rows.withColumn("is_holdout", is_holdout).withColumn(
-        "max_depth", F.explode(constant_array(range(len(cuts)), "int"))
-    )
-    scored = predict_by_index(trials.withColumn("_tree", F.col("max_depth")), cuts)
+    scored = predict_with_each(rows.withColumn("is_holdout", is_holdout), cuts).withColumnRenamed("tree_index", "max_depth")
     errors = (
         regression_metrics(scored, label, ["max_depth", "is_holdout"])
         .groupBy("max_depth")

@@ -47,6 +47,13 @@ def test_integers_too_close_for_a_double_stay_apart(spark, monkeypatch):
     assert sorted(totals.select("id", "n_upto").collect()) == [(2**60 + at, at + 1) for at in range(1000)]
 
 
+def test_the_most_cuts_allowed_still_give_a_workable_plan(spark, monkeypatch):
+    monkeypatch.setattr(module, "ROWS_PER_SLICE", 1)
+    n_rows = module.MAX_CUTS * (module.SAMPLES_PER_SLICE + 1)
+    totals = running_totals(spark.range(n_rows).selectExpr("id % 3 AS key", "id DIV 3 AS x"), ["key"], "x", {"n": F.lit(1)})
+    assert totals.agg(F.count_if(F.expr("n_upto = x + 1"))).first()[0] == n_rows
+
+
 def test_a_single_group_is_spread_over_many_tasks(spark, monkeypatch):
     monkeypatch.setattr(module, "ROWS_PER_SLICE", 500)
     session = spark.newSession()
