@@ -14,25 +14,15 @@ MARGIN_LIMIT = 500.0
 
 
 def all_finite(columns: Iterable[str]) -> Column:
-    """True where none of the numeric columns is null, NaN or infinite; otherwise false or null."""
-    return F.expr(" AND ".join(f"abs(double({quoted(name)})) < double('inf')" for name in columns) or "true")
+    """True where none of the numeric columns is null, NaN or infinite; otherwise false or null.
 
-
-def clip(value: Column, low: float, high: float) -> Column:
-    """Limit a value to a range. Unlike ``least`` and ``greatest`` alone, this keeps null as null."""
-    return F.when(value.isNotNull(), F.greatest(F.lit(low), F.least(F.lit(high), value)))
-
-
-def clipped_margin(margin: Column) -> Column:
-    """Log-odds limited to the range in which their exponential is finite."""
-    return clip(margin, -MARGIN_LIMIT, MARGIN_LIMIT)
+    Zero times a finite number is zero, and times any other it is NaN. On wide tables that one
+    product compiles and runs faster than a comparison per column.
+    """
+    return F.expr(" * ".join(["0d", *map(quoted, columns)]) + " = 0")
 
 
 def sigmoid(margin: Column) -> Column:
-    """The probability that belongs to the given log-odds."""
-    return 1.0 / (1.0 + F.exp(-clipped_margin(margin)))
-
-
-def log_loss(margin: Column, label: Column) -> Column:
-    """``ln(1 + exp(margin)) - label * margin``, in a form that overflows for no margin."""
-    return F.greatest(margin, F.lit(0.0)) - label * margin + F.log1p(F.exp(-F.abs(margin)))
+    """The probability that belongs to the given log-odds. Null stays null, which ``least`` alone would skip."""
+    clipped = F.greatest(F.lit(-MARGIN_LIMIT), F.least(F.lit(MARGIN_LIMIT), margin))
+    return F.when(margin.isNotNull(), 1.0 / (1.0 + F.exp(-clipped)))

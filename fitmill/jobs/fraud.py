@@ -22,7 +22,7 @@ from fitmill.domains.payments import (
 from fitmill.functions.numeric import sigmoid
 from fitmill.operators.logistic.descent import DEFAULT_RATE, DEFAULT_STEPS, fit_by_descent
 from fitmill.operators.logistic.fitting import fit_logistic
-from fitmill.operators.logistic.model import LogisticModel, label_by_margin, label_by_probability
+from fitmill.operators.logistic.model import LogisticModel, label_by_margin, label_by_probability, with_margin
 from fitmill.operators.metrics.classification import classification_metrics
 from fitmill.operators.metrics.ranking import roc_area
 from fitmill.operators.sampling import balanced_choice, split_name
@@ -77,7 +77,7 @@ def run_fraud_job(spark: SparkSession, path: str, recipe: FraudRecipe = STANDARD
     dataset = F.when(is_chosen, split_name(KEY, recipe.train_share, recipe.split_seed)).otherwise("unused")
     payments = payments.withColumns({"amount_scaled": scaler.scaled(), "dataset": dataset})
 
-    model = fit_logistic(payments.where("dataset = 'train'"), SCALED_FEATURES, LABEL, intercept=recipe.intercept)
+    model = fit_logistic(payments.where("dataset = 'train'"), SCALED_FEATURES, LABEL, intercept=recipe.intercept).model
     scored = with_prediction(payments, model)
     metrics = measure(scored.where("dataset = 'test'"), recipe.metrics)
     logger.info("Test metrics: %s", metrics)
@@ -98,8 +98,8 @@ def run_descent_job(
     payments = load_lines(lines, payment_layout, lines_folder).accepted
     payments = payments.withColumn("chosen", balanced_choice(payments, LABEL, "line_id", sample_seed))
 
-    model = fit_by_descent(payments.where("chosen"), DESCENT_FEATURES, LABEL, rate, steps)
-    scored = payments.withColumn("probability", sigmoid(model.margin()))
+    model = fit_by_descent(payments.where("chosen"), DESCENT_FEATURES, LABEL, rate, steps).model
+    scored = with_margin(payments, model).withColumn("probability", sigmoid(F.col("margin")))
     scored = scored.withColumn("prediction", label_by_probability(F.col("probability"), inclusive=True))
     metrics = {"train_accuracy": measure(scored.where("chosen"), ["accuracy"])["accuracy"]}
     logger.info("Training metrics: %s", metrics)
@@ -108,7 +108,7 @@ def run_descent_job(
 
 def with_prediction(payments: DataFrame, model: LogisticModel) -> DataFrame:
     """Add the model's margin, and the prediction of fraud where it is positive."""
-    return payments.withColumn("margin", model.margin()).withColumn("prediction", label_by_margin(F.col("margin")))
+    return with_margin(payments, model).withColumn("prediction", label_by_margin(F.col("margin")))
 
 
 def measure(scored: DataFrame, names: Sequence[str]) -> dict[str, float | None]:

@@ -30,7 +30,7 @@ def validate_at_true_rate(payments: DataFrame, recipe: FraudRecipe = STANDARD) -
     is_test = split_name(KEY, recipe.train_share, recipe.split_seed) == "test"
     is_chosen = balanced_choice(payments.where(~is_test), LABEL, KEY, recipe.sample_seed)
     payments = payments.withColumn("dataset", F.when(is_test, "test").when(is_chosen, "train").otherwise("unused"))
-    model = fit_logistic(payments.where("dataset = 'train'"), FEATURES, LABEL, intercept=recipe.intercept)
+    model = fit_logistic(payments.where("dataset = 'train'"), FEATURES, LABEL, intercept=recipe.intercept).model
     scored = with_prediction(payments, model)
     figures = measure(scored.where(is_test), ["positive_precision", "positive_recall", "auc"])
     return FraudRun(model, dict(zip(["fraud_precision", "fraud_recall", "auc"], figures.values())), scored)
@@ -72,14 +72,14 @@ def backtest_learners(payments: DataFrame, train_until: float = SECONDS_PER_DAY)
 
 
 def _fit_with_intercept(training: DataFrame) -> LogisticModel:
-    return fit_logistic(training, FEATURES, LABEL)
+    return fit_logistic(training, FEATURES, LABEL).model
 
 
 def _fit_without_intercept(training: DataFrame) -> LogisticModel:
     scaler = fit_scaler(training, "amount")
-    model = fit_logistic(training.withColumn("amount_scaled", scaler.scaled()), SCALED_FEATURES, LABEL, intercept=False)
-    return model.without_scaling("amount_scaled", scaler)
+    fit = fit_logistic(training.withColumn("amount_scaled", scaler.scaled()), SCALED_FEATURES, LABEL, intercept=False)
+    return fit.model.without_scaling("amount_scaled", scaler)
 
 
 def _fit_descent(training: DataFrame) -> LogisticModel:
-    return fit_by_descent(training, DESCENT_FEATURES, LABEL)
+    return fit_by_descent(training, DESCENT_FEATURES, LABEL).model

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import constant_array, quoted
@@ -31,9 +31,8 @@ def missing_values(rows: DataFrame) -> DataFrame:
     ``n_only_missing`` counts the rows that ``drop_incomplete`` would lose to this column alone. Rows
     are first counted by their pattern of gaps, so only the patterns are unfolded into columns.
     """
-    states = ", ".join(_state_sql(name, data_type) for name, data_type in rows.dtypes)
     no_rows = local_table(rows.sparkSession, [([_PRESENT] * len(rows.columns), 0)], "states array<int>, n bigint")
-    patterns = rows.groupBy(F.expr(f"array({states})").alias("states")).agg(F.count("*").alias("n")).union(no_rows)
+    patterns = rows.groupBy(_states(rows).alias("states")).agg(F.count("*").alias("n")).union(no_rows)
     cells = patterns.selectExpr("*", f"size(filter(states, state -> state >= {_NAN})) AS n_gaps").selectExpr(
         "n", "n_gaps", "posexplode(states) AS (position, state)"
     )
@@ -50,9 +49,13 @@ def missing_values(rows: DataFrame) -> DataFrame:
     )
 
 
-def _state_sql(name: str, data_type: str) -> str:
-    value = quoted(name)
-    cases = f"WHEN {value} IS NULL THEN {_NULL}"
-    if data_type in ("float", "double"):
-        cases += f" WHEN isnan({value}) THEN {_NAN} WHEN abs({value}) = double('inf') THEN {_INFINITE}"
-    return f"CASE {cases} ELSE {_PRESENT} END"
+def _states(rows: DataFrame) -> Column:
+    """The array of the states of a row's values. Most rows have no gap, which a cheap test tells."""
+    floats = [name for name, data_type in rows.dtypes if data_type in ("float", "double")]
+    values = [quoted(name) if name in floats else f"if({quoted(name)} IS NULL, null, 0d)" for name in rows.columns]
+    state = (
+        f"CASE WHEN x IS NULL THEN {_NULL} WHEN isnan(x) THEN {_NAN} "
+        f"WHEN abs(x) = double('inf') THEN {_INFINITE} ELSE {_PRESENT} END"
+    )
+    is_whole = f"abs({' + '.join(values)}) < double('inf')"
+    return F.expr(f"if({is_whole}, array_repeat({_PRESENT}, {len(values)}), transform(array({', '.join(values)}), x -> {state}))")

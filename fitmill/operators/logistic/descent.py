@@ -12,23 +12,15 @@ Turinici, 2001).
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator, Sequence
+from collections.abc import Sequence
 
 import numpy as np
-import pyarrow as pa
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from fitmill.functions.columns import constant_array, quoted
-from fitmill.functions.numeric import MARGIN_LIMIT, clipped_margin, log_loss, sigmoid
-from fitmill.operators.cleaning import keep_finite
-from fitmill.operators.logistic.model import LogisticModel, label_by_probability, with_own_margin
-from fitmill.runtime import cached, even_out
-
-# Tasks get this module's code along with their work, so executors need no installed copy.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
+from fitmill.functions.numeric import MARGIN_LIMIT
+from fitmill.operators.logistic.blocks import Blocks, dense_blocks
+from fitmill.operators.logistic.model import LogisticFit, LogisticModel
+from fitmill.runtime import local_table
 
 DEFAULT_RATE = 1e-4
 DEFAULT_STEPS = 100
@@ -36,68 +28,49 @@ DEFAULT_STEPS = 100
 # The largest gap between a forecast and the true weights that counts as none, relative to the weights.
 TOLERANCE = 1e-11
 MAX_STEPS_AHEAD = 128
-# Margins are computed for about this many pairs of row and weight vector at once, to stay in the CPU cache.
-MARGINS_PER_CHUNK = 32_768
-
-
-def descend(
-    rows: DataFrame,
-    features: Sequence[str],
-    label: str,
-    rates: Sequence[float] = (DEFAULT_RATE,),
-    steps: int = DEFAULT_STEPS,
-) -> tuple[int, list[list[LogisticModel]]]:
-    """The number of rows used and, for each rate, the models after 0, 1, ... ``steps`` steps.
-
-    Rows with a value that is not finite are ignored. Without rows, the weights stay zero.
-    """
-    columns = [*features, label]
-    rows = keep_finite(rows, columns).selectExpr(*(f"double({quoted(name)})" for name in columns))
-    n_rows = rows.count()
-    paths = [_Path(rate, steps, len(features)) for rate in rates]
-    with cached(even_out(rows, n_rows).mapInArrow(_pack_blocks, "block binary")) as blocks:
-        while n_rows and (unsettled := [path for path in paths if path.n_final < steps]):
-            forecasts = [path.forecast() for path in unsettled]
-            slopes = _sum_slopes(blocks, np.concatenate(forecasts)) / n_rows
-            ends = np.cumsum([len(forecast) for forecast in forecasts])
-            for path, forecast, own_slopes in zip(unsettled, forecasts, np.split(slopes, ends, axis=1)):
-                path.replay(forecast, *own_slopes)
-    return n_rows, [[LogisticModel(dict(zip(features, weights))) for weights in path.weights.tolist()] for path in paths]
 
 
 def fit_by_descent(
     rows: DataFrame, features: Sequence[str], label: str, rate: float = DEFAULT_RATE, steps: int = DEFAULT_STEPS
-) -> LogisticModel:
-    """The model after exactly ``steps`` steps at one learning rate."""
-    _, (path,) = descend(rows, features, label, [rate], steps)
-    return path[-1]
+) -> LogisticFit:
+    """The model after exactly ``steps`` steps. Without rows whose values are all finite, the weights stay zero."""
+    with dense_blocks(rows, features, label) as blocks:
+        (path,) = descend(blocks, [rate], steps)
+    return LogisticFit(LogisticModel(dict(zip(features, path[-1].tolist()))), blocks.n_rows)
 
 
 def learning_curves(
-    rows: DataFrame, features: Sequence[str], label: str, rates: Sequence[float], steps: int = DEFAULT_STEPS, every: int = 10
+    rows: DataFrame,
+    features: Sequence[str],
+    label: str,
+    rates: Sequence[float],
+    steps: int = DEFAULT_STEPS,
+    every: int = 10,
 ) -> DataFrame:
-    """The log_loss and train_accuracy for each rate after steps_done = 0, ``every``, ... ``steps`` steps."""
-    _, paths = descend(rows, features, label, rates, steps)
-    stops = range(0, steps + 1, every)
-    places = constant_array(
-        ({"rate": rate, "steps_done": stop} for rate in rates for stop in stops), "struct<rate: double, steps_done: int>"
-    )
-    models = [path[stop] for path in paths for stop in stops]
-    trials = keep_finite(rows, [*features, label]).withColumn("_model", F.explode(constant_array(range(len(models)), "int")))
-    margin, actual = F.col("margin"), F.col(label)
-    is_right = label_by_probability(sigmoid(margin), inclusive=True) == actual
-    return (
-        with_own_margin(trials, models, features, "_model")
-        .groupBy("_model")
-        .agg(
-            F.avg(log_loss(clipped_margin(margin), actual)).alias("log_loss"),
-            F.avg(is_right.cast("double")).alias("train_accuracy"),
-        )
-        .withColumn("place", places[F.col("_model")])
-        .select("place.*", "log_loss", "train_accuracy")
+    """The log_loss and train_accuracy at each rate after steps_done = 0, ``every``, ... ``steps`` steps."""
+    stops = [(rate, steps_done) for rate in rates for steps_done in range(0, steps + 1, every)]
+    with dense_blocks(rows, features, label) as blocks:
+        points = np.concatenate([path[::every] for path in descend(blocks, rates, steps)])
+        figures = _loss_and_accuracy(blocks, points).T.tolist() if blocks.n_rows else []
+    return local_table(
+        rows.sparkSession,
+        ((*stop, *own) for stop, own in zip(stops, figures)),
+        "rate double, steps_done int, log_loss double, train_accuracy double",
     )
 
 
+def descend(blocks: Blocks, rates: Sequence[float], steps: int) -> list[np.ndarray]:
+    """For each rate, a matrix whose rows are the weights after 0, 1, ... ``steps`` steps."""
+    paths = [_Path(rate, steps, blocks.n_features) for rate in rates]
+    while blocks.n_rows and (unsettled := [path for path in paths if path.n_final < steps]):
+        forecasts = [path.forecast() for path in unsettled]
+        slopes = _slopes(blocks, np.concatenate(forecasts))
+        ends = np.cumsum([len(forecast) for forecast in forecasts])
+        for path, forecast, own_slopes in zip(unsettled, forecasts, np.split(slopes, ends, axis=1)):
+            path.replay(forecast, *own_slopes)
+    return [path.weights for path in paths]
+
+
 class _Path:
     """The weights after each step at one rate: final up to step ``n_final``, and forecast beyond it."""
 
@@ -125,29 +98,22 @@ class _Path:
                 self.n_final += 1
 
 
-def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Store each batch as one dense matrix, so that later passes pay no conversion per row."""
-    for batch in batches:
-        matrix = np.stack([column.to_numpy() for column in batch.columns])
-        yield pa.record_batch({"block": pa.array([matrix.tobytes()], pa.binary())})
-
-
-def _sum_slopes(blocks: DataFrame, points: np.ndarray) -> np.ndarray:
-    """The log-loss's first and second derivative by each weight at each point, summed over all rows."""
-    n_points, n_features = points.shape
-    chunk_rows = max(1, MARGINS_PER_CHUNK // n_points)
-
-    def sum_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        gradient, curvature = np.zeros_like(points), np.zeros_like(points)
-        for block in (block for batch in batches for block in batch["block"]):
-            matrix = np.frombuffer(block.as_buffer()).reshape(n_features + 1, -1)
-            for start in range(0, matrix.shape[1], chunk_rows):
-                x, y = matrix[:-1, start : start + chunk_rows], matrix[-1, start : start + chunk_rows]
-                probability = 1 / (1 + np.exp(-np.clip(points @ x, -MARGIN_LIMIT, MARGIN_LIMIT)))
-                gradient += (probability - y) @ x.T
-                curvature += (probability * (1 - probability)) @ (x * x).T
-        yield pa.record_batch({"cell": np.arange(points.size), "gradient": gradient.ravel(), "curvature": curvature.ravel()})
-
-    partial_sums = blocks.mapInArrow(sum_partition, "cell bigint, gradient double, curvature double")
-    sums = partial_sums.groupBy("cell").agg(F.sum("gradient"), F.sum("curvature")).toArrow().sort_by("cell")
-    return np.stack([column.to_numpy().reshape(points.shape) for column in sums.columns[1:]])
+def _slopes(blocks: Blocks, points: np.ndarray) -> np.ndarray:
+    """At each row of weights, the mean log-loss's first and second derivative by each weight."""
+
+    def measure(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        probability = 1 / (1 + np.exp(-np.clip(points @ x.T, -MARGIN_LIMIT, MARGIN_LIMIT)))
+        return np.stack([(probability - y) @ x, (probability * (1 - probability)) @ (x * x)])
+
+    return blocks.mean(measure, (2, *points.shape))
+
+
+def _loss_and_accuracy(blocks: Blocks, points: np.ndarray) -> np.ndarray:
+    """At each row of weights, the mean log-loss, and the share of rows that are on their side of one half."""
+
+    def measure(x: np.ndarray, y: np.ndarray) -> np.ndarray:
+        margin = np.clip(points @ x.T, -MARGIN_LIMIT, MARGIN_LIMIT)
+        is_right = (1 / (1 + np.exp(-margin)) >= 0.5) == y
+        return np.stack([np.logaddexp(0, margin) - y * margin, is_right]).sum(axis=2)
+
+    return blocks.mean(measure, (2, len(points)))

@@ -10,37 +10,46 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.operators.cleaning import keep_finite
-from fitmill.operators.logistic.model import LogisticModel, with_own_margin
+from fitmill.operators.logistic.model import LogisticFit, LogisticModel, with_own_margin
 from fitmill.operators.sampling import require_both_classes
 from fitmill.operators.scaling import as_examples
-from fitmill.runtime import even_out, map_concurrently
+from fitmill.runtime import MIN_ROWS_PER_TASK, cached, map_concurrently
 
 # Tighter than Spark's defaults, which stop short of the lowest loss when the classes barely overlap.
 TOLERANCE = 1e-9
 MAX_ITERATIONS = 1000
 
 
-def fit_logistic(
-    rows: DataFrame, features: Sequence[str], label: str, *, intercept: bool = True, description: str = "the training set"
-) -> LogisticModel:
+def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, *, intercept: bool = True) -> LogisticFit:
     """The model with the lowest mean log-loss on the rows that have finite features and label 0 or 1.
 
-    A constant feature gets weight 0. ``description`` names the rows if a class is missing.
+    A constant feature gets weight 0.
     """
-    rows = keep_finite(rows, features).where(F.col(label).isin(0, 1))
-    sizes = require_both_classes(rows, label, description)
-    examples = even_out(as_examples(rows, features, label), sizes.n_positive + sizes.n_negative)
-    learner = LogisticRegression(family="binomial", fitIntercept=intercept, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
-    fitted = learner.fit(examples.withColumn("features", array_to_vector("features")))
-    return LogisticModel(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
+    with cached(_examples(rows, features, label)) as examples:
+        return _fit(examples, features, intercept, "the training set")
 
 
 def with_out_of_fold_margin(rows: DataFrame, features: Sequence[str], label: str, fold: str, n_folds: int) -> DataFrame:
-    """Add each row's margin under a model fitted to the other folds only."""
+    """Add each row's margin under a model fitted to the other folds only. The fits share one read of the rows."""
+    with cached(_examples(rows, features, label, keep=[fold])) as examples:
 
-    def fit_without(held_out: int) -> LogisticModel:
-        others = rows.where(F.col(fold) != held_out)
-        return fit_logistic(others, features, label, description=f"the training set of fold {held_out}")
+        def fit_without(held_out: int) -> LogisticModel:
+            others = examples.where(F.col(fold) != held_out)
+            return _fit(others, features, True, f"the training set of fold {held_out}").model
 
-    models = map_concurrently(rows.sparkSession, fit_without, range(n_folds))
+        models = map_concurrently(rows.sparkSession, fit_without, range(n_folds))
     return with_own_margin(rows, models, features, fold)
+
+
+def _examples(rows: DataFrame, features: Sequence[str], label: str, keep: Sequence[str] = ()) -> DataFrame:
+    return as_examples(keep_finite(rows, features).where(F.col(label).isin(0, 1)), features, label, keep)
+
+
+def _fit(examples: DataFrame, features: Sequence[str], intercept: bool, description: str) -> LogisticFit:
+    sizes = require_both_classes(examples, "label", description)
+    learner = LogisticRegression(family="binomial", fitIntercept=intercept, maxIter=MAX_ITERATIONS, tol=TOLERANCE)
+    # What a filter leaves of a large table lies in many nearly empty partitions, each a task per iteration.
+    compact = examples.coalesce(sizes.n_rows // MIN_ROWS_PER_TASK + 1)
+    fitted = learner.fit(compact.withColumn("features", array_to_vector("features")))
+    model = LogisticModel(dict(zip(features, fitted.coefficients.toArray().tolist())), fitted.intercept)
+    return LogisticFit(model, sizes.n_rows, fitted.summary.objectiveHistory[-1])

@@ -1,4 +1,4 @@
-"""A logistic model, and scoring with one or several. Scoring is a projection: no join and no shuffle."""
+"""A logistic model, and scoring with one or several. Scoring never shuffles the rows."""
 
 from __future__ import annotations
 
@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import constant_array, quoted, with_column_once
-from fitmill.functions.numeric import all_finite, log_loss, sigmoid
+from fitmill.functions.numeric import all_finite, sigmoid
 from fitmill.operators.scaling import Scaler
 from fitmill.operators.summaries import feature_means
 from fitmill.runtime import local_table
@@ -22,11 +22,6 @@ class LogisticModel:
     weights: Mapping[str, float]
     intercept: float = 0.0
 
-    def margin(self) -> Column:
-        """The margin; null unless every feature is finite, even one with weight 0."""
-        weights = [f"{weight!r}d" for weight in self.weights.values()]
-        return _margin(list(self.weights), weights, f"{self.intercept!r}d")
-
     def without_scaling(self, scaled_feature: str, scaler: Scaler) -> LogisticModel:
         """The same model restated on the raw column that ``scaler`` turned into ``scaled_feature``."""
         weights = dict(self.weights)
@@ -41,9 +36,19 @@ class LogisticModel:
         return [self.weights.get(name, 0.0) for name in features]
 
 
-def _margin(features: Sequence[str], weights_sql: Sequence[str], intercept_sql: str) -> Column:
-    terms = [f"{weight} * {quoted(name)}" for weight, name in zip(weights_sql, features)]
-    return F.when(all_finite(features), F.expr(" + ".join([intercept_sql, *terms])))
+@dataclass(frozen=True)
+class LogisticFit:
+    """A model with the number of rows that it was fitted to and, if the learner knows it, its mean log-loss."""
+
+    model: LogisticModel
+    n_rows: int
+    log_loss: float | None = None
+
+
+def with_margin(rows: DataFrame, model: LogisticModel) -> DataFrame:
+    """Add one model's margin. It is null unless every feature is finite, even one with weight 0."""
+    weights = [f"{weight}d" for weight in model.weights.values()]
+    return _with_margin(rows, list(model.weights), weights, f"{model.intercept}d")
 
 
 def with_margins(rows: DataFrame, models: Mapping[str, LogisticModel], features: Sequence[str]) -> DataFrame:
@@ -55,12 +60,22 @@ def with_margins(rows: DataFrame, models: Mapping[str, LogisticModel], features:
 def with_own_margin(rows: DataFrame, models: Sequence[LogisticModel], features: Sequence[str], index: str) -> DataFrame:
     """Add each row's margin under the model that its column ``index`` points to.
 
-    The weights travel as data, so the generated code is the same for any number of models.
+    The weights are broadcast as a table, so the generated code is the same for any number of models.
     """
-    table = constant_array(([*model.weight_list(features), model.intercept] for model in models), "array<double>")
-    *weights, intercept = (f"_terms[{position}]" for position in range(len(features) + 1))
-    with_terms = with_column_once(rows, "_terms", table[F.col(index)])
-    return with_column_once(with_terms, "margin", _margin(features, weights, intercept)).drop("_terms")
+    intercept, *weights = terms = [f"_term_{position}" for position in range(len(features) + 1)]
+    table = local_table(
+        rows.sparkSession,
+        ((number, model.intercept, *model.weight_list(features)) for number, model in enumerate(models)),
+        ", ".join([f"{quoted(index)} int not null", *(f"{term} double not null" for term in terms)]),
+    )
+    return _with_margin(rows.join(F.broadcast(table), index), features, weights, intercept).drop(*terms)
+
+
+def _with_margin(rows: DataFrame, features: Sequence[str], weights_sql: Sequence[str], intercept_sql: str) -> DataFrame:
+    """Any feature that is not finite leaves the sum not finite, so only the sum needs testing."""
+    terms = [f"{weight} * {quoted(name)}" for weight, name in zip(weights_sql, features)]
+    summed = with_column_once(rows, "margin", F.expr(" + ".join([intercept_sql, *terms])))
+    return summed.withColumn("margin", F.when(all_finite(["margin"]), F.col("margin")))
 
 
 def label_by_margin(margin: Column) -> Column:
@@ -79,15 +94,3 @@ def mean_gradients(rows: DataFrame, models: Mapping[str, LogisticModel], feature
     terms = residuals.selectExpr("model_name", *(f"_residual * {name} AS {name}" for name in map(quoted, features)))
     means = feature_means(terms, features, ["model_name"])
     return means.select("model_name", "feature", F.col("mean_value").alias("gradient"), "n_rows")
-
-
-def coefficient_table(rows: DataFrame, model: LogisticModel, label: str, *, intercept: bool) -> DataFrame:
-    """One row per term with its weight, next to the count of ``rows`` and the model's mean log-loss on them."""
-    scored = rows.withColumn("_margin", model.margin())
-    fit = scored.agg(F.count("_margin"), F.avg(log_loss(F.col("_margin"), F.col(label)))).first()
-    terms = ({"intercept": model.intercept} if intercept else {}) | dict(model.weights)
-    return local_table(
-        rows.sparkSession,
-        ((term, weight, *fit) for term, weight in terms.items()),
-        "term string, weight double, n_rows bigint, log_loss double",
-    )

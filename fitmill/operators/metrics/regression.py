@@ -7,8 +7,11 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitmill.operators.lookup import join_lookup
 from fitmill.operators.quantiles import distribution_quantile, value_distribution
 
+PILES_PER_PLACE = 16
+
 
 def regression_metrics(scored: DataFrame, label: str, keys: Sequence[str] = (), prediction: str = "prediction") -> DataFrame:
     """n_rows, mse, rmse, mae and r2 of the rows that have both a label and a prediction.
@@ -59,7 +62,19 @@ def largest_errors(
 ) -> DataFrame:
     """Each group's ``n_rows`` rows with the largest absolute error, numbered from 1 in error_rank.
 
-    Spark applies the limit within each task before it shuffles, so no group is ever gathered whole.
+    A first pass takes the largest error in each of many piles of a group's rows. The ``n_rows``-th
+    largest of those is a floor for the result, so the second pass sorts only the few rows that reach
+    it. Should many tie there, Spark applies the limit within each task before it shuffles.
     """
-    worst_first = Window.partitionBy(*keys).orderBy(F.abs(F.col(prediction) - F.col(label)).desc(), *tie_breakers)
-    return scored.withColumn("error_rank", F.row_number().over(worst_first)).where(F.col("error_rank") <= n_rows)
+    error = F.abs(F.col(prediction) - F.col(label))
+    pile = F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(PILES_PER_PLACE * n_rows))
+    floors = (
+        scored.select(*keys, pile.alias("_pile"), error.alias("_error"))
+        .groupBy(*keys, "_pile")
+        .agg(F.max("_error").alias("_error"))
+        .groupBy(*keys)
+        .agg(F.get(F.sort_array(F.collect_list("_error"), asc=False), n_rows - 1).alias("_floor"))
+    )
+    contenders = join_lookup(scored, floors, keys).where(error >= F.coalesce("_floor", F.lit(0))).drop("_floor")
+    worst_first = Window.partitionBy(*keys).orderBy(error.desc(), *tie_breakers)
+    return contenders.withColumn("error_rank", F.row_number().over(worst_first)).where(F.col("error_rank") <= n_rows)

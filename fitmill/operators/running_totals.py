@@ -13,7 +13,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fitmill.functions.columns import constant_array, with_column_once
+from fitmill.functions.columns import constant_array, quoted
 from fitmill.operators.lookup import join_on_keys
 
 ROWS_PER_SLICE = 65_536
@@ -36,7 +36,8 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, measures: M
     cells = rows.groupBy(*keys, order).agg(*(F.sum(value).alias(name) for name, value in measures.items()))
     cells = _with_slice(cells.withColumns(sort_key), cuts)
 
-    in_order = Window.partitionBy("_slice", *keys).orderBy(order)
+    # _run adds nothing to the other keys, but as a leading long it settles most comparisons of the sort.
+    in_order = Window.partitionBy("_run", "_slice", *keys).orderBy(order)
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     totals = cells.drop("_is_cut").select(
@@ -47,7 +48,7 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, measures: M
     )
     if cuts:
         totals = _carry_across_cuts(totals, cells.where("_is_cut"), keys, order, list(measures))
-    return totals.drop("_slice")
+    return totals.drop("_run", "_slice")
 
 
 def _sample_cuts(rows: DataFrame, sort_key: Mapping[str, Column]) -> list[dict]:
@@ -67,10 +68,12 @@ def _with_slice(cells: DataFrame, cuts: list[dict]) -> DataFrame:
         pivot = F.get(pivots, path)
         is_below = (pivot["_group"] < group) | ((pivot["_group"] == group) & (pivot["_value"] < value))
         cells = cells.withColumn("_slice", 2 * path + F.when(is_below, 1).otherwise(0))
-    # Pasting the steps into one another would take exponential space, and a filter on _is_cut that
-    # sank to the scan would keep the two readers of the cells from sharing a shuffle.
-    is_cut = F.expr("_group IN (" + ", ".join({f"{cut['_group']}L": None for cut in cuts} or ["null"]) + ")")
-    return with_column_once(with_column_once(cells, "_slice", path), "_is_cut", is_cut).drop("_group", "_value")
+    # One generator hides all of the above from the optimizer. It would otherwise paste the steps into one
+    # another, which takes exponential space, and prune the cells differently for each of their two readers,
+    # which then could not share a shuffle.
+    cut_groups = ", ".join(sorted({f"{cut['_group']}L" for cut in cuts})) or "null"
+    kept = ", ".join(quoted(name) for name in cells.columns if name not in ("_group", "_value"))
+    return cells.selectExpr(f"inline(array(struct({kept}, _group ^ _slice AS _run, _group IN ({cut_groups}) AS _is_cut)))")
 
 
 def _carry_across_cuts(

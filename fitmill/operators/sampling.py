@@ -27,6 +27,10 @@ class ClassSizes:
     n_positive: int
     n_negative: int
 
+    @property
+    def n_rows(self) -> int:
+        return self.n_positive + self.n_negative
+
 
 def count_classes(rows: DataFrame, label: str) -> DataFrame:
     """One row with n_rows, n_positive (label 1) and n_negative (label 0)."""

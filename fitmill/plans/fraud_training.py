@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.domains.payments import DESCENT_FEATURES, FEATURES, KEY, LABEL, SCALED_FEATURES, usable_payments
 from fitmill.jobs.fraud_validation import backtest_learners, cross_validate_fraud, validate_at_true_rate
-from fitmill.operators.logistic.descent import descend, learning_curves
+from fitmill.operators.logistic.descent import fit_by_descent, learning_curves
 from fitmill.operators.logistic.fitting import fit_logistic
-from fitmill.operators.logistic.model import coefficient_table
+from fitmill.operators.logistic.model import LogisticFit
 from fitmill.operators.scaling import fit_scaler
 from fitmill.runtime import local_table, with_constants
 from fitmill.sources.tables import read_table
@@ -20,22 +22,23 @@ TRIAL_RATES = (1e-5, 1e-4, 1e-3)
 def logistic_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of unpenalized logistic regression with an intercept, fitted to all usable payments."""
     payments = usable_payments(read_table(spark, data_dir, "card_transactions"))
-    return coefficient_table(payments, fit_logistic(payments, FEATURES, LABEL), LABEL, intercept=True)
+    fit = fit_logistic(payments, FEATURES, LABEL)
+    return _term_table(spark, {"intercept": fit.model.intercept, **fit.model.weights}, fit)
 
 
 def logistic_fit_no_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights of logistic regression through the origin, with the amount standardized."""
     payments = usable_payments(read_table(spark, data_dir, "card_transactions"))
     payments = payments.withColumn("amount_scaled", fit_scaler(payments, "amount").scaled())
-    model = fit_logistic(payments, SCALED_FEATURES, LABEL, intercept=False)
-    return coefficient_table(payments, model, LABEL, intercept=False)
+    fit = fit_logistic(payments, SCALED_FEATURES, LABEL, intercept=False)
+    return _term_table(spark, fit.model.weights, fit)
 
 
 def logistic_fit_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """The weights after 100 steps of full-batch gradient descent over all usable payments, if there are any."""
     payments = usable_payments(read_table(spark, data_dir, "card_transactions"))
-    n_rows, (path,) = descend(payments, DESCENT_FEATURES, LABEL)
-    rows = [(feature, weight, n_rows) for feature, weight in path[-1].weights.items()] if n_rows else []
+    fit = fit_by_descent(payments, DESCENT_FEATURES, LABEL)
+    rows = [(feature, weight, fit.n_rows) for feature, weight in fit.model.weights.items()] if fit.n_rows else []
     return local_table(spark, rows, "feature string, weight double, n_rows bigint")
 
 
@@ -62,3 +65,8 @@ def fraud_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
 def fraud_learner_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The three learners side by side, each trained on the first day and tested on the later payments."""
     return backtest_learners(read_table(spark, data_dir, "card_transactions"))
+
+
+def _term_table(spark: SparkSession, terms: Mapping[str, float], fit: LogisticFit) -> DataFrame:
+    rows = ((term, weight, fit.n_rows, fit.log_loss) for term, weight in terms.items())
+    return local_table(spark, rows, "term string, weight double, n_rows bigint, log_loss double")

@@ -23,7 +23,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 MIN_ROWS_PER_TASK = 16_000
 EVEN_OUT_BELOW_ROWS_PER_CORE = 250_000
-MAX_CONCURRENT_JOBS = 8
+# Each concurrent fit caches a working set of its own.
+MAX_CONCURRENT_JOBS = 3
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from fitmill.functions.calendar import calendar_parts
 from fitmill.functions.columns import constant_array, with_column_once
 from fitmill.functions.geo import haversine_km
-from fitmill.functions.numeric import all_finite, log_loss, sigmoid
+from fitmill.functions.numeric import all_finite, sigmoid
 from fitmill.functions.parsing import parse_clock_time, parse_numbers
 from fitmill.runtime import local_table
 
@@ -62,13 +62,8 @@ def test_sigmoid_clips_extremes_and_keeps_null(spark):
     assert evaluate(spark, "z double", margins, sigmoid(F.col("z"))) == [0.5, 1.0, pytest.approx(math.exp(-500), rel=1e-12, abs=0), None]
 
 
-def test_log_loss_does_not_overflow(spark):
-    rows = [(0.0, 1), (1e6, 1), (1e6, 0), (-1e6, 1)]
-    assert evaluate(spark, "z double, y int", rows, log_loss(F.col("z"), F.col("y"))) == [math.log(2), 0.0, 1e6, 1e6]
-
-
 def test_all_finite_takes_any_column_name(spark):
-    rows = [(1.0, 1), (math.nan, 1), (-math.inf, 1), (1.0, None)]
+    rows = [(-1.7e308, 2**30), (math.nan, 1), (-math.inf, 1), (1.0, None)]
     assert local_table(spark, rows, "`a b` double, `c.d` int").where(all_finite(["a b", "c.d"])).count() == 1
 
 

@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 
 from fitmill.errors import TrainingDataError
 from fitmill.operators.logistic import descent
+from fitmill.operators.logistic.blocks import dense_blocks
 from fitmill.operators.logistic.descent import descend, fit_by_descent
 from fitmill.operators.logistic.fitting import fit_logistic, with_out_of_fold_margin
-from fitmill.operators.logistic.model import LogisticModel, label_by_probability, mean_gradients, with_margins
+from fitmill.operators.logistic.model import LogisticModel, label_by_probability, mean_gradients, with_margin, with_margins
 from fitmill.operators.scaling import Scaler
 from fitmill.runtime import local_table
 from tests.brute_force import descent_path, log_loss, lowest_log_loss, sigmoid
@@ -46,16 +47,18 @@ def variants():
 @pytest.mark.parametrize("variant", variants())
 def test_a_fit_reaches_the_lowest_loss(spark, variant, intercept):
     x, y = variants()[variant]
-    model = fit_logistic(examples(spark, x, y), FEATURES, "label", intercept=intercept)
-    assert intercept or model.intercept == 0
-    assert log_loss(x @ model.weight_list(FEATURES) + model.intercept, y) < lowest_log_loss(x, y, intercept) + 1e-5
+    fit = fit_logistic(examples(spark, x, y), FEATURES, "label", intercept=intercept)
+    loss = log_loss(x @ fit.model.weight_list(FEATURES) + fit.model.intercept, y)
+    assert intercept or fit.model.intercept == 0
+    assert loss < lowest_log_loss(x, y, intercept) + 1e-5
+    assert (fit.n_rows, fit.log_loss) == pytest.approx((len(y), loss))
 
 
 @pytest.mark.parametrize("intercept", [True, False])
 def test_a_constant_feature_gets_no_weight(spark, intercept):
     x, y = overlapping_classes()
     x[:, 1] = 0.1
-    assert fit_logistic(examples(spark, x, y), FEATURES, "label", intercept=intercept).weights["b"] == 0
+    assert fit_logistic(examples(spark, x, y), FEATURES, "label", intercept=intercept).model.weights["b"] == 0
 
 
 def test_a_fit_needs_both_classes_among_the_usable_rows(spark):
@@ -74,7 +77,7 @@ def test_one_step_follows_the_mean_gradient(spark):
     rows = examples(spark, [[1, 2, 0], [3, -2, 0]], [1, 0])
     gradients = mean_gradients(rows, {"zero": LogisticModel({})}, FEATURES, "label").collect()
     assert_same_rows(gradients, [("zero", "a", 0.5, 2), ("zero", "b", -1.0, 2), ("zero", "c", 0.0, 2)])
-    assert fit_by_descent(rows, FEATURES, "label", steps=1).weights == pytest.approx({"a": -5e-5, "b": 1e-4, "c": 0})
+    assert fit_by_descent(rows, FEATURES, "label", steps=1).model.weights == pytest.approx({"a": -5e-5, "b": 1e-4, "c": 0})
 
 
 @pytest.mark.parametrize(("rates", "steps"), [((1e-5, 1e-4, 1e-3), 100), ((1e-4,), 300), ((0.02, 50.0), 12)])
@@ -82,16 +85,16 @@ def test_descent_takes_the_same_steps_as_a_plain_loop(spark, rates, steps):
     """The last rates are far too high, so the weights jump about and forecasts fail."""
     x, y = overlapping_classes()
     rows = examples(spark, np.vstack([x, [math.inf, 0, 0]]), [*y, 1])
-    n_rows, paths = descend(rows, FEATURES, "label", rates, steps)
-    assert n_rows == len(y)
+    with dense_blocks(rows, FEATURES, "label") as blocks:
+        paths = descend(blocks, rates, steps)
+    assert blocks.n_rows == len(y)
     for rate, path in zip(rates, paths, strict=True):
-        found = [model.weight_list(FEATURES) for model in path]
-        np.testing.assert_allclose(found, descent_path(x, y, rate, steps), rtol=1e-8, atol=1e-14)
+        np.testing.assert_allclose(path, descent_path(x, y, rate, steps), rtol=1e-8, atol=1e-14)
 
 
 def test_a_hundred_steps_take_about_ten_passes(spark, monkeypatch):
-    passes, measure = [], descent._sum_slopes
-    monkeypatch.setattr(descent, "_sum_slopes", lambda *args: passes.append(1) or measure(*args))
+    passes, measure = [], descent._slopes
+    monkeypatch.setattr(descent, "_slopes", lambda *args: passes.append(1) or measure(*args))
     fit_by_descent(examples(spark, *overlapping_classes()), FEATURES, "label")
     assert len(passes) <= 12
 
@@ -100,7 +103,7 @@ def test_a_margin_needs_every_feature_even_one_without_weight(spark):
     rows = local_table(spark, [(1, 2.0, 5.0), (2, 2.0, None), (3, 2.0, math.inf)], "id int, a double, b double")
     model = LogisticModel({"a": -3.0, "b": 0.0}, 1.0)
     expected = [(1, -5.0), (2, None), (3, None)]
-    assert_same_rows(rows.select("id", model.margin()).collect(), expected)
+    assert_same_rows(with_margin(rows, model).select("id", "margin").collect(), expected)
     assert_same_rows(with_margins(rows, {"m": model}, ["a", "b"]).select("id", "margin").collect(), expected)
     assert with_margins(rows, {}, ["a", "b"]).isEmpty()
 
