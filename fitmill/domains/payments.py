@@ -30,13 +30,16 @@ payment_layout = QuotedLayout(n_skipped=1, numbers=(*DESCENT_FEATURES, LABEL))
 HEADER_ALIASES = {"time": "time_sec", "class": LABEL}
 
 
-def load_payment_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Parse headed CSV files once, into a scratch table. Files without a txn_id column get their rows numbered."""
+def load_complete_payments(spark: SparkSession, path: str) -> DataFrame:
+    """Parse headed CSV files once, into a scratch table of the complete payments.
+
+    Files without a txn_id column get their rows numbered.
+    """
     payments = read_csv(spark, path, SCHEMAS["card_transactions"], aliases=HEADER_ALIASES, optional=[KEY])
     if KEY not in payments.columns:
         payments = payments.withColumn(KEY, F.monotonically_increasing_id())
     with reading(path):
-        return materialize(payments, "payments")
+        return materialize(complete_payments(payments), "payments")
 
 
 def stored_models(spark: SparkSession, data_dir: str) -> dict[str, LogisticModel]:

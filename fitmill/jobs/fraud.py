@@ -15,8 +15,7 @@ from fitmill.domains.payments import (
     LABEL,
     SAMPLE_SEED,
     SCALED_FEATURES,
-    complete_payments,
-    load_payment_csv,
+    load_complete_payments,
     payment_layout,
 )
 from fitmill.functions.numeric import sigmoid
@@ -27,6 +26,7 @@ from fitmill.operators.metrics.classification import classification_metrics
 from fitmill.operators.metrics.ranking import roc_area
 from fitmill.operators.sampling import balanced_choice, split_name
 from fitmill.operators.scaling import fit_scaler
+from fitmill.runtime import cached
 from fitmill.sources.lines import load_lines
 
 logger = logging.getLogger(__name__)
@@ -71,7 +71,7 @@ def run_fraud_job(spark: SparkSession, path: str, recipe: FraudRecipe = STANDARD
 
     The metrics describe the roughly even mix of the balanced sample, not the true fraud rate.
     """
-    payments = complete_payments(load_payment_csv(spark, path))
+    payments = load_complete_payments(spark, path)
     is_chosen = balanced_choice(payments, LABEL, KEY, recipe.sample_seed)
     scaler = fit_scaler(payments, "amount")
     dataset = F.when(is_chosen, split_name(KEY, recipe.train_share, recipe.split_seed)).otherwise("unused")
@@ -113,7 +113,8 @@ def with_prediction(payments: DataFrame, model: LogisticModel) -> DataFrame:
 
 def measure(scored: DataFrame, names: Sequence[str]) -> dict[str, float | None]:
     """The named figures of ``classification_metrics``, or 'auc' for the ROC area by margin."""
-    figures = classification_metrics(scored, LABEL).first().asDict()
-    if "auc" in names:
-        figures["auc"] = roc_area(scored, LABEL, "margin").first().auc
+    with cached(scored.select(LABEL, "margin", "prediction")) as scores:
+        figures = classification_metrics(scores, LABEL).first().asDict()
+        if "auc" in names:
+            figures["auc"] = roc_area(scores, LABEL, "margin").first().auc
     return {name: figures[name] for name in names}

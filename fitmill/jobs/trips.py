@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, astuple, dataclass, replace
+from statistics import fmean
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -32,6 +33,7 @@ from fitmill.operators.trees.growth import fit_binned_tree, fit_exact_tree
 from fitmill.operators.trees.model import DEFAULT_LIMITS, RegressionTree, TreeLimits
 from fitmill.operators.trees.scoring import predict
 from fitmill.operators.trees.tuning import cross_validate_tree
+from fitmill.runtime import local_table
 from fitmill.sources.lines import load_lines
 from fitmill.sources.predictions import PredictionFolder
 
@@ -109,6 +111,21 @@ class TripRun:
             "splits": {node.node_id: f"{node.feature} <= {node.threshold}" for node in self.tree.splits},
         }
 
+    def summary(self) -> DataFrame:
+        """One row per dataset with its errors and whether the tree has seen it, next to the tree's diagnostics."""
+        tree, refitted = self.tree, self.recipe.learner == "cross_validated"
+        mean_fold_rmse = fmean(self.fold_rmse) if refitted else None
+        diagnostics = (mean_fold_rmse, tree.depth, len(tree.nodes), len(tree.features), *astuple(self.limits))
+        return local_table(
+            self.trips.sparkSession,
+            (
+                (dataset, refitted or dataset == "train", *figures.values(), *diagnostics)
+                for dataset, figures in self.metrics.items()
+            ),
+            "dataset string, in_sample boolean, n_rows bigint, mse double, rmse double, mae double, r2 double, "
+            "mean_fold_rmse double, tree_depth int, n_nodes int, n_features int, max_depth int, min_rows int",
+        )
+
     def preview(self, key: str, n_rows: int = PREVIEW_ROWS) -> DataFrame:
         """The first holdout rows by ``key``, with their features, actual duration and prediction."""
         holdout = self.trips.where(F.col("dataset") == self.recipe.holdout)

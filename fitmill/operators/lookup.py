@@ -32,13 +32,14 @@ def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str
 def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join that keeps one copy of each key, and in which null matches null.
 
-    Rows are paired by a hash of their keys, and the keys are then compared. Spark probes a broadcast
-    table by a single long several times faster than by a composite or null-safe key.
+    Spark probes a broadcast table by a single long several times faster than by a composite or
+    null-safe key. So rows are paired by a hash of their keys, and the keys themselves are compared in
+    a form that Spark doesn't add to the join key.
     """
     aliases = {key: f"_right_{key}" for key in on}
     types = dict(left.dtypes)
-    own, other = [quoted(key) for key in on], [f"CAST({quoted(aliases[key])} AS {types[key]})" for key in on]
-    same_hash = f"xxhash64({', '.join(own)}) = xxhash64({', '.join(other)})"
-    same_keys = [f"coalesce({a} = {b}, {a} IS NULL AND {b} IS NULL)" for a, b in zip(own, other)]
-    condition = F.expr(" AND ".join([same_hash, *same_keys]))
+    own = ", ".join(map(quoted, on))
+    other = ", ".join(f"CAST({quoted(alias)} AS {types[key]})" for key, alias in aliases.items())
+    same_keys = f"struct({own}) <= struct({other}) AND struct({own}) >= struct({other})"
+    condition = F.expr(f"xxhash64({own}) = xxhash64({other}) AND {same_keys}")
     return left.join(right.withColumnsRenamed(aliases), condition, how).drop(*aliases.values())

@@ -1,5 +1,6 @@
-"""The whole jobs, run on the tables of a data folder. Each returns its rows with their role and prediction.
+"""The whole jobs, run on the tables of a data folder.
 
+A job's query returns its rows with their role and prediction, so that its figures can be checked.
 A job that starts from CSV files gets the typed table exported with a header.
 """
 
@@ -9,15 +10,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.domains.payments import KEY, LABEL
-from fitmill.domains.trips import DISTANCE, DURATION, request_layout, trip_layout
+from fitmill.domains.trips import DISTANCE, DURATION, request_layout, trip_layout, with_features
 from fitmill.jobs.fraud import NO_INTERCEPT, STANDARD, FraudRecipe, run_descent_job, run_fraud_job
 from fitmill.jobs.trip_comparison import compare_recipes
-from fitmill.jobs.trips import run_binned_job, run_cross_validated_job, run_exact_job
+from fitmill.jobs.trips import (
+    CROSS_VALIDATED,
+    EXACT,
+    run_binned_job,
+    run_cross_validated_job,
+    run_exact_job,
+    train_trip_model,
+)
 from fitmill.runtime import scratch_folder, with_constants
 from fitmill.sources.csv_files import export_csv
 from fitmill.sources.lines import load_lines
 from fitmill.sources.predictions import PredictionFolder
-from fitmill.sources.tables import read_table
+from fitmill.sources.tables import read_table, with_row_address
 
 
 def fraud_job_standard(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,6 +75,18 @@ def trip_job_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     return compare_recipes(trips, requests, "line_id")
 
 
+def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first ten test rows of the exact-tree job with features, actual and prediction, to check it by eye."""
+    trips = load_lines(read_table(spark, data_dir, "trip_lines"), trip_layout).accepted
+    return train_trip_model(trips, EXACT, "line_id").preview("line_id")
+
+
+def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cross-validated recipe's report as a table: errors per dataset, next to the tree's size and limits."""
+    trips = with_features(with_row_address(read_table(spark, data_dir, "taxi_trips"), "row_key"))
+    return train_trip_model(trips, CROSS_VALIDATED, "row_key").summary()
+
+
 def _fraud_job(spark: SparkSession, data_dir: str, recipe: FraudRecipe) -> DataFrame:
     run = run_fraud_job(spark, export_csv(read_table(spark, data_dir, "card_transactions")), recipe)
     return with_constants(run.scored.select(KEY, LABEL, "amount_scaled", "dataset", "margin", "prediction"), run.metrics)

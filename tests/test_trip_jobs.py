@@ -113,3 +113,19 @@ def test_the_comparison_recommends_the_best_job_on_a_common_holdout(spark, data_
     assert (jobs.n_requests == n_requests).all() and ((jobs.request_max_shift == 0) == jobs.is_recommended).all()
     # Only the binned recipe must do without the distance, which explains most of the duration.
     assert jobs.holdout_r2.drop("binned").min() > max(0.4, jobs.holdout_r2["binned"])
+
+
+def test_the_preview_shows_the_first_test_rows_of_the_exact_job(spark, tiny_dir):
+    test_rows = whole_jobs.trip_job_exact_tree(spark, tiny_dir).where("dataset = 'test'")
+    preview = whole_jobs.preview_predictions(spark, tiny_dir)
+    shared = ["line_id", "actual", "prediction"]
+    assert preview.columns == ["line_id", *FEATURES, "actual", "prediction"]
+    assert preview.select(*shared).collect() == sorted(test_rows.select(*shared).collect())[:10]
+
+
+def test_the_summary_marks_both_datasets_as_seen_and_shows_the_honest_error(spark, tiny_dir):
+    train, validation = sorted(whole_jobs.tree_summary(spark, tiny_dir).collect())
+    assert (train.dataset, train.in_sample, validation.dataset, validation.in_sample) == ("train", True, "validation", True)
+    assert is_plausible_draw(train.n_rows, train.n_rows + validation.n_rows, 0.8)
+    assert train.mae < train.rmse == pytest.approx(train.mse**0.5) and train.rmse < train.mean_fold_rmse
+    assert (train.tree_depth, train.n_features, train.max_depth, train.min_rows) == (5, 10, 5, 5)
