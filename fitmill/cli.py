@@ -54,7 +54,9 @@ def _parser() -> argparse.ArgumentParser:
     trip_job.add_argument("--recipe", choices=["cross-validated", "binned", "exact"], default="cross-validated")
     trip_job.add_argument("--requests", help="CSV of the trips to predict")
     trip_job.add_argument("--predictions", help="the folder for the id,trip_duration CSV")
-    trip_job.add_argument("--mode", choices=["errorifexists", "overwrite"], default="errorifexists", help="Spark's save mode")
+    trip_job.add_argument(
+        "--mode", choices=["errorifexists", "overwrite"], default="errorifexists", help="Spark's save mode for them"
+    )
     trip_job.add_argument("--single-file", action="store_true", help="write the predictions as one file")
     trip_job.set_defaults(command=_run_trips)
 
@@ -70,7 +72,8 @@ def _run_fraud(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.recipe == "descent":
         run = fraud.run_descent_job(read_lines(spark, args.input), args.lines)
     else:
-        run = fraud.run_fraud_job(spark, args.input, fraud.STANDARD if args.recipe == "standard" else fraud.NO_INTERCEPT)
+        recipe = fraud.STANDARD if args.recipe == "standard" else fraud.NO_INTERCEPT
+        run = fraud.run_fraud_job(spark, args.input, recipe)
     if args.model:
         _store(logistic_model_table(spark, {args.recipe: run.model}, payments.FEATURES), args.model)
     print(json.dumps(run.metrics, indent=2))

@@ -1,4 +1,4 @@
-"""Judge the fraud learners on payments that they have not seen, at the true fraud rate."""
+"""Test the fraud learners on payments that they have not seen, at the true fraud rate."""
 
 from __future__ import annotations
 

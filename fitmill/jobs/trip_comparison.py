@@ -34,7 +34,8 @@ def compare_recipes(
     spark = trips.sparkSession
     is_holdout = keyed_uniform(key, SPLIT_SEED, "comparison") < COMMON_HOLDOUT_SHARE
     delivery = trips.where(~is_holdout)
-    runs = dict(zip(recipes, map_concurrently(spark, lambda recipe: train_trip_model(delivery, recipe, key), recipes.values())))
+    trained = map_concurrently(spark, lambda recipe: train_trip_model(delivery, recipe, key), recipes.values())
+    runs = dict(zip(recipes, trained))
     trees = {job: run.tree for job, run in runs.items()}
 
     fences = fit_fences(delivery.where(is_positive()), [DISTANCE, DURATION])

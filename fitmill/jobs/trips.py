@@ -29,7 +29,8 @@ from fitmill.domains.trips import (
 from fitmill.operators.metrics.regression import regression_metrics
 from fitmill.operators.outliers import Fence, fit_fences, within
 from fitmill.operators.sampling import fold_number, split_name
-from fitmill.operators.trees.growth import fit_binned_tree, fit_exact_tree
+from fitmill.operators.trees.binned import fit_binned_tree
+from fitmill.operators.trees.exact import fit_exact_tree
 from fitmill.operators.trees.model import DEFAULT_LIMITS, RegressionTree, TreeLimits
 from fitmill.operators.trees.scoring import predict
 from fitmill.operators.trees.tuning import cross_validate_tree
@@ -39,6 +40,7 @@ from fitmill.sources.predictions import PredictionFolder
 
 logger = logging.getLogger(__name__)
 
+METRICS = ("n_rows", "mse", "rmse", "mae", "r2")
 PREVIEW_ROWS = 10
 
 
@@ -150,14 +152,19 @@ def train_trip_model(trips: DataFrame, recipe: TripRecipe, key: str) -> TripRun:
         tree = fit(trips.where("dataset = 'train'"), recipe.features, DURATION, limits)
 
     scored = predict(trips, tree)
-    figures = [row.asDict() for row in regression_metrics(scored.where(within(fences)), DURATION, ["dataset"]).collect()]
-    run = TripRun(recipe, fences, tree, limits, fold_rmse, {row.pop("dataset"): row for row in figures}, scored)
+    errors = regression_metrics(scored.where(within(fences)), DURATION, ["dataset"]).collect()
+    metrics = {row.dataset: {name: row[name] for name in METRICS} for row in errors}
+    run = TripRun(recipe, fences, tree, limits, fold_rmse, metrics, scored)
     logger.info("Trained the %s tree: %s", recipe.learner, run.report())
     return run
 
 
 def run_cross_validated_job(
-    spark: SparkSession, trips_path: str, requests_path: str, output: PredictionFolder, recipe: TripRecipe = CROSS_VALIDATED
+    spark: SparkSession,
+    trips_path: str,
+    requests_path: str,
+    output: PredictionFolder,
+    recipe: TripRecipe = CROSS_VALIDATED,
 ) -> TripRun:
     """From headed CSV files of trips and of requests to a cross-validated tree and a prediction per request."""
     trips = load_trip_csv(spark, trips_path, labelled=True)

@@ -58,4 +58,5 @@ def _states(rows: DataFrame) -> Column:
         f"WHEN abs(x) = double('inf') THEN {_INFINITE} ELSE {_PRESENT} END"
     )
     is_whole = f"abs({' + '.join(values)}) < double('inf')"
-    return F.expr(f"if({is_whole}, array_repeat({_PRESENT}, {len(values)}), transform(array({', '.join(values)}), x -> {state}))")
+    one_by_one = f"transform(array({', '.join(values)}), x -> {state})"
+    return F.expr(f"if({is_whole}, array_repeat({_PRESENT}, {len(values)}), {one_by_one})")

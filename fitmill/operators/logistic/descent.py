@@ -26,7 +26,7 @@ DEFAULT_RATE = 1e-4
 DEFAULT_STEPS = 100
 
 # The largest gap between a forecast and the true weights that counts as none, relative to the weights.
-TOLERANCE = 1e-11
+TOLERANCE = 1e-13
 MAX_STEPS_AHEAD = 128
 
 

@@ -88,7 +88,9 @@ def label_by_probability(probability: Column, *, inclusive: bool = False, thresh
     return (probability >= threshold if inclusive else probability > threshold).cast("int")
 
 
-def mean_gradients(rows: DataFrame, models: Mapping[str, LogisticModel], features: Sequence[str], label: str) -> DataFrame:
+def mean_gradients(
+    rows: DataFrame, models: Mapping[str, LogisticModel], features: Sequence[str], label: str
+) -> DataFrame:
     """The gradient of each model's mean log-loss, as rows of model_name, feature, gradient and n_rows."""
     residuals = with_margins(rows, models, features).withColumn("_residual", sigmoid(F.col("margin")) - F.col(label))
     terms = residuals.selectExpr("model_name", *(f"_residual * {name} AS {name}" for name in map(quoted, features)))

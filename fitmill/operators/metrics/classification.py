@@ -8,7 +8,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
-def confusion_counts(scored: DataFrame, label: str, keys: Sequence[str] = (), prediction: str = "prediction") -> DataFrame:
+def confusion_counts(
+    scored: DataFrame, label: str, keys: Sequence[str] = (), prediction: str = "prediction"
+) -> DataFrame:
     """tp, fp, tn and fn. This is a single aggregation, so ``scored`` may be a stream."""
     outcomes = {"tp": (1, 1), "fp": (0, 1), "tn": (0, 0), "fn": (1, 0)}
     return scored.groupBy(*keys).agg(

@@ -15,8 +15,9 @@ from fitmill.operators.running_totals import running_totals
 
 def _counts_by_score(scored: DataFrame, label: str, score: str, keys: Sequence[str]) -> DataFrame:
     """Per distinct score, the positives ``pos`` and negatives ``neg`` at it, at or above it and in all."""
-    labelled = scored.where(F.col(label).isin(0, 1)).select(*keys, F.col(score).alias("score"), F.col(label).cast("int"))
-    totals = running_totals(labelled, keys, "score", {"pos": F.col(label), "neg": 1 - F.col(label)})
+    labelled = scored.where(F.col(label).isin(0, 1)).select(*keys, label, F.col(score).alias("score"))
+    positive = F.col(label).cast("int")
+    totals = running_totals(labelled, keys, "score", {"pos": positive, "neg": 1 - positive})
     return totals.selectExpr("*", "pos_total - pos_upto + pos AS pos_from", "neg_total - neg_upto + neg AS neg_from")
 
 

@@ -13,7 +13,9 @@ from fitmill.operators.quantiles import distribution_quantile, value_distributio
 PILES_PER_PLACE = 16
 
 
-def regression_metrics(scored: DataFrame, label: str, keys: Sequence[str] = (), prediction: str = "prediction") -> DataFrame:
+def regression_metrics(
+    scored: DataFrame, label: str, keys: Sequence[str] = (), prediction: str = "prediction"
+) -> DataFrame:
     """n_rows, mse, rmse, mae and r2 of the rows that have both a label and a prediction.
 
     r2 compares the error with the variance of the group's own labels, and is null if they are all

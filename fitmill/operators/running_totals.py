@@ -60,7 +60,10 @@ def _sample_cuts(rows: DataFrame, sort_key: Mapping[str, Column]) -> list[dict]:
 
 
 def _with_slice(cells: DataFrame, cuts: list[dict]) -> DataFrame:
-    """Add ``_slice``, the number of cuts below the row, by a binary search with one projection per step."""
+    """Add ``_slice``, the number of cuts below the row, by a binary search with one projection per step.
+
+    ``_run`` is a hash of group and slice, and ``_is_cut`` tells whether a cut lies within the group.
+    """
     group, value, path = F.col("_group"), F.col("_value"), F.col("_slice")
     cells = cells.withColumn("_slice", F.lit(0))
     for power in reversed(range(len(cuts).bit_length())):
@@ -73,7 +76,8 @@ def _with_slice(cells: DataFrame, cuts: list[dict]) -> DataFrame:
     # which then could not share a shuffle.
     cut_groups = ", ".join(sorted({f"{cut['_group']}L" for cut in cuts})) or "null"
     kept = ", ".join(quoted(name) for name in cells.columns if name not in ("_group", "_value"))
-    return cells.selectExpr(f"inline(array(struct({kept}, _group ^ _slice AS _run, _group IN ({cut_groups}) AS _is_cut)))")
+    added = f"_group ^ _slice AS _run, _group IN ({cut_groups}) AS _is_cut"
+    return cells.selectExpr(f"inline(array(struct({kept}, {added})))")
 
 
 def _carry_across_cuts(

@@ -29,7 +29,8 @@ def moments(rows: DataFrame, column: str) -> DataFrame:
 
 def feature_means(rows: DataFrame, features: Sequence[str], keys: Sequence[str] = ()) -> DataFrame:
     """The mean feature vector of each group, as rows of ``keys``, feature, n_rows and mean_value."""
-    means = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), F.expr(_per_feature("avg({})", features)).alias("means"))
+    vector = F.expr(_per_feature("avg({})", features))
+    means = rows.groupBy(*keys).agg(F.count("*").alias("n_rows"), vector.alias("means"))
     return means.select("*", F.posexplode("means").alias("position", "mean_value")).select(
         *keys, constant_array(features, "string")[F.col("position")].alias("feature"), "n_rows", "mean_value"
     )

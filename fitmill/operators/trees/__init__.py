@@ -1 +1,7 @@
-"""Regression trees: the model, growing it exactly or on bins, tuning it and scoring with it."""
+"""Regression trees: the model, growing it exactly or on bins, tuning it and scoring with it.
+
+Trees grow level by level, and all nodes of a level share the passes over the data, as in PLANET
+(Panda et al., VLDB 2009). Rows are never moved to their node: each pass routes them through the
+tree so far, and only the winning split of each node is collected. Rows whose label or features are
+not all finite are ignored.
+"""

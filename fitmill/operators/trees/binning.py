@@ -42,7 +42,12 @@ def _even_edges(sample: np.ndarray, max_bins: int) -> list[float]:
 
 
 def binned_examples(
-    rows: DataFrame, n_rows: int, features: Sequence[str], label: str, edges: list[list[float]], keep: Sequence[str] = ()
+    rows: DataFrame,
+    n_rows: int,
+    features: Sequence[str],
+    label: str,
+    edges: list[list[float]],
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """The columns ``keep``, the features ``_x``, their bins ``_bins`` and the label ``_y``.
 
@@ -51,12 +56,14 @@ def binned_examples(
     bins = [f"_bin_{index}" for index in range(len(features))]
     # Bucketizer closes its buckets on the left and wants at least two of them.
     splits = [[-np.inf, *(np.nextafter(own, np.inf).tolist() or [np.finfo(float).max.item()]), np.inf] for own in edges]
+    most_edges = max(map(len, edges))
+    bin_type = "tinyint" if most_edges < 2**7 else "smallint" if most_edges < 2**15 else "int"
     narrow = even_out(rows.select(*dict.fromkeys([*keep, *features, label])), n_rows)
     bucketed = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=bins).transform(narrow)
     return bucketed.select(
         *keep,
         double_array(features).alias("_x"),
-        F.expr("array(" + ", ".join(f"int({name})" for name in bins) + ")").alias("_bins"),
+        F.expr("array(" + ", ".join(f"{bin_type}({name})" for name in bins) + ")").alias("_bins"),
         F.col(label).cast("double").alias("_y"),
     )
 

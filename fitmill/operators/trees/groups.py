@@ -29,14 +29,17 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAX_ROWS_IN_ONE_TASK = 100_000
 
 
-def fit_trees_by_group(rows: DataFrame, group: str, features: Sequence[str], label: str, limits: TreeLimits) -> DataFrame:
+def fit_trees_by_group(
+    rows: DataFrame, group: str, features: Sequence[str], label: str, limits: TreeLimits
+) -> DataFrame:
     """The nodes of each group's tree, by the rules of ``fit_exact_tree``. Null is a group of its own.
 
     Groups are counted first. One of at most ``MAX_ROWS_IN_ONE_TASK`` rows is shuffled once and grown
     within a task. The larger ones are never brought together: they share the distributed search,
     level by level. The trees stay a DataFrame, because their number grows with the table.
     """
-    rows = keep_finite(rows, [*features, label]).select(group, *(F.col(name).cast("double") for name in (*features, label)))
+    numbers = [*features, label]
+    rows = keep_finite(rows, numbers).select(group, *(F.col(name).cast("double") for name in numbers))
     roots = rows.groupBy(group).agg(
         F.lit(ROOT).cast("bigint").alias("node_id"), F.count("*").alias("n_rows"), F.avg(label).alias("prediction")
     )
@@ -48,12 +51,13 @@ def fit_trees_by_group(rows: DataFrame, group: str, features: Sequence[str], lab
     large_rows = join_lookup(rows, large_roots.select(group), [group], "left_semi")
     with cached(search_examples(large_rows, n_large_rows, features, label, keep=[group])) as examples:
         large = _grow_large_groups(examples, large_roots, group, features, limits)
-    return _grow_small_groups(small_rows, group, features, label, limits).unionByName(large, allowMissingColumns=True)
+    return _grow_small_groups(small_rows, group, features, label, limits).unionByName(large)
 
 
 def _grow_large_groups(
     examples: DataFrame, roots: DataFrame, group: str, features: Sequence[str], limits: TreeLimits
 ) -> DataFrame:
+    """Store each level's splits as a table, and join it to the examples to send them one level down."""
     node = [group, "node_id"]
     reached = examples.withColumn("node_id", F.lit(ROOT).cast("bigint"))
     levels: list[DataFrame] = []
@@ -67,15 +71,17 @@ def _grow_large_groups(
         return roots.withColumn("node_depth", F.lit(0))
 
     splits = reduce(DataFrame.unionByName, levels)
-    left = "2 * node_id, n_left, sum_left / n_left"
-    right = "2 * node_id + 1, n_total - n_left, (sum_total - sum_left) / (n_total - n_left)"
-    children = splits.select(group, F.expr(f"stack(2, {left}, {right}) AS (node_id, n_rows, prediction)"))
+    sides = "stack(2, 2 * node_id, n_left, mean_left, 2 * node_id + 1, n_right, mean_right)"
+    children = splits.select(group, F.expr(sides).alias("node_id", "n_rows", "prediction"))
     rules = splits.select(*node, constant_array(features, "string")[F.col("feature")].alias("feature"), "threshold")
     nodes = join_on_keys(roots.unionByName(children), rules, node, "left")
     return nodes.withColumn("node_depth", F.length(F.bin("node_id")) - 1)
 
 
-def _grow_small_groups(rows: DataFrame, group: str, features: Sequence[str], label: str, limits: TreeLimits) -> DataFrame:
+def _grow_small_groups(
+    rows: DataFrame, group: str, features: Sequence[str], label: str, limits: TreeLimits
+) -> DataFrame:
+    """Bring each group together, and grow its whole tree there."""
     schema = StructType([rows.schema[group], *StructType.fromDDL(NODE_COLUMNS)])
     arrow_schema = to_arrow_schema(schema)
     max_depth, min_rows = limits.max_depth, limits.min_rows

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
+
+from pyspark.sql import Row
 
 ROOT = 1
 # Node ids double with each level and must fit a bigint.
@@ -48,6 +51,21 @@ class Node:
         return self.feature is None
 
 
+class Split(NamedTuple):
+    """How to split a leaf: the feature's index, the threshold, and each side's row count and mean label."""
+
+    feature: int
+    threshold: float
+    n_left: int
+    mean_left: float
+    n_right: int
+    mean_right: float
+
+    @classmethod
+    def of(cls, row: Row) -> Split:
+        return cls(*(row[name] for name in cls._fields))
+
+
 @dataclass(frozen=True)
 class RegressionTree:
     """A binary tree over named numeric features, with its nodes keyed by id."""
@@ -79,6 +97,22 @@ class RegressionTree:
     def children(self, node: Node) -> tuple[Node, Node]:
         return self.nodes[2 * node.node_id], self.nodes[2 * node.node_id + 1]
 
+    def open_leaves(self, depth: int, limits: TreeLimits) -> list[Node]:
+        """The leaves at a depth that the limits would allow to be split."""
+        at_depth = (leaf for leaf in self.leaves if leaf.depth == depth < limits.max_depth)
+        return [leaf for leaf in at_depth if leaf.n_rows >= 2 * limits.min_rows]
+
+    def grown(self, splits: Mapping[Node, Split]) -> RegressionTree:
+        """The tree with the given leaves split."""
+        nodes = list(self.nodes.values())
+        for leaf, split in splits.items():
+            nodes += [
+                replace(leaf, feature=self.features[split.feature], threshold=split.threshold),
+                Node(2 * leaf.node_id, split.mean_left, split.n_left),
+                Node(2 * leaf.node_id + 1, split.mean_right, split.n_right),
+            ]
+        return RegressionTree.of(self.features, nodes)
+
     def region(self, node: Node) -> tuple:
         """The way from the root to a node. Nodes of any trees with equal regions are reached by the same rows."""
         ancestors = (self.nodes[node.node_id >> steps_up] for steps_up in range(1, node.depth + 1))

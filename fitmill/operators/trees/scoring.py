@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import constant_array, constant_array_sql, double_array, with_column_once
@@ -13,23 +14,28 @@ from fitmill.operators.trees.model import Node, RegressionTree
 from fitmill.runtime import local_table
 
 
+class Place(NamedTuple):
+    """A node in one of several trees, which is given by its index."""
+
+    tree: int
+    node: Node
+
+
 def all_features(trees: Sequence[RegressionTree]) -> list[str]:
     """The features of any of the trees, in order of first appearance."""
     return list(dict.fromkeys(feature for tree in trees for feature in tree.features))
 
 
-def route(
-    rows: DataFrame, trees: Sequence[RegressionTree], min_steps: int = 0
-) -> tuple[DataFrame, list[tuple[int, Node]]]:
+def route(rows: DataFrame, trees: Sequence[RegressionTree], min_steps: int = 0) -> tuple[DataFrame, list[Place]]:
     """Find the leaf of each row, given the array ``_x`` of its ``all_features`` and its tree's index ``_tree``.
 
-    Returns the rows with a column ``_leaf``, and the list of (tree index, leaf) that it points into.
+    Returns the rows with a column ``_leaf``, and the list of all leaves that it points into.
     Each level is one step through constant arrays, so the generated code stays small however many
     nodes there are; nested conditions would soon outgrow what the JVM compiles. Trees of any depth
     up to ``min_steps`` even share the very same code.
     """
     features = all_features(trees)
-    places = [(index, tree.root) for index, tree in enumerate(trees)]
+    places = [Place(index, tree.root) for index, tree in enumerate(trees)]
     rows = rows.withColumn("_leaf", F.col("_tree"))
     for _ in range(max([min_steps, *(tree.depth for tree in trees)])):
         left, feature, threshold, next_places = [], [], [], []
@@ -38,7 +44,7 @@ def route(
             left.append(len(next_places))
             feature.append(0 if node.is_leaf else features.index(node.feature))
             threshold.append(float("inf") if node.is_leaf else node.threshold)
-            next_places += [(index, child) for child in ([node] if node.is_leaf else tree.children(node))]
+            next_places += [Place(index, child) for child in ([node] if node.is_leaf else tree.children(node))]
         value = f"_x[{constant_array_sql(feature, 'int')}[_leaf]]"
         goes_right = f"{value} > {constant_array_sql(threshold, 'double')}[_leaf]"
         rows = rows.withColumn("_leaf", F.expr(f"{constant_array_sql(left, 'int')}[_leaf] + int({goes_right})"))

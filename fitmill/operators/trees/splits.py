@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fitmill.functions.columns import constant_array, constant_array_sql, double_array, quoted
+from fitmill.functions.columns import constant_array, double_array, quoted
 from fitmill.operators.lookup import join_lookup
 from fitmill.operators.running_totals import running_totals
 
@@ -19,7 +19,17 @@ from fitmill.operators.running_totals import running_totals
 # splits. Two gains tie if they differ by less than this times the node's rows, label range and largest label.
 GAIN_NOISE = 2.0**-46
 
-SPLIT_COLUMNS = ("feature", "threshold", "n_left", "sum_left", "n_total", "sum_total", "gain", "tolerance")
+# What is reported of a winning split: the fields of ``Split``, and its gain and the tolerance for a tie.
+_WINNER_COLUMNS = (
+    "feature",
+    "threshold",
+    "n_left",
+    "sum_left / n_left AS mean_left",
+    "n_total - n_left AS n_right",
+    "(sum_total - sum_left) / (n_total - n_left) AS mean_right",
+    "gain",
+    "tolerance",
+)
 
 _EARLIER = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
 _SO_FAR = "ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
@@ -104,7 +114,8 @@ def best_exact_splits(examples: DataFrame, node: Sequence[str], min_rows: int, p
     bin_key = [*node, "feature", "bin"]
     values = _unpivot(examples, node)
     counted = _count_bins(values, node, "sum(y * y) AS sum_sq", "min(x) AS x_low", "max(x) AS x_high")
-    bins = _with_running_sums(counted.repartition(*contest), node)
+    x_after = f"lead(x_low) {_over([*node, 'feature'], 'bin')} AS x_after"
+    bins = _with_running_sums(counted.repartition(*contest), node, x_after)
     context = ["n_before", "sum_before", "n_total", "sum_total", "tolerance", "x_after"]
     contenders = _contending_bins(bins if per_feature else bins.where("y_range > 0"), node, contest, min_rows)
 
@@ -122,7 +133,13 @@ def best_exact_splits(examples: DataFrame, node: Sequence[str], min_rows: int, p
     # Between two neighbouring doubles there is no midpoint, and the upper one would not separate them.
     threshold = "if((x + x_next) / 2 < x_next, (x + x_next) / 2, x)"
     scored = candidates.selectExpr("*", f"{threshold} AS threshold", f"{gain_sql()} AS gain")
-    return _best_per(_best_per(scored, bin_key), contest)
+    # However many tie, only a few of a bin's candidates are near its top and above all before them.
+    finalists = scored.selectExpr(
+        "*",
+        f"max(gain) {_over(bin_key, 'x', _WHOLE)} AS best_in_bin",
+        f"max(gain) {_over(bin_key, 'x', _EARLIER)} AS best_before",
+    ).where("gain + tolerance >= best_in_bin AND (best_before IS NULL OR gain > best_before)")
+    return _best_per(finalists, contest)
 
 
 def _unpivot(examples: DataFrame, node: Sequence[str]) -> DataFrame:
@@ -137,7 +154,7 @@ def _count_bins(values: DataFrame, keys: Sequence[str], *more_aggregates: str) -
     return values.groupBy(*keys, "feature", "bin").agg(*map(F.expr, aggregates))
 
 
-def _with_running_sums(bins: DataFrame, node: Sequence[str]) -> DataFrame:
+def _with_running_sums(bins: DataFrame, node: Sequence[str], *more_columns: str) -> DataFrame:
     """Add what lies before each bin and in its whole node. A window holds a histogram, never rows.
 
     If the node's label is constant, all its gains are noise, and the tolerance makes them all tie.
@@ -151,6 +168,7 @@ def _with_running_sums(bins: DataFrame, node: Sequence[str]) -> DataFrame:
         f"sum(sum) {whole} AS sum_total",
         f"max(y_high) {whole} - min(y_low) {whole} AS y_range",
         f"max(greatest(y_high, -y_low)) {whole} AS y_size",
+        *more_columns,
     )
     tolerance = f"if(y_range > 0, n_total * y_range * y_size * {GAIN_NOISE!r}d, double('inf'))"
     return summed.withColumn("tolerance", F.expr(tolerance))
@@ -181,7 +199,6 @@ def _contending_bins(bins: DataFrame, node: Sequence[str], contest: Sequence[str
             f"greatest(1, {min_rows} - n_before) AS k_fewest",
             f"least(n - 1, n_total - {min_rows} - n_before) AS k_most",
             f"{gain_at_end} AS gain_at_end",
-            f"lead(x_low) {_over([*node, 'feature'], 'bin')} AS x_after",
         )
         .selectExpr("*", f"coalesce(max(gain_at_end) {_over(contest)}, 0) AS gain_to_beat")
         .where(f"greatest({gain_inside}, gain_at_end) + 2 * tolerance >= gain_to_beat")
@@ -190,10 +207,9 @@ def _contending_bins(bins: DataFrame, node: Sequence[str], contest: Sequence[str
 
 def _best_per(candidates: DataFrame, contest: Sequence[str]) -> DataFrame:
     """The highest gain of each contest; ties go to the earlier feature, then the lower threshold."""
-    columns = [quoted(name) for name in dict.fromkeys([*contest, *SPLIT_COLUMNS])]
-    tied = candidates.selectExpr(*columns, f"max(gain) {_over(contest)} AS top").where("gain + tolerance >= top")
-    ranked = tied.selectExpr(*columns, f"row_number() {_over(contest, 'feature, threshold')} AS place")
-    return ranked.where("place = 1").drop("place")
+    tied = candidates.selectExpr("*", f"max(gain) {_over(contest)} AS top").where("gain + tolerance >= top")
+    first = tied.selectExpr("*", f"row_number() {_over(contest, 'feature, threshold')} AS place").where("place = 1")
+    return first.selectExpr(*(quoted(name) for name in contest if name != "feature"), *_WINNER_COLUMNS)
 
 
 def _over(partition: Sequence[str], order: str = "", frame: str = "") -> str:

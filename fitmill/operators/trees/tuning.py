@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fitmill.errors import TrainingDataError
 from fitmill.operators.metrics.regression import regression_metrics
-from fitmill.operators.trees.growth import TreeSpec, fit_binned_trees
+from fitmill.operators.trees.binned import TreeSpec, fit_binned_trees
 from fitmill.operators.trees.model import RegressionTree, TreeLimits
 from fitmill.operators.trees.scoring import predict_with_each
 from fitmill.runtime import local_table
@@ -59,9 +59,8 @@ def cross_validate_tree(
     """
     folds = range(n_folds)
     max_depth = max(limits.max_depth for limits in grid)
-    specs = list(
-        dict.fromkeys(TreeSpec(replace(limits, max_depth=max_depth), held) for limits in grid for held in (*folds, None))
-    )
+    deepest = sorted({replace(limits, max_depth=max_depth) for limits in grid})
+    specs = [TreeSpec(limits, held) for limits in deepest for held in (*folds, None)]
     grown = dict(zip(specs, fit_binned_trees(rows, features, label, specs, fold)))
 
     def tree_for(limits: TreeLimits, held_out_fold: int | None) -> RegressionTree:
@@ -81,10 +80,10 @@ def cross_validate_tree(
 def errors_by_depth(rows: DataFrame, tree: RegressionTree, label: str, is_holdout: Column, max_depth: int) -> DataFrame:
     """Training and holdout errors of the tree cut off at each depth from 0 to ``max_depth``, in one pass."""
     cuts = [tree.cut(depth) for depth in range(max_depth + 1)]
-    scored = predict_with_each(rows.withColumn("is_holdout", is_holdout), cuts).withColumnRenamed("tree_index", "max_depth")
+    scored = predict_with_each(rows.withColumn("is_holdout", is_holdout), cuts)
     errors = (
-        regression_metrics(scored, label, ["max_depth", "is_holdout"])
-        .groupBy("max_depth")
+        regression_metrics(scored, label, ["tree_index", "is_holdout"])
+        .groupBy(F.col("tree_index").alias("max_depth"))
         .agg(
             F.expr("max(n_rows) FILTER (WHERE NOT is_holdout) AS n_train"),
             F.expr("max(n_rows) FILTER (WHERE is_holdout) AS n_holdout"),

@@ -54,7 +54,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's ROC curve, summarized in 1,000 points at even steps through the scores."""
-    return roc_curve(_scored_payments(spark, data_dir), LABEL, "margin", ["model_name"]).withColumnsRenamed(_FRAUD_NAMES)
+    curves = roc_curve(_scored_payments(spark, data_dir), LABEL, "margin", ["model_name"])
+    return curves.withColumnsRenamed(_FRAUD_NAMES)
 
 
 def precision_recall_area(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -69,4 +69,5 @@ def missing_value_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _per_table(tables: Iterable[str], report: Callable[[str], DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, (report(table).select(F.lit(table).alias("table_name"), "*") for table in tables))
+    reports = [report(table).select(F.lit(table).alias("table_name"), "*") for table in tables]
+    return reduce(DataFrame.unionByName, reports)

@@ -4,7 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitmill.domains.payments import FEATURES, KEY, LABEL, SAMPLE_SEED, SCALED_FEATURES, complete_payments, usable_payments
+from fitmill.domains.payments import (
+    FEATURES,
+    KEY,
+    LABEL,
+    SAMPLE_SEED,
+    SCALED_FEATURES,
+    complete_payments,
+    usable_payments,
+)
 from fitmill.operators.cleaning import drop_incomplete
 from fitmill.operators.sampling import count_classes, sample_rows, undersample, with_shuffle_position
 from fitmill.operators.scaling import as_examples, fit_scaler

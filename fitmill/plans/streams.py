@@ -1,4 +1,8 @@
-"""Backfills: each streaming job run over a stored table, batch by batch, until it has caught up."""
+"""Backfills: each streaming job run over a stored table, batch by batch, until it has caught up.
+
+A job works in scratch space unless it is given a ``folder``. Given the same folder again, it resumes
+where it stopped.
+"""
 
 from __future__ import annotations
 
@@ -13,9 +17,10 @@ from fitmill.streaming.payments import start_fraud_alerts, start_hourly_quality
 from fitmill.streaming.trips import start_daily_error, start_prediction_upsert, start_trip_ingest
 
 
-def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trip_ingest(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Stream the trip lines into a typed feature table, and summarize that table by pickup day."""
-    job = start_trip_ingest(stream_table(spark, data_dir, "trip_lines"), scratch_folder(spark, "ingest"))
+    folder = folder or scratch_folder(spark, "ingest")
+    job = start_trip_ingest(stream_table(spark, data_dir, "trip_lines", folder), folder)
     return (
         job.finish()
         .groupBy(F.to_date("pickup_datetime").alias("pickup_date"))
@@ -29,25 +34,29 @@ def stream_trip_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def stream_fraud_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fraud_alerts(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The alert table after streaming all payments: one row per suspicious payment and model."""
-    payments = stream_table(spark, data_dir, "card_transactions")
-    return start_fraud_alerts(payments, stored_models(spark, data_dir), scratch_folder(spark, "alerts")).finish()
+    folder = folder or scratch_folder(spark, "alerts")
+    payments = stream_table(spark, data_dir, "card_transactions", folder)
+    return start_fraud_alerts(payments, stored_models(spark, data_dir), folder).finish()
 
 
-def stream_fraud_hourly_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_fraud_hourly_quality(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each model's hourly confusion counts, precision and recall after streaming all payments."""
-    payments = stream_table(spark, data_dir, "card_transactions")
-    return start_hourly_quality(payments, stored_models(spark, data_dir), scratch_folder(spark, "quality")).finish()
+    folder = folder or scratch_folder(spark, "quality")
+    payments = stream_table(spark, data_dir, "card_transactions", folder)
+    return start_hourly_quality(payments, stored_models(spark, data_dir), folder).finish()
 
 
-def stream_prediction_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_prediction_upsert(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """The current prediction per tree and request id after streaming all requests and rebookings."""
-    requests = stream_table(spark, data_dir, "trip_requests")
-    return start_prediction_upsert(requests, stored_trees(spark, data_dir), scratch_folder(spark, "upsert")).finish()
+    folder = folder or scratch_folder(spark, "upsert")
+    requests = stream_table(spark, data_dir, "trip_requests", folder)
+    return start_prediction_upsert(requests, stored_trees(spark, data_dir), folder).finish()
 
 
-def stream_trip_daily_error(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_trip_daily_error(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
     """Each tree's daily RMSE, MAE and R2 after streaming all finished trips."""
-    trips = stream_table(spark, data_dir, "taxi_trips")
-    return start_daily_error(trips, stored_trees(spark, data_dir), scratch_folder(spark, "errors")).finish()
+    folder = folder or scratch_folder(spark, "errors")
+    trips = stream_table(spark, data_dir, "taxi_trips", folder)
+    return start_daily_error(trips, stored_trees(spark, data_dir), folder).finish()

@@ -46,7 +46,8 @@ def regression_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def regression_error_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each tree's errors by fleet, with their exact median and 90th percentile, to see whom it serves badly."""
     scored = score_with_trees(valid_trips(read_table(spark, data_dir, "taxi_trips")), stored_trees(spark, data_dir))
-    return error_quantiles(scored, DURATION, ["model_name", "fleet_id"], {"median_abs_error": 0.5, "p90_abs_error": 0.9})
+    quantiles = {"median_abs_error": 0.5, "p90_abs_error": 0.9}
+    return error_quantiles(scored, DURATION, ["model_name", "fleet_id"], quantiles)
 
 
 def largest_prediction_errors(spark: SparkSession, data_dir: str, n_rows: int = 10) -> DataFrame:
@@ -55,4 +56,5 @@ def largest_prediction_errors(spark: SparkSession, data_dir: str, n_rows: int =
     shown = ["id", "pickup_datetime", DISTANCE, "actual", "prediction"]
     scored = score_with_trees(trips, stored_trees(spark, data_dir)).select("model_name", *shown)
     tie_breakers = ["id", "pickup_datetime", "actual", "prediction", DISTANCE]
-    return largest_errors(scored, "actual", ["model_name"], tie_breakers, n_rows).select("model_name", "error_rank", *shown)
+    worst = largest_errors(scored, "actual", ["model_name"], tie_breakers, n_rows)
+    return worst.select("model_name", "error_rank", *shown)

@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 from fitmill.domains.trips import DISTANCE, DURATION, FEATURES, N_FOLDS, SPLIT_SEED, cleaned_trips
 from fitmill.errors import writing
 from fitmill.operators.sampling import fold_number
+from fitmill.operators.trees.binned import fit_binned_tree
+from fitmill.operators.trees.exact import best_split_by_feature, fit_exact_tree
 from fitmill.operators.trees.groups import fit_trees_by_group
-from fitmill.operators.trees.growth import best_split_by_feature, fit_binned_tree, fit_exact_tree
 from fitmill.operators.trees.model import DEFAULT_LIMITS, TreeLimits
 from fitmill.operators.trees.reports import importance_table, node_table
 from fitmill.operators.trees.splits import label_totals_by_value, score_all_splits

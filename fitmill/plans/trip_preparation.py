@@ -23,7 +23,8 @@ from fitmill.domains.trips import (
     valid_trips,
     with_features,
 )
-from fitmill.operators.outliers import cleaning_funnel, fences_by_group, fit_fences, within
+from fitmill.operators.funnel import cleaning_funnel
+from fitmill.operators.outliers import fences_by_group, fit_fences, within
 from fitmill.operators.quantiles import Quantiles, approximate_quantiles, exact_quantiles
 from fitmill.operators.sampling import fold_number, split_name
 from fitmill.operators.summaries import compare_features, moments
@@ -150,7 +151,9 @@ def train_scoring_feature_comparison(spark: SparkSession, data_dir: str) -> Data
     return compare_features(training, scoring, FEATURES)
 
 
-def train_test_split(spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED) -> DataFrame:
+def train_test_split(
+    spark: SparkSession, data_dir: str, train_share: float = TRAIN_SHARE, seed: int = SPLIT_SEED
+) -> DataFrame:
     """Every trip's side of a reproducible split. It goes by id, so no repeat of a training trip is tested."""
     dataset = split_name("id", train_share, seed).alias("dataset")
     return read_table(spark, data_dir, "taxi_trips").select("id", "pickup_datetime", DURATION, dataset)

@@ -46,7 +46,8 @@ def fraud_job_descent(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def trip_job_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     """From CSV files to a cross-validated tree and a published prediction for every request."""
-    trips_path, requests_path = (export_csv(read_table(spark, data_dir, name)) for name in ("taxi_trips", "trip_requests"))
+    trips_path = export_csv(read_table(spark, data_dir, "taxi_trips"))
+    requests_path = export_csv(read_table(spark, data_dir, "trip_requests"))
     run = run_cross_validated_job(spark, trips_path, requests_path, _scratch_output(spark))
     rows = _trips_and_requests(run.trips, run.requests)
     return rows.select("origin", "id", "pickup_datetime", DISTANCE, "actual", "dataset", "prediction")
@@ -89,7 +90,8 @@ def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _fraud_job(spark: SparkSession, data_dir: str, recipe: FraudRecipe) -> DataFrame:
     run = run_fraud_job(spark, export_csv(read_table(spark, data_dir, "card_transactions")), recipe)
-    return with_constants(run.scored.select(KEY, LABEL, "amount_scaled", "dataset", "margin", "prediction"), run.metrics)
+    rows = run.scored.select(KEY, LABEL, "amount_scaled", "dataset", "margin", "prediction")
+    return with_constants(rows, run.metrics)
 
 
 def _scratch_output(spark: SparkSession) -> PredictionFolder:

@@ -49,10 +49,10 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
-def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
-    """List the files and folders that match a glob, on any file system that Spark can read."""
-    file_system, path = _hadoop_path(spark, pattern)
-    return [status.getPath().toString() for status in file_system.globStatus(path) or ()]
+def committed_folders(spark: SparkSession, parent: str) -> list[str]:
+    """The subfolders that Spark has finished writing. What a failed write leaves behind has no success marker."""
+    file_system, markers = _hadoop_path(spark, f"{parent}/*/_SUCCESS")
+    return sorted(marker.getPath().getParent().toString() for marker in file_system.globStatus(markers))
 
 
 def _hadoop_path(spark: SparkSession, location: str):

@@ -21,7 +21,12 @@ CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
 def write_csv(
-    rows: DataFrame, path: str, *, mode: str = "errorifexists", single_file: bool = False, folder_per: Sequence[str] = ()
+    rows: DataFrame,
+    path: str,
+    *,
+    mode: str = "errorifexists",
+    single_file: bool = False,
+    folder_per: Sequence[str] = (),
 ) -> None:
     """Write a folder of headed files, or one subfolder per value of ``folder_per``. Null is an empty field.
 
@@ -43,7 +48,12 @@ def export_csv(rows: DataFrame) -> str:
 
 
 def read_csv(
-    spark: SparkSession, path: str, schema: str, *, aliases: Mapping[str, str] | None = None, optional: Collection[str] = ()
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    *,
+    aliases: Mapping[str, str] | None = None,
+    optional: Collection[str] = (),
 ) -> DataFrame:
     """Read the columns of ``schema`` by their header names, in any order and any case.
 
@@ -51,16 +61,15 @@ def read_csv(
     absent. Other fields are never parsed. A value of the wrong type fails the job that reads it, and
     so does a file whose header differs from the others.
     """
-    wanted = StructType.fromDDL(schema)
+    types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
     with reading(path):
         header = spark.read.options(**DIALECT).csv(path).columns
-    columns = {name: (aliases or {}).get(name.strip().lower(), name.strip().lower()) for name in header}
-    found = {column: name for name, column in columns.items() if column in wanted.names}
-    if missing := [column for column in wanted.names if column not in found and column not in optional]:
+    columns = [(aliases or {}).get(name, name) for name in (title.strip().lower() for title in header)]
+    if missing := [column for column in types if column not in columns and column not in optional]:
         raise InputError(f"Cannot read {path}: its header lacks the columns {missing}")
-    fields = [StructField(name, wanted[column].dataType if column in found else StringType()) for name, column in columns.items()]
-    rows = _read_as(spark, path, StructType(fields))
-    return rows.selectExpr(*(f"{quoted(found[column])} AS {quoted(column)}" for column in wanted.names if column in found))
+    fields = [StructField(title, types.get(column, StringType())) for title, column in zip(header, columns)]
+    rows = _read_as(spark, path, StructType(fields)).toDF(*columns)
+    return rows.select(*(quoted(column) for column in types if column in columns))
 
 
 def infer_csv_schema(spark: SparkSession, path: str) -> StructType:

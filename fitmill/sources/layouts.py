@@ -44,7 +44,8 @@ class PlainLayout:
         reason = F.when(F.size("_fields") < n_fields, BAD_SHAPE)
         for name in self.times:
             reason = reason.when(F.col(name).isNull(), BAD_TIME)
-        return _with_numbers(parsed, list(self.numbers), reason.when(~_numbers_are_finite(), BAD_NUMBER)).drop("_fields")
+        reason = reason.when(~_numbers_are_finite(), BAD_NUMBER)
+        return _with_numbers(parsed, list(self.numbers), reason).drop("_fields")
 
 
 @dataclass(frozen=True)

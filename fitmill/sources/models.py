@@ -30,7 +30,9 @@ def load_logistic_models(table: DataFrame, features: Sequence[str]) -> dict[str,
     }
 
 
-def logistic_model_table(spark: SparkSession, models: Mapping[str, LogisticModel], features: Sequence[str]) -> DataFrame:
+def logistic_model_table(
+    spark: SparkSession, models: Mapping[str, LogisticModel], features: Sequence[str]
+) -> DataFrame:
     """The rows that ``load_logistic_models`` reads."""
     rows = ((name, model.intercept, model.weight_list(features)) for name, model in models.items())
     return local_table(spark, rows, SCHEMAS["fraud_models"])

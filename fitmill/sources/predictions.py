@@ -32,6 +32,7 @@ class PredictionFolder:
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What a consumer of the files gets. Ids and names are never null, so an empty field is empty text."""
-        schema = StructType.fromDDL(("model_name string, " if self.per_model else "") + "id string, trip_duration double")
+        folder_column = "model_name string, " if self.per_model else ""
+        schema = StructType.fromDDL(f"{folder_column}id string, trip_duration double")
         with reading(self.path):
             return spark.read.options(**DIALECT).schema(schema).csv(self.path).select(*schema.names).fillna("")

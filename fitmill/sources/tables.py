@@ -45,8 +45,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def with_row_address(table: DataFrame, column: str) -> DataFrame:
-    """Give each row of a freshly opened table a key made of its file name and place in the file.
+    """Give each row of a freshly opened table a key made of its file and its place in that file.
 
     Copies of a row get different keys, and a retried task finds the same ones, without a shuffle.
     """
-    return table.withColumn(column, F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    return table.withColumn(column, F.xxhash64("_metadata.file_name", "_metadata.file_size", "_metadata.row_index"))

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import math
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitmill.runtime import scratch_folder, useful_tasks
+from fitmill.runtime import committed_folders, useful_tasks
 from fitmill.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_BATCHES = 3
@@ -17,17 +18,25 @@ def stream_folder(spark: SparkSession, folder: str, table: str, files_per_batch:
     return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
+def stream_table(
+    spark: SparkSession, data_dir: str, table: str, job_folder: str, batches: int = DEFAULT_BATCHES
+) -> DataFrame:
     """Stream a stored table in several batches, so that an interrupted backfill keeps its progress.
 
     A table of many files is read where it lies. A batch is at least one file, so a table of too few
-    is first cut into pieces in scratch space.
+    is first cut into pieces. Those stay in the job's folder, where a resumed job finds them again.
     """
-    rows, folder = read_table(spark, data_dir, table), table_path(data_dir, table)
+    rows, source = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < max(batches, 2):
-        rows_per_batch = math.ceil(rows.count() / batches)
-        rows_per_file = math.ceil(rows_per_batch / useful_tasks(spark, rows_per_batch))
-        folder = f"{scratch_folder(spark, 'backfill')}/{table}"
-        rows.write.option("maxRecordsPerFile", rows_per_file).parquet(folder)
-        rows = spark.read.schema(rows.schema).parquet(folder)
-    return stream_folder(spark, folder, table, max(1, round(len(rows.inputFiles()) / batches)))
+        source = next(iter(committed_folders(spark, f"{job_folder}/pieces")), None) or _cut(rows, job_folder, batches)
+        rows = spark.read.schema(rows.schema).parquet(source)
+    return stream_folder(spark, source, table, max(1, len(rows.inputFiles()) // batches))
+
+
+def _cut(rows: DataFrame, job_folder: str, batches: int) -> str:
+    """Copy the rows into enough files to keep the cores busy in each batch."""
+    rows_per_batch = math.ceil(rows.count() / batches)
+    rows_per_file = math.ceil(rows_per_batch / useful_tasks(rows.sparkSession, rows_per_batch))
+    pieces = f"{job_folder}/pieces/{uuid.uuid4().hex}"
+    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(pieces)
+    return pieces

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitmill.runtime import matching_paths
+from fitmill.runtime import committed_folders
 
 
 class _Segment(NamedTuple):
@@ -69,8 +69,7 @@ class KeyedTable:
         return spark.read.schema(self.schema).parquet(*(segment.path for segment in segments))
 
     def _finished(self, spark: SparkSession) -> list[_Segment]:
-        """The segments whose write was committed; what a failed attempt left behind has no marker."""
-        paths = [marker.removesuffix("/_SUCCESS") for marker in matching_paths(spark, f"{self.folder}/*/_SUCCESS")]
+        paths = committed_folders(spark, self.folder)
         return [_Segment(*map(int, path.rpartition("/")[2].split("-")[:2]), path) for path in paths]
 
     @staticmethod

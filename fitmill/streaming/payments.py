@@ -21,8 +21,8 @@ def start_fraud_alerts(
 ) -> StreamJob:
     """Append one alert per model and payment with a positive margin, and set unscorable payments aside."""
     suspicious = with_margins(payments, models, FEATURES).where("margin > 0")
-    probability = sigmoid(F.col("margin")).alias("probability")
-    alerts = append_sink(suspicious.select("model_name", KEY, "time_sec", "amount", probability), f"{folder}/alerts", trigger)
+    shown = suspicious.select("model_name", KEY, "time_sec", "amount", sigmoid(F.col("margin")).alias("probability"))
+    alerts = append_sink(shown, f"{folder}/alerts", trigger)
     unscorable = append_sink(payments.where(~all_finite(FEATURES).eqNullSafe(True)), f"{folder}/unscorable", trigger)
     return StreamJob([alerts.query, unscorable.query], alerts.read, unscorable.read)
 

@@ -23,7 +23,9 @@ from fitmill.sources.lines import LoadedLines, check_lines, with_outcome
 from fitmill.streaming.sinks import CATCH_UP, StreamJob, Trigger, aggregate_sink, append_sink, upsert_sink
 
 
-def start_trip_ingest(lines: DataFrame, folder: str, trigger: Trigger = CATCH_UP, header: str = TRIP_HEADER) -> StreamJob:
+def start_trip_ingest(
+    lines: DataFrame, folder: str, trigger: Trigger = CATCH_UP, header: str = TRIP_HEADER
+) -> StreamJob:
     """Append each readable trip line, with its features, to a table, and set the other lines aside.
 
     Lines are parsed once, and both outcomes of a batch are committed together. A stream has no first
@@ -44,8 +46,9 @@ def start_prediction_upsert(
     Unscorable requests are set aside.
     """
     keys, precedence = ["model_name", "id"], ["pickup_datetime", DURATION]
-    scored = score_with_trees(with_features(requests.where(is_scorable())), trees).withColumn(DURATION, F.col("prediction"))
-    current = upsert_sink(scored.select(*keys, *precedence), f"{folder}/predictions", trigger, keys, precedence)
+    scored = score_with_trees(with_features(requests.where(is_scorable())), trees)
+    predictions = scored.withColumnRenamed("prediction", DURATION).select(*keys, *precedence)
+    current = upsert_sink(predictions, f"{folder}/predictions", trigger, keys, precedence)
     unscorable = append_sink(requests.where(~is_scorable().eqNullSafe(True)), f"{folder}/unscorable", trigger)
     return StreamJob([current.query, unscorable.query], current.read, unscorable.read)
 

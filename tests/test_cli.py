@@ -15,17 +15,22 @@ from tests.folders import connect
 def delivery(spark, tiny_dir, awkward_dir, tmp_path_factory):
     folder = tmp_path_factory.mktemp("delivery")
     components = ", ".join(f'v{number} AS "V{number}"' for number in range(1, 29))
-    cards = f'WITH {shared_sql.PAYMENTS} SELECT time_sec AS "Time", {components}, amount AS "Amount", label AS "Class" FROM usable'
+    fields = f'time_sec AS "Time", {components}, amount AS "Amount", label AS "Class"'
+    cards = f"WITH {shared_sql.PAYMENTS} SELECT {fields} FROM usable"
     connect(awkward_dir).execute(f"COPY ({cards}) TO '{folder}/cards.csv'")
+    located = shared_sql.finite(shared_sql.COORDINATES)
     for name, table in (("trips", "taxi_trips"), ("requests", "trip_requests")):
-        rows = f"SELECT * RENAME (fleet_id AS operator, meter_flag AS delayed) FROM {table}"
-        connect(tiny_dir).execute(f"COPY ({rows} WHERE {shared_sql.finite(shared_sql.COORDINATES)}) TO '{folder}/{name}.csv'")
+        rows = f"SELECT * RENAME (fleet_id AS operator, meter_flag AS delayed) FROM {table} WHERE {located}"
+        connect(tiny_dir).execute(f"COPY ({rows}) TO '{folder}/{name}.csv'")
     return folder
 
 
-@pytest.mark.parametrize(("recipe", "metric"), [("standard", "auc"), ("no-intercept", "hard_auc"), ("descent", "train_accuracy")])
+@pytest.mark.parametrize(
+    ("recipe", "metric"), [("standard", "auc"), ("no-intercept", "hard_auc"), ("descent", "train_accuracy")]
+)
 def test_a_fraud_job_prints_its_metrics_and_stores_a_usable_model(spark, delivery, tmp_path, capsys, recipe, metric):
-    assert main(["fraud", f"{delivery}/cards.csv", "--recipe", recipe, "--model", f"{tmp_path}/fraud_models.parquet"]) == 0
+    model = f"{tmp_path}/fraud_models.parquet"
+    assert main(["fraud", f"{delivery}/cards.csv", "--recipe", recipe, "--model", model]) == 0
     assert 0 < json.loads(capsys.readouterr().out)[metric] <= 1
     assert list(stored_models(spark, str(tmp_path))) == [recipe]
 

@@ -1,6 +1,7 @@
 import logging
 import math
 from datetime import datetime
+from functools import partial
 
 import pytest
 
@@ -51,7 +52,7 @@ def test_declared_columns_are_found_by_name(spark, tmp_path):
 
 @pytest.mark.parametrize(
     "read",
-    [read_csv_inferred, lambda spark, path: read_csv(spark, path, "x int"), lambda spark, path: read_table(spark, path, "taxi_trips")],
+    [read_csv_inferred, partial(read_csv, schema="x int"), partial(read_table, name="taxi_trips")],
 )
 def test_a_missing_path_is_reported(spark, tmp_path, read):
     with pytest.raises(InputError, match="Cannot read .*absent"):

@@ -82,7 +82,8 @@ def test_the_csv_jobs_scale_balance_split_fit_and_measure(spark, folder, query,
 
 
 def test_the_descent_job_trains_on_exactly_the_chosen_lines(spark, folder):
-    rows = with_inputs(whole_jobs.fraud_job_descent(spark, folder), run_sql(folder, ingest_sql.LOAD_TRANSACTIONS), "line_id")
+    loaded = run_sql(folder, ingest_sql.LOAD_TRANSACTIONS)
+    rows = with_inputs(whole_jobs.fraud_job_descent(spark, folder), loaded, "line_id")
     assert_balanced(rows, rows.chosen)
     chosen = rows[rows.chosen]
     weights = descent_path(matrix(chosen, DESCENT_FEATURES), chosen.label.to_numpy())[-1]
@@ -134,8 +135,9 @@ def test_the_backtest_trains_on_the_first_day_and_tests_on_the_rest(spark, folde
         return matrix(part, FEATURES) @ learners[name].weights + learners[name].intercept
 
     assert_best_fit(margins("with_intercept", train), train, FEATURES, True)
-    assert_best_fit(margins("no_intercept", train), train.assign(amount_scaled=scaled(train.amount)), SCALED_FEATURES, False)
-    assert learners["no_intercept"].intercept == pytest.approx(-learners["no_intercept"].weights[-1] * train.amount.mean())
+    centred, scaled_train = learners["no_intercept"], train.assign(amount_scaled=scaled(train.amount))
+    assert_best_fit(margins("no_intercept", train), scaled_train, SCALED_FEATURES, False)
+    assert centred.intercept == pytest.approx(-centred.weights[-1] * train.amount.mean())
     descended = descent_path(matrix(train, DESCENT_FEATURES), train.label.to_numpy())[-1]
     assert [learners["descent"].intercept, *learners["descent"].weights] == pytest.approx([0, 0, *descended])
     for name, row in learners.items():
@@ -151,7 +153,8 @@ def test_a_backtest_without_later_payments_has_null_metrics(spark, awkward_dir,
 
 
 def test_a_first_day_without_fraud_is_reported(spark, tiny_dir, tmp_path):
-    late_fraud = write_folder(tiny_dir, tmp_path, {"card_transactions": "FROM {table} WHERE label = 0 OR time_sec >= 86400"})
+    select = "FROM {table} WHERE label = 0 OR time_sec >= 86400"
+    late_fraud = write_folder(tiny_dir, tmp_path, {"card_transactions": select})
     with pytest.raises(TrainingDataError, match="training period has 0 rows with label 1"):
         fraud_training.fraud_learner_backtest(spark, late_fraud)
 

@@ -59,7 +59,8 @@ def test_only_plain_decimals_are_parsed(spark):
 
 def test_sigmoid_clips_extremes_and_keeps_null(spark):
     margins = [(0.0,), (1e6,), (-1e6,), (None,)]
-    assert evaluate(spark, "z double", margins, sigmoid(F.col("z"))) == [0.5, 1.0, pytest.approx(math.exp(-500), rel=1e-12, abs=0), None]
+    lowest = pytest.approx(math.exp(-500), rel=1e-12, abs=0)
+    assert evaluate(spark, "z double", margins, sigmoid(F.col("z"))) == [0.5, 1.0, lowest, None]
 
 
 def test_all_finite_takes_any_column_name(spark):

@@ -20,7 +20,9 @@ TRIP = "a,7,2024-03-10 02:30:00,?,2,0,0,0,1,N,60"
 
 
 def lines_of(spark, texts):
-    return local_table(spark, [(10 * at, "f.csv", text) for at, text in enumerate(texts, 1)][::-1], SCHEMAS["trip_lines"])
+    """The ids have gaps, and the rows are stored against their reading order."""
+    rows = [(10 * at, "f.csv", text) for at, text in enumerate(texts, 1)]
+    return local_table(spark, reversed(rows), SCHEMAS["trip_lines"])
 
 
 def test_only_exact_copies_of_the_first_line_are_headers(spark):

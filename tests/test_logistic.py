@@ -9,7 +9,13 @@ from fitmill.operators.logistic import descent
 from fitmill.operators.logistic.blocks import dense_blocks
 from fitmill.operators.logistic.descent import descend, fit_by_descent
 from fitmill.operators.logistic.fitting import fit_logistic, with_out_of_fold_margin
-from fitmill.operators.logistic.model import LogisticModel, label_by_probability, mean_gradients, with_margin, with_margins
+from fitmill.operators.logistic.model import (
+    LogisticModel,
+    label_by_probability,
+    mean_gradients,
+    with_margin,
+    with_margins,
+)
 from fitmill.operators.scaling import Scaler
 from fitmill.runtime import local_table
 from tests.brute_force import descent_path, log_loss, lowest_log_loss, sigmoid
@@ -77,7 +83,8 @@ def test_one_step_follows_the_mean_gradient(spark):
     rows = examples(spark, [[1, 2, 0], [3, -2, 0]], [1, 0])
     gradients = mean_gradients(rows, {"zero": LogisticModel({})}, FEATURES, "label").collect()
     assert_same_rows(gradients, [("zero", "a", 0.5, 2), ("zero", "b", -1.0, 2), ("zero", "c", 0.0, 2)])
-    assert fit_by_descent(rows, FEATURES, "label", steps=1).model.weights == pytest.approx({"a": -5e-5, "b": 1e-4, "c": 0})
+    model = fit_by_descent(rows, FEATURES, "label", steps=1).model
+    assert model.weights == pytest.approx({"a": -5e-5, "b": 1e-4, "c": 0})
 
 
 @pytest.mark.parametrize(("rates", "steps"), [((1e-5, 1e-4, 1e-3), 100), ((1e-4,), 300), ((0.02, 50.0), 12)])

@@ -32,7 +32,8 @@ def test_classification_metrics_agree_with_spark_ml(scored):
     }
     for own, theirs in names.items():
         assert found[own] == pytest.approx(MulticlassClassificationEvaluator(metricName=theirs).evaluate(scored))
-    assert found.hard_auc == pytest.approx(BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(scored))
+    hard_auc = BinaryClassificationEvaluator(rawPredictionCol="prediction").evaluate(scored)
+    assert found.hard_auc == pytest.approx(hard_auc)
     auc = BinaryClassificationEvaluator(rawPredictionCol="score", numBins=0).evaluate(scored)
     assert roc_area(scored, "label", "score").first() == pytest.approx((3, 5, auc))
 

@@ -29,7 +29,8 @@ def uneven_rows():
     """One group holds most rows, one value is very common, and keys and values can be null."""
     draw = random.Random(1)
     values = [None, -math.inf, math.inf, -0.0, 0.0, *[2.5] * 60, *(draw.gauss(0, 100) for _ in range(120))]
-    return [(draw.choice(["hot"] * 8 + [None, "", "a", "b"]), draw.choice(values), draw.randint(-5, 9)) for _ in range(600)]
+    keys = ["hot"] * 8 + [None, "", "a", "b"]
+    return [(draw.choice(keys), draw.choice(values), draw.randint(-5, 9)) for _ in range(600)]
 
 
 @pytest.mark.parametrize(("rows_per_slice", "max_cuts"), [(10**9, 100), (100, 100), (4, 1000), (4, 5)])
@@ -38,7 +39,8 @@ def test_totals_do_not_depend_on_the_cuts(spark, monkeypatch, uneven_rows, rows_
     monkeypatch.setattr(module, "MAX_CUTS", max_cuts)
     rows = local_table(spark, uneven_rows, "key string, x double, weight int")
     totals = running_totals(rows, ["key"], "x", {"w": F.col("weight")})
-    assert_same_rows(totals.select("key", "x", "next_value", "w", "w_upto", "w_total").collect(), one_by_one(uneven_rows))
+    found = totals.select("key", "x", "next_value", "w", "w_upto", "w_total").collect()
+    assert_same_rows(found, one_by_one(uneven_rows))
 
 
 def test_integers_too_close_for_a_double_stay_apart(spark, monkeypatch):
@@ -50,7 +52,8 @@ def test_integers_too_close_for_a_double_stay_apart(spark, monkeypatch):
 def test_the_most_cuts_allowed_still_give_a_workable_plan(spark, monkeypatch):
     monkeypatch.setattr(module, "ROWS_PER_SLICE", 1)
     n_rows = module.MAX_CUTS * (module.SAMPLES_PER_SLICE + 1)
-    totals = running_totals(spark.range(n_rows).selectExpr("id % 3 AS key", "id DIV 3 AS x"), ["key"], "x", {"n": F.lit(1)})
+    rows = spark.range(n_rows).selectExpr("id % 3 AS key", "id DIV 3 AS x")
+    totals = running_totals(rows, ["key"], "x", {"n": F.lit(1)})
     assert totals.agg(F.count_if(F.expr("n_upto = x + 1"))).first()[0] == n_rows
 
 

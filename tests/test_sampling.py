@@ -33,7 +33,7 @@ def test_draws_depend_on_the_seed_and_not_on_the_row_order(spark, data_dir, reor
 
 
 def test_a_sample_is_even_over_labels_and_arrival(spark, data_dir):
-    payments = run_sql(data_dir, "SELECT txn_id, label, ntile(10) OVER (ORDER BY txn_id) AS tenth FROM card_transactions")
+    payments = run_sql(data_dir, "SELECT *, ntile(10) OVER (ORDER BY txn_id) AS tenth FROM card_transactions")
     kept = payment_preparation.bernoulli_sample(spark, data_dir).toPandas().txn_id
     assert kept.is_unique
     for by in ("label", "tenth"):
@@ -57,7 +57,8 @@ def test_undersampling_keeps_every_fraud_and_about_as_many_others(spark, data_di
 
 
 def test_a_negative_minority_is_kept_whole_and_other_labels_are_not(spark):
-    rows = spark.range(100).withColumn("label", F.expr("CASE WHEN id < 10 THEN 0 WHEN id < 90 THEN 1 WHEN id < 95 THEN 2 END"))
+    label = F.expr("CASE WHEN id < 10 THEN 0 WHEN id < 90 THEN 1 WHEN id < 95 THEN 2 END")
+    rows = spark.range(100).withColumn("label", label)
     assert undersample(rows, "label", "id", 1).count() == 90
 
 

@@ -9,8 +9,9 @@ from fitmill.domains.trips import DURATION, FEATURES
 from fitmill.errors import TrainingDataError
 from fitmill.operators import lookup
 from fitmill.operators.trees import binning, groups
+from fitmill.operators.trees.binned import TreeSpec, fit_binned_tree, fit_binned_trees
+from fitmill.operators.trees.exact import best_split_by_feature, fit_exact_tree
 from fitmill.operators.trees.groups import fit_trees_by_group
-from fitmill.operators.trees.growth import TreeSpec, best_split_by_feature, fit_binned_tree, fit_binned_trees, fit_exact_tree
 from fitmill.operators.trees.model import Node, RegressionTree, TreeLimits
 from fitmill.operators.trees.scoring import node_statistics, predict, score_with_trees
 from fitmill.operators.trees.tuning import cross_validate_tree
@@ -149,9 +150,11 @@ def test_trees_grown_together_equal_trees_grown_alone(spark):
     draw = random.Random(10)
     rows = [(draw.randint(0, 9), draw.randint(0, 9), draw.randint(0, 2), draw.randint(0, 999)) for _ in range(400)]
     folded = local_table(spark, rows, "a int, b int, fold int, y int")
-    specs = [TreeSpec(TreeLimits(3, 2), 0), TreeSpec(TreeLimits(3, 40), 0), TreeSpec(TreeLimits(1, 2), 0), TreeSpec(TreeLimits(2, 2))]
+    settings = [(3, 2, 0), (3, 40, 0), (1, 2, 0), (3, 2, 1), (2, 2, None)]
+    specs = [TreeSpec(TreeLimits(max_depth, min_rows), held_out) for max_depth, min_rows, held_out in settings]
     for spec, tree in zip(specs, fit_binned_trees(folded, NAMES[:2], "y", specs, "fold"), strict=True):
-        assert tree == fit_binned_tree(folded.where(~F.col("fold").eqNullSafe(spec.held_out_fold)), NAMES[:2], "y", spec.limits)
+        visible = folded.where(~F.col("fold").eqNullSafe(spec.held_out_fold))
+        assert tree == fit_binned_tree(visible, NAMES[:2], "y", spec.limits)
 
 
 def test_cross_validation_prefers_the_lowest_limits_among_equals(spark):
@@ -160,7 +163,7 @@ def test_cross_validation_prefers_the_lowest_limits_among_equals(spark):
     tuning = cross_validate_tree(rows, ["a"], "y", grid, "fold", 4)
     assert tuning.best_limits == TreeLimits(2, 2) and tuning.fold_sizes == [50] * 4
     assert tuning.fold_rmse[TreeLimits(1, 2)] == pytest.approx([5] * 4, rel=0.01)
-    assert [(leaf.n_rows, leaf.prediction) for leaf in tuning.best_tree.leaves] == [(50, 0), (50, 10), (50, 20), (50, 30)]
+    assert [(leaf.n_rows, leaf.prediction) for leaf in tuning.best_tree.leaves] == [(50, 10 * a) for a in range(4)]
 
 
 def test_cross_validation_reports_an_empty_fold(spark):

@@ -67,7 +67,8 @@ def test_the_exact_job_fits_the_train_rows_and_reports_the_test_rows(spark, fold
 
 def test_the_binned_job_fits_the_train_rows_and_predicts_every_request(spark, folder):
     result = whole_jobs.trip_job_binned(spark, folder).toPandas()
-    positive = run_sql(folder, ingest_sql.LOAD_LABELED_TRIPS).query("distance_km > 0 and passenger_count > 0 and trip_duration > 0")
+    loaded = run_sql(folder, ingest_sql.LOAD_LABELED_TRIPS)
+    positive = loaded.query("distance_km > 0 and passenger_count > 0 and trip_duration > 0")
     trips = with_inputs(result[result.origin == "trip"], without_outliers(positive))
     requests = with_inputs(result[result.origin == "request"], run_sql(folder, ingest_sql.LOAD_UNLABELED_TRIPS))
     train = trips[trips.dataset == "train"]
@@ -102,12 +103,14 @@ def test_the_cross_validated_job_returns_every_valid_trip_and_every_request(spar
         SELECT 'trip' AS origin, id, pickup_datetime, distance_km, trip_duration AS actual, scorable FROM valid
         UNION ALL SELECT 'request', id, pickup_datetime, distance_km, NULL, scorable FROM requests
     """
-    assert_matches_sql(result.selectExpr(*result.columns[:5], "prediction IS NOT NULL AS scorable"), expected, awkward_dir)
+    determined = result.selectExpr(*result.columns[:5], "prediction IS NOT NULL AS scorable")
+    assert_matches_sql(determined, expected, awkward_dir)
 
 
 def test_the_comparison_recommends_the_best_job_on_a_common_holdout(spark, data_dir):
     jobs = whole_jobs.trip_job_comparison(spark, data_dir).toPandas().set_index("job")
-    n_trips, n_requests = (len(run_sql(data_dir, sql)) for sql in (ingest_sql.LOAD_LABELED_TRIPS, ingest_sql.LOAD_UNLABELED_TRIPS))
+    n_trips = len(run_sql(data_dir, ingest_sql.LOAD_LABELED_TRIPS))
+    n_requests = len(run_sql(data_dir, ingest_sql.LOAD_UNLABELED_TRIPS))
     assert jobs.n_holdout.nunique() == 1 and (jobs.n_fitted + jobs.n_holdout < n_trips).all()
     assert list(jobs.index[jobs.is_recommended]) == [jobs.holdout_rmse.idxmin()]
     assert (jobs.n_requests == n_requests).all() and ((jobs.request_max_shift == 0) == jobs.is_recommended).all()
@@ -125,7 +128,7 @@ def test_the_preview_shows_the_first_test_rows_of_the_exact_job(spark, tiny_dir)
 
 def test_the_summary_marks_both_datasets_as_seen_and_shows_the_honest_error(spark, tiny_dir):
     train, validation = sorted(whole_jobs.tree_summary(spark, tiny_dir).collect())
-    assert (train.dataset, train.in_sample, validation.dataset, validation.in_sample) == ("train", True, "validation", True)
+    assert (train.dataset, validation.dataset) == ("train", "validation") and train.in_sample and validation.in_sample
     assert is_plausible_draw(train.n_rows, train.n_rows + validation.n_rows, 0.8)
     assert train.mae < train.rmse == pytest.approx(train.mse**0.5) and train.rmse < train.mean_fold_rmse
     assert (train.tree_depth, train.n_features, train.max_depth, train.min_rows) == (5, 10, 5, 5)
