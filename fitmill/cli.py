@@ -27,7 +27,7 @@ def main(argv: Sequence[str] | None = None) -> int:
         parser.error(f"the {args.recipe} recipe needs --requests and --predictions")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fitmill").setLevel(logging.INFO)
-    settings = {"spark.ui.enabled": "false"} | dict(setting.split("=", 1) for setting in args.conf)
+    settings = {"spark.ui.enabled": "false"} | dict(args.conf)
     try:
         args.command(SparkSession.builder.appName("fitmill").config(map=settings).getOrCreate(), args)
     except FitmillError as error:
@@ -38,7 +38,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fitmill", description=__doc__)
-    parser.add_argument("--conf", action="append", default=[], metavar="KEY=VALUE", help="a Spark setting")
+    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
     commands = parser.add_subparsers(required=True)
 
     job = argparse.ArgumentParser(add_help=False)
@@ -68,6 +68,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
+    return key, value
+
+
 def _run_fraud(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.recipe == "descent":
         run = fraud.run_descent_job(read_lines(spark, args.input), args.lines)

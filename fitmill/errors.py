@@ -48,6 +48,14 @@ def _reported_as(kind: type[FitmillError], message: str) -> Iterator[None]:
     try:
         yield
     except (PySparkException, Py4JJavaError) as error:
-        cause = error.java_exception.toString() if isinstance(error, Py4JJavaError) else str(error)
-        summary = cause.strip().partition("\n")[0]
-        raise kind(f"{message}: {summary}") from error
+        raise kind(f"{message}: {_root_cause(error)}") from error
+
+
+def _root_cause(error: Exception) -> str:
+    """The first line of the innermost message; the outer ones only say that a task failed."""
+    if not isinstance(error, Py4JJavaError):
+        return str(error).strip().partition("\n")[0]
+    cause = error.java_exception
+    while cause.getCause() is not None:
+        cause = cause.getCause()
+    return cause.toString().partition("\n")[0]

@@ -167,6 +167,7 @@ def run_cross_validated_job(
     recipe: TripRecipe = CROSS_VALIDATED,
 ) -> TripRun:
     """From headed CSV files of trips and of requests to a cross-validated tree and a prediction per request."""
+    output.check(spark)
     trips = load_trip_csv(spark, trips_path, labelled=True)
     requests = load_trip_csv(spark, requests_path, labelled=False)
     return _publish(train_trip_model(trips, recipe, "row_key"), requests, output)
@@ -183,6 +184,7 @@ def run_binned_job(
 
     The parsed lines and the unreadable ones are kept under ``lines_folder``, if one is given.
     """
+    output.check(trip_lines.sparkSession)
     trips = load_lines(trip_lines, trip_layout, lines_folder and f"{lines_folder}/trips").accepted
     requests = load_lines(request_lines, request_layout, lines_folder and f"{lines_folder}/requests").accepted
     return _publish(train_trip_model(trips, recipe, "line_id"), requests, output)

@@ -17,7 +17,7 @@ from fitmill.operators.quantiles import (
     exact_quantiles,
     value_distribution,
 )
-from fitmill.runtime import cached
+from fitmill.runtime import cached, materialize
 
 QUARTILES = (0.25, 0.75)
 # How many interquartile ranges the fences lie outside the quartiles.
@@ -90,7 +90,7 @@ def fences_by_group(rows: DataFrame, keys: Sequence[str], column: str, reach: fl
     margin = reach * (F.col("q3") - F.col("q1"))
     fences = quartiles.withColumns({"lower_fence": F.col("q1") - margin, "upper_fence": F.col("q3") + margin})
     return (
-        join_lookup(values, fences, keys)
+        join_lookup(values, materialize(fences, "fences"), keys)
         .groupBy(*keys)
         .agg(
             F.count("*").alias("n_rows"),

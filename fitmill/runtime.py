@@ -12,7 +12,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -49,6 +49,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return folder
 
 
+def path_exists(spark: SparkSession, location: str) -> bool:
+    """Whether there is a file or folder, on any file system that Spark can read."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.exists(path)
+
+
+def commit_folder(writer: DataFrameWriter, parent: str, prefix: str) -> str:
+    """Write Parquet to a new, uniquely named subfolder that ``committed_folders`` lists once it is complete."""
+    folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
+    writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(folder)
+    return folder
+
+
 def committed_folders(spark: SparkSession, parent: str) -> list[str]:
     """The subfolders that Spark has finished writing. What a failed write leaves behind has no success marker."""
     file_system, markers = _hadoop_path(spark, f"{parent}/*/_SUCCESS")

@@ -5,9 +5,9 @@ from __future__ import annotations
 import logging
 from collections.abc import Collection, Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from fitmill.errors import InputError, reading, writing
 from fitmill.functions.columns import quoted
@@ -67,9 +67,15 @@ def read_csv(
     columns = [(aliases or {}).get(name, name) for name in (title.strip().lower() for title in header)]
     if missing := [column for column in types if column not in columns and column not in optional]:
         raise InputError(f"Cannot read {path}: its header lacks the columns {missing}")
-    fields = [StructField(title, types.get(column, StringType())) for title, column in zip(header, columns)]
-    rows = _read_as(spark, path, StructType(fields)).toDF(*columns)
-    return rows.select(*(quoted(column) for column in types if column in columns))
+    texts = _read_as(spark, path, StructType([StructField(title, StringType()) for title in header])).toDF(*columns)
+    return texts.select(*(_parsed(column, data_type) for column, data_type in types.items() if column in columns))
+
+
+def _parsed(column: str, data_type: DataType) -> Column:
+    """A strict cast. Unlike the CSV reader, it knows every usual spelling of NaN and infinity."""
+    text = F.col(quoted(column))
+    complaint = F.concat(F.lit(f"{column} must be of type {data_type.simpleString()}, but holds: "), text)
+    return F.when(text.isNotNull(), F.coalesce(text.try_cast(data_type), F.raise_error(complaint))).alias(column)
 
 
 def infer_csv_schema(spark: SparkSession, path: str) -> StructType:

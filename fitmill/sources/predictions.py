@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitmill.errors import reading
+from fitmill.errors import OutputError, reading
+from fitmill.runtime import path_exists
 from fitmill.sources.csv_files import DIALECT, write_csv
 
 
@@ -24,6 +25,11 @@ class PredictionFolder:
     single_file: bool = False
     per_model: bool = False
 
+    def check(self, spark: SparkSession) -> None:
+        """Fail now if the write would be refused, and not after hours of training."""
+        if self.mode == "errorifexists" and path_exists(spark, self.path):
+            raise OutputError(f"Cannot write {self.path}: it already exists, and the mode is not 'overwrite'")
+
     def write(self, scored: DataFrame) -> None:
         """Write one line per row of ``scored``, from its id and prediction."""
         folder_per = ["model_name"] if self.per_model else []

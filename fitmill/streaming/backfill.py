@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 import math
-import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fitmill.runtime import committed_folders, useful_tasks
+from fitmill.runtime import commit_folder, committed_folders, useful_tasks
 from fitmill.sources.tables import SCHEMAS, read_table, table_path
 
 DEFAULT_BATCHES = 3
@@ -28,15 +27,14 @@ def stream_table(
     """
     rows, source = read_table(spark, data_dir, table), table_path(data_dir, table)
     if len(rows.inputFiles()) < max(batches, 2):
-        source = next(iter(committed_folders(spark, f"{job_folder}/pieces")), None) or _cut(rows, job_folder, batches)
+        inputs = f"{job_folder}/input"
+        source = next(iter(committed_folders(spark, inputs)), None) or _cut(rows, inputs, batches)
         rows = spark.read.schema(rows.schema).parquet(source)
     return stream_folder(spark, source, table, max(1, len(rows.inputFiles()) // batches))
 
 
-def _cut(rows: DataFrame, job_folder: str, batches: int) -> str:
+def _cut(rows: DataFrame, parent: str, batches: int) -> str:
     """Copy the rows into enough files to keep the cores busy in each batch."""
     rows_per_batch = math.ceil(rows.count() / batches)
     rows_per_file = math.ceil(rows_per_batch / useful_tasks(rows.sparkSession, rows_per_batch))
-    pieces = f"{job_folder}/pieces/{uuid.uuid4().hex}"
-    rows.write.option("maxRecordsPerFile", rows_per_file).parquet(pieces)
-    return pieces
+    return commit_folder(rows.write.option("maxRecordsPerFile", rows_per_file), parent, "pieces")

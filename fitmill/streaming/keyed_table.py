@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -11,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitmill.runtime import committed_folders
+from fitmill.runtime import commit_folder, committed_folders
 
 
 class _Segment(NamedTuple):
@@ -53,7 +52,7 @@ class KeyedTable:
             first = segment.first
             absorbed.append(segment)
         merged = self._winners(batch.unionByName(self._open(spark, absorbed)))
-        merged.write.parquet(f"{self.folder}/{first}-{batch_id}-{uuid.uuid4().hex}")
+        commit_folder(merged.write, self.folder, f"{first}-{batch_id}")
 
     def superseded(self, spark: SparkSession) -> list[str]:
         """The segment folders that no new reader will open, for a retention policy to remove."""

@@ -39,9 +39,10 @@ class StreamJob:
 
     def finish(self) -> DataFrame:
         """Wait until the queries end and return the result. If one fails, the others are stopped."""
+        running = self.queries
         try:
-            for query in self.queries:
-                query.awaitTermination()
+            while running:
+                running = [query for query in running if not query.awaitTermination(timeout=1)]
         finally:
             self.stop()
         return self.result()

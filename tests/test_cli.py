@@ -62,7 +62,16 @@ def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     assert "Cannot read" in capsys.readouterr().err
 
 
-def test_a_scoring_recipe_needs_requests(capsys):
+def test_an_existing_output_is_reported_before_any_input_is_read(spark, tmp_path, capsys):
+    assert main(["trips", "absent.csv", "--requests", "absent.csv", "--predictions", str(tmp_path)]) == 1
+    assert "already exists" in capsys.readouterr().err
+
+
+@pytest.mark.parametrize(
+    ("arguments", "message"),
+    [(["trips", "trips.csv"], "needs --requests"), (["--conf", "x", "fraud", "cards.csv"], "expected KEY=VALUE")],
+)
+def test_wrong_usage_is_explained(capsys, arguments, message):
     with pytest.raises(SystemExit):
-        main(["trips", "trips.csv"])
-    assert "needs --requests" in capsys.readouterr().err
+        main(arguments)
+    assert message in capsys.readouterr().err

@@ -17,6 +17,7 @@ CANNOT_TRAIN = {
     "logistic_fit",
     "logistic_fit_no_intercept",
     "tree_fit_binned",
+    "tree_summary",
     "trip_job_binned",
     "trip_job_comparison",
     "trip_job_cross_validated",

@@ -50,6 +50,12 @@ def test_declared_columns_are_found_by_name(spark, tmp_path):
         read_csv(spark, str(tmp_path), schema)
 
 
+def test_other_tools_spellings_of_special_numbers_are_read(spark, tmp_path):
+    (tmp_path / "in.csv").write_text("x,n\nnan,1\nNaN,2\ninf,3\n-Infinity,4\n,5\n")
+    expected = [(math.nan, 1), (math.nan, 2), (math.inf, 3), (-math.inf, 4), (None, 5)]
+    assert_same_rows(read_csv(spark, str(tmp_path), "x double, n int").collect(), expected)
+
+
 @pytest.mark.parametrize(
     "read",
     [read_csv_inferred, partial(read_csv, schema="x int"), partial(read_table, name="taxi_trips")],

@@ -161,5 +161,12 @@ def test_a_first_day_without_fraud_is_reported(spark, tiny_dir, tmp_path):
 
 def test_a_value_of_the_wrong_type_fails_the_csv_job(spark, tmp_path):
     (tmp_path / "cards.csv").write_text(",".join([*FEATURES, "label"]) + "\n" + "1," * 30 + "yes\n")
-    with pytest.raises(InputError, match="cards.csv"):
+    with pytest.raises(InputError, match="cards.csv.*label must be of type int, but holds: yes"):
         run_fraud_job(spark, str(tmp_path / "cards.csv"))
+
+
+def test_a_file_with_its_columns_in_another_order_fails_the_csv_job(spark, tmp_path):
+    for name, columns in (("a.csv", [*FEATURES, "label"]), ("b.csv", ["label", *FEATURES])):
+        (tmp_path / name).write_text(",".join(columns) + "\n" + "1," * 30 + "0\n")
+    with pytest.raises(InputError, match="header does not conform"):
+        run_fraud_job(spark, str(tmp_path))

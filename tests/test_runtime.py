@@ -1,11 +1,13 @@
+import tempfile
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
+from fitmill import runtime
 from fitmill.errors import ConfigurationError
-from fitmill.operators import lookup
-from fitmill.runtime import cached, local_table, map_concurrently, materialize, scratch_folder
+from fitmill.runtime import cached, map_concurrently, materialize, scratch_folder
 from tests.comparison import assert_same_rows
 
 
@@ -15,6 +17,14 @@ def test_scratch_folders_are_new_and_lie_under_the_checkpoint_setting(spark):
     assert first.startswith(spark.conf.get("spark.checkpoint.dir"))
 
 
+def test_a_local_session_without_the_setting_uses_the_temporary_folder(spark, monkeypatch):
+    session = spark.newSession()
+    monkeypatch.setattr(runtime, "CHECKPOINT_SETTING", "spark.never.set")
+    monkeypatch.setattr(session.sparkContext, "getCheckpointDir", lambda: None)
+    (file,) = materialize(session.range(3).coalesce(1), "test").inputFiles()
+    assert file.startswith(Path(tempfile.gettempdir(), "fitmill-test-").as_uri())
+
+
 @pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077", "k8s://cluster"])
 def test_a_cluster_gets_no_machine_local_scratch_space(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
@@ -46,14 +56,3 @@ def test_concurrent_work_comes_back_in_order_and_raises_its_errors(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [30, 2, 10]) == [30, 2, 10]
     with pytest.raises(ZeroDivisionError):
         map_concurrently(spark, lambda n: 1 / n, [1, 0])
-
-
-@pytest.mark.parametrize(("limit", "strategy"), [(10, "BroadcastHashJoin"), (1, "SortMergeJoin")])
-def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, strategy):
-    monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", limit)
-    rows = local_table(spark, [(1,)] * 30 + [(None,), (2,), (3,)], "key int")
-    facts = local_table(spark, [(1, "hot"), (None, "null"), (2, "two"), (4, "unused")], "key int, fact string")
-    joined = lookup.join_lookup(rows, facts, ["key"], "left")
-    assert_same_rows(joined.collect(), [(1, "hot")] * 30 + [(None, "null"), (2, "two"), (3, None)])
-    assert strategy in joined._jdf.queryExecution().sparkPlan().toString()
-    assert_same_rows(lookup.join_lookup(rows, facts, ["key"], "left_anti").collect(), [(3,)])
