@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import constant_array, quoted
+from fitmill.functions.windows import frames
 from fitmill.operators.lookup import join_on_keys
 
 ROWS_PER_SLICE = 65_536
@@ -37,14 +38,12 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, measures: M
     cells = _with_slice(cells.withColumns(sort_key), cuts)
 
     # _run adds nothing to the other keys, but as a leading long it settles most comparisons of the sort.
-    in_order = Window.partitionBy("_run", "_slice", *keys).orderBy(order)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_slice = frames(["_run", "_slice", *keys], order)
     totals = cells.drop("_is_cut").select(
         "*",
-        F.lead(order).over(in_order).alias("next_value"),
-        *(F.sum(name).over(so_far).alias(f"{name}_upto") for name in measures),
-        *(F.sum(name).over(whole).alias(f"{name}_total") for name in measures),
+        F.lead(order).over(in_slice.ordered).alias("next_value"),
+        *(F.sum(name).over(in_slice.so_far).alias(f"{name}_upto") for name in measures),
+        *(F.sum(name).over(in_slice.whole).alias(f"{name}_total") for name in measures),
     )
     if cuts:
         totals = _carry_across_cuts(totals, cells.where("_is_cut"), keys, order, list(measures))
@@ -87,15 +86,13 @@ def _carry_across_cuts(
     slices = cut_cells.groupBy(*keys, "_slice").agg(
         F.min(order).alias("_lowest"), *(F.sum(name).alias(name) for name in names)
     )
-    in_order = Window.partitionBy(*keys).orderBy("_slice")
-    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    in_group = frames(keys, "_slice")
     carry = slices.select(
         "_slice",
         *keys,
-        F.lead("_lowest").over(in_order).alias("_next_lowest"),
-        *(F.sum(name).over(earlier).alias(f"_{name}_earlier") for name in names),
-        *(F.sum(name).over(whole).alias(f"_{name}_whole") for name in names),
+        F.lead("_lowest").over(in_group.ordered).alias("_next_lowest"),
+        *(F.sum(name).over(in_group.earlier).alias(f"_{name}_earlier") for name in names),
+        *(F.sum(name).over(in_group.whole).alias(f"_{name}_whole") for name in names),
     )
     carried = {"next_value": F.coalesce("next_value", "_next_lowest")}
     for name in names:

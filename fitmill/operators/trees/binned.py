@@ -13,9 +13,9 @@ from fitmill.errors import TrainingDataError
 from fitmill.functions.columns import constant_array
 from fitmill.operators.cleaning import keep_finite
 from fitmill.operators.trees.binning import bin_edges, binned_examples
+from fitmill.operators.trees.histograms import count_bins, feature_values, winners, with_split_after_bin
 from fitmill.operators.trees.model import DEFAULT_LIMITS, ROOT, Node, RegressionTree, Split, TreeLimits
 from fitmill.operators.trees.scoring import Place, route
-from fitmill.operators.trees.splits import best_binned_splits
 from fitmill.runtime import cached
 
 DEFAULT_MAX_BINS = 32
@@ -67,7 +67,7 @@ def fit_binned_trees(
             if not places:
                 break
             splits = [{} for _ in trees]
-            for row in _best_splits(examples, n_folds, specs, trees, places).collect():
+            for row in _best_splits(_node_histograms(examples, n_folds, specs, trees, places)).collect():
                 index, leaf = places[row.node]
                 splits[index][leaf] = Split.of(row)
             trees = [tree.grown(own) for tree, own in zip(trees, splits)]
@@ -88,29 +88,55 @@ def _root_without(held_out_fold: int | None, folds: Sequence[Row]) -> Node:
     return Node(ROOT, sum(row.label_sum for row in used) / n_rows, n_rows)
 
 
-def _best_splits(
+def _best_splits(histograms: DataFrame) -> DataFrame:
+    """Each node's best split after a bin, if any gains. The threshold is the number of that bin."""
+    candidates = with_split_after_bin(histograms, ["node"]).withColumnRenamed("bin", "threshold")
+    return winners(candidates.where("least(n_left, n_total - n_left) >= min_rows AND gain > tolerance"), ["node"])
+
+
+def _node_histograms(
     examples: DataFrame, n_folds: int, specs: Sequence[TreeSpec], trees: Sequence[RegressionTree], places: list[Place]
 ) -> DataFrame:
-    """The best split of each open leaf, in one pass; the column ``node`` points into ``places``.
-
-    Trees that differ by a fold or a limit mostly agree, the more so the larger the table. So the rows
-    of a region are counted once, in the first leaf that covers it, for all leaves that do. They are
-    counted in parts, one for each set of those leaves that some fold is visible to.
+    """In one pass, the histograms of the given leaves, with their index ``node`` in ``places`` and their min_rows."""
+    parts_of_leaf, nodes_of_part = _shared_parts(n_folds, specs, trees, places)
+    counted_trees = constant_array(sorted({place.tree for place in parts_of_leaf}), "int")
+    n_steps = max(spec.limits.max_depth for spec in specs) - 1
+    routed, leaves = route(examples.withColumn("_tree", F.explode(counted_trees)), trees, n_steps)
+    part = constant_array(map(parts_of_leaf.get, leaves), "array<int>")[F.col("_leaf")][F.col("_fold")]
+    values = feature_values(routed.withColumn("part", part).dropna(subset="part"), ["part"])
+    min_rows = constant_array((specs[place.tree].limits.min_rows for place in places), "bigint")
+    return (
+        count_bins(values, ["part"])
+        .withColumn("node", F.explode(constant_array(nodes_of_part, "array<int>")[F.col("part")]))
+        .repartition("node")
+        .groupBy("node", "feature", "bin")
+        .agg(
+            F.sum("n").alias("n"),
+            F.sum("sum").alias("sum"),
+            F.min("y_low").alias("y_low"),
+            F.max("y_high").alias("y_high"),
+        )
+        .withColumn("min_rows", min_rows[F.col("node")])
+    )
+
+
+def _shared_parts(
+    n_folds: int, specs: Sequence[TreeSpec], trees: Sequence[RegressionTree], places: list[Place]
+) -> tuple[dict[Place, list[int | None]], list[tuple[int, ...]]]:
+    """Divide the rows of overlapping leaves into numbered parts that need counting only once.
+
+    Trees that differ by a fold or a limit mostly agree, the more so the larger the table. A region's
+    rows are therefore taken from the first leaf that covers it, and its folds form one part for each
+    set of leaves that may see them. Returns the part of each fold for those first leaves, and for
+    each part the indices of the leaves that hold it.
     """
     nodes_of_region = defaultdict(list)
     for node, place in enumerate(places):
         nodes_of_region[trees[place.tree].region(place.node)].append(node)
-    spec_of = [specs[place.tree] for place in places]
-    parts: dict[tuple, int] = {}
-
-    def part_of(nodes: list[int], fold: int) -> int | None:
-        holders = tuple((node, spec_of[node].limits.min_rows) for node in nodes if spec_of[node].held_out_fold != fold)
-        return parts.setdefault(holders, len(parts)) if holders else None
-
-    folds = range(n_folds)
-    counted = {places[nodes[0]]: [part_of(nodes, fold) for fold in folds] for nodes in nodes_of_region.values()}
-    counted_trees = constant_array(sorted({place.tree for place in counted}), "int")
-    n_steps = max(spec.limits.max_depth for spec in specs) - 1
-    routed, leaves = route(examples.withColumn("_tree", F.explode(counted_trees)), trees, n_steps)
-    part = constant_array(map(counted.get, leaves), "array<int>")[F.col("_leaf")][F.col("_fold")]
-    return best_binned_splits(routed.withColumn("_part", part).dropna(subset="_part"), "_part", list(parts))
+    parts: dict[tuple[int, ...], int] = {}
+    parts_of_leaf = defaultdict(list)
+    for nodes in nodes_of_region.values():
+        for fold in range(n_folds):
+            holders = tuple(node for node in nodes if specs[places[node].tree].held_out_fold != fold)
+            parts_of_leaf[places[nodes[0]]].append(parts.setdefault(holders, len(parts)) if holders else None)
+    return parts_of_leaf, list(parts)

@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 from fitmill.functions.columns import constant_array
 from fitmill.operators.cleaning import keep_finite
 from fitmill.operators.trees.binning import search_examples
+from fitmill.operators.trees.exact_search import best_exact_splits
 from fitmill.operators.trees.model import DEFAULT_LIMITS, ROOT, Node, RegressionTree, Split, TreeLimits
 from fitmill.operators.trees.scoring import route
-from fitmill.operators.trees.splits import best_exact_splits
 from fitmill.runtime import cached, local_table
 
 

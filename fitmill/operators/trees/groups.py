@@ -18,9 +18,10 @@ from fitmill.functions.columns import constant_array
 from fitmill.operators.cleaning import keep_finite
 from fitmill.operators.lookup import join_lookup, join_on_keys
 from fitmill.operators.trees.binning import search_examples
+from fitmill.operators.trees.exact_search import best_exact_splits
+from fitmill.operators.trees.histograms import GAIN_NOISE
 from fitmill.operators.trees.model import ROOT, TreeLimits
 from fitmill.operators.trees.reports import NODE_COLUMNS
-from fitmill.operators.trees.splits import GAIN_NOISE, best_exact_splits
 from fitmill.runtime import cached, materialize
 
 # Tasks get this module's code along with their work, so executors need no installed copy.

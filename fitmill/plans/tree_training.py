@@ -15,7 +15,7 @@ from fitmill.operators.trees.exact import best_split_by_feature, fit_exact_tree
 from fitmill.operators.trees.groups import fit_trees_by_group
 from fitmill.operators.trees.model import DEFAULT_LIMITS, TreeLimits
 from fitmill.operators.trees.reports import importance_table, node_table
-from fitmill.operators.trees.splits import label_totals_by_value, score_all_splits
+from fitmill.operators.trees.split_listing import label_totals_by_value, score_all_splits
 from fitmill.operators.trees.tuning import cross_validate_tree, errors_by_depth
 from fitmill.runtime import scratch_folder
 from fitmill.sources.models import tree_table

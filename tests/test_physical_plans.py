@@ -6,7 +6,7 @@ import re
 import pytest
 
 from fitmill.operators import running_totals
-from fitmill.operators.trees import binned, splits
+from fitmill.operators.trees import binned, exact_search
 from fitmill.plans import fraud_scoring, payment_preparation, tree_scoring, tree_training, trip_preparation
 from tests.comparison import assert_same_rows
 
@@ -50,14 +50,14 @@ def test_slices_and_their_carry_share_one_scan(spark, monkeypatch, tiny_dir):
 
 
 def test_the_exact_search_sorts_only_a_small_share_of_the_values(spark, monkeypatch, data_dir):
-    shares, join = [], splits.join_lookup
+    shares, join = [], exact_search.join_lookup
 
     def measured_join(values, contenders, on):
         kept = join(values, contenders, on)
         shares.append(kept.count() / values.count())
         return kept
 
-    monkeypatch.setattr(splits, "join_lookup", measured_join)
+    monkeypatch.setattr(exact_search, "join_lookup", measured_join)
     tree_training.tree_fit_exact(spark, data_dir)
     assert len(shares) == 5 and max(shares) < 0.05
 
