@@ -7,8 +7,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from fitmill.operators.group_quantiles import quantiles_by_group
 from fitmill.operators.lookup import join_lookup
-from fitmill.operators.quantiles import distribution_quantile, value_distribution
 
 PILES_PER_PLACE = 16
 
@@ -42,16 +42,8 @@ def error_quantiles(
 ) -> DataFrame:
     """n_rows, rmse and mae, plus the named exact quantiles of the absolute error, which outliers cannot move."""
     errors = scored.select(*keys, F.abs(F.col(prediction) - F.col(label)).alias("abs_error"))
-    return (
-        value_distribution(errors, keys, "abs_error")
-        .groupBy(*keys)
-        .agg(
-            F.sum("n").alias("n_rows"),
-            F.expr("sqrt(sum(n * abs_error * abs_error) / sum(n)) AS rmse"),
-            F.expr("sum(n * abs_error) / sum(n) AS mae"),
-            *(distribution_quantile("abs_error", probability).alias(name) for name, probability in quantiles.items()),
-        )
-    )
+    means = [F.expr("sqrt(avg(abs_error * abs_error)) AS rmse"), F.avg("abs_error").alias("mae")]
+    return quantiles_by_group(errors, keys, "abs_error", quantiles, *means)
 
 
 def largest_errors(

@@ -10,13 +10,9 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitmill.operators.group_quantiles import quantiles_by_group
 from fitmill.operators.lookup import join_lookup
-from fitmill.operators.quantiles import (
-    approximate_quantiles,
-    distribution_quantile,
-    exact_quantiles,
-    value_distribution,
-)
+from fitmill.operators.quantiles import approximate_quantiles, exact_quantiles
 from fitmill.runtime import cached, materialize
 
 QUARTILES = (0.25, 0.75)
@@ -82,11 +78,7 @@ def fences_by_group(rows: DataFrame, keys: Sequence[str], column: str, reach: fl
     """
     value = F.col(column)
     values = rows.where(value.isNotNull()).select(*keys, column)
-    quartiles = (
-        value_distribution(values, keys, column)
-        .groupBy(*keys)
-        .agg(*(distribution_quantile(column, p).alias(name) for name, p in zip(("q1", "q3"), QUARTILES)))
-    )
+    quartiles = quantiles_by_group(values, keys, column, dict(zip(("q1", "q3"), QUARTILES))).drop("n_rows")
     margin = reach * (F.col("q3") - F.col("q1"))
     fences = quartiles.withColumns({"lower_fence": F.col("q1") - margin, "upper_fence": F.col("q3") + margin})
     return (

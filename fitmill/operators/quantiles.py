@@ -1,6 +1,6 @@
-"""Exact and approximate quantiles, over a whole table or per group.
+"""Exact and approximate quantiles of a whole table.
 
-Spark's ``percentile`` gathers every distinct value of a group in one buffer. None of these do.
+Spark's ``percentile`` would gather every distinct value in one buffer. Neither of these does.
 """
 
 from __future__ import annotations
@@ -10,12 +10,11 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import quoted
 from fitmill.functions.numeric import all_finite
-from fitmill.operators.running_totals import running_totals
 
 # The first histogram has CELLS_PER_DOUBLING cells for each power of two within 2**±DOUBLINGS, on
 # either side of zero. A later one divides a single cell into CELLS_PER_ZOOM parts.
@@ -139,17 +138,3 @@ def approximate_quantiles(
         column: Quantiles(count, tuple(values or [None] * len(probabilities)))
         for column, (count, values) in zip(columns, rows.agg(*sketches).first())
     }
-
-
-def value_distribution(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """Each group's distinct values of a column, with their counts ``n``, ``n_upto`` and ``n_total``."""
-    return running_totals(rows, keys, column, {"n": F.lit(1)})
-
-
-def distribution_quantile(column: str, probability: float) -> Column:
-    """The aggregate that gives an exact, interpolated quantile of a group of ``value_distribution``."""
-    position = (F.col("n_total") - 1) * probability
-    value = F.col(column).cast("double")
-    below = F.min(F.when(F.col("n_upto") > F.floor(position), value))
-    above = F.min(F.when(F.col("n_upto") > F.ceil(position), value))
-    return below + (above - below) * F.min(position % 1)

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from fitmill.functions.columns import constant_array
 from fitmill.operators.cleaning import keep_finite
+from fitmill.operators.group_sizes import size_groups
 from fitmill.operators.lookup import join_lookup, join_on_keys
 from fitmill.operators.trees.binning import search_examples
 from fitmill.operators.trees.exact_search import best_exact_splits
@@ -27,32 +28,25 @@ from fitmill.runtime import cached, materialize
 # Tasks get this module's code along with their work, so executors need no installed copy.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-MAX_ROWS_IN_ONE_TASK = 100_000
-
 
 def fit_trees_by_group(
     rows: DataFrame, group: str, features: Sequence[str], label: str, limits: TreeLimits
 ) -> DataFrame:
     """The nodes of each group's tree, by the rules of ``fit_exact_tree``. Null is a group of its own.
 
-    Groups are counted first. One of at most ``MAX_ROWS_IN_ONE_TASK`` rows is shuffled once and grown
-    within a task. The larger ones are never brought together: they share the distributed search,
-    level by level. The trees stay a DataFrame, because their number grows with the table.
+    Groups are counted first. A small one is shuffled once and grown within a task. The large ones are
+    never brought together: they share the distributed search, level by level. The trees stay a
+    DataFrame, because their number grows with the table.
     """
     numbers = [*features, label]
     rows = keep_finite(rows, numbers).select(group, *(F.col(name).cast("double") for name in numbers))
-    roots = rows.groupBy(group).agg(
-        F.lit(ROOT).cast("bigint").alias("node_id"), F.count("*").alias("n_rows"), F.avg(label).alias("prediction")
-    )
-    large_roots = materialize(roots.where(F.col("n_rows") > MAX_ROWS_IN_ONE_TASK), "large-groups")
-    n_large_rows = large_roots.agg(F.sum("n_rows")).first()[0]
-    if not n_large_rows:
-        return _grow_small_groups(rows, group, features, label, limits)
-    small_rows = join_lookup(rows, large_roots.select(group), [group], "left_anti")
-    large_rows = join_lookup(rows, large_roots.select(group), [group], "left_semi")
-    with cached(search_examples(large_rows, n_large_rows, features, label, keep=[group])) as examples:
-        large = _grow_large_groups(examples, large_roots, group, features, limits)
-    return _grow_small_groups(small_rows, group, features, label, limits).unionByName(large)
+    groups = size_groups(rows, [group], F.avg(label).alias("prediction"))
+    nodes = _grow_small_groups(groups.small_rows, group, features, label, limits)
+    if not groups.n_large_rows:
+        return nodes
+    roots = groups.large_summary.withColumn("node_id", F.lit(ROOT).cast("bigint"))
+    with cached(search_examples(groups.large_rows, groups.n_large_rows, features, label, keep=[group])) as examples:
+        return nodes.unionByName(_grow_large_groups(examples, roots, group, features, limits), allowMissingColumns=True)
 
 
 def _grow_large_groups(

@@ -8,7 +8,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fitmill.errors import RejectedLineError, reading, writing
@@ -97,16 +97,14 @@ def load_lines(lines: DataFrame, layout: LineLayout, folder: str | None = None,
     spark = lines.sparkSession
     folder = folder or f"{scratch_folder(spark, 'load')}/lines"
     outcomes = with_outcome(check_lines(lines, layout, first_line(lines)))
-    tally = Observation()
-    counted = outcomes.observe(tally, F.count("*").alias("lines"), F.count("reject_reason").alias("rejected"))
     with writing(folder):
-        counted.write.partitionBy("outcome").parquet(folder)
+        outcomes.write.partitionBy("outcome").parquet(folder)
     loaded = LoadedLines(spark.read.schema(outcomes.schema).parquet(folder))
-    if tally.get["rejected"]:
+    if n_rejected := loaded.rejected.count():
         if strict:
             bad = loaded.rejected.orderBy("line_id").first()
             raise RejectedLineError(f"Cannot load line {bad.line_id}, in {bad.file_name}: {bad.reject_reason}")
-        logger.info("Set %d of %d lines aside in %s", tally.get["rejected"], tally.get["lines"], folder)
+        logger.info("Set %d unreadable lines aside in %s", n_rejected, folder)
     return loaded
 
 

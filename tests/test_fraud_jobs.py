@@ -49,13 +49,13 @@ def assert_balanced(rows, is_chosen):
 def assert_metrics(rows, names):
     test = rows[rows.dataset == "test"]
     shares = np.array([np.mean(test.label == label) for label in (0, 1)])
-    precisions = np.array([np.mean(test.label[test.prediction == label] == label) for label in (0, 1)])
+    precisions = np.nan_to_num([np.mean(test.label[test.prediction == label] == label) for label in (0, 1)])
     recalls = np.array([np.mean(test.prediction[test.label == label] == label) for label in (0, 1)])
     expected = {
         "accuracy": np.mean(test.label == test.prediction),
         "weighted_precision": shares @ precisions,
         "weighted_recall": shares @ recalls,
-        "weighted_f1": shares @ (2 * precisions * recalls / (precisions + recalls)),
+        "weighted_f1": shares @ np.nan_to_num(2 * precisions * recalls / (precisions + recalls)),
         "hard_auc": recalls.mean(),
         "fraud_precision": precisions[1],
         "fraud_recall": recalls[1],

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 
 from fitmill.domains.trips import DURATION, FEATURES
 from fitmill.errors import TrainingDataError
-from fitmill.operators import lookup
-from fitmill.operators.trees import binning, groups
+from fitmill.operators import group_sizes, lookup
+from fitmill.operators.trees import binning
 from fitmill.operators.trees.binned import TreeSpec, fit_binned_tree, fit_binned_trees
 from fitmill.operators.trees.exact import best_split_by_feature, fit_exact_tree
 from fitmill.operators.trees.groups import fit_trees_by_group
@@ -104,7 +104,7 @@ def test_with_a_constant_label_the_first_legal_split_is_best(spark):
 
 @pytest.mark.parametrize(("in_one_task", "broadcast_rows"), [(1000, 1000), (60, 1000), (0, 2)])
 def test_group_trees_are_the_same_within_a_task_and_across_tasks(spark, monkeypatch, in_one_task, broadcast_rows):
-    monkeypatch.setattr(groups, "MAX_ROWS_IN_ONE_TASK", in_one_task)
+    monkeypatch.setattr(group_sizes, "MAX_ROWS_IN_ONE_TASK", in_one_task)
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", broadcast_rows)
     members = {None: tricky_rows(6, 70), 7: tricky_rows(7, 90), 1: tricky_rows(8, 30), 2: tricky_rows(9, 1)}
     members[3] = [(x, x, x, x, 0.1) for x in map(float, range(70))]
@@ -116,8 +116,15 @@ def test_group_trees_are_the_same_within_a_task_and_across_tasks(spark, monkeypa
         assert_same_rows(plain(node for node in nodes if node.key == key), exhaustive_tree(own, 2, 3))
 
 
+def test_group_trees_of_depth_zero_are_their_means(spark, monkeypatch):
+    monkeypatch.setattr(group_sizes, "MAX_ROWS_IN_ONE_TASK", 2)
+    rows = spark.range(5).selectExpr("id < 2 AS key", "id AS a", "id AS y")
+    nodes = fit_trees_by_group(rows, "key", ["a"], "y", TreeLimits(0, 1))
+    assert_same_rows(nodes.collect(), [(True, 1, 0, None, None, 2, 0.5), (False, 1, 0, None, None, 3, 3.0)])
+
+
 def test_a_dominant_fleet_gets_the_same_tree_from_the_distributed_search(spark, monkeypatch, awkward_dir):
-    monkeypatch.setattr(groups, "MAX_ROWS_IN_ONE_TASK", 100)
+    monkeypatch.setattr(group_sizes, "MAX_ROWS_IN_ONE_TASK", 100)
     result = tree_training.tree_fit_by_fleet(spark, awkward_dir)
     assert_matches_sql(result, tree_training_sql.TREE_FIT_BY_FLEET, awkward_dir)
 
