@@ -6,11 +6,14 @@ These readers check the text first and give null for anything else.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# An ASCII decimal with optional sign, fraction, exponent and outer spaces.
-NUMBER = r" *+[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+ *+"
+# The characters of ASCII decimals with optional sign, fraction, exponent and outer spaces, and the comma
+# between them. Java tests a listed set several times faster than ranges.
+NUMBER_CHARACTERS = r"[0123456789+\-.eE ,]*"
 # Year-month-day hour:minute:second; only the year must be padded.
 CLOCK_TIME = r"(?!0000)[0-9]{4}-[0-9]{1,2}-[0-9]{1,2} [0-9]{1,2}:[0-9]{1,2}:[0-9]{1,2}"
 
@@ -30,10 +33,14 @@ def parse_clock_time(text: Column) -> Column:
     return F.when(matches(text, CLOCK_TIME), text.try_cast("timestamp_ntz"))
 
 
-def parse_numbers(text: Column, count: int) -> Column:
-    """The ``array<double>`` of a text that consists of exactly ``count`` comma-separated numbers.
+def parse_numbers(text: Column) -> Column:
+    """The ``array<double>`` of a text of comma-separated decimals; test it with ``are_numbers``.
 
-    A number too large for a double comes back infinite.
+    Of what can be spelled with ``NUMBER_CHARACTERS``, the cast takes nothing but plain decimals.
     """
-    well_formed = matches(text, f"{NUMBER}(?:,{NUMBER}){{{count - 1}}}+")
-    return F.when(well_formed, F.split(text, ",").cast("array<double>"))
+    return F.when(matches(text, NUMBER_CHARACTERS), F.split(text, ",").try_cast("array<double>"))
+
+
+def are_numbers(parsed: Column) -> Column:
+    """Whether every field was a finite decimal. A search that finds nothing gives null if it met a null."""
+    return (F.array_contains(parsed, math.inf) | F.array_contains(parsed, -math.inf)).eqNullSafe(False)

@@ -10,7 +10,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import quoted, with_column_once
-from fitmill.functions.parsing import QUOTABLE_FIELD, QUOTABLE_SIMPLE_FIELD, matches, parse_clock_time, parse_numbers
+from fitmill.functions.parsing import (
+    QUOTABLE_FIELD,
+    QUOTABLE_SIMPLE_FIELD,
+    are_numbers,
+    matches,
+    parse_clock_time,
+    parse_numbers,
+)
 
 BAD_SHAPE = "bad_shape"
 BAD_TIME = "bad_time"
@@ -37,14 +44,14 @@ class PlainLayout:
         n_fields = max({**self.texts, **self.times, **self.numbers}.values()) + 1
         split = with_column_once(lines, "_fields", F.split("line_text", ",", n_fields + 1))
         numbers = F.concat_ws(",", *(F.get("_fields", at) for at in self.numbers.values()))
-        parsed = with_column_once(split, "_numbers", parse_numbers(numbers, len(self.numbers))).withColumns(
+        parsed = with_column_once(split, "_numbers", parse_numbers(numbers)).withColumns(
             {name: F.get("_fields", at) for name, at in self.texts.items()}
             | {name: parse_clock_time(F.get("_fields", at)) for name, at in self.times.items()}
         )
         reason = F.when(F.size("_fields") < n_fields, BAD_SHAPE)
         for name in self.times:
             reason = reason.when(F.col(name).isNull(), BAD_TIME)
-        reason = reason.when(~_numbers_are_finite(), BAD_NUMBER)
+        reason = reason.when(~are_numbers(F.col("_numbers")), BAD_NUMBER)
         return _with_numbers(parsed, list(self.numbers), reason).drop("_fields")
 
 
@@ -61,16 +68,12 @@ class QuotedLayout:
         # A number holds no comma or quote. Where no read field does, they can be cut out at plain commas.
         is_simple = matches(line, f"(?:,{QUOTABLE_FIELD}){{{self.n_skipped}}}+(?:,{QUOTABLE_SIMPLE_FIELD}){{{count}}}+")
         unquoted = F.replace(F.substring_index("line_text", ",", -count), F.lit('"'))
-        parsed = with_column_once(lines, "_numbers", F.when(is_simple, parse_numbers(unquoted, count)))
+        parsed = with_column_once(lines, "_numbers", F.when(is_simple, parse_numbers(unquoted)))
         has_shape = matches(line, f"(?:,{QUOTABLE_FIELD}){{{self.n_skipped + count}}}+")
-        reason = F.when(~_numbers_are_finite(), F.when(has_shape, BAD_NUMBER).otherwise(BAD_SHAPE))
+        reason = F.when(~are_numbers(F.col("_numbers")), F.when(has_shape, BAD_NUMBER).otherwise(BAD_SHAPE))
         return _with_numbers(parsed, self.numbers, reason)
 
 
-def _numbers_are_finite() -> Column:
-    return F.expr("_numbers IS NOT NULL AND greatest(array_max(_numbers), -array_min(_numbers)) < double('inf')")
-
-
 def _with_numbers(parsed: DataFrame, names: Sequence[str], reason: Column) -> DataFrame:
-    columns = [f"_numbers[{at}] AS {quoted(name)}" for at, name in enumerate(names)]
-    return parsed.withColumn("reject_reason", reason).selectExpr("*", *columns).drop("_numbers")
+    columns = [f"get(_numbers, {at}) AS {quoted(name)}" for at, name in enumerate(names)]
+    return with_column_once(parsed, "reject_reason", reason).selectExpr("*", *columns).drop("_numbers")

@@ -1,3 +1,4 @@
+import itertools
 import math
 from datetime import datetime
 
@@ -8,7 +9,7 @@ from fitmill.functions.calendar import calendar_parts
 from fitmill.functions.columns import constant_array, with_column_once
 from fitmill.functions.geo import haversine_km
 from fitmill.functions.numeric import all_finite, sigmoid
-from fitmill.functions.parsing import parse_clock_time, parse_numbers
+from fitmill.functions.parsing import are_numbers, parse_clock_time, parse_numbers
 from fitmill.runtime import local_table
 
 
@@ -50,10 +51,27 @@ def test_only_real_clock_times_are_parsed(spark):
     assert parsed == [*good.values(), *[None] * len(bad)]
 
 
+def checked_numbers():
+    numbers = parse_numbers(F.col("t"))
+    return F.when(are_numbers(numbers), numbers)
+
+
+def test_every_short_text_of_number_characters_is_read_as_python_reads_it(spark):
+    def expected(text):
+        try:
+            numbers = [float(field) for field in text.split(",")]
+        except ValueError:
+            return None
+        return numbers if all(map(math.isfinite, numbers)) else None
+
+    texts = ["".join(letters) for length in range(6) for letters in itertools.product("9+-.eE ,", repeat=length)]
+    assert evaluate(spark, "t string", [(text,) for text in texts], checked_numbers()) == list(map(expected, texts))
+
+
 def test_only_plain_decimals_are_parsed(spark):
     good = {"1": 1.0, " +2.5 ": 2.5, "-3.": -3.0, ".5": 0.5, "1E+2": 100.0, "0." + "1" * 40: 1 / 9}
-    bad = ["", " ", "n/a", "NaN", "Infinity", "1.5d", "0x10", "1e", "1 2", "1,2", "--1", ".", "1_0", "١", "1\u0085"]
-    parsed = evaluate(spark, "t string", [(text,) for text in [*good, *bad]], parse_numbers(F.col("t"), 1))
+    bad = ["", " ", "n/a", "NaN", "Infinity", "1.5d", "0x10", "1e999", "1 2", "\t1", "1_0", "١", "1\u0085"]
+    parsed = evaluate(spark, "t string", [(text,) for text in [*good, *bad]], checked_numbers())
     assert parsed == [*([value] for value in good.values()), *[None] * len(bad)]
 
 
