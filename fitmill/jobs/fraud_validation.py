@@ -15,7 +15,7 @@ from fitmill.operators.metrics.classification import classification_metrics
 from fitmill.operators.metrics.ranking import roc_area
 from fitmill.operators.sampling import balanced_choice, fold_number, require_both_classes, split_name
 from fitmill.operators.scaling import fit_scaler
-from fitmill.runtime import map_concurrently
+from fitmill.runtime import map_concurrently, materialize
 from fitmill.sources.models import logistic_model_table
 
 SECONDS_PER_DAY = 86_400
@@ -37,9 +37,10 @@ def validate_at_true_rate(payments: DataFrame, recipe: FraudRecipe = STANDARD) -
 
 
 def cross_validate_fraud(payments: DataFrame, n_folds: int = 5, seed: int = 42) -> DataFrame:
-    """The usable payments with their fold, their out-of-fold margin and the fold's ROC area, fold_auc."""
+    """Each usable payment's key and label with its fold, out-of-fold margin and the fold's ROC area, fold_auc."""
     payments = usable_payments(payments).withColumn("fold", fold_number(KEY, n_folds, seed))
     scored = with_out_of_fold_margin(payments, FEATURES, LABEL, "fold", n_folds)
+    scored = materialize(scored.select(KEY, LABEL, "fold", "margin"), "scores")
     areas = dict(roc_area(scored, LABEL, "margin", ["fold"]).select("fold", "auc").collect())
     return scored.withColumn("fold_auc", constant_array(map(areas.get, range(n_folds)), "double")[F.col("fold")])
 
@@ -55,13 +56,14 @@ def backtest_learners(payments: DataFrame, train_until: float = SECONDS_PER_DAY)
     # The descent learner calls a probability of exactly one half fraud, and the others don't.
     prediction = F.expr("int(margin > 0 OR (margin = 0 AND model_name = 'descent'))")
     scored = with_margins(later, models, FEATURES).withColumn("prediction", prediction)
+    scored = materialize(scored.select("model_name", LABEL, "margin", "prediction"), "scores")
     return (
         logistic_model_table(payments.sparkSession, models, FEATURES)
         .join(classification_metrics(scored, LABEL, ["model_name"]), "model_name", "left")
         .join(roc_area(scored, LABEL, "margin", ["model_name"]), "model_name", "left")
         .selectExpr(
             "model_name AS learner",
-            f"{sizes.n_positive + sizes.n_negative}L AS n_train",
+            f"{sizes.n_rows}L AS n_train",
             "coalesce(n_positive + n_negative, 0) AS n_test",
             "intercept",
             "weights",

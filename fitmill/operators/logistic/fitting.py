@@ -32,6 +32,8 @@ def fit_logistic(rows: DataFrame, features: Sequence[str], label: str, *, interc
 def with_out_of_fold_margin(rows: DataFrame, features: Sequence[str], label: str, fold: str, n_folds: int) -> DataFrame:
     """Add each row's margin under a model fitted to the other folds only. The fits share one read of the rows."""
     with cached(_examples(rows, features, label, keep=[fold])) as examples:
+        # Fill the cache first, or the concurrent fits would each start to read the rows.
+        examples.count()
 
         def fit_without(held_out: int) -> LogisticModel:
             others = examples.where(F.col(fold) != held_out)

@@ -58,8 +58,7 @@ def fraud_holdout_true_rate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_cross_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-fold score for every usable payment, so that all of the scarce frauds count in judging."""
-    scored = cross_validate_fraud(read_table(spark, data_dir, "card_transactions"))
-    return scored.select(KEY, LABEL, "fold", "margin", "fold_auc")
+    return cross_validate_fraud(read_table(spark, data_dir, "card_transactions"))
 
 
 def fraud_learner_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
