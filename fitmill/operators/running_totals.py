@@ -10,12 +10,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import constant_array, quoted
 from fitmill.functions.windows import frames
 from fitmill.operators.lookup import join_on_keys
+from fitmill.runtime import cached
 
 ROWS_PER_SLICE = 65_536
 SAMPLES_PER_SLICE = 4
@@ -52,10 +53,16 @@ def running_totals(rows: DataFrame, keys: Sequence[str], order: str, measures: M
 
 def _sample_cuts(rows: DataFrame, sort_key: Mapping[str, Column]) -> list[dict]:
     """Ascending sort keys about ``ROWS_PER_SLICE`` rows apart, or further if ``MAX_CUTS`` demands it."""
-    sample = rows.sample(min(1.0, SAMPLES_PER_SLICE / ROWS_PER_SLICE), seed=0).withColumns(dict(sort_key))
-    lots = sample.where(~F.isnan("_value")).select(*sort_key, F.rand(1).alias("_lot"))
-    picked = lots.orderBy("_lot").limit(MAX_CUTS * SAMPLES_PER_SLICE).drop("_lot").collect()
-    return [row.asDict() for row in dict.fromkeys(sorted(picked)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])]
+    sparse = rows.sample(min(1.0, SAMPLES_PER_SLICE / ROWS_PER_SLICE), seed=0).withColumns(dict(sort_key))
+    picked = collect_thinned(sparse.where(~F.isnan("_value")).select(*sort_key), MAX_CUTS * SAMPLES_PER_SLICE)
+    return [row.asDict() for row in dict.fromkeys(sorted(picked)[SAMPLES_PER_SLICE::SAMPLES_PER_SLICE])][:MAX_CUTS]
+
+
+def collect_thinned(rows: DataFrame, budget: int) -> list[Row]:
+    """Collect all rows, or about ``budget`` of them if there are more. The rest never leaves the executors."""
+    with cached(rows):
+        n_rows = rows.count()
+        return rows.sample(min(1.0, budget / n_rows), seed=1).collect() if n_rows else []
 
 
 def _with_slice(cells: DataFrame, cuts: list[dict]) -> DataFrame:
