@@ -6,7 +6,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from pathlib import Path
 from typing import TypeVar
 
@@ -55,6 +55,19 @@ def path_exists(spark: SparkSession, location: str) -> bool:
     return file_system.exists(path)
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location as a full URI, so that other libraries look on the same file system as Spark does."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.makeQualified(path).toUri().toASCIIString()
+
+
+def write_file(spark: SparkSession, location: str, content: bytes) -> None:
+    """Make a small new file, on any file system that Spark can write."""
+    file_system, path = _hadoop_path(spark, location)
+    with closing(file_system.create(path, False)) as stream:
+        stream.write(content)
+
+
 def commit_folder(writer: DataFrameWriter, parent: str, prefix: str) -> str:
     """Write Parquet to a new, uniquely named subfolder that ``committed_folders`` lists once it is complete."""
     folder = f"{parent}/{prefix}-{uuid.uuid4().hex}"
