@@ -1,13 +1,28 @@
-"""Hand-made labels of documents."""
+"""Hand-made labels of documents, and the samples that classifiers are fitted on."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fitmill.llm.common.expressions import lot
+from fitmill.runtime import materialize
+
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
     """One row of ``doc_id`` and ``label`` per document that is labelled 0 or 1, and never both."""
     valid = labels.where(F.col("doc_id").isNotNull() & F.col(column).isin(0, 1))
     extremes = valid.groupBy("doc_id").agg(F.min(column).alias("label"), F.max(column).alias("highest"))
     return extremes.where("label = highest").select("doc_id", F.col("label").cast("int"))
+
+
+def is_held_out() -> Column:
+    """The quarter of the documents whose labels no classifier query learns from, so that they can test it."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
+
+
+def sample_by_id(rows: DataFrame, max_rows: int, purpose: str) -> DataFrame:
+    """At most ``max_rows`` narrow rows, chosen by a hash of ``doc_id``, stored, and marked for broadcast."""
+    draw = lot(purpose, "doc_id")
+    thinned = rows.where(draw < 2 * max_rows / max(rows.count(), 1))
+    return F.broadcast(materialize(thinned.orderBy(draw).limit(max_rows), purpose))
