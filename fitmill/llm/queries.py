@@ -10,10 +10,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.llm.common.expressions import words_of
+from fitmill.llm.common.labels import is_held_out
 from fitmill.llm.common.spans import cut_spans
 from fitmill.llm.decontamination import find_contamination
 from fitmill.llm.dedup.simhash import find_near_duplicates
 from fitmill.llm.dedup.substrings import find_repeats
+from fitmill.llm.extraction.main_text import extract_main_text, fit_content_model, label_by_markup, training_sample
+from fitmill.llm.quality.cotraining import score_quality
 from fitmill.llm.quality.measures import COUNTS
 from fitmill.llm.quality.rules import judge_quality
 from fitmill.llm.sharding.shards import assign_shards
@@ -22,12 +25,23 @@ from fitmill.llm.tokens.pieces import decode_pieces, encode_pieces
 from fitmill.llm.tokens.text_encoder import TextEncoder
 from fitmill.llm.tokens.token_files import read_token_files, write_token_files
 from fitmill.llm.tokens.vocabularies import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
-from fitmill.runtime import scratch_folder
+from fitmill.llm.toxicity.classifier import fit_toxicity
+from fitmill.runtime import materialize, scratch_folder
 
+TOXIC_FROM_SCORE = 0.3
+GOOD_FROM_SCORE = 0.5
 END_OF_DOCUMENT_ID = 1
 N_SHARDS = 24
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being toxic, and a flag from 0.3 up. The labels of held-out rows are not used."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    scored = fit_toxicity(docs, labels.where(~is_held_out())).score(docs)
+    predicted = (F.col("score") >= TOXIC_FROM_SCORE).cast("int")
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", predicted.alias("predicted"))
+
+
 def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's SentencePiece ids, a digest of what they decode to, and whether that is the text again."""
     model_path = tokenizer_path(PIECE_MODEL, tokenizer_dir)
@@ -42,6 +56,19 @@ def sentencepiece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir:
     )
 
 
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's chance of being good, in all and by each view. The labels of held-out rows are not used."""
+    docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+    return score_quality(docs, labels.where(~is_held_out())).select(
+        "doc_id",
+        "score",
+        (F.col("score") >= GOOD_FROM_SCORE).alias("kept"),
+        "text_score",
+        "metadata_score",
+        is_held_out().alias("held_out"),
+    )
+
+
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words repeat ten words of a benchmark item, and a digest of those items' ids."""
     docs, benchmark = (read_corpus_table(spark, data_dir, name) for name in ("documents", "benchmark"))
@@ -68,6 +95,14 @@ def token_file_round_trip(
     return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each page's article, by a model that is trained on sampled pages whose markup declares theirs."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    model = fit_content_model(materialize(label_by_markup(training_sample(pages.select("html"))), "labelled-pages"))
+    extracted = extract_main_text(pages, model)
+    return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
+
+
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's counts, and whether it passes the base rules and its language's certified cutoffs."""
     docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
