@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
@@ -20,6 +21,7 @@ from pyspark.sql.types import StructType
 from fitmill.errors import ConfigurationError
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+OUTPUT_SETTING = "spark.fitmill.output.dir"
 
 MIN_ROWS_PER_TASK = 16_000
 EVEN_OUT_BELOW_ROWS_PER_CORE = 250_000
@@ -36,19 +38,68 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     The folder lies under ``spark.checkpoint.dir``. Only a session that runs on one machine may
     leave that setting out, and then gets the machine's temporary folder.
     """
-    context = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not root:
-        if not context.master.startswith("local"):
-            raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder shared by all executors")
-        root = Path(tempfile.gettempdir()).as_uri()
-    folder = f"{root.rstrip('/')}/fitmill-{purpose}-{uuid.uuid4().hex}"
+    folder = f"{_shared_root(spark)}/fitmill-{purpose}-{uuid.uuid4().hex}"
     file_system, path = _hadoop_path(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
     return folder
 
 
+def output_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where a result goes that must outlive the run, if the caller names no place. It is never deleted.
+
+    Each data folder has a subfolder of ``spark.fitmill.output.dir``, which by default lies beside the scratch folders.
+    """
+    root = spark.conf.get(OUTPUT_SETTING, None) or f"{_shared_root(spark)}/fitmill-output"
+    source = qualified(spark, data_dir)
+    return f"{root.rstrip('/')}/{uuid.uuid5(uuid.NAMESPACE_URL, source).hex[:12]}/{name}"
+
+
+def _shared_root(spark: SparkSession) -> str:
+    context = spark.sparkContext
+    if root := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():
+        return root.rstrip("/")
+    if not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise ConfigurationError(f"Set {CHECKPOINT_SETTING} to a folder shared by all executors")
+    return Path(tempfile.gettempdir()).as_uri()
+
+
+class OwnFolder:
+    """A subfolder under a new random name. Only this run can have written to it, so this run may remove it."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
+        self._file_system, self._path = _hadoop_path(spark, self.path)
+
+    def remove(self) -> None:
+        self._file_system.delete(self._path, True)
+
+
+def publish_file(rows: DataFrame, location: str) -> None:
+    """Make a small table the content of one Parquet file. Readers find the old content or the new, never a part."""
+    spark = rows.sparkSession
+    file_system, target = _hadoop_path(spark, location)
+    target = file_system.makeQualified(target)
+    staging = OwnFolder(spark, target.getParent().toString(), "_staging")
+    try:
+        rows.repartition(1).write.option("maxRecordsPerFile", 0).parquet(staging.path)
+        (written,) = file_system.globStatus(_hadoop_path(spark, f"{staging.path}/part-*")[1])
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        replacing = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        replacing[0] = hadoop.Options.Rename.OVERWRITE
+        files = hadoop.FileContext.getFileContext(target.toUri(), spark._jsc.hadoopConfiguration())
+        files.rename(written.getPath(), target, replacing)
+    finally:
+        staging.remove()
+
+
+def is_file(spark: SparkSession, location: str) -> bool:
+    """Whether there is a single file, rather than a folder or nothing."""
+    file_system, path = _hadoop_path(spark, location)
+    return file_system.isFile(path)
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     """Whether there is a file or folder, on any file system that Spark can read."""
     file_system, path = _hadoop_path(spark, location)
@@ -98,6 +149,20 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def in_own_session(rows: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows, which may be a stream, in a copy of their session with some other settings."""
+    spark, view = rows.sparkSession, f"fitmill_{uuid.uuid4().hex}"
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | dict(settings)).items():
+        if session.conf.isModifiable(key):
+            session.conf.set(key, value)
+    rows.createGlobalTempView(view)
+    try:
+        return session.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}")
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Keep rows in executor memory or on disk within a block. A cache set up earlier is left alone."""

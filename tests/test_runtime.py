@@ -25,7 +25,7 @@ def test_a_local_session_without_the_setting_uses_the_temporary_folder(spark, mo
     assert file.startswith(Path(tempfile.gettempdir(), "fitmill-test-").as_uri())
 
 
-@pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077", "k8s://cluster"])
+@pytest.mark.parametrize("master", ["yarn", "spark://cluster:7077", "k8s://cluster", "local-cluster[2,1,1024]"])
 def test_a_cluster_gets_no_machine_local_scratch_space(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(ConfigurationError, match="spark.checkpoint.dir"):
