@@ -14,12 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import quoted
-from fitmill.functions.numeric import all_finite
+from fitmill.operators.value_cells import log_grid_sql
 
-# The first histogram has CELLS_PER_DOUBLING cells for each power of two within 2**±DOUBLINGS, on
-# either side of zero. A later one divides a single cell into CELLS_PER_ZOOM parts.
-CELLS_PER_DOUBLING = 1024
-DOUBLINGS = 48
+# The first histogram is on a logarithmic grid. A later one divides a single cell into this many parts.
 CELLS_PER_ZOOM = 32_768
 
 DEFAULT_RANK_ERROR = 0.005
@@ -47,9 +44,7 @@ class _Span:
         """A histogram cell that never falls as the value rises, and is null outside the span."""
         value = f"double({quoted(self.column)})"
         if self.n_inside is None:
-            magnitude = f"log2(least(greatest(abs({value}), {2.0**-DOUBLINGS}d), {2.0**DOUBLINGS}d))"
-            cell = f"signum({value}) * rint(({magnitude} + {DOUBLINGS + 1}) * {CELLS_PER_DOUBLING})"
-            return f"if(abs({value}) < double('inf'), {cell}, null)"
+            return f"if(abs({value}) < double('inf'), {log_grid_sql(value)}, null)"
         cell = value
         if self.n_inside > CELLS_PER_ZOOM:
             cell = f"rint(({value} - {self.low!r}d) / {self.high - self.low!r}d * {CELLS_PER_ZOOM})"
@@ -81,6 +76,23 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], probabilities: Sequ
     is a single value. That takes one or two passes for millions of rows and about three for a
     trillion. All columns and probabilities share the passes.
     """
+    return _zoomed_quantiles(rows, columns, probabilities, rank_error=None)
+
+
+def approximate_quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = DEFAULT_RANK_ERROR
+) -> dict[str, Quantiles]:
+    """Finite values of each column that lie within ``rank_error * n`` places of ``p * n``.
+
+    This stops the zoom of ``exact_quantiles`` as soon as a cell is small enough, which usually is after the first
+    pass. Unlike a sketch, it gives the same values however the rows are ordered and partitioned.
+    """
+    return _zoomed_quantiles(rows, columns, probabilities, rank_error)
+
+
+def _zoomed_quantiles(
+    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float | None
+) -> dict[str, Quantiles]:
     overview = _histograms(rows, [_Span(column) for column in columns])
     counts = {span.column: int(histogram.counts.sum()) for span, histogram in overview.items()}
     wanted = {
@@ -90,7 +102,11 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], probabilities: Sequ
         for probability in probabilities
         for position in (math.floor(probability * (count - 1)), math.ceil(probability * (count - 1)))
     }
-    while unresolved := list(dict.fromkeys(span for span in wanted.values() if span.low < span.high)):
+
+    def is_too_wide(span: _Span) -> bool:
+        return span.low < span.high and span.n_inside > (rank_error or 0) * counts[span.column]
+
+    while unresolved := list(dict.fromkeys(filter(is_too_wide, wanted.values()))):
         zoomed = _histograms(rows, unresolved)
         for (column, position), span in wanted.items():
             if span in zoomed:
@@ -101,7 +117,7 @@ def exact_quantiles(rows: DataFrame, columns: Sequence[str], probabilities: Sequ
             return None
         position = probability * (counts[column] - 1)
         below, above = wanted[column, math.floor(position)].low, wanted[column, math.ceil(position)].low
-        return below + (above - below) * (position % 1)
+        return below + (above - below) * (position % 1) if rank_error is None else below
 
     return {
         column: Quantiles(counts[column], tuple(interpolate(column, probability) for probability in probabilities))
@@ -123,18 +139,3 @@ def _histograms(rows: DataFrame, spans: Sequence[_Span]) -> dict[_Span, _Histogr
     )
     owners, *facts = (counted[name].to_numpy() for name in ("span", "low", "high", "n"))
     return {span: _Histogram(span, *(fact[owners == index] for fact in facts)) for index, span in enumerate(spans)}
-
-
-def approximate_quantiles(
-    rows: DataFrame, columns: Sequence[str], probabilities: Sequence[float], rank_error: float = DEFAULT_RANK_ERROR
-) -> dict[str, Quantiles]:
-    """In one pass, finite values of each column that lie within ``rank_error * n`` places of ``p * n``."""
-    finite = [F.when(all_finite([column]), F.col(column).cast("double")) for column in columns]
-    sketches = [
-        F.struct(F.count(value), F.percentile_approx(value, list(probabilities), math.ceil(1 / rank_error)))
-        for value in finite
-    ]
-    return {
-        column: Quantiles(count, tuple(values or [None] * len(probabilities)))
-        for column, (count, values) in zip(columns, rows.agg(*sketches).first())
-    }

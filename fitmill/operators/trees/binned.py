@@ -11,8 +11,7 @@ from pyspark.sql import functions as F
 
 from fitmill.errors import TrainingDataError
 from fitmill.functions.columns import constant_array
-from fitmill.operators.cleaning import keep_finite
-from fitmill.operators.trees.binning import bin_edges, binned_examples
+from fitmill.operators.trees.binning import bin_edges, binned_examples, training_rows
 from fitmill.operators.trees.histograms import count_bins, feature_values, winners, with_split_after_bin
 from fitmill.operators.trees.model import DEFAULT_LIMITS, ROOT, Node, RegressionTree, Split, TreeLimits
 from fitmill.operators.trees.scoring import Place, route
@@ -37,7 +36,8 @@ def fit_binned_tree(
     max_bins: int = DEFAULT_MAX_BINS,
 ) -> RegressionTree:
     """Grow a tree in one pass per level. Every split lowers the squared error."""
-    return fit_binned_trees(rows, features, label, [TreeSpec(limits)], max_bins=max_bins)[0]
+    with training_rows(rows, features, label) as usable:
+        return fit_binned_trees(usable, features, label, [TreeSpec(limits)], max_bins=max_bins)[0]
 
 
 def fit_binned_trees(
@@ -48,13 +48,13 @@ def fit_binned_trees(
     fold: str | None = None,
     max_bins: int = DEFAULT_MAX_BINS,
 ) -> list[RegressionTree]:
-    """Grow one tree per spec, all in the same passes. ``fold`` names a column of fold numbers from 0."""
-    rows = keep_finite(rows, [*features, label]).withColumn("_fold", F.col(fold) if fold else F.lit(0))
+    """Grow one tree per spec on ``training_rows``, all in the same passes. ``fold`` has fold numbers from 0."""
+    rows = rows.withColumn("_fold", F.col(fold) if fold else F.lit(0))
     totals = [F.count("*").alias("n_rows"), F.sum(F.col(label).cast("double")).alias("label_sum")]
     folds = rows.groupBy("_fold").agg(*totals).collect()
     trees = [RegressionTree.of(features, [_root_without(spec.held_out_fold, folds)]) for spec in specs]
     n_rows, n_folds = sum(row.n_rows for row in folds), max(row["_fold"] for row in folds) + 1
-    edges = bin_edges(rows, n_rows, features, max_bins)
+    edges = bin_edges(rows, features, max_bins)
     # The trees grow on the bin numbers in place of the values, so the cache holds a byte per feature.
     with cached(binned_examples(rows, n_rows, features, label, edges, keep=["_fold"]).drop("_x")) as compact:
         examples = compact.withColumn("_x", F.col("_bins"))
@@ -105,19 +105,16 @@ def _node_histograms(
     part = constant_array(map(parts_of_leaf.get, leaves), "array<int>")[F.col("_leaf")][F.col("_fold")]
     values = feature_values(routed.withColumn("part", part).dropna(subset="part"), ["part"])
     min_rows = constant_array((specs[place.tree].limits.min_rows for place in places), "bigint")
-    return (
-        count_bins(values, ["part"])
-        .withColumn("node", F.explode(constant_array(nodes_of_part, "array<int>")[F.col("part")]))
-        .repartition("node")
-        .groupBy("node", "feature", "bin")
-        .agg(
+    nodes = F.explode(constant_array(nodes_of_part, "array<int>")[F.col("part")])
+    histograms = count_bins(values, ["part"]).withColumn("node", nodes).repartition("node")
+    if sum(map(len, nodes_of_part)) > len(places):
+        histograms = histograms.groupBy("node", "feature", "bin").agg(
             F.sum("n").alias("n"),
             F.sum("sum").alias("sum"),
             F.min("y_low").alias("y_low"),
             F.max("y_high").alias("y_high"),
         )
-        .withColumn("min_rows", min_rows[F.col("node")])
-    )
+    return histograms.withColumn("min_rows", min_rows[F.col("node")])
 
 
 def _shared_parts(

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
@@ -10,35 +11,38 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import double_array
-from fitmill.runtime import even_out
+from fitmill.operators.cleaning import keep_finite
+from fitmill.operators.value_cells import Cells, value_cells
+from fitmill.runtime import cached, even_out
 
-MIN_SAMPLE_ROWS = 10_000
-SAMPLE_ROWS_PER_BIN = 8
+# The exact search uses bins only to divide its work. Their number is the same for every table.
+SEARCH_BINS = 256
+# Edges are placed between cells of values that hold at most one in this many rows, or a single value.
+EDGE_RESOLUTION = 256
 
-# The exact search uses bins only to divide its work, and takes more of them as the table grows.
-ROWS_PER_SEARCH_BIN = 1_000_000
-MIN_SEARCH_BINS = 256
-MAX_SEARCH_BINS = 65_536
 
+def training_rows(
+    rows: DataFrame, features: Sequence[str], label: str, keep: Sequence[str] = ()
+) -> AbstractContextManager[DataFrame]:
+    """Cache just what a fit needs of the rows with finite values, so that it reads their source only once."""
+    return cached(keep_finite(rows, [*features, label]).select(*dict.fromkeys([*keep, *features, label])))
 
-def bin_edges(rows: DataFrame, n_rows: int, features: Sequence[str], max_bins: int) -> list[list[float]]:
+
+def bin_edges(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[list[float]]:
     """For each feature, at most ``max_bins - 1`` ascending thresholds that split the rows about evenly.
 
-    They come from a sample whose size depends on ``max_bins`` alone.
+    They come from exact counts of all rows, so neither the rows' order nor their partitioning can move them.
     """
-    wanted = max(MIN_SAMPLE_ROWS, SAMPLE_ROWS_PER_BIN * max_bins)
-    sample = rows.select(*features).sample(wanted / max(n_rows, wanted), seed=0).toArrow()
-    return [_even_edges(column.to_numpy().astype(float), max_bins) for column in sample.columns]
+    return [_even_edges(cells, max_bins) for cells in value_cells(rows, features, max(EDGE_RESOLUTION, max_bins))]
 
 
-def _even_edges(sample: np.ndarray, max_bins: int) -> list[float]:
-    values, counts = np.unique(sample, return_counts=True)
-    gaps = np.arange(len(values) - 1)
-    if len(values) > max_bins:
+def _even_edges(cells: Cells, max_bins: int) -> list[float]:
+    gaps = np.arange(len(cells.counts) - 1)
+    if len(cells.counts) > max_bins:
         # A very common value can fill only one bin, so it must not use up the edges of several.
-        mass = np.cumsum(np.minimum(counts, len(sample) / max_bins))
+        mass = np.cumsum(np.minimum(cells.counts, cells.counts.sum() / max_bins))
         gaps = np.intersect1d(gaps, np.searchsorted(mass, mass[-1] * np.arange(1, max_bins) / max_bins))
-    return np.unique(values[gaps] / 2 + values[gaps + 1] / 2).tolist()
+    return np.unique(cells.highs[gaps] / 2 + cells.lows[gaps + 1] / 2).tolist()
 
 
 def binned_examples(
@@ -71,6 +75,5 @@ def binned_examples(
 def search_examples(
     rows: DataFrame, n_rows: int, features: Sequence[str], label: str, keep: Sequence[str] = ()
 ) -> DataFrame:
-    """``binned_examples`` with as many bins as the exact search needs for this many rows."""
-    n_bins = min(max(MIN_SEARCH_BINS, n_rows // ROWS_PER_SEARCH_BIN), MAX_SEARCH_BINS)
-    return binned_examples(rows, n_rows, features, label, bin_edges(rows, n_rows, features, n_bins), keep)
+    """``binned_examples`` with the bins of the exact search."""
+    return binned_examples(rows, n_rows, features, label, bin_edges(rows, features, SEARCH_BINS), keep)

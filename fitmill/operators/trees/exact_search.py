@@ -1,8 +1,9 @@
 """Find the best of all possible splits, for many nodes at once.
 
 Sorting every feature of every node would shuffle the table many times over. Instead, a first pass
-builds histograms and rules out each bin that provably holds no winner. A second pass looks at the
-single values of the few bins that are left, each bin in a window of its own.
+builds histograms and rules out each bin that provably holds no winner. While a bin that is left has too
+many rows to sort, another pass divides those bins and rules out again. A last pass looks at the single
+values of the few bins that remain, each bin in a window of its own. No histogram grows with the table.
 """
 
 from __future__ import annotations
@@ -15,29 +16,66 @@ from pyspark.sql import functions as F
 from fitmill.functions.windows import frames
 from fitmill.operators.lookup import join_lookup
 from fitmill.operators.trees.histograms import count_bins, feature_values, gain_sql, winners, with_split_after_bin
+from fitmill.runtime import materialize
 
-# What the second pass must know of the world outside a bin. x_after is the lowest value of the next bin.
+MAX_ROWS_TO_SORT = 1_000_000
+# The parts of all contending bins in one pass. If too many bins contend to divide them, they are sorted as they are.
+MAX_ZOOM_BINS = 32_768
+
+# What a later pass must know of the world outside a bin. x_after is the lowest value of the next bin.
 _BIN_CONTEXT = ("n_before", "sum_before", "n_total", "sum_total", "tolerance", "x_after")
 
 
-def best_exact_splits(examples: DataFrame, node: Sequence[str], min_rows: int, per_feature: bool = False) -> DataFrame:
+def best_exact_splits(
+    examples: DataFrame, node: Sequence[str], min_rows: int, most_rows: int, per_feature: bool = False
+) -> DataFrame:
     """For each node, the best of all midpoints of adjacent feature values, even if it gains nothing.
 
-    ``node`` names the columns that identify a node, and one whose label is constant is not split.
-    ``per_feature`` asks instead for a winner for every feature of every node.
+    ``node`` names the columns that identify a node, and one whose label is constant is not split. No node has
+    over ``most_rows`` rows. ``per_feature`` asks instead for a winner for every feature of every node.
     """
     contest = [*node, "feature"] if per_feature else list(node)
     values = feature_values(examples, node)
-    spread = [F.expr("sum(y * y) AS sum_sq"), F.min("x").alias("x_low"), F.max("x").alias("x_high")]
-    bins = with_split_after_bin(
-        count_bins(values, node, *spread).repartition(*contest),
-        node,
-        x_after=F.lead("x_low").over(frames([*node, "feature"], "bin").ordered),
-    )
+    along = frames([*node, "feature"], "bin").ordered
+    bins = _histograms(values, node).repartition(*contest)
+    bins = with_split_after_bin(bins, node, x_after=F.lead("x_low").over(along))
     contenders = _contending_bins(bins if per_feature else bins.where("y_range > 0"), contest, min_rows)
+    while most_rows > MAX_ROWS_TO_SORT:
+        contenders = materialize(contenders.withColumn("parent", F.row_number().over(along)), "contenders")
+        n_bins, most_rows = contenders.selectExpr("count(*)", "coalesce(max(if(x_low < x_high, n, 0)), 0)").first()
+        if most_rows <= MAX_ROWS_TO_SORT or 2 * n_bins > MAX_ZOOM_BINS:
+            break
+        values, bins = _divide_bins(values, contenders, node, MAX_ZOOM_BINS // n_bins)
+        contenders = _contending_bins(bins, contest, min_rows)
     return winners(_best_within_bins(values, contenders, [*node, "feature", "bin"], min_rows), contest)
 
 
+def _histograms(values: DataFrame, node: Sequence[str]) -> DataFrame:
+    spread = [F.expr("sum(y * y) AS sum_sq"), F.min("x").alias("x_low"), F.max("x").alias("x_high")]
+    return count_bins(values, node, *spread)
+
+
+def _divide_bins(
+    values: DataFrame, contenders: DataFrame, node: Sequence[str], n_parts: int
+) -> tuple[DataFrame, DataFrame]:
+    """The contending bins' values in finer bins of equal width, and those bins with the split after each."""
+    bin_key, parent_key = [*node, "feature", "bin"], [*node, "feature", "parent"]
+    part = f"int(rint(coalesce(try_divide(x - x_low, x_high - x_low), 0) * {n_parts - 1}))"
+    inside = join_lookup(values, contenders.select(*bin_key, "parent", "x_low", "x_high"), bin_key)
+    values = inside.withColumn("bin", F.expr(f"parent * {n_parts} + {part}")).select(*values.columns)
+
+    bins = _histograms(values, node).withColumn("parent", F.expr(f"bin DIV {n_parts}"))
+    along = frames(parent_key, "bin")
+    bins = join_lookup(bins, contenders.select(*parent_key, *_BIN_CONTEXT), parent_key).withColumns(
+        {
+            "n_left": F.col("n_before") + F.sum("n").over(along.so_far),
+            "sum_left": F.col("sum_before") + F.sum("sum").over(along.so_far),
+            "x_after": F.coalesce(F.lead("x_low").over(along.ordered), "x_after"),
+        }
+    )
+    return values, bins.withColumn("gain", F.expr(gain_sql())).drop("parent", "n_before", "sum_before")
+
+
 def _contending_bins(bins: DataFrame, contest: Sequence[str], min_rows: int) -> DataFrame:
     """Keep the bins in or right after which the best split of their contest may lie.
 

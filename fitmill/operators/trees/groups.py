@@ -45,12 +45,16 @@ def fit_trees_by_group(
     if not groups.n_large_rows:
         return nodes
     roots = groups.large_summary.withColumn("node_id", F.lit(ROOT).cast("bigint"))
-    with cached(search_examples(groups.large_rows, groups.n_large_rows, features, label, keep=[group])) as examples:
-        return nodes.unionByName(_grow_large_groups(examples, roots, group, features, limits), allowMissingColumns=True)
+    with (
+        cached(groups.large_rows) as large_rows,
+        cached(search_examples(large_rows, groups.n_large_rows, features, label, keep=[group])) as examples,
+    ):
+        large_nodes = _grow_large_groups(examples, groups.n_large_rows, roots, group, features, limits)
+    return nodes.unionByName(large_nodes, allowMissingColumns=True)
 
 
 def _grow_large_groups(
-    examples: DataFrame, roots: DataFrame, group: str, features: Sequence[str], limits: TreeLimits
+    examples: DataFrame, n_rows: int, roots: DataFrame, group: str, features: Sequence[str], limits: TreeLimits
 ) -> DataFrame:
     """Store each level's splits as a table, and join it to the examples to send them one level down."""
     node = [group, "node_id"]
@@ -61,7 +65,7 @@ def _grow_large_groups(
             rules = levels[-1].select(*node, "feature", "threshold")
             child = F.expr("2 * node_id + int(_x[feature] > threshold)")
             reached = join_lookup(reached, rules, node).withColumn("node_id", child).drop("feature", "threshold")
-        levels.append(materialize(best_exact_splits(reached, node, limits.min_rows), "group-splits"))
+        levels.append(materialize(best_exact_splits(reached, node, limits.min_rows, n_rows), "group-splits"))
     if not levels:
         return roots.withColumn("node_depth", F.lit(0))
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from fitmill.errors import TrainingDataError
 from fitmill.operators.metrics.regression import regression_metrics
 from fitmill.operators.trees.binned import TreeSpec, fit_binned_trees
+from fitmill.operators.trees.binning import training_rows
 from fitmill.operators.trees.model import RegressionTree, TreeLimits
 from fitmill.operators.trees.scoring import predict_with_each
 from fitmill.runtime import local_table
@@ -61,15 +62,16 @@ def cross_validate_tree(
     max_depth = max(limits.max_depth for limits in grid)
     deepest = sorted({replace(limits, max_depth=max_depth) for limits in grid})
     specs = [TreeSpec(limits, held) for limits in deepest for held in (*folds, None)]
-    grown = dict(zip(specs, fit_binned_trees(rows, features, label, specs, fold)))
+    own_trees = F.sequence(F.col(fold) * len(grid), (F.col(fold) + 1) * len(grid) - 1)
+    trials = [(limits, held) for held in folds for limits in grid]
 
     def tree_for(limits: TreeLimits, held_out_fold: int | None) -> RegressionTree:
         return grown[TreeSpec(replace(limits, max_depth=max_depth), held_out_fold)].cut(limits.max_depth)
 
-    own_trees = F.sequence(F.col(fold) * len(grid), (F.col(fold) + 1) * len(grid) - 1)
-    trials = [(limits, held) for held in folds for limits in grid]
-    scored = predict_with_each(rows, [tree_for(*trial) for trial in trials], own_trees)
-    results = {trials[row.tree_index]: row for row in regression_metrics(scored, label, ["tree_index"]).collect()}
+    with training_rows(rows, features, label, keep=[fold]) as usable:
+        grown = dict(zip(specs, fit_binned_trees(usable, features, label, specs, fold)))
+        scored = predict_with_each(usable, [tree_for(*trial) for trial in trials], own_trees)
+        results = {trials[row.tree_index]: row for row in regression_metrics(scored, label, ["tree_index"]).collect()}
     if empty := [held for held in folds if (grid[0], held) not in results]:
         raise TrainingDataError(f"Too few rows for {n_folds}-fold cross-validation: folds {empty} are empty")
     fold_rmse = {limits: [results[limits, held].rmse for held in folds] for limits in grid}

@@ -66,5 +66,25 @@ def test_a_single_group_is_spread_over_many_tasks(spark, monkeypatch):
     assert max(count for _, count in per_task) < 40_000 / 3
 
 
+def test_past_the_budget_ten_times_the_rows_send_no_more_to_be_collected(spark, monkeypatch):
+    monkeypatch.setattr(module, "ROWS_PER_SLICE", 16)
+    monkeypatch.setattr(module, "MAX_CUTS", 100)
+    budget, frame_type, sent = 100 * module.SAMPLES_PER_SLICE, type(spark.range(0)), []
+    collect = frame_type.collect
+
+    def measured(rows):
+        # A limit would hide how many rows the tasks send before it is applied.
+        assert "Limit" not in rows._jdf.queryExecution().optimizedPlan().toString()
+        sent.append(rows.count())
+        return collect(rows)
+
+    for n_rows in (20_000, 200_000):
+        with monkeypatch.context() as patch:
+            patch.setattr(frame_type, "collect", measured)
+            totals = running_totals(spark.range(n_rows), [], "id", {"n": F.lit(1)})
+        assert totals.agg(F.count_if(F.expr("n_upto = id + 1"))).first()[0] == n_rows
+    assert sent == pytest.approx([budget] * 2, abs=5 * math.sqrt(budget))
+
+
 def test_no_rows_give_no_totals(spark):
     assert running_totals(spark.range(0), [], "id", {"n": F.lit(1)}).collect() == []

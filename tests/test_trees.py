@@ -5,19 +5,21 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from fitmill.domains.trips import DURATION, FEATURES
+from fitmill.domains.trips import DURATION, FEATURES, cleaned_trips
 from fitmill.errors import TrainingDataError
 from fitmill.operators import group_sizes, lookup
-from fitmill.operators.trees import binning
+from fitmill.operators.trees import binning, exact_search
 from fitmill.operators.trees.binned import TreeSpec, fit_binned_tree, fit_binned_trees
 from fitmill.operators.trees.exact import best_split_by_feature, fit_exact_tree
 from fitmill.operators.trees.groups import fit_trees_by_group
 from fitmill.operators.trees.model import Node, RegressionTree, TreeLimits
 from fitmill.operators.trees.scoring import node_statistics, predict, score_with_trees
 from fitmill.operators.trees.tuning import cross_validate_tree
+from fitmill.operators.value_cells import value_cells
 from fitmill.plans import shared_sql, tree_training, tree_training_sql
 from fitmill.runtime import local_table
 from fitmill.sources.models import load_trees
+from fitmill.sources.tables import read_table
 from tests.brute_force import exact_tree_predictions, exhaustive_tree, is_plausible_draw
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.folders import run_sql
@@ -66,11 +68,43 @@ def test_a_small_tree_by_hand(spark):
 
 @pytest.mark.parametrize(("seed", "n_bins", "min_rows"), [(1, 256, 1), (2, 2, 5), (3, 5, 2), (4, 9, 1), (5, 16, 7)])
 def test_the_exact_tree_equals_an_exhaustive_search_whatever_the_bins(spark, monkeypatch, seed, n_bins, min_rows):
-    monkeypatch.setattr(binning, "MIN_SEARCH_BINS", n_bins)
+    monkeypatch.setattr(binning, "SEARCH_BINS", n_bins)
     rows = tricky_rows(seed, 90)
     assert_same_rows(plain(fit(spark, rows, 3, min_rows).nodes.values()), exhaustive_tree(rows, 3, min_rows))
 
 
+@pytest.mark.parametrize(("seed", "max_zoom_bins", "min_rows"), [(1, 1000, 1), (2, 40, 5), (3, 3, 2)])
+def test_zooming_into_large_bins_finds_the_same_tree(spark, monkeypatch, seed, max_zoom_bins, min_rows):
+    monkeypatch.setattr(binning, "SEARCH_BINS", 2)
+    monkeypatch.setattr(exact_search, "MAX_ROWS_TO_SORT", 6)
+    monkeypatch.setattr(exact_search, "MAX_ZOOM_BINS", max_zoom_bins)
+    rows = tricky_rows(seed, 90)
+    assert_same_rows(plain(fit(spark, rows, 2, min_rows).nodes.values()), exhaustive_tree(rows, 2, min_rows))
+
+
+def test_neither_histograms_nor_sorts_grow_with_the_table(spark, monkeypatch):
+    monkeypatch.setattr(binning, "SEARCH_BINS", 16)
+    monkeypatch.setattr(exact_search, "MAX_ROWS_TO_SORT", 200)
+    monkeypatch.setattr(exact_search, "MAX_ZOOM_BINS", 64)
+    histogram_sizes, sorted_rows = [], []
+    histograms, best_within_bins = exact_search._histograms, exact_search._best_within_bins
+
+    def measured_histograms(*arguments):
+        histogram_sizes.append(histograms(*arguments).count())
+        return histograms(*arguments)
+
+    def measured_sort(values, contenders, *arguments):
+        sorted_rows.append(contenders.agg(F.max("n")).first()[0])
+        return best_within_bins(values, contenders, *arguments)
+
+    monkeypatch.setattr(exact_search, "_histograms", measured_histograms)
+    monkeypatch.setattr(exact_search, "_best_within_bins", measured_sort)
+    for n_rows in (2_000, 200_000):
+        rows = spark.range(n_rows).selectExpr("id AS a", "hash(id) AS b", f"int(id > {n_rows // 3}) AS y")
+        assert fit_exact_tree(rows, ["a", "b"], "y", TreeLimits(1, 1)).root.threshold == n_rows // 3 + 0.5
+    assert len(histogram_sizes) > 2 and max(histogram_sizes) <= 64 and max(sorted_rows) <= 200
+
+
 def test_only_the_exact_tree_splits_at_zero_gain(spark):
     exact = fit(spark, XOR, 2, 1)
     assert (exact.root.feature, exact.root.threshold) == ("a", 0.5)
@@ -148,11 +182,28 @@ def test_the_binned_tree_keeps_its_rules_and_is_nearly_as_good_as_the_exact_one(
 
 def test_bins_separate_rare_values_and_are_not_wasted_on_a_common_one(spark):
     rows = spark.range(3000).selectExpr("least(id, 20) AS a", "if(id < 2000, 0, id) AS b", "1 AS c")
-    few, skewed, constant = binning.bin_edges(rows, 3000, NAMES[:3], 32)
+    few, skewed, constant = binning.bin_edges(rows, NAMES[:3], 32)
     assert few == [value + 0.5 for value in range(20)]
     assert 28 <= len(skewed) <= 31 and constant == []
 
 
+def test_the_binned_tree_is_the_same_however_the_rows_are_stored(spark, data_dir):
+    trips = cleaned_trips(read_table(spark, data_dir, "taxi_trips"))
+    reversed_trips = trips.orderBy(F.monotonically_increasing_id().desc()).repartition(5)
+    assert trips.count() > 10_000
+    assert fit_binned_tree(reversed_trips, FEATURES, DURATION) == fit_binned_tree(trips, FEATURES, DURATION)
+
+
+def test_value_cells_count_every_row_and_resolve_tight_clusters(spark):
+    draw = np.random.default_rng(12)
+    clusters = [draw.normal(centre, 1e-7, 1500) for centre in (-74, 40.7)]
+    values = np.concatenate([*clusters, [40.7] * 1500, draw.normal(0, 1e-30, 500), [0, -1e308, 1e308, 1e200]])
+    (cells,) = value_cells(local_table(spark, zip(values), "a double"), ["a"], 100)
+    assert cells.counts.tolist() == [np.sum((low <= values) & (values <= high)) for low, high, _ in zip(*cells)]
+    assert cells.counts.sum() == len(values) and (cells.highs[:-1] < cells.lows[1:]).all()
+    assert cells.counts[cells.lows < cells.highs].max() <= len(values) / 100
+
+
 def test_trees_grown_together_equal_trees_grown_alone(spark):
     draw = random.Random(10)
     rows = [(draw.randint(0, 9), draw.randint(0, 9), draw.randint(0, 2), draw.randint(0, 999)) for _ in range(400)]
