@@ -27,9 +27,12 @@ def score_all_splits(rows: DataFrame, features: Sequence[str], label: str, min_r
 
     The score is the row-weighted mean of the label's population variance on the two sides.
     """
+    # Measured from one of its own values, a label far from zero loses no digits to its sum of squares.
+    origin = rows.where(F.col(label).isNotNull()).select(F.col(label).cast("double")).first()
+    centred = rows.withColumn("_centred", F.col(label) - (origin[0] if origin else 0.0))
     squared_error = "sum_sq_total - sum_total * sum_total / n_total"
     return (
-        label_totals_by_value(rows, features, label)
+        label_totals_by_value(centred, features, "_centred")
         .where(f"least(n_upto, n_total - n_upto) >= {min_rows}")
         .selectExpr(
             "feature",
