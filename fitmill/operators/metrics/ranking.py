@@ -10,7 +10,13 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitmill.functions.columns import constant_array, with_column_once
+from fitmill.functions.windows import frames
+from fitmill.operators.lookup import join_on_keys
 from fitmill.operators.running_totals import running_totals
+from fitmill.runtime import materialize
+
+MAX_BROADCAST_CUTS = 10_000_000
 
 
 def _counts_by_score(scored: DataFrame, label: str, score: str, keys: Sequence[str]) -> DataFrame:
@@ -67,3 +73,37 @@ def roc_curve(scored: DataFrame, label: str, score: str, keys: Sequence[str] = (
         F.try_divide("pos_from", "pos_total").alias("true_positive_rate"),
         F.try_divide("neg_from", "neg_total").alias("false_positive_rate"),
     )
+
+
+def approximate_roc_curve(
+    scored: DataFrame, label: str, score: str, keys: Sequence[str] = (), n_points: int = 1000
+) -> DataFrame:
+    """As ``roc_curve``, with exact rates, but each cut may miss its place by up to half a step.
+
+    One pass sketches the scores to find the cuts, and one counts the rows between them. No row is shuffled.
+    """
+    labelled = scored.where(F.col(label).isin(0, 1) & F.col(score).isNotNull()).select(
+        F.struct(F.lit(0), *keys).alias("group"), F.col(label).cast("int").alias("pos"), F.col(score).alias("score")
+    )
+    shares = constant_array((1 - point / n_points for point in range(1, n_points + 1)), "double")
+    sketch = F.percentile_approx("score", shares, 2 * n_points)
+    cuts = materialize(labelled.groupBy("group").agg(sketch.alias("cuts")), "roc-cuts")
+    lookup = F.broadcast(cuts) if cuts.count() * n_points <= MAX_BROADCAST_CUTS else cuts
+
+    placed = join_on_keys(labelled, lookup, ["group"], "inner").withColumn("point", F.lit(0))
+    for step in (2**power for power in reversed(range(n_points.bit_length()))):
+        placed = placed.withColumn("point", F.expr(f"point + if(get(cuts, point + {step - 1}) > score, {step}, 0)"))
+    counts = with_column_once(placed, "point", F.col("point")).selectExpr("group", "point", "pos", "1 - pos AS neg")
+    points = cuts.selectExpr("group", "posexplode(cuts) AS (point, cut)", "0 AS pos", "0 AS neg")
+    steps = counts.unionByName(points, allowMissingColumns=True).select("group.*", "point", "cut", "pos", "neg")
+    steps = steps.groupBy(*keys, "point").agg(F.max("cut").alias("cut"), *(F.sum(n).alias(n) for n in ("pos", "neg")))
+
+    along = frames(keys, "point")
+    rates = {"true_positive_rate": F.sum("pos"), "false_positive_rate": F.sum("neg")}
+    return steps.select(
+        *keys,
+        (F.col("point") + 1).alias("point_no"),
+        F.sum(F.col("pos") + F.col("neg")).over(along.whole).alias("n_rows"),
+        "cut",
+        *(F.try_divide(total.over(along.so_far), total.over(along.whole)).alias(name) for name, total in rates.items()),
+    )

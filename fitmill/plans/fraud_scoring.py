@@ -9,7 +9,7 @@ from fitmill.domains.payments import FEATURES, KEY, LABEL, stored_models, usable
 from fitmill.functions.numeric import sigmoid
 from fitmill.operators.logistic.model import label_by_margin, label_by_probability, mean_gradients, with_margins
 from fitmill.operators.metrics.classification import classification_metrics, threshold_sweep
-from fitmill.operators.metrics.ranking import average_precision, roc_area, roc_curve
+from fitmill.operators.metrics.ranking import approximate_roc_curve, average_precision, roc_area, roc_curve
 from fitmill.sources.tables import read_table
 
 # What the metrics' general column names mean when the positive class is fraud.
@@ -53,7 +53,13 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def roc_curve_approx(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each model's ROC curve, summarized in 1,000 points at even steps through the scores."""
+    """Each model's ROC curve, summarized in 1,000 points at nearly even steps through the scores."""
+    curves = approximate_roc_curve(_scored_payments(spark, data_dir), LABEL, "margin", ["model_name"])
+    return curves.withColumnsRenamed(_FRAUD_NAMES)
+
+
+def roc_curve_exact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The same curve at exactly even steps. It sorts the scores, so that every run gives the very same points."""
     curves = roc_curve(_scored_payments(spark, data_dir), LABEL, "margin", ["model_name"])
     return curves.withColumnsRenamed(_FRAUD_NAMES)
 

@@ -48,7 +48,7 @@ SELECT model_name, count(*) FILTER (label = 1) AS n_fraud, count(*) FILTER (labe
 FROM ranked GROUP BY model_name
 """
 
-ROC_CURVE_APPROX = f"""
+ROC_CURVE_EXACT = f"""
 WITH {PAYMENTS},
 ranked AS (
     SELECT model_name, margin AS cut_margin, row_number() OVER downwards AS place,

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fitmill.operators import running_totals
 from fitmill.operators.metrics.classification import classification_metrics, threshold_sweep
-from fitmill.operators.metrics.ranking import average_precision, roc_area, roc_curve
+from fitmill.operators.metrics.ranking import approximate_roc_curve, average_precision, roc_area, roc_curve
 from fitmill.operators.metrics.regression import largest_errors, regression_metrics
 from fitmill.runtime import local_table
 from tests.brute_force import pairwise_auc
@@ -70,6 +70,25 @@ def test_ranking_metrics_match_their_definitions_across_many_slices(spark, monke
         assert [row.true_positive_rate, row.false_positive_rate] == pytest.approx(rates)
 
 
+@pytest.mark.parametrize("n_rows", [1, 30, 20_000])
+def test_the_approximate_curve_has_exact_rates_at_nearly_even_steps(spark, n_rows):
+    draw = np.random.default_rng(6)
+    labels = np.append(draw.random(n_rows - 1) < 0.3, 1.0)
+    values = np.where(draw.random(n_rows) < 0.35, 0.5, labels + draw.normal(0, 1, n_rows))
+    rows = scores(spark, zip(labels, values)).repartition(7).selectExpr("*", "explode(array('a', null)) AS model")
+    curve = approximate_roc_curve(rows, "label", "score", ["model"], n_points=100).toPandas().sort_values("point_no")
+    assert len(curve) == 200 and set(curve.n_rows) == {n_rows}
+    for _, points in curve.groupby("model", dropna=False):
+        assert list(points.point_no) == list(range(1, 101))
+        assert points.cut.is_monotonic_decreasing and points.cut.iloc[-1] == values.min()
+        for row in points.itertuples():
+            place, slack = n_rows * row.point_no / 100, n_rows / 100 + 1
+            assert row.cut in values
+            assert np.sum(values > row.cut) + 1 - slack <= place <= np.sum(values >= row.cut) + slack
+            assert row.true_positive_rate == pytest.approx(np.mean(values[labels == 1] >= row.cut))
+            assert n_rows == 1 or row.false_positive_rate == pytest.approx(np.mean(values[labels == 0] >= row.cut))
+
+
 def test_a_probability_equal_to_a_threshold_is_not_flagged(spark):
     exact = np.arange(101) / 100
     probabilities = np.concatenate([exact, np.nextafter(exact[:-1], 1), np.nextafter(exact[1:], 0)])

@@ -5,9 +5,14 @@ import re
 
 import pytest
 
+from fitmill.domains.trips import DURATION, FEATURES, cleaned_trips
 from fitmill.operators import running_totals
-from fitmill.operators.trees import binned, exact_search
+from fitmill.operators.trees import binned, binning, exact_search
+from fitmill.operators.trees.exact import fit_exact_tree
+from fitmill.operators.trees.model import TreeLimits
+from fitmill.operators.trees.tuning import cross_validate_tree
 from fitmill.plans import fraud_scoring, payment_preparation, tree_scoring, tree_training, trip_preparation
+from fitmill.sources.tables import read_table
 from tests.comparison import assert_same_rows
 
 
@@ -64,5 +69,28 @@ def test_the_exact_search_sorts_only_a_small_share_of_the_values(spark, monkeypa
 
 def test_cross_validation_gives_the_same_result_if_its_cache_is_lost_before_every_pass(spark, monkeypatch, awkward_dir):
     kept = tree_training.cross_validate_grid(spark, awkward_dir).collect()
-    monkeypatch.setattr(binned, "cached", contextlib.nullcontext)
+    for module in (binned, binning):
+        monkeypatch.setattr(module, "cached", contextlib.nullcontext)
     assert_same_rows(tree_training.cross_validate_grid(spark, awkward_dir).collect(), kept)
+
+
+def cross_validate(trips, features, label, limits):
+    return cross_validate_tree(trips.selectExpr("*", "pmod(hash(id), 2) AS fold"), features, label, [limits], "fold", 2)
+
+
+@pytest.mark.parametrize("fit", [fit_exact_tree, binned.fit_binned_tree, cross_validate])
+def test_cleaning_and_fitting_a_tree_read_the_trips_twice(spark, tiny_dir, fit):
+    trips, rows_read = read_table(spark, tiny_dir, "taxi_trips"), spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    fit(cleaned_trips(trips.mapInArrow(counted, trips.schema)), FEATURES, DURATION, TreeLimits(2, 5))
+    assert rows_read.value == 2 * trips.count()
+
+
+def test_the_approximate_roc_curve_shuffles_counts_only(spark, tiny_dir):
+    plan = final_plan(fraud_scoring.roc_curve_approx(spark, tiny_dir))
+    assert not re.search(r"partitioning\([^)]*(score|margin)|SortMergeJoin", plan)
