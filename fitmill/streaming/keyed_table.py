@@ -3,79 +3,90 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitmill.runtime import commit_folder, committed_folders
+from fitmill.runtime import OwnFolder, local_table, path_exists, publish_file
 
+_MANIFEST = "first bigint, last bigint, name string"
 
-class _Segment(NamedTuple):
-    """A folder with the winning row of each key that the batches ``first`` to ``last`` touched."""
+
+class Segment(NamedTuple):
+    """A subfolder with the winning row of each key that the batches ``first`` to ``last`` touched."""
 
     first: int
     last: int
-    path: str
+    name: str
 
 
 @dataclass(frozen=True)
 class KeyedTable:
     """A table that holds, for each key, the row with the greatest ``precedence`` ever upserted.
 
-    Rewriting the whole table for every batch would cost quadratic time. Instead each batch is merged
-    with the newest segments of no more batches than it has gathered so far, like a carry in binary
-    addition. A row is thus rewritten, and a reader opens segments, only logarithmically often. Nothing
-    is changed in place, so readers and replayed batches always find a whole table.
+    Rewriting the whole table for every batch would cost quadratic time. Instead each batch is merged with
+    the newest segments of no more batches than it has gathered so far, like a carry in binary addition.
+    One small manifest names the few live segments and is replaced last, so no folder is ever listed, and
+    readers and replayed batches always find a whole table.
+
+    With ``retain_batches``, a segment that this very object wrote is removed that many batches after it was
+    merged away, which is how long a reader may take. By default nothing is removed.
     """
 
     folder: str
     schema: StructType
     keys: Sequence[str]
     precedence: Sequence[str]
+    retain_batches: int | None = None
+    _last_live: dict[OwnFolder, int] = field(default_factory=dict, init=False)
+
+    def segments(self, spark: SparkSession) -> list[Segment]:
+        """The live segments, oldest first."""
+        if not path_exists(spark, self._manifest):
+            return []
+        return sorted(Segment(*row) for row in spark.read.schema(_MANIFEST).parquet(self._manifest).collect())
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The current rows."""
-        segments = self._current(self._finished(spark))
+        segments = self.segments(spark)
         rows = self._open(spark, segments)
         return self._winners(rows) if len(segments) > 1 else rows
 
     def upsert(self, batch: DataFrame, batch_id: int) -> None:
         """Merge a batch into the table. Doing so again after a failure changes nothing."""
         spark = batch.sparkSession
-        first, absorbed = batch_id, []
-        for segment in self._current([segment for segment in self._finished(spark) if segment.last < batch_id]):
-            if segment.last - segment.first > batch_id - first:
-                break
-            first = segment.first
-            absorbed.append(segment)
-        merged = self._winners(batch.unionByName(self._open(spark, absorbed)))
-        commit_folder(merged.write, self.folder, f"{first}-{batch_id}")
-
-    def superseded(self, spark: SparkSession) -> list[str]:
-        """The segment folders that no new reader will open, for a retention policy to remove."""
-        finished = self._finished(spark)
-        return sorted(segment.path for segment in set(finished) - set(self._current(finished)))
+        live, first, absorbed = self.segments(spark), batch_id, []
+        if live and live[-1].last >= batch_id:
+            return
+        while live and live[-1].last - live[-1].first <= batch_id - first:
+            absorbed.append(live.pop())
+            first = absorbed[-1].first
+        written = OwnFolder(spark, self.folder, f"{first}-{batch_id}")
+        self._winners(batch.unionByName(self._open(spark, absorbed))).write.parquet(written.path)
+        live.append(Segment(first, batch_id, written.name))
+        publish_file(local_table(spark, live, _MANIFEST), self._manifest)
+        if self.retain_batches is not None:
+            self._expire(written, {segment.name for segment in live}, batch_id)
+
+    @property
+    def _manifest(self) -> str:
+        return f"{self.folder}/manifest.parquet"
+
+    def _expire(self, written: OwnFolder, live_names: set[str], batch_id: int) -> None:
+        for folder in [*self._last_live, written]:
+            if folder.name in live_names:
+                self._last_live[folder] = batch_id
+            elif batch_id - self._last_live[folder] > self.retain_batches:
+                folder.remove()
+                del self._last_live[folder]
 
     def _winners(self, rows: DataFrame) -> DataFrame:
         others = [name for name in self.schema.names if name not in (*self.keys, *self.precedence)]
         best = rows.groupBy(*self.keys).agg(F.max(F.struct(*self.precedence, *others)).alias("best"))
         return best.select(*self.keys, "best.*").select(*self.schema.names)
 
-    def _open(self, spark: SparkSession, segments: Sequence[_Segment]) -> DataFrame:
-        return spark.read.schema(self.schema).parquet(*(segment.path for segment in segments))
-
-    def _finished(self, spark: SparkSession) -> list[_Segment]:
-        paths = committed_folders(spark, self.folder)
-        return [_Segment(*map(int, path.rpartition("/")[2].split("-")[:2]), path) for path in paths]
-
-    @staticmethod
-    def _current(segments: Sequence[_Segment]) -> list[_Segment]:
-        """Newest first, the segments that cover all batches without overlap."""
-        chain: list[_Segment] = []
-        for segment in sorted(segments, key=lambda segment: (-segment.last, segment.first, segment.path)):
-            if not chain or segment.last < chain[-1].first:
-                chain.append(segment)
-        return chain
+    def _open(self, spark: SparkSession, segments: Sequence[Segment]) -> DataFrame:
+        return spark.read.schema(self.schema).parquet(*(f"{self.folder}/{segment.name}" for segment in segments))

@@ -11,7 +11,7 @@ from fitmill.domains.payments import FEATURES, KEY, LABEL, usable_payments
 from fitmill.functions.numeric import all_finite, sigmoid
 from fitmill.operators.logistic.model import LogisticModel, label_by_margin, with_margins
 from fitmill.operators.metrics.classification import classification_metrics
-from fitmill.streaming.sinks import CATCH_UP, StreamJob, Trigger, aggregate_sink, append_sink
+from fitmill.streaming.sinks import CATCH_UP, StreamJob, Trigger, append_sink, snapshot_sink
 
 SECONDS_PER_HOUR = 3600
 
@@ -38,5 +38,5 @@ def start_hourly_quality(
     quality = classification_metrics(scored, LABEL, keys).selectExpr(
         *keys, "tp", "fp", "tn", "fn", "positive_precision AS fraud_precision", "positive_recall AS fraud_recall"
     )
-    sink = aggregate_sink(quality, f"{folder}/quality", trigger, keys, count="tp + fp + tn + fn")
+    sink = snapshot_sink(quality, f"{folder}/quality", trigger)
     return StreamJob([sink.query], sink.read)

@@ -7,9 +7,9 @@ from dataclasses import dataclass
 from types import MappingProxyType
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from fitmill.runtime import in_own_session, path_exists, publish_file
 from fitmill.streaming.keyed_table import KeyedTable
 
 # Arguments of DataStreamWriter.trigger. This one works off what has arrived and then stops.
@@ -59,28 +59,34 @@ def append_sink(rows: DataFrame, folder: str, trigger: Trigger, folder_per: Sequ
     return Sink(query, lambda: rows.sparkSession.read.schema(rows.schema).parquet(table))
 
 
-def upsert_sink(rows: DataFrame, folder: str, trigger: Trigger, keys: Sequence[str], precedence: Sequence[str]) -> Sink:
+def upsert_sink(
+    rows: DataFrame,
+    folder: str,
+    trigger: Trigger,
+    keys: Sequence[str],
+    precedence: Sequence[str],
+    retain_batches: int | None = None,
+) -> Sink:
     """Upsert each batch into a ``KeyedTable``."""
-    table = KeyedTable(f"{folder}/table", rows.schema, keys, precedence)
-    query = _writer(rows, folder, trigger).outputMode("update").foreachBatch(table.upsert).start()
+    table = KeyedTable(f"{folder}/table", rows.schema, keys, precedence, retain_batches)
+    query = _writer(rows, folder, trigger).foreachBatch(table.upsert).start()
     return Sink(query, lambda: table.read(rows.sparkSession))
 
 
-def aggregate_sink(totals: DataFrame, folder: str, trigger: Trigger, keys: Sequence[str], count: str) -> Sink:
-    """Keep a streaming aggregation current in a table, writing only the groups that a batch changed.
+def snapshot_sink(totals: DataFrame, folder: str, trigger: Trigger) -> Sink:
+    """Keep a small streaming aggregation current in one plain Parquet file, which each batch replaces.
 
-    There is no watermark, so a row counts in its own group however late it comes. ``count`` is an
-    expression for the group's row count, which tells the later of two versions of its row.
+    There is no watermark, so a row counts in its own group however late it comes. The query runs in a session
+    of its own, so the caller's settings are never touched.
     """
-    settings = totals.sparkSession.conf
-    partitions = settings.get("spark.sql.shuffle.partitions")
-    # A query copies the session's settings as it starts.
-    settings.set("spark.sql.shuffle.partitions", STATE_PARTITIONS)
-    try:
-        sink = upsert_sink(totals.withColumn("version", F.expr(count)), folder, trigger, keys, ["version"])
-    finally:
-        settings.set("spark.sql.shuffle.partitions", partitions)
-    return Sink(sink.query, lambda: sink.read().drop("version"))
+    spark, snapshot = totals.sparkSession, f"{folder}/current.parquet"
+    writer = _writer(in_own_session(totals, {"spark.sql.shuffle.partitions": STATE_PARTITIONS}), folder, trigger)
+    query = writer.outputMode("complete").foreachBatch(lambda rows, _: publish_file(rows, snapshot)).start()
+
+    def read() -> DataFrame:
+        return spark.read.schema(totals.schema).parquet(*([snapshot] if path_exists(spark, snapshot) else []))
+
+    return Sink(query, read)
 
 
 def _writer(rows: DataFrame, folder: str, trigger: Trigger) -> DataStreamWriter:

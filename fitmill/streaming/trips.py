@@ -20,7 +20,7 @@ from fitmill.operators.metrics.regression import regression_metrics
 from fitmill.operators.trees.model import RegressionTree
 from fitmill.operators.trees.scoring import score_with_trees
 from fitmill.sources.lines import LoadedLines, check_lines, with_outcome
-from fitmill.streaming.sinks import CATCH_UP, StreamJob, Trigger, aggregate_sink, append_sink, upsert_sink
+from fitmill.streaming.sinks import CATCH_UP, StreamJob, Trigger, append_sink, snapshot_sink, upsert_sink
 
 
 def start_trip_ingest(
@@ -38,17 +38,21 @@ def start_trip_ingest(
 
 
 def start_prediction_upsert(
-    requests: DataFrame, trees: Mapping[str, RegressionTree], folder: str, trigger: Trigger = CATCH_UP
+    requests: DataFrame,
+    trees: Mapping[str, RegressionTree],
+    folder: str,
+    trigger: Trigger = CATCH_UP,
+    retain_batches: int | None = None,
 ) -> StreamJob:
     """Keep, per tree and id, the prediction for the latest pickup; ties go to the longer prediction.
 
     The table itself decides which request wins, so the stream holds no state that grows with the ids.
-    Unscorable requests are set aside.
+    Unscorable requests are set aside. ``retain_batches`` is that of ``KeyedTable``.
     """
     keys, precedence = ["model_name", "id"], ["pickup_datetime", DURATION]
     scored = score_with_trees(with_features(requests.where(is_scorable())), trees)
     predictions = scored.withColumnRenamed("prediction", DURATION).select(*keys, *precedence)
-    current = upsert_sink(predictions, f"{folder}/predictions", trigger, keys, precedence)
+    current = upsert_sink(predictions, f"{folder}/predictions", trigger, keys, precedence, retain_batches)
     unscorable = append_sink(requests.where(~is_scorable().eqNullSafe(True)), f"{folder}/unscorable", trigger)
     return StreamJob([current.query, unscorable.query], current.read, unscorable.read)
 
@@ -60,5 +64,5 @@ def start_daily_error(
     keys = ["model_name", "pickup_date"]
     scored = score_with_trees(valid_trips(trips).withColumn("pickup_date", F.to_date("pickup_datetime")), trees)
     errors = regression_metrics(scored, DURATION, keys).drop("mse")
-    sink = aggregate_sink(errors, f"{folder}/errors", trigger, keys, count="n_rows")
+    sink = snapshot_sink(errors, f"{folder}/errors", trigger)
     return StreamJob([sink.query], sink.read)
