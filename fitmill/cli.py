@@ -1,30 +1,36 @@
-"""The command line: run a whole job on files, or a ready-made query on a data folder."""
+"""The command line: run a whole job on files, score with a stored model, or run a query on a data folder."""
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import json
 import logging
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from fitmill.domains import payments
+from fitmill.domains.trips import load_trip_csv
 from fitmill.errors import FitmillError, writing
-from fitmill.jobs import fraud, trips
+from fitmill.jobs import deployment, fraud, trips
+from fitmill.jobs.fraud_from_header import fit_delivery
 from fitmill.plans.catalog import find_queries
 from fitmill.sources.lines import read_lines
-from fitmill.sources.models import logistic_model_table, tree_table
+from fitmill.sources.models import logistic_model_table, store_models, tree_table
 from fitmill.sources.predictions import PredictionFolder
 
+# The option of the query command that sets each parameter of a query.
+_QUERY_OPTIONS = {"model_path": "--model", "output": "--predictions", "folder": "--folder", "strict": "--strict"}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
     parser = _parser()
     args = parser.parse_args(argv)
-    if args.command is _run_trips and args.recipe != "exact" and not (args.requests and args.predictions):
-        parser.error(f"the {args.recipe} recipe needs --requests and --predictions")
+    if complaint := _misuse(args):
+        parser.error(complaint)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("fitmill").setLevel(logging.INFO)
     settings = {"spark.ui.enabled": "false"} | dict(args.conf)
@@ -41,30 +47,38 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
     commands = parser.add_subparsers(required=True)
 
-    job = argparse.ArgumentParser(add_help=False)
-    job.add_argument("input", help="a CSV file with a header, or a folder of such files")
-    job.add_argument("--model", help="a new folder for the fitted model, as a table of stored models")
-    job.add_argument("--lines", help="a new folder for the parsed and rejected lines of the line-based recipes")
+    files, lines, stores, loads, predicts, shows = (argparse.ArgumentParser(add_help=False) for _ in range(6))
+    files.add_argument("input", help="a CSV file with a header, or a folder of such files")
+    lines.add_argument("--lines", help="a new folder for the parsed and rejected lines of a load by position")
+    stores.add_argument("--model", help="the model table that gets the fitted model, in place of one of its name")
+    loads.add_argument("--model", required=True, help="the table of stored models")
+    loads.add_argument("--name", default=deployment.TRAINED, help="the model's name in that table")
+    predicts.add_argument("--predictions", help="the folder for the id,trip_duration CSV")
+    predicts.add_argument(
+        "--mode", choices=["errorifexists", "overwrite"], default="errorifexists", help="Spark's save mode for them"
+    )
+    predicts.add_argument("--single-file", action="store_true", help="write the predictions as one file")
+    shows.add_argument("--output", help="a new folder for the result as Parquet; otherwise its first rows are shown")
 
-    fraud_job = commands.add_parser("fraud", parents=[job], help="train and test a fraud classifier")
-    fraud_job.add_argument("--recipe", choices=["standard", "no-intercept", "descent"], default="standard")
-    fraud_job.set_defaults(command=_run_fraud)
+    def add(name: str, run: Callable, summary: str, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, parents=parents, help=summary)
+        command.set_defaults(command=run)
+        return command
 
-    trip_job = commands.add_parser("trips", parents=[job], help="train a duration tree and predict requests")
+    fraud_job = add("fraud", _run_fraud, "train and test a fraud classifier", files, lines, stores)
+    fraud_job.add_argument("--recipe", choices=["standard", "no-intercept", "descent"], default="standard")
+    trip_job = add("trips", _run_trips, "train a duration tree and predict requests", files, lines, stores, predicts)
     trip_job.add_argument("--recipe", choices=["cross-validated", "binned", "exact"], default="cross-validated")
     trip_job.add_argument("--requests", help="CSV of the trips to predict")
-    trip_job.add_argument("--predictions", help="the folder for the id,trip_duration CSV")
-    trip_job.add_argument(
-        "--mode", choices=["errorifexists", "overwrite"], default="errorifexists", help="Spark's save mode for them"
-    )
-    trip_job.add_argument("--single-file", action="store_true", help="write the predictions as one file")
-    trip_job.set_defaults(command=_run_trips)
+    add("fit-payments", _fit_payments, "fit both fraud learners to all rows of a delivery", files, shows)
+    add("score-payments", _score_payments, "score raw payments with a stored model", files, lines, loads, shows)
+    add("predict-trips", _predict_trips, "predict requests with a stored tree", files, loads, predicts)
 
-    query = commands.add_parser("query", help="run a ready-made query on a data folder")
+    query = add("query", _run_query, "run a ready-made query on a data folder", shows, stores, predicts)
     query.add_argument("name", choices=sorted(find_queries()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="the folder of Parquet tables")
-    query.add_argument("--output", help="a new folder for the result as Parquet; otherwise its first rows are shown")
-    query.set_defaults(command=_run_query)
+    query.add_argument("--folder", help="where a stream keeps its tables and resumes, or a loader its lines")
+    query.add_argument("--strict", action="store_true", help="make a loader fail on a line that it cannot accept")
     return parser
 
 
@@ -75,19 +89,31 @@ def _setting(text: str) -> tuple[str, str]:
     return key, value
 
 
+def _misuse(args: argparse.Namespace) -> str | None:
+    if args.command is _run_trips and args.recipe != "exact" and not (args.requests and args.predictions):
+        return f"the {args.recipe} recipe needs --requests and --predictions"
+    if args.command is _predict_trips and not args.predictions:
+        return "predict-trips needs --predictions"
+    if args.command is _run_query:
+        accepted = inspect.signature(find_queries()[args.name]).parameters
+        if unused := [_QUERY_OPTIONS[name] for name in _query_arguments(args) if name not in accepted]:
+            return f"{args.name} has no use for {' or '.join(unused)}"
+    return None
+
+
 def _run_fraud(spark: SparkSession, args: argparse.Namespace) -> None:
     if args.recipe == "descent":
         run = fraud.run_descent_job(read_lines(spark, args.input), args.lines)
     else:
         recipe = fraud.STANDARD if args.recipe == "standard" else fraud.NO_INTERCEPT
         run = fraud.run_fraud_job(spark, args.input, recipe)
+    print(json.dumps({**run.metrics, "intercept": run.model.intercept, "weights": run.model.weights}, indent=2))
     if args.model:
-        _store(logistic_model_table(spark, {args.recipe: run.model}, payments.FEATURES), args.model)
-    print(json.dumps(run.metrics, indent=2))
+        store_models(logistic_model_table(spark, {args.recipe: run.model}, payments.FEATURES), args.model)
 
 
 def _run_trips(spark: SparkSession, args: argparse.Namespace) -> None:
-    output = PredictionFolder(args.predictions, args.mode, args.single_file)
+    output = _prediction_folder(args)
     if args.recipe == "cross-validated":
         run = trips.run_cross_validated_job(spark, args.input, args.requests, output)
     elif args.recipe == "binned":
@@ -95,18 +121,41 @@ def _run_trips(spark: SparkSession, args: argparse.Namespace) -> None:
     else:
         run = trips.run_exact_job(read_lines(spark, args.input), args.lines)
     if args.model:
-        _store(tree_table(spark, {args.recipe: run.tree}), args.model)
+        store_models(tree_table(spark, {args.recipe: run.tree}), args.model)
     print(json.dumps(run.report(), indent=2))
 
 
+def _fit_payments(spark: SparkSession, args: argparse.Namespace) -> None:
+    _deliver(fit_delivery(spark, args.input).terms(spark), args.output)
+
+
+def _score_payments(spark: SparkSession, args: argparse.Namespace) -> None:
+    loaded = deployment.load_payments_to_score(read_lines(spark, args.input), args.lines)
+    scored = deployment.score_payments(loaded, args.model, args.name)
+    _deliver(scored.select("line_id", payments.LABEL, "margin", "probability", "prediction"), args.output)
+
+
+def _predict_trips(spark: SparkSession, args: argparse.Namespace) -> None:
+    requests = load_trip_csv(spark, args.input, labelled=False)
+    _prediction_folder(args).write(deployment.predict_requests(requests, args.model, args.name))
+
+
 def _run_query(spark: SparkSession, args: argparse.Namespace) -> None:
-    result = find_queries()[args.name](spark, args.data_dir)
-    if args.output:
-        _store(result, args.output)
-    else:
-        result.show(truncate=False)
+    _deliver(find_queries()[args.name](spark, args.data_dir, **_query_arguments(args)), args.output)
 
 
-def _store(table: DataFrame, path: str) -> None:
-    with writing(path):
-        table.write.parquet(path)
+def _query_arguments(args: argparse.Namespace) -> dict[str, object]:
+    given = {"model_path": args.model, "output": _prediction_folder(args), "folder": args.folder, "strict": args.strict}
+    return {name: value for name, value in given.items() if value}
+
+
+def _prediction_folder(args: argparse.Namespace) -> PredictionFolder | None:
+    return PredictionFolder(args.predictions, args.mode, args.single_file) if args.predictions else None
+
+
+def _deliver(result: DataFrame, path: str | None) -> None:
+    if path:
+        with writing(path):
+            result.write.parquet(path)
+    else:
+        result.show(truncate=False)

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.errors import reading
+from fitmill.errors import InputError, reading
+from fitmill.functions.columns import quoted
+from fitmill.functions.parsing import first_field_number
 from fitmill.operators.cleaning import keep_finite
 from fitmill.operators.logistic.model import LogisticModel
 from fitmill.runtime import materialize
-from fitmill.sources.csv_files import read_csv
+from fitmill.sources.csv_files import column_names, read_csv, read_header
 from fitmill.sources.layouts import QuotedLayout
 from fitmill.sources.models import load_logistic_models
-from fitmill.sources.tables import SCHEMAS, read_table
+from fitmill.sources.numbering import with_row_numbers
+from fitmill.sources.tables import read_table
 
 KEY = "txn_id"
 LABEL = "label"
@@ -30,16 +35,27 @@ payment_layout = QuotedLayout(n_skipped=1, numbers=(*DESCENT_FEATURES, LABEL))
 HEADER_ALIASES = {"time": "time_sec", "class": LABEL}
 
 
-def load_complete_payments(spark: SparkSession, path: str) -> DataFrame:
-    """Parse headed CSV files once, into a scratch table of the complete payments.
+def timed_payment_layout(lines: DataFrame) -> DataFrame:
+    """``payment_layout`` with the time too. A line whose first field is no number is accepted, with a null time."""
+    return payment_layout(lines).withColumn("time_sec", first_field_number(F.col("line_text")))
+
+
+def load_complete_payments(
+    spark: SparkSession, path: str, features: Sequence[str] | None = None
+) -> tuple[DataFrame, Sequence[str]]:
+    """Parse headed CSV files once, into a scratch table of the complete payments, and name its features.
 
-    Files without a txn_id column get their rows numbered.
+    By default those are all of the header's columns but the label and txn_id. Files without txn_id get their rows'
+    places instead.
     """
-    payments = read_csv(spark, path, SCHEMAS["card_transactions"], aliases=HEADER_ALIASES, optional=[KEY])
-    if KEY not in payments.columns:
-        payments = payments.withColumn(KEY, F.monotonically_increasing_id())
+    columns = column_names(read_header(spark, path), HEADER_ALIASES)
+    features = features or [name for name in columns if name not in (KEY, LABEL)]
+    if not features:
+        raise InputError(f"Cannot read {path}: its header names no feature")
+    schema = ", ".join([f"{KEY} bigint", *(f"{quoted(name)} double" for name in features), f"{LABEL} int"])
+    payments = keep_finite(read_csv(spark, path, schema, aliases=HEADER_ALIASES, optional=[KEY]), [*features, LABEL])
     with reading(path):
-        return materialize(complete_payments(payments), "payments")
+        return materialize(payments, "payments") if KEY in columns else with_row_numbers(payments, KEY), features
 
 
 def stored_models(spark: SparkSession, data_dir: str) -> dict[str, LogisticModel]:

@@ -12,10 +12,10 @@ from fitmill.functions.geo import haversine_km
 from fitmill.functions.numeric import all_finite
 from fitmill.operators.outliers import drop_outliers
 from fitmill.operators.trees.model import RegressionTree
-from fitmill.runtime import materialize
 from fitmill.sources.csv_files import read_csv
 from fitmill.sources.layouts import PlainLayout
 from fitmill.sources.models import load_trees
+from fitmill.sources.numbering import with_row_numbers
 from fitmill.sources.tables import read_table
 
 DURATION = "trip_duration"
@@ -24,6 +24,8 @@ COORDINATES = ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "drop
 CALENDAR_FEATURES = ("pickup_hour", "pickup_weekday", "pickup_month", "pickup_day_of_year")
 # The order matters: of two equally good splits, a tree takes the one on the earlier feature.
 FEATURES = (*CALENDAR_FEATURES, "passenger_count", *COORDINATES, DISTANCE)
+# A stored tree may use either weekday numbering.
+TREE_FEATURES = (*FEATURES, "pickup_day_of_week")
 
 SPLIT_SEED = 42
 TRAIN_SHARE = 0.8
@@ -65,21 +67,21 @@ def request_layout(lines: DataFrame) -> DataFrame:
 
 
 def load_trip_csv(spark: SparkSession, path: str, *, labelled: bool) -> DataFrame:
-    """Parse headed CSV files once, into a scratch table with the features and a unique ``row_key``."""
+    """Parse headed CSV files once, into a scratch table with the features and their place as ``row_key``."""
     schema = ", ".join(
         ["id string", "pickup_datetime timestamp_ntz", "passenger_count int"]
         + [f"{name} double" for name in COORDINATES]
         + ([f"{DURATION} bigint"] if labelled else [])
     )
     # CSV cannot tell an empty id from a missing one, and an id is never missing.
-    rows = read_csv(spark, path, schema).fillna({"id": ""}).withColumn("row_key", F.monotonically_increasing_id())
+    rows = read_csv(spark, path, schema).fillna({"id": ""})
     with reading(path):
-        return materialize(with_features(rows), "trips")
+        return with_row_numbers(with_features(rows), "row_key")
 
 
 def stored_trees(spark: SparkSession, data_dir: str) -> dict[str, RegressionTree]:
-    """The duration trees of a data folder, by name. They may use either weekday numbering."""
-    return load_trees(read_table(spark, data_dir, "duration_trees"), (*FEATURES, "pickup_day_of_week"))
+    """The duration trees of a data folder, by name."""
+    return load_trees(read_table(spark, data_dir, "duration_trees"), TREE_FEATURES)
 
 
 def is_scorable() -> Column:

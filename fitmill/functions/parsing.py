@@ -44,3 +44,9 @@ def parse_numbers(text: Column) -> Column:
 def are_numbers(parsed: Column) -> Column:
     """Whether every field was a finite decimal. A search that finds nothing gives null if it met a null."""
     return (F.array_contains(parsed, math.inf) | F.array_contains(parsed, -math.inf)).eqNullSafe(False)
+
+
+def first_field_number(line: Column) -> Column:
+    """The finite decimal, quoted or not, that a line of several fields begins with; otherwise null."""
+    parsed = parse_numbers(F.replace(F.regexp_extract(line, rf"\A({QUOTABLE_SIMPLE_FIELD}),", 1), F.lit('"')))
+    return F.when(are_numbers(parsed), parsed[0])

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import csv
 import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -9,15 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.domains.payments import (
-    DESCENT_FEATURES,
-    KEY,
-    LABEL,
-    SAMPLE_SEED,
-    SCALED_FEATURES,
-    load_complete_payments,
-    payment_layout,
-)
+from fitmill.domains.payments import HEADER_ALIASES, KEY, LABEL, SAMPLE_SEED, load_complete_payments
+from fitmill.errors import InputError
 from fitmill.functions.numeric import sigmoid
 from fitmill.operators.logistic.descent import DEFAULT_RATE, DEFAULT_STEPS, fit_by_descent
 from fitmill.operators.logistic.fitting import fit_logistic
@@ -27,20 +21,26 @@ from fitmill.operators.metrics.ranking import roc_area
 from fitmill.operators.sampling import balanced_choice, split_name
 from fitmill.operators.scaling import fit_scaler
 from fitmill.runtime import cached
-from fitmill.sources.lines import load_lines
+from fitmill.sources.csv_files import column_names
+from fitmill.sources.layouts import QuotedLayout
+from fitmill.sources.lines import first_line, load_lines
 
 logger = logging.getLogger(__name__)
 
 
 @dataclass(frozen=True)
 class FraudRecipe:
-    """How the balanced sample is split and fitted, and which test metrics are reported."""
+    """How the balanced sample is split and fitted, and which test metrics are reported.
+
+    Without ``features``, every column of the delivery's header but the label and txn_id is one.
+    """
 
     intercept: bool
     train_share: float
     split_seed: int
     metrics: tuple[str, ...]
     sample_seed: int = SAMPLE_SEED
+    features: tuple[str, ...] | None = None
 
 
 STANDARD = FraudRecipe(
@@ -66,22 +66,32 @@ class FraudRun:
     scored: DataFrame
 
 
-def run_fraud_job(spark: SparkSession, path: str, recipe: FraudRecipe = STANDARD) -> FraudRun:
-    """Read headed CSV files, drop incomplete rows, scale the amount, balance, split, fit and test.
+def train_fraud_model(
+    payments: DataFrame, features: Sequence[str], recipe: FraudRecipe
+) -> tuple[LogisticModel, DataFrame]:
+    """Scale the amount, if it is a feature, then balance, split and fit complete payments.
 
-    The metrics describe the roughly even mix of the balanced sample, not the true fraud rate.
+    Returns the model restated on the unscaled features, and the payments with their dataset and amount_scaled.
     """
-    payments = load_complete_payments(spark, path)
     is_chosen = balanced_choice(payments, LABEL, KEY, recipe.sample_seed)
-    scaler = fit_scaler(payments, "amount")
     dataset = F.when(is_chosen, split_name(KEY, recipe.train_share, recipe.split_seed)).otherwise("unused")
-    payments = payments.withColumns({"amount_scaled": scaler.scaled(), "dataset": dataset})
+    scaler = fit_scaler(payments, "amount") if "amount" in features else None
+    payments = payments.withColumns({"dataset": dataset} | ({"amount_scaled": scaler.scaled()} if scaler else {}))
+    inputs = ["amount_scaled" if name == "amount" else name for name in features]
+    model = fit_logistic(payments.where("dataset = 'train'"), inputs, LABEL, intercept=recipe.intercept).model
+    return model.without_scaling("amount_scaled", scaler) if scaler else model, payments
 
-    model = fit_logistic(payments.where("dataset = 'train'"), SCALED_FEATURES, LABEL, intercept=recipe.intercept).model
+
+def run_fraud_job(spark: SparkSession, path: str, recipe: FraudRecipe = STANDARD) -> FraudRun:
+    """Read headed CSV files, drop incomplete rows, scale the amount, balance, split, fit and test.
+
+    The metrics describe the roughly even mix of the balanced sample, not the true fraud rate.
+    """
+    model, payments = train_fraud_model(*load_complete_payments(spark, path, recipe.features), recipe)
     scored = with_prediction(payments, model)
     metrics = measure(scored.where("dataset = 'test'"), recipe.metrics)
     logger.info("Test metrics: %s", metrics)
-    return FraudRun(model.without_scaling("amount_scaled", scaler), metrics, scored)
+    return FraudRun(model, metrics, scored)
 
 
 def run_descent_job(
@@ -90,15 +100,18 @@ def run_descent_job(
     rate: float = DEFAULT_RATE,
     steps: int = DEFAULT_STEPS,
     sample_seed: int = SAMPLE_SEED,
+    features: Sequence[str] | None = None,
 ) -> FraudRun:
     """Parse raw lines, balance the classes, train by gradient descent and measure the training accuracy.
 
-    The parsed lines and the unreadable ones are kept in ``lines_folder``, if one is given.
+    ``features`` names the fields between the first and the last; by default the header does. The parsed lines and
+    the unreadable ones are kept in ``lines_folder``, if one is given.
     """
-    payments = load_lines(lines, payment_layout, lines_folder).accepted
+    features = features or _inner_titles(first_line(lines))
+    payments = load_lines(lines, QuotedLayout(n_skipped=1, numbers=(*features, LABEL)), lines_folder).accepted
     payments = payments.withColumn("chosen", balanced_choice(payments, LABEL, "line_id", sample_seed))
 
-    model = fit_by_descent(payments.where("chosen"), DESCENT_FEATURES, LABEL, rate, steps).model
+    model = fit_by_descent(payments.where("chosen"), features, LABEL, rate, steps).model
     scored = with_margin(payments, model).withColumn("probability", sigmoid(F.col("margin")))
     scored = scored.withColumn("prediction", label_by_probability(F.col("probability"), inclusive=True))
     metrics = {"train_accuracy": measure(scored.where("chosen"), ["accuracy"])["accuracy"]}
@@ -106,6 +119,13 @@ def run_descent_job(
     return FraudRun(model, metrics, scored)
 
 
+def _inner_titles(header: str | None) -> list[str]:
+    names = column_names(next(csv.reader([header or ""])), HEADER_ALIASES)[1:-1]
+    if not names or len({*names, LABEL}) <= len(names):
+        raise InputError(f"A header needs distinct features between its first and last field, but is {header!r}")
+    return names
+
+
 def with_prediction(payments: DataFrame, model: LogisticModel) -> DataFrame:
     """Add the model's margin, and the prediction of fraud where it is positive."""
     return with_margin(payments, model).withColumn("prediction", label_by_margin(F.col("margin")))

@@ -118,14 +118,16 @@ class TripRun:
         tree, refitted = self.tree, self.recipe.learner == "cross_validated"
         mean_fold_rmse = fmean(self.fold_rmse) if refitted else None
         diagnostics = (mean_fold_rmse, tree.depth, len(tree.nodes), len(tree.features), *astuple(self.limits))
+        importances = list(tree.importances().items())
         return local_table(
             self.trips.sparkSession,
             (
-                (dataset, refitted or dataset == "train", *figures.values(), *diagnostics)
+                (dataset, refitted or dataset == "train", *figures.values(), *diagnostics, importances)
                 for dataset, figures in self.metrics.items()
             ),
             "dataset string, in_sample boolean, n_rows bigint, mse double, rmse double, mae double, r2 double, "
-            "mean_fold_rmse double, tree_depth int, n_nodes int, n_features int, max_depth int, min_rows int",
+            "mean_fold_rmse double, tree_depth int, n_nodes int, n_features int, max_depth int, min_rows int, "
+            "importances array<struct<feature: string, importance: double>>",
         )
 
     def preview(self, key: str, n_rows: int = PREVIEW_ROWS) -> DataFrame:
@@ -135,10 +137,15 @@ class TripRun:
         return shown.orderBy(key).limit(n_rows)
 
 
+def fence_trips(trips: DataFrame, recipe: TripRecipe) -> tuple[DataFrame, list[Fence]]:
+    """The trips that a recipe can use, outliers included, and the fences that it fits to them."""
+    trips = trips.where(is_complete() & is_positive() if recipe.positive_only else is_complete())
+    return trips, fit_fences(trips, recipe.fence_order, approximate=recipe.approximate_fences)
+
+
 def train_trip_model(trips: DataFrame, recipe: TripRecipe, key: str) -> TripRun:
     """Clean, split, fit and evaluate trips that already have their features. ``key`` decides the draws."""
-    trips = trips.where(is_complete() & is_positive() if recipe.positive_only else is_complete())
-    fences = fit_fences(trips, recipe.fence_order, approximate=recipe.approximate_fences)
+    trips, fences = fence_trips(trips, recipe)
     drawn = split_name(key, recipe.train_share, recipe.seed, recipe.holdout)
     trips = trips.withColumn("dataset", F.when(within(fences), drawn).otherwise("outlier"))
 

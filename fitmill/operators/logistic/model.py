@@ -88,6 +88,12 @@ def label_by_probability(probability: Column, *, inclusive: bool = False, thresh
     return (probability >= threshold if inclusive else probability > threshold).cast("int")
 
 
+def mean_log_loss(rows: DataFrame, model: LogisticModel, label: str) -> float | None:
+    """The model's mean log-loss on the rows with finite features, in a form that cannot overflow."""
+    loss = f"greatest(margin, 0d) + log1p(exp(-abs(margin))) - {quoted(label)} * margin"
+    return with_margin(rows, model).selectExpr(f"avg({loss})").first()[0]
+
+
 def mean_gradients(
     rows: DataFrame, models: Mapping[str, LogisticModel], features: Sequence[str], label: str
 ) -> DataFrame:

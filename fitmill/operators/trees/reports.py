@@ -31,3 +31,17 @@ def importance_table(spark: SparkSession, tree: RegressionTree) -> DataFrame:
         ((feature, n_splits[feature], share, *size) for feature, share in tree.importances().items()),
         "feature string, n_splits int, importance double, tree_depth int, n_nodes int, n_leaves int",
     )
+
+
+def split_table(spark: SparkSession, tree: RegressionTree) -> DataFrame:
+    """One row per feature, used or not: its share of the gain, and the nodes and thresholds at which it splits."""
+
+    def described(feature: str, share: float) -> tuple:
+        own = [node for node in tree.splits if node.feature == feature]
+        return feature, share, [node.node_id for node in own], [node.threshold for node in own]
+
+    return local_table(
+        spark,
+        (described(feature, share) for feature, share in tree.importances().items()),
+        "feature string, importance double, split_nodes array<bigint>, thresholds array<double>",
+    )

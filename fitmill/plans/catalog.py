@@ -12,6 +12,7 @@ from fitmill.plans import (
     fraud_training,
     ingest,
     payment_preparation,
+    round_trips,
     streams,
     tree_scoring,
     tree_training,
@@ -28,6 +29,7 @@ _MODULES = (
     fraud_scoring,
     tree_training,
     tree_scoring,
+    round_trips,
     streams,
 )
 

@@ -30,20 +30,24 @@ def text_scan_without_header(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_header(read_table(spark, data_dir, "trip_lines"))
 
 
-def load_transactions(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The readable payment lines as 29 features and a label. ``options`` are those of ``load_lines``."""
-    return load_lines(read_table(spark, data_dir, "card_lines"), payment_layout, **options).accepted
+def load_transactions(spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False) -> DataFrame:
+    """The readable payment lines as 29 features and a label. The options are those of ``load_lines``."""
+    return load_lines(read_table(spark, data_dir, "card_lines"), payment_layout, folder, strict=strict).accepted
 
 
-def load_labeled_trips(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The readable trip lines with their ten features and duration. ``options`` are those of ``load_lines``."""
-    loaded = load_lines(read_table(spark, data_dir, "trip_lines"), trip_layout, **options)
+def load_labeled_trips(
+    spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The readable trip lines with their ten features and duration. The options are those of ``load_lines``."""
+    loaded = load_lines(read_table(spark, data_dir, "trip_lines"), trip_layout, folder, strict=strict)
     return loaded.accepted.select(*LOADED_TRIP_COLUMNS)
 
 
-def load_unlabeled_trips(spark: SparkSession, data_dir: str, **options) -> DataFrame:
-    """The readable request lines with the features that training uses. ``options`` are those of ``load_lines``."""
-    loaded = load_lines(read_table(spark, data_dir, "request_lines"), request_layout, **options)
+def load_unlabeled_trips(
+    spark: SparkSession, data_dir: str, folder: str | None = None, strict: bool = False
+) -> DataFrame:
+    """The readable request lines with the features that training uses. The options are those of ``load_lines``."""
+    loaded = load_lines(read_table(spark, data_dir, "request_lines"), request_layout, folder, strict=strict)
     return loaded.accepted.select(*LOADED_REQUEST_COLUMNS)
 
 

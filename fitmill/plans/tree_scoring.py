@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,7 +11,6 @@ from fitmill.domains.trips import DISTANCE, DURATION, cleaned_trips, stored_tree
 from fitmill.operators.metrics.regression import error_quantiles, largest_errors, regression_metrics
 from fitmill.operators.outliers import fit_fences, within
 from fitmill.operators.trees.scoring import node_statistics, score_with_trees
-from fitmill.runtime import scratch_folder
 from fitmill.sources.predictions import PredictionFolder
 from fitmill.sources.tables import read_table
 
@@ -21,10 +22,13 @@ def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def write_predictions_csv(spark: SparkSession, data_dir: str, output: PredictionFolder | None = None) -> DataFrame:
-    """Publish each tree's predictions for all requests as a CSV folder, and return what the files hold."""
-    output = output or PredictionFolder(scratch_folder(spark, "predictions"), mode="overwrite", per_model=True)
-    requests = with_features(read_table(spark, data_dir, "trip_requests"))
-    output.write(score_with_trees(requests, stored_trees(spark, data_dir)))
+    """Publish each tree's predictions for all requests as a CSV subfolder, and return what the files hold.
+
+    ``output`` is by default a new folder among the data folder's lasting outputs.
+    """
+    output = replace(output or PredictionFolder.new(spark, data_dir), per_model=True)
+    trees = stored_trees(spark, data_dir)
+    output.write(score_with_trees(with_features(read_table(spark, data_dir, "trip_requests")), trees), trees)
     return output.read(spark)
 
 

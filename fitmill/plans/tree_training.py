@@ -2,13 +2,10 @@
 
 from __future__ import annotations
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.domains.trips import DISTANCE, DURATION, FEATURES, N_FOLDS, SPLIT_SEED, cleaned_trips
-from fitmill.errors import writing
 from fitmill.operators.sampling import fold_number
 from fitmill.operators.trees.binned import fit_binned_tree
 from fitmill.operators.trees.exact import best_split_by_feature, fit_exact_tree
@@ -17,12 +14,10 @@ from fitmill.operators.trees.model import DEFAULT_LIMITS, TreeLimits
 from fitmill.operators.trees.reports import importance_table, node_table
 from fitmill.operators.trees.split_listing import label_totals_by_value, score_all_splits
 from fitmill.operators.trees.tuning import cross_validate_tree, errors_by_depth
-from fitmill.runtime import scratch_folder
-from fitmill.sources.models import tree_table
+from fitmill.runtime import output_path
+from fitmill.sources.models import store_models, tree_table
 from fitmill.sources.tables import read_table, with_row_address
 
-logger = logging.getLogger(__name__)
-
 FLEET_LIMITS = TreeLimits(max_depth=2)
 GRID = tuple(TreeLimits(max_depth, min_rows) for max_depth in (3, 5, 7) for min_rows in (5, 50))
 
@@ -68,16 +63,14 @@ def feature_importances(spark: SparkSession, data_dir: str, limits: TreeLimits =
 def cross_validate_grid(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
     """Each fold's RMSE for six settings of depth and child size.
 
-    The best setting's tree, refitted to all trips, is stored as a new table of duration trees at
-    ``model_path``, by default in scratch space.
+    The best setting's tree, refitted to all trips, is stored as 'cross_validated' in the table of duration trees
+    at ``model_path``, by default among the data folder's lasting outputs.
     """
     trips = cleaned_trips(with_row_address(read_table(spark, data_dir, "taxi_trips"), "row_key"))
     folded = trips.withColumn("fold", fold_number("row_key", N_FOLDS, SPLIT_SEED))
     tuning = cross_validate_tree(folded, FEATURES, DURATION, GRID, "fold", N_FOLDS)
-    model_path = model_path or f"{scratch_folder(spark, 'tuning')}/duration_trees.parquet"
-    with writing(model_path):
-        tree_table(spark, {"cross_validated": tuning.best_tree}).write.parquet(model_path)
-    logger.info("Stored the tree refitted with %s at %s", tuning.best_limits, model_path)
+    model_path = model_path or output_path(spark, data_dir, "duration_trees.parquet")
+    store_models(tree_table(spark, {"cross_validated": tuning.best_tree}), model_path)
     return tuning.table(spark)
 
 

@@ -1,7 +1,8 @@
 """The whole jobs, run on the tables of a data folder.
 
 A job's query returns its rows with their role and prediction, so that its figures can be checked.
-A job that starts from CSV files gets the typed table exported with a header.
+A job that starts from CSV files gets the typed table exported with a header. Predictions go to
+``output``, by default a new folder among the data folder's lasting outputs.
 """
 
 from __future__ import annotations
@@ -9,19 +10,23 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.domains.payments import KEY, LABEL
+from fitmill.domains.payments import DESCENT_FEATURES, KEY, LABEL
 from fitmill.domains.trips import DISTANCE, DURATION, request_layout, trip_layout, with_features
 from fitmill.jobs.fraud import NO_INTERCEPT, STANDARD, FraudRecipe, run_descent_job, run_fraud_job
 from fitmill.jobs.trip_comparison import compare_recipes
 from fitmill.jobs.trips import (
     CROSS_VALIDATED,
     EXACT,
+    fence_trips,
     run_binned_job,
     run_cross_validated_job,
     run_exact_job,
     train_trip_model,
 )
-from fitmill.runtime import scratch_folder, with_constants
+from fitmill.operators.outliers import within
+from fitmill.operators.trees.binned import fit_binned_tree
+from fitmill.operators.trees.reports import split_table
+from fitmill.runtime import with_constants
 from fitmill.sources.csv_files import export_csv
 from fitmill.sources.lines import load_lines
 from fitmill.sources.predictions import PredictionFolder
@@ -40,23 +45,23 @@ def fraud_job_no_intercept(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def fraud_job_descent(spark: SparkSession, data_dir: str) -> DataFrame:
     """From raw payment lines to a model trained by gradient descent on a balanced sample."""
-    run = run_descent_job(read_table(spark, data_dir, "card_lines"))
+    run = run_descent_job(read_table(spark, data_dir, "card_lines"), features=DESCENT_FEATURES)
     return with_constants(run.scored.select("line_id", LABEL, "chosen", "probability", "prediction"), run.metrics)
 
 
-def trip_job_cross_validated(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_job_cross_validated(spark: SparkSession, data_dir: str, output: PredictionFolder | None = None) -> DataFrame:
     """From CSV files to a cross-validated tree and a published prediction for every request."""
     trips_path = export_csv(read_table(spark, data_dir, "taxi_trips"))
     requests_path = export_csv(read_table(spark, data_dir, "trip_requests"))
-    run = run_cross_validated_job(spark, trips_path, requests_path, _scratch_output(spark))
+    run = run_cross_validated_job(spark, trips_path, requests_path, output or PredictionFolder.new(spark, data_dir))
     rows = _trips_and_requests(run.trips, run.requests)
     return rows.select("origin", "id", "pickup_datetime", DISTANCE, "actual", "dataset", "prediction")
 
 
-def trip_job_binned(spark: SparkSession, data_dir: str) -> DataFrame:
+def trip_job_binned(spark: SparkSession, data_dir: str, output: PredictionFolder | None = None) -> DataFrame:
     """From raw lines to a binned tree without the distance, and a published prediction for every request."""
     trip_lines, request_lines = (read_table(spark, data_dir, name) for name in ("trip_lines", "request_lines"))
-    run = run_binned_job(trip_lines, request_lines, _scratch_output(spark))
+    run = run_binned_job(trip_lines, request_lines, output or PredictionFolder.new(spark, data_dir))
     rows = _trips_and_requests(run.trips.where("dataset != 'outlier'"), run.requests)
     return rows.select("origin", "line_id", "id", "actual", "dataset", "prediction")
 
@@ -83,21 +88,33 @@ def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def tree_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cross-validated recipe's report as a table: errors per dataset, next to the tree's size and limits."""
+    """The cross-validated recipe's report as a table: errors per dataset, the tree's size, limits and importances."""
     trips = with_features(with_row_address(read_table(spark, data_dir, "taxi_trips"), "row_key"))
     return train_trip_model(trips, CROSS_VALIDATED, "row_key").summary()
 
 
+def cross_validated_tree_importances(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each feature splits the cross-validated recipe's final tree, and its share of the variance removed.
+
+    Every row repeats the number of trips fitted and the quartiles that cleaned them. The recipe has a single
+    setting, so the folds could not change its final tree and are not grown.
+    """
+    trips, fences = fence_trips(with_features(read_table(spark, data_dir, "taxi_trips")), CROSS_VALIDATED)
+    (limits,) = CROSS_VALIDATED.grid
+    tree = fit_binned_tree(trips.where(within(fences)), CROSS_VALIDATED.features, DURATION, limits)
+    duration, distance = fences
+    return with_constants(
+        split_table(spark, tree).withColumn("n_rows", F.lit(tree.root.n_rows).cast("bigint")),
+        dict(duration_q1=duration.q1, duration_q3=duration.q3, distance_q1=distance.q1, distance_q3=distance.q3),
+    )
+
+
 def _fraud_job(spark: SparkSession, data_dir: str, recipe: FraudRecipe) -> DataFrame:
     run = run_fraud_job(spark, export_csv(read_table(spark, data_dir, "card_transactions")), recipe)
     rows = run.scored.select(KEY, LABEL, "amount_scaled", "dataset", "margin", "prediction")
     return with_constants(rows, run.metrics)
 
 
-def _scratch_output(spark: SparkSession) -> PredictionFolder:
-    return PredictionFolder(scratch_folder(spark, "predictions"), mode="overwrite")
-
-
 def _trips_and_requests(trips: DataFrame, requests: DataFrame) -> DataFrame:
     trips = trips.withColumn("origin", F.lit("trip")).withColumnRenamed(DURATION, "actual")
     requests = requests.withColumns({"origin": F.lit("request"), "dataset": F.lit("scoring")})

@@ -7,7 +7,7 @@ from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType, TimestampType
+from pyspark.sql.types import DataType, DoubleType, StringType, StructField, StructType, TimestampNTZType, TimestampType
 
 from fitmill.errors import InputError, reading, writing
 from fitmill.functions.columns import quoted
@@ -62,15 +62,34 @@ def read_csv(
     so does a file whose header differs from the others.
     """
     types = {field.name: field.dataType for field in StructType.fromDDL(schema)}
-    with reading(path):
-        header = spark.read.options(**DIALECT).csv(path).columns
-    columns = [(aliases or {}).get(name, name) for name in (title.strip().lower() for title in header)]
+    header = read_header(spark, path)
+    columns = column_names(header, aliases or {})
     if missing := [column for column in types if column not in columns and column not in optional]:
         raise InputError(f"Cannot read {path}: its header lacks the columns {missing}")
-    texts = _read_as(spark, path, StructType([StructField(title, StringType()) for title in header])).toDF(*columns)
+    texts = _read_texts(spark, path, header).toDF(*columns)
     return texts.select(*(_parsed(column, data_type) for column, data_type in types.items() if column in columns))
 
 
+def read_header(spark: SparkSession, path: str) -> list[str]:
+    """The titles of the fields, as they are written."""
+    with reading(path):
+        return spark.read.options(**DIALECT).csv(path).columns
+
+
+def column_names(header: Sequence[str], aliases: Mapping[str, str]) -> list[str]:
+    """The column that each title stands for: its alias, or else itself in lower case and without outer spaces."""
+    return [aliases.get(name, name) for name in (title.strip().lower() for title in header)]
+
+
+def read_numbers(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    """Read every field of files with the given header as a double, as strictly as ``read_csv`` does."""
+    return _read_texts(spark, path, header).select(*(_parsed(title, DoubleType()) for title in header))
+
+
+def _read_texts(spark: SparkSession, path: str, header: Sequence[str]) -> DataFrame:
+    return _read_as(spark, path, StructType([StructField(title, StringType()) for title in header]))
+
+
 def _parsed(column: str, data_type: DataType) -> Column:
     """A strict cast. Unlike the CSV reader, it knows every usual spelling of NaN and infinity."""
     text = F.col(quoted(column))

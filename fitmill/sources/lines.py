@@ -8,13 +8,13 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fitmill.errors import RejectedLineError, reading, writing
-from fitmill.operators.lookup import join_lookup
-from fitmill.runtime import materialize, scratch_folder
+from fitmill.runtime import scratch_folder
 from fitmill.sources.layouts import BAD_NUMBER, BAD_SHAPE, BAD_TIME, LineLayout
+from fitmill.sources.numbering import with_row_numbers
 
 logger = logging.getLogger(__name__)
 
@@ -40,23 +40,10 @@ class LoadedLines:
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Read text files as lines, numbered from 1 through the files in the order of their names.
-
-    Each task numbers its own lines. Only one row per file block is then put in order, to find where
-    the block's numbers start.
-    """
-    block = ["file_name", "block_start"]
+    """Read text files as lines, numbered from 1 through the files in the order of their names."""
     with reading(path):
-        text = spark.read.text(path).selectExpr(
-            "_metadata.file_path AS file_name",
-            "_metadata.file_block_start AS block_start",
-            "monotonically_increasing_id() AS serial",
-            "value AS line_text",
-        )
-        numbered = materialize(text, "lines")
-    blocks = numbered.groupBy(*block).agg(F.count("*").alias("n"), F.max("serial").alias("last_serial"))
-    shifts = blocks.select(*block, (F.sum("n").over(Window.orderBy(*block)) - F.col("last_serial")).alias("shift"))
-    return join_lookup(numbered, shifts, block).selectExpr("serial + shift AS line_id", "file_name", "line_text")
+        text = spark.read.text(path).selectExpr("_metadata.file_path AS file_name", "value AS line_text")
+        return with_row_numbers(text, "line_id").select("line_id", "file_name", "line_text")
 
 
 def first_line(lines: DataFrame) -> str | None:

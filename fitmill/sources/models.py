@@ -6,45 +6,56 @@ check of its size. To score with part of a larger registry, filter it first.
 
 from __future__ import annotations
 
-from collections import defaultdict
-from collections.abc import Mapping, Sequence
-
-from pyspark.sql import DataFrame, Row, SparkSession
+import logging
+import math
+import uuid
+from collections import Counter, defaultdict
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from urllib.parse import unquote
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from fitmill.errors import InputError
+from fitmill.errors import InputError, OutputError, reading, writing
 from fitmill.operators.logistic.model import LogisticModel
-from fitmill.operators.trees.model import Node, RegressionTree
-from fitmill.runtime import local_table
+from fitmill.operators.trees.model import ROOT, Node, RegressionTree
+from fitmill.runtime import is_file, local_table, path_exists, publish_file
 from fitmill.sources.tables import SCHEMAS
 
+logger = logging.getLogger(__name__)
+
 MAX_LOGISTIC_MODELS = 10_000
 MAX_TREE_NODES = 200_000
 
 
 def load_logistic_models(table: DataFrame, features: Sequence[str]) -> dict[str, LogisticModel]:
     """Read rows of model_name, intercept and one weight per feature."""
-    return {
-        row.model_name: LogisticModel(dict(zip(features, row.weights, strict=True)), row.intercept)
-        for row in _collect_at_most(table, MAX_LOGISTIC_MODELS, "logistic models")
-    }
+    models = {}
+    for row in _collect_at_most(table, MAX_LOGISTIC_MODELS, "logistic models"):
+        if len(row.weights or ()) != len(features) or not all(map(_is_finite, [row.intercept, *row.weights])):
+            raise InputError(f"The model {row.model_name!r} needs an intercept and {len(features)} weights, all finite")
+        models[row.model_name] = LogisticModel(dict(zip(features, row.weights)), row.intercept)
+    return models
 
 
 def logistic_model_table(
     spark: SparkSession, models: Mapping[str, LogisticModel], features: Sequence[str]
 ) -> DataFrame:
-    """The rows that ``load_logistic_models`` reads."""
+    """The rows that ``load_logistic_models`` reads. A feature that a model lacks gets weight 0."""
+    if extra := sorted({name for model in models.values() for name in model.weights} - set(features)):
+        raise OutputError(f"The model table has no place for the weights of {extra}")
     rows = ((name, model.intercept, model.weight_list(features)) for name, model in models.items())
     return local_table(spark, rows, SCHEMAS["fraud_models"])
 
 
 def load_trees(table: DataFrame, features: Sequence[str]) -> dict[str, RegressionTree]:
-    """Read rows of model_name and an array of nodes."""
+    """Read rows of model_name and an array of nodes. A tree that could leave a row without a leaf is refused."""
     nodes = defaultdict(list)
-    for row in _collect_at_most(table.select("model_name", F.inline("nodes")), MAX_TREE_NODES, "tree nodes"):
-        if row.feature is not None and row.feature not in features:
-            raise InputError(f"The tree {row.model_name!r} splits on the unknown feature {row.feature!r}")
+    for row in _collect_at_most(table.select("model_name", F.inline_outer("nodes")), MAX_TREE_NODES, "tree nodes"):
         nodes[row.model_name].append(Node(row.node_id, row.leaf_value, feature=row.feature, threshold=row.threshold))
+    for name, own in nodes.items():
+        if fault := next(_tree_faults(own, features), None):
+            raise InputError(f"The tree {name!r} {fault}")
     return {name: RegressionTree.of(features, own) for name, own in nodes.items()}
 
 
@@ -58,6 +69,60 @@ def tree_table(spark: SparkSession, trees: Mapping[str, RegressionTree]) -> Data
     return local_table(spark, rows, SCHEMAS["duration_trees"])
 
 
+def store_models(models: DataFrame, path: str) -> None:
+    """Add rows of ``tree_table`` or ``logistic_model_table`` to the table at ``path``, which need not exist yet.
+
+    A stored model of the same name is replaced, and the others are kept. No file or folder is deleted: a new
+    name gets a file of its own, and a file that holds an old row gets its new content in one step.
+    """
+    spark = models.sparkSession
+    is_replaced = F.col("model_name").isin([row.model_name for row in models.select("model_name").collect()])
+    with writing(path):
+        files = _files_to_rewrite(models, path, is_replaced) if path_exists(spark, path) else []
+        for number, file in enumerate(files):
+            others = spark.read.parquet(file).where(~is_replaced.eqNullSafe(True))
+            publish_file(others if number else others.unionByName(models, allowMissingColumns=True), file)
+        if not files:
+            publish_file(models, f"{path}/models-{uuid.uuid4().hex}.parquet")
+    logger.info("Stored models in %s", path)
+
+
+def stored_model(spark: SparkSession, path: str, table: str, name: str) -> DataFrame:
+    """The one row of a name in the table at ``path``, which has the columns of the data folders' ``table``."""
+    with reading(path):
+        rows = spark.read.schema(SCHEMAS[table]).parquet(path).where(F.col("model_name") == name)
+        if (n_rows := rows.count()) != 1:
+            raise InputError(f"{path} holds {n_rows} models named {name!r}, and not one")
+    return rows
+
+
+def _files_to_rewrite(models: DataFrame, path: str, is_replaced: Column) -> list[str]:
+    spark = models.sparkSession
+    stored = spark.read.schema(models.schema).parquet(path)
+    if stored.inputFiles() and not set(models.columns) <= set(spark.read.parquet(path).columns):
+        raise OutputError(f"Cannot write {path}: it is not a table with the columns {models.columns}")
+    if is_file(spark, path):
+        return [path]
+    return sorted({unquote(row.file_path) for row in stored.where(is_replaced).select("_metadata.file_path").collect()})
+
+
+def _tree_faults(nodes: Sequence[Node], features: Collection[str]) -> Iterator[str]:
+    counts = Counter(node.node_id for node in nodes)
+    children = {2 * node.node_id + side for node in nodes if not node.is_leaf and node.node_id for side in (0, 1)}
+    if counts != Counter(children | {ROOT}) or min(counts) < ROOT:
+        yield "must have node 1 and both children of every split, each once, and no other node"
+    for node in nodes:
+        if not node.is_leaf and node.feature not in features:
+            yield f"splits on the unknown feature {node.feature!r}"
+        needed, unused = (node.prediction, node.threshold) if node.is_leaf else (node.threshold, node.prediction)
+        if not _is_finite(needed) or unused is not None:
+            yield f"needs at node {node.node_id} either a feature and a finite threshold, or a finite leaf value"
+
+
+def _is_finite(value: float | None) -> bool:
+    return value is not None and math.isfinite(value)
+
+
 def _collect_at_most(table: DataFrame, limit: int, what: str) -> list[Row]:
     rows = table.take(limit + 1)
     if len(rows) > limit:

@@ -2,16 +2,27 @@
 
 from __future__ import annotations
 
+import logging
+import re
+import time
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from fitmill.errors import OutputError, reading
-from fitmill.runtime import path_exists
+from fitmill.errors import OutputError, reading, writing
+from fitmill.runtime import output_path, path_exists, write_file
 from fitmill.sources.csv_files import DIALECT, write_csv
 
+logger = logging.getLogger(__name__)
+
+# The characters that Spark escapes in the name of a partition's folder, and its name for an empty value.
+_ESCAPED = re.compile(r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
+_EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
+
 
 @dataclass(frozen=True)
 class PredictionFolder:
@@ -25,16 +36,30 @@ class PredictionFolder:
     single_file: bool = False
     per_model: bool = False
 
+    @classmethod
+    def new(cls, spark: SparkSession, data_dir: str) -> PredictionFolder:
+        """A folder of its own among a data folder's lasting outputs, so that nothing earlier is touched."""
+        return cls(output_path(spark, data_dir, f"predictions-{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}"))
+
     def check(self, spark: SparkSession) -> None:
         """Fail now if the write would be refused, and not after hours of training."""
         if self.mode == "errorifexists" and path_exists(spark, self.path):
             raise OutputError(f"Cannot write {self.path}: it already exists, and the mode is not 'overwrite'")
 
-    def write(self, scored: DataFrame) -> None:
-        """Write one line per row of ``scored``, from its id and prediction."""
+    def write(self, scored: DataFrame, model_names: Iterable[str] = ()) -> None:
+        """Write one line per row of ``scored``, from its id and prediction.
+
+        With ``per_model``, each of ``model_names`` gets its subfolder even without rows: a file of just the header.
+        """
         folder_per = ["model_name"] if self.per_model else []
         lines = scored.select(*folder_per, "id", F.col("prediction").alias("trip_duration"))
         write_csv(lines, self.path, mode=self.mode, single_file=self.single_file, folder_per=folder_per)
+        for name in model_names if self.per_model else ():
+            escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME
+            if not path_exists(scored.sparkSession, folder := f"{self.path}/model_name={escaped}"):
+                with writing(folder):
+                    write_file(scored.sparkSession, f"{folder}/part-00000.csv", b"id,trip_duration\n")
+        logger.info("Published predictions in %s", self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What a consumer of the files gets. Ids and names are never null, so an empty field is empty text."""

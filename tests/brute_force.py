@@ -54,6 +54,14 @@ def exact_tree_predictions(x, y, queries, max_depth=5, min_rows=5):
     return predictions
 
 
+def leaf_of(tree, row):
+    """The leaf that a row reaches, one node at a time."""
+    node = tree.nodes[1]
+    while node.feature:
+        node = tree.nodes[2 * node.node_id + (row[node.feature] > node.threshold)]
+    return node
+
+
 def sigmoid(margins):
     return 1 / (1 + np.exp(-np.clip(margins, -500, 500)))
 

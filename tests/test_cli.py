@@ -1,9 +1,13 @@
 """The command line on plain CSV files, in the layouts that outside suppliers deliver."""
 
 import json
+import subprocess
+import sys
+from pathlib import Path
 
 import pytest
 
+import fitmill
 from fitmill.cli import main
 from fitmill.domains.payments import stored_models
 from fitmill.domains.trips import stored_trees
@@ -33,6 +37,10 @@ def test_a_fraud_job_prints_its_metrics_and_stores_a_usable_model(spark, deliver
     assert main(["fraud", f"{delivery}/cards.csv", "--recipe", recipe, "--model", model]) == 0
     assert 0 < json.loads(capsys.readouterr().out)[metric] <= 1
     assert list(stored_models(spark, str(tmp_path))) == [recipe]
+    scoring = ["score-payments", f"{delivery}/cards.csv", "--model", model, "--name", recipe]
+    assert main([*scoring, "--output", f"{tmp_path}/scores"]) == 0
+    n_payments = len((delivery / "cards.csv").read_text().splitlines()) - 1
+    assert spark.read.parquet(f"{tmp_path}/scores").dropna().count() == n_payments
 
 
 @pytest.mark.parametrize("recipe", ["cross-validated", "binned"])
@@ -57,6 +65,27 @@ def test_a_query_is_stored_by_name(spark, tiny_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/out").first().n_fraud > 0
 
 
+def test_the_tuned_tree_outlives_its_process_and_predicts_in_another(spark, delivery, tiny_dir, tmp_path):
+    settings = [f"spark.checkpoint.dir={tmp_path}/shared", "spark.sql.shuffle.partitions=4", "spark.master=local[4]"]
+    command = [sys.executable, "-m", "fitmill", *(f"--conf={setting}" for setting in settings)]
+    root = Path(fitmill.__file__).parents[1]
+    subprocess.run([*command, "query", "cross_validate_grid", tiny_dir], cwd=root, check=True, timeout=600)
+    (model,) = tmp_path.glob("shared/fitmill-output/*/duration_trees.parquet")
+    predicting = ["predict-trips", f"{delivery}/requests.csv", "--model", str(model), "--name", "cross_validated"]
+    assert main([*predicting, "--predictions", f"{tmp_path}/out", "--single-file"]) == 0
+    (file,) = tmp_path.glob("out/*.csv")
+    assert len(file.read_text().splitlines()) == len((delivery / "requests.csv").read_text().splitlines())
+
+
+def test_options_reach_the_queries_that_take_them(spark, tiny_dir, awkward_dir, tmp_path, capsys):
+    assert main(["query", "write_predictions_csv", tiny_dir, "--predictions", f"{tmp_path}/csv", "--single-file"]) == 0
+    assert len(list(tmp_path.glob("csv/*/*.csv"))) == len(stored_trees(spark, tiny_dir))
+    assert main(["query", "stream_fraud_alerts", tiny_dir, "--folder", f"{tmp_path}/job"]) == 0
+    assert (tmp_path / "job" / "alerts" / "checkpoint").is_dir()
+    assert main(["query", "load_transactions", awkward_dir, "--strict"]) == 1
+    assert "Cannot load line" in capsys.readouterr().err
+
+
 def test_a_missing_input_ends_with_a_message(spark, tmp_path, capsys):
     assert main(["fraud", f"{tmp_path}/absent.csv"]) == 1
     assert "Cannot read" in capsys.readouterr().err
@@ -69,7 +98,12 @@ def test_an_existing_output_is_reported_before_any_input_is_read(spark, tmp_path
 
 @pytest.mark.parametrize(
     ("arguments", "message"),
-    [(["trips", "trips.csv"], "needs --requests"), (["--conf", "x", "fraud", "cards.csv"], "expected KEY=VALUE")],
+    [
+        (["trips", "trips.csv"], "needs --requests"),
+        (["predict-trips", "requests.csv", "--model", "trees"], "needs --predictions"),
+        (["query", "class_counts", "tables", "--strict"], "has no use for --strict"),
+        (["--conf", "x", "fraud", "cards.csv"], "expected KEY=VALUE"),
+    ],
 )
 def test_wrong_usage_is_explained(capsys, arguments, message):
     with pytest.raises(SystemExit):

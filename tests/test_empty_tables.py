@@ -8,12 +8,14 @@ from fitmill.plans.catalog import find_queries
 
 CANNOT_TRAIN = {
     "cross_validate_grid",
+    "cross_validated_tree_importances",
     "fraud_cross_validate",
     "fraud_holdout_true_rate",
     "fraud_job_descent",
     "fraud_job_no_intercept",
     "fraud_job_standard",
     "fraud_learner_backtest",
+    "fraud_scoring_after_training",
     "logistic_fit",
     "logistic_fit_no_intercept",
     "tree_fit_binned",

@@ -8,6 +8,7 @@ import pytest
 from fitmill.errors import InputError, OutputError
 from fitmill.operators.logistic.model import LogisticModel
 from fitmill.operators.trees.model import Node, RegressionTree
+from fitmill.plans.tree_scoring import write_predictions_csv
 from fitmill.runtime import local_table
 from fitmill.sources import models
 from fitmill.sources.csv_files import export_csv, read_csv, read_csv_inferred
@@ -89,6 +90,25 @@ def test_a_single_file_per_folder_can_be_asked_for(spark, tmp_path, per_model, n
     assert len(list(tmp_path.rglob("*.csv"))) == n_files
 
 
+def test_a_model_without_rows_gets_a_folder_with_just_the_header(spark, tmp_path):
+    names = ["a/b", "", "é %=:"]
+    full, empty = (PredictionFolder(str(tmp_path / name), single_file=True, per_model=True) for name in ("a", "b"))
+    full.write(predictions(spark, [(name, "x", 1.0) for name in names]), names)
+    empty.write(predictions(spark, []), names)
+    folders = [sorted(file.parent.name for file in tmp_path.glob(f"{name}/*/*.csv")) for name in ("a", "b")]
+    assert folders[0] == folders[1] and empty.read(spark).collect() == []
+    assert [file.read_text() for file in tmp_path.glob("b/*/*.csv")] == ["id,trip_duration\n"] * 3
+
+
+@pytest.mark.parametrize("folder", ["tiny_dir", "empty_dir"])
+def test_each_stored_tree_gets_its_own_folder_in_any_output(spark, request, tmp_path, folder):
+    data_dir = request.getfixturevalue(folder)
+    result = write_predictions_csv(spark, data_dir, PredictionFolder(str(tmp_path / "out")))
+    names = [row.model_name for row in read_table(spark, data_dir, "duration_trees").collect()]
+    assert {path.name for path in tmp_path.glob("out/*/")} == {f"model_name={name}" for name in names}
+    assert result.count() == len(names) * read_table(spark, data_dir, "trip_requests").count()
+
+
 def test_a_failed_write_is_reported(spark, tmp_path):
     (tmp_path / "file").write_text("")
     with pytest.raises(OutputError, match="Cannot write"):

@@ -7,11 +7,12 @@ import pytest
 
 from fitmill.domains.trips import FEATURES
 from fitmill.jobs.trips import BINNED, CROSS_VALIDATED, run_cross_validated_job
+from fitmill.operators.trees.binned import fit_binned_tree
 from fitmill.plans import ingest_sql, shared_sql, whole_jobs
 from fitmill.sources.csv_files import export_csv
 from fitmill.sources.predictions import PredictionFolder
 from fitmill.sources.tables import read_table
-from tests.brute_force import exact_tree_predictions, is_plausible_draw
+from tests.brute_force import exact_tree_predictions, is_plausible_draw, leaf_of
 from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.folders import run_sql
 
@@ -58,8 +59,8 @@ def test_the_exact_job_fits_the_train_rows_and_reports_the_test_rows(spark, fold
     train, test = rows[rows.dataset == "train"], rows[rows.dataset == "test"]
     assert (rows.actual == rows.trip_duration).all() and len(train) + len(test) == len(rows)
     assert is_plausible_draw(len(train), len(rows), 0.8)
-    x = train[list(FEATURES)].to_numpy(float)
-    np.testing.assert_allclose(train.prediction, exact_tree_predictions(x, train.actual.to_numpy(), x))
+    x, every_x = (part[list(FEATURES)].to_numpy(float) for part in (train, rows))
+    np.testing.assert_allclose(rows.prediction, exact_tree_predictions(x, train.actual.to_numpy(), every_x))
     for name in ("rmse", "mae", "r2"):
         assert list(rows[name].unique()) == pytest.approx([errors(test)[name]])
     assert "distance_km <= " in caplog.text and caplog.text.count("Holdout row") == 10
@@ -75,7 +76,9 @@ def test_the_binned_job_fits_the_train_rows_and_predicts_every_request(spark, fo
     assert set(trips.dataset) == {"train", "validation"} and is_plausible_draw(len(train), len(trips), 0.8)
     assert_good_binned_fit(train, BINNED.features)
     assert set(requests.dataset) == {"scoring"} and requests.actual.isna().all()
-    assert result.prediction.isin(train.prediction).all()
+    tree = fit_binned_tree(spark.createDataFrame(train[[*BINNED.features, "actual"]]), BINNED.features, "actual")
+    for rows in (trips, requests):
+        assert list(rows.prediction) == pytest.approx([leaf_of(tree, row).prediction for _, row in rows.iterrows()])
 
 
 def test_the_cross_validated_job_refits_on_all_survivors_and_publishes(spark, folder, tmp_path):
@@ -132,3 +135,27 @@ def test_the_summary_marks_both_datasets_as_seen_and_shows_the_honest_error(spar
     assert is_plausible_draw(train.n_rows, train.n_rows + validation.n_rows, 0.8)
     assert train.mae < train.rmse == pytest.approx(train.mse**0.5) and train.rmse < train.mean_fold_rmse
     assert (train.tree_depth, train.n_features, train.max_depth, train.min_rows) == (5, 10, 5, 5)
+    importances = whole_jobs.cross_validated_tree_importances(spark, tiny_dir).select("feature", "importance")
+    assert_same_rows(train.importances, importances.collect())
+
+
+def test_the_importances_follow_from_the_reported_quartiles_and_splits(spark, folder):
+    rows = whole_jobs.cross_validated_tree_importances(spark, folder).collect()
+    trips = run_sql(folder, f"WITH {shared_sql.TRIPS} SELECT * FROM valid")
+    for column, (q1, q3) in {"trip_duration": rows[0][5:7], "distance_km": rows[0][7:9]}.items():
+        for quartile, share in ((q1, 0.25), (q3, 0.75)):
+            low, high = trips[column].quantile([share - 0.01, share + 0.01])
+            assert low - 1e-12 <= quartile <= high + 1e-12
+        trips = trips[trips[column].between(q1 - 1.5 * (q3 - q1) - 1e-12, q3 + 1.5 * (q3 - q1) + 1e-12)]
+    assert [(row.feature, row.n_rows) for row in rows] == [(name, len(trips)) for name in CROSS_VALIDATED.features]
+
+    def squared_error(part):
+        return len(part) * part.trip_duration.var(ddof=0)
+
+    reaches, gains = {1: trips}, dict.fromkeys(CROSS_VALIDATED.features, 0)
+    splits = sorted((*split, row.feature) for row in rows for split in zip(row.split_nodes, row.thresholds))
+    for node, threshold, feature in splits:
+        sides = [part for _, part in reaches[node].groupby(reaches[node][feature] > threshold)]
+        reaches[2 * node], reaches[2 * node + 1] = sides
+        gains[feature] += squared_error(reaches[node]) - sum(map(squared_error, sides))
+    assert [row.importance for row in rows] == pytest.approx([gain / sum(gains.values()) for gain in gains.values()])
