@@ -127,10 +127,10 @@ class _Search:
 
 
 def _attach(texts: DataFrame, key: str, parts: DataFrame, column: str, how: str = "left") -> DataFrame:
-    """Give each text the list of its rows of ``parts``, which is no longer than its words."""
+    """Give each text the list of its distinct rows of ``parts``, which is no longer than its words."""
     fields = [name for name in parts.columns if name not in ("doc_id", "text_key")]
     doc_id, text_key = unused_name(texts, "listed_id"), unused_name(texts, "listed_key")
-    lists = parts.groupBy("doc_id", "text_key").agg(F.collect_list(F.struct(*fields))).toDF(doc_id, text_key, column)
+    lists = parts.groupBy("doc_id", "text_key").agg(F.collect_set(F.struct(*fields))).toDF(doc_id, text_key, column)
     # A null-safe comparison adds no filter to the texts' scan, so all joins with them can share one shuffle.
     same_text = F.col("doc_id").eqNullSafe(F.col(doc_id)) & (F.col(key) == F.col(text_key))
     return texts.join(lists, same_text, how).drop(doc_id, text_key)

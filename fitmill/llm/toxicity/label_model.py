@@ -14,7 +14,8 @@ import numpy as np
 
 from fitmill.llm.common.linear import sigmoid
 
-EM_STEPS = 25
+MAX_EM_STEPS = 500
+EM_TOLERANCE = 1e-5
 # Imagined texts per class and parent vote, and the rates at which a voter fires on them: harmless, then toxic.
 # They make a voter that never fired during fitting count as moderate evidence, not as none.
 _PRIOR_TEXTS = 1.0
@@ -53,10 +54,12 @@ def fit_label_model(ballots: np.ndarray, counts: np.ndarray, labels: np.ndarray,
     n_known, n_unknown = counts[known].sum(), counts[~known].sum()
     weights = np.where(known, counts, counts * (n_known / n_unknown if 0 < n_known < n_unknown else 1.0))
     guesses = 1 - 0.98 * 0.6 ** votes.sum(axis=1)
-    for _ in range(EM_STEPS):
+    for _ in range(MAX_EM_STEPS):
         toxic = np.where(known, labels, guesses)
         model = _maximize(votes, np.stack([weights * (1 - toxic), weights * toxic]))
-        guesses = model.posterior(ballots)
+        earlier, guesses = guesses, model.posterior(ballots)
+        if np.abs(guesses - earlier).max(initial=0) < EM_TOLERANCE:
+            break
     return model
 
 
