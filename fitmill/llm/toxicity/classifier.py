@@ -68,10 +68,11 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPL
     log.info("Voter accuracies: %s", dict(zip(voters.names, label_model.accuracies.round(3).tolist())))
 
     def soft_labels(texts: pa.Array) -> dict[str, np.ndarray]:
-        return {"label": label_model.posterior(voters.ballots(texts))}
+        return {"posterior": label_model.posterior(voters.ballots(texts))}
 
     drawn = sample_by_id(docs.select("doc_id").dropna(), max_sample, "toxicity-training")
-    sample = add_columns(docs.join(drawn, "doc_id", "left_semi"), soft_labels, "label double", "text")
+    sample = add_columns(docs.join(drawn, "doc_id", "left_semi"), soft_labels, "posterior double", "text")
+    sample = sample.join(known, "doc_id", "left").withColumn("label", F.coalesce("label", "posterior"))
     sample = without_copies(materialize(sample, "softly-labelled"))
     terms = [*mine_lexicon(sample).terms, *voters.trusted(label_model.accuracies).all_terms.terms]
     lexicon = Lexicon(tuple(dict.fromkeys(terms)))

@@ -24,6 +24,9 @@ MAX_TERMS = 2_000
 # A mined term has this share of its use in toxic documents, and a chance below exp(-MIN_EVIDENCE) of that by luck.
 MIN_PRECISION = 0.75
 MIN_EVIDENCE = 8.0
+# Each different word with a term is a sighting of it. One document gives only so many, and cannot decide alone.
+MAX_SIGHTINGS = 3
+MIN_TOXIC_DOCUMENTS = 2.5
 # Added to a text's length, so that one word in a very short text is not a high density.
 DENSITY_SMOOTHING_WORDS = 50
 
@@ -83,11 +86,11 @@ def mine_lexicon(sample: DataFrame) -> Lexicon:
     prior = sample.agg(F.avg("label")).first()[0]
     if prior is None or not 0 < prior < 1:
         return Lexicon(())
-    schema = "term string, n_docs double, n_toxic double, use double, toxic_use double"
+    schema = "term string, toxic_docs double, sightings double, toxic_sightings double, use double, toxic_use double"
     counted = map_slices(sample.select("text", F.col("label").cast("double")), _count_terms, schema)
-    totals = counted.groupBy("term").sum().toDF(*counted.columns)
-    share = F.col("n_toxic") / F.col("n_docs")
-    evidence = F.col("n_docs") * (_surprise(share, prior) + _surprise(1 - share, 1 - prior))
+    totals = counted.groupBy("term").sum().toDF(*counted.columns).where(F.col("toxic_docs") >= MIN_TOXIC_DOCUMENTS)
+    share = F.col("toxic_sightings") / F.col("sightings")
+    evidence = F.col("sightings") * (_surprise(share, prior) + _surprise(1 - share, 1 - prior))
     telling = (share > prior) & (F.col("toxic_use") >= MIN_PRECISION * F.col("use")) & (evidence >= MIN_EVIDENCE)
     best = totals.where(telling).orderBy(F.round(evidence, 6).desc(), "term").limit(MAX_TERMS)
     return Lexicon(tuple(row.term for row in best.collect()))
@@ -119,11 +122,10 @@ def _surprise(observed: Column, expected: float) -> Column:
 
 def _count_terms(docs: pa.RecordBatch) -> Columns:
     counts, labels, parts = WordCounts(docs["text"]), docs["label"].to_numpy(), []
-    texts_of_words, words = np.repeat(counts.texts, counts.counts), np.repeat(counts.words, counts.counts)
     for terms, of_word in counts.terms:
-        texts, numbers, hits = count_pairs(texts_of_words, of_word[words])
-        use = counts.density(hits, texts)
-        weights = {"n_docs": np.ones(len(use)), "n_toxic": labels[texts], "use": use, "toxic_use": use * labels[texts]}
+        texts, numbers, n_words = count_pairs(counts.texts, of_word[counts.words])
+        weights = {"sightings": np.minimum(n_words, MAX_SIGHTINGS), "use": counts.density(n_words, texts)}
+        weights |= {f"toxic_{name}": weight * labels[texts] for name, weight in (weights | {"docs": 1}).items()}
         sums = {name: np.bincount(numbers, weight, len(terms)).astype(float) for name, weight in weights.items()}
         parts.append(pa.record_batch({"term": terms, **sums}).drop_null())
     return pa.concat_batches(parts)
