@@ -1,10 +1,11 @@
-"""The corpus tables of a data folder, with their declared schemas."""
+"""The corpus tables of a data folder, and the columns that they must have."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from fitmill.errors import reading
+from fitmill.errors import InputError, reading
 from fitmill.sources.tables import table_path
 
 SCHEMAS = {
@@ -16,7 +17,10 @@ SCHEMAS = {
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Open a corpus table of a data folder. Columns beyond the declared ones are not read."""
+    """Open a corpus table of a data folder. It needs the columns of its schema, and may have others or wider types."""
     path = table_path(data_dir, name)
     with reading(path):
-        return spark.read.schema(SCHEMAS[name]).parquet(path)
+        table = spark.read.parquet(path)
+    if missing := [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in table.columns]:
+        raise InputError(f"Cannot read {path}: it lacks the columns {missing}")
+    return table
