@@ -86,19 +86,33 @@ def _line_counts(lines: Column) -> Column:
 
 
 def _repeated_words(words: Column) -> Column:
-    """Sort a text's runs of three words, so that equal ones are neighbours, and count the words that those cover."""
+    """Sort a text's runs of three words, so that equal ones are neighbours, and count the words that those cover.
+
+    Numbers sort many times faster than texts. So the runs are first sorted as a hash and a position in one
+    bigint, and only those whose hash repeats are compared by their spelling.
+    """
+
+    def run_at(start: Column) -> list[Column]:
+        return [words[start], words[start + 1], words[start + 2]]
+
+    def hashed(start: Column) -> Column:
+        return F.shiftleft(F.hash(*run_at(start)).cast("bigint"), 32) + start
+
+    def spelled(packed: Column) -> Column:
+        start = packed.bitwiseAND(2**31 - 1).cast("int")
+        return F.struct(F.concat_ws(" ", *run_at(start)).alias("spelling"), start.alias("start"))
+
+    starts = F.sequence(F.lit(0), F.size(words) - 3)
+    suspects = _with_repeated_key(F.transform(starts, hashed), lambda packed: F.shiftright(packed, 32))
+    repeated = _with_repeated_key(F.transform(suspects, spelled), lambda run: run.spelling)
+    covered = F.flatten(F.transform(repeated, lambda run: F.array(run.start, run.start + 1, run.start + 2)))
+    return F.when(F.size(words) > 3, F.size(F.array_distinct(covered))).otherwise(0)
 
-    def run_at(start: Column) -> Column:
-        spelling = F.concat_ws(" ", words[start], words[start + 1], words[start + 2])
-        # The leading hash settles nearly every comparison; the spelling keeps the result exact.
-        return F.struct(F.hash(spelling), spelling.alias("spelling"), start.alias("start"))
 
-    def covered(runs: Column) -> Column:
-        def is_repeated(run: Column, place: Column) -> Column:
-            return run.spelling.isin(F.get(runs, place - 1).spelling, F.get(runs, place + 1).spelling)
+def _with_repeated_key(items: Column, key: Callable[[Column], Column]) -> Column:
+    """The items whose key another item has too. They must sort by that key first."""
 
-        positions = F.transform(F.filter(runs, is_repeated), lambda run: F.sequence(run.start, run.start + 2))
-        return F.size(F.array_distinct(F.flatten(positions)))
+    def next_to_an_equal(ordered: Column) -> Column:
+        return F.filter(ordered, lambda item, at: key(item).isin(*(key(F.get(ordered, at + step)) for step in (-1, 1))))
 
-    runs = F.sort_array(F.transform(F.sequence(F.lit(0), F.size(words) - 3), run_at))
-    return F.when(F.size(words) > 3, _let(runs, covered)).otherwise(0)
+    return _let(F.sort_array(items), next_to_an_equal)
