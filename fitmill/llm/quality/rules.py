@@ -31,6 +31,7 @@ GRID_STEPS = 50
 # One candidate for each price: the number of bad documents that a rule must catch per good one that it costs.
 PRICES = (64, 16, 4, 1)
 MAX_BROADCAST_STRATA = 100_000
+MAX_BROADCAST_LABELS = 2_000_000
 
 _CUTOFFS = "struct<" + ", ".join(f"{rule}: double" for rule in RULES) + ">"
 
@@ -90,30 +91,34 @@ def apply_cutoffs(measured: DataFrame, certified: DataFrame, strata: Sequence[st
 
     A stratum with too few labels for a certificate has null cutoffs, and loses documents to the base rules only.
     """
-    certified = certified.select(*strata, "cutoffs")
-    if certified.count() <= MAX_BROADCAST_STRATA:
-        certified = F.broadcast(certified)
+    certified = _broadcast_up_to(certified.select(*strata, "cutoffs"), MAX_BROADCAST_STRATA)
     judged = join_on_keys(measured.drop("cutoffs"), certified, strata, "left")
     return judged.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(_breaks_a_rule(), F.lit(False)))
 
 
-def judge_quality(
-    docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee(), carry: Sequence[Column | str] = ()
-) -> DataFrame:
+def judge_quality(docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee()) -> DataFrame:
     """Measure every document once, certify cutoffs and apply them.
 
-    One row per input row: ``doc_id``, the strata, the ``carry`` columns, and what ``measure_quality`` and
-    ``apply_cutoffs`` add. Without labels only the base rules apply, and an empty table gives no rows.
+    One row per input row: ``doc_id``, the strata, and what ``measure_quality`` and ``apply_cutoffs`` add.
+    Without labels only the base rules apply, and an empty table gives no rows.
     """
-    measured = measure_quality(docs.select("doc_id", "text", *guarantee.strata, *carry))
-    measured = materialize(measured.drop("text"), "measured")
+    measured = materialize(measure_quality(docs.select("doc_id", "text", *guarantee.strata)).drop("text"), "measured")
     return apply_cutoffs(measured, certify_cutoffs(measured, labels, guarantee), guarantee.strata)
 
 
 def keep_good_documents(docs: DataFrame, labels: DataFrame, guarantee: Guarantee = Guarantee()) -> DataFrame:
-    """The rows that ``judge_quality`` keeps, with their columns as they are."""
-    whole_row = F.struct(*map(quoted, docs.columns)).alias("document")
-    return judge_quality(docs, labels, guarantee, [whole_row]).where("kept").select("document.*")
+    """The rows that ``judge_quality`` keeps, with their columns as they are.
+
+    The labelled documents are measured first, so that the corpus can then be filtered as it is read, without a copy.
+    """
+    rows = docs.select("doc_id", "text", *guarantee.strata, F.struct(*map(quoted, docs.columns)).alias("document"))
+    labelled = rows.join(_broadcast_up_to(labels.select("doc_id"), MAX_BROADCAST_LABELS), "doc_id", "left_semi")
+    certified = certify_cutoffs(measure_quality(labelled), labels, guarantee)
+    return apply_cutoffs(measure_quality(rows), certified, guarantee.strata).where("kept").select("document.*")
+
+
+def _broadcast_up_to(table: DataFrame, max_rows: int) -> DataFrame:
+    return F.broadcast(table) if table.count() <= max_rows else table
 
 
 def _breaks_a_rule() -> Column:
