@@ -16,7 +16,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fitmill.llm.common.arrays import offsets_of, owners_of, ranges
@@ -67,10 +67,14 @@ def find_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: that of the lowest id, a null id coming last."""
     leaders = _leaders(_members(_fingerprinted(docs, settings), settings))
-    key, leader, copy = (unused_name(docs, stem) for stem in ("text_key", "leader", "copy"))
-    keyed = docs.withColumn(key, F.struct("doc_id", F.xxhash64("text").alias("text_key")))
-    leader_keys = leaders.select(F.struct("leader.doc_id", "leader.text_key").alias(leader))
-    kept = keyed.join(leader_keys, F.col(key) == F.col(leader), "left_semi")
+    key, copy = unused_name(docs, "row_key"), unused_name(docs, "copy")
+
+    def row_key(doc_id: Column | str, text_key: Column | str) -> Column:
+        """One column that is never null, so that the join and the window after it share a shuffle."""
+        return F.concat_ws(":", doc_id, text_key).alias(key)
+
+    keyed = docs.select("*", row_key("doc_id", F.xxhash64("text")))
+    kept = keyed.join(leaders.select(row_key("leader.doc_id", "leader.text_key")), key, "left_semi")
     numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
     return numbered.where(F.col(copy) == 1).drop(key, copy)
 
