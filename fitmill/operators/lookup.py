@@ -4,42 +4,26 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import quoted
 
 MAX_BROADCAST_ROWS = 500_000
-ROWS_PER_SALT = 1_000_000
 
 
 def join_lookup(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows to a narrow table that has one row per key. Null is a key like any other.
 
     A lookup that turns out to have at most ``MAX_BROADCAST_ROWS`` rows is broadcast, and the large
-    side stays where it is. A longer one is joined by shuffle, with the common keys salted.
+    side stays where it is. A longer one is joined by shuffle, where adaptive execution splits common keys.
     """
     head = lookup.limit(MAX_BROADCAST_ROWS + 1).toArrow()
     if head.num_rows > MAX_BROADCAST_ROWS:
-        return _salted_join(rows, lookup, on, how)
+        return join_on_keys(rows, lookup.hint("merge"), on, how)
     return join_on_keys(rows, F.broadcast(rows.sparkSession.createDataFrame(head, lookup.schema)), on, how)
 
 
-def _salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """Spread each key over one task per ``ROWS_PER_SALT`` of its rows, as estimated from a sample."""
-    sampled = rows.sample(1 / ROWS_PER_SALT, seed=0).groupBy(*on).agg(F.count("*").alias("_n_salts"))
-    most_common = sampled.orderBy(F.desc("_n_salts")).limit(MAX_BROADCAST_ROWS).toArrow()
-    common = F.broadcast(rows.sparkSession.createDataFrame(most_common, sampled.schema))
-    n_salts = F.coalesce("_n_salts", F.lit(1))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        return join_on_keys(side, common, on, "left").withColumn("_salt", salt).drop("_n_salts")
-
-    spread = salted(rows, F.spark_partition_id() % n_salts)
-    copies = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    return join_on_keys(spread, copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
-
-
 def join_on_keys(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """An equi-join that keeps one copy of each key, and in which null matches null.
 

@@ -10,7 +10,6 @@ from tests.comparison import assert_same_rows
 @pytest.mark.parametrize(("limit", "strategy"), [(10, "BroadcastHashJoin"), (2, "SortMergeJoin")])
 def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch, limit, strategy):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", limit)
-    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 2)
     rows = local_table(spark, [(1,), (None,)] * 30 + [(2,), (3,)], "key bigint")
     facts = local_table(spark, [(1, "hot"), (None, "null"), (2, "two"), (4, "unused")], "key int, fact string")
     joined = join_lookup(rows, facts, ["key"], "left")
@@ -21,12 +20,13 @@ def test_a_lookup_is_broadcast_only_within_the_limit(spark, monkeypatch, limit,
 
 def test_a_key_with_half_of_the_rows_is_spread_over_the_tasks_of_a_shuffle_join(spark, monkeypatch):
     monkeypatch.setattr(lookup, "MAX_BROADCAST_ROWS", 100)
-    monkeypatch.setattr(lookup, "ROWS_PER_SALT", 200)
     session = spark.newSession()
-    session.conf.set("spark.sql.adaptive.enabled", "false")
-    rows = session.range(0, 20_000, numPartitions=40).selectExpr("id * (id % 2) AS key")
+    for size in ("skewJoin.skewedPartitionThresholdInBytes", "advisoryPartitionSizeInBytes"):
+        session.conf.set(f"spark.sql.adaptive.{size}", "32k")
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    rows = session.range(0, 20_000, numPartitions=40).selectExpr("id * (id % 2) AS key", "md5(string(id)) AS load")
     joined = join_lookup(rows, session.range(20_000).toDF("key"), ["key"])
-    per_task = [count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()]
+    per_task = [n for _, n in joined.groupBy(F.spark_partition_id()).agg(F.count_distinct("load")).collect()]
     assert sum(per_task) == 20_000 and max(per_task) < 20_000 / 4
 
 
