@@ -16,8 +16,8 @@ from fitmill.functions.columns import double_array
 # The first grid has CELLS_PER_DOUBLING cells for each power of two within 2**±DOUBLINGS, on either side of zero.
 CELLS_PER_DOUBLING = 1024
 DOUBLINGS = 48
-# A cell that is too full is divided into this many times the parts that it needs if its values are evenly spread.
-OVERSHOOT = 16
+# A later pass has this many parts per cell that is wanted, and shares them among the cells that are too full.
+PARTS_PER_WANTED_CELL = 8
 
 _CELLS_PER_COLUMN = 4 * CELLS_PER_DOUBLING * (DOUBLINGS + 1)
 
@@ -49,7 +49,7 @@ def value_cells(rows: DataFrame, columns: Sequence[str], resolution: int) -> lis
     is_too_full = (pc.field("n") > limit) & (pc.field("low") < pc.field("high"))
     while too_full := counted.filter(is_too_full):
         finished.append(counted.filter(~is_too_full))
-        values = _divide(values, too_full, np.ceil(OVERSHOOT * too_full["n"].to_numpy() / limit))
+        values = _divide(values, too_full, PARTS_PER_WANTED_CELL * resolution * len(columns))
         counted = _count(values)
     cells = pa.concat_tables([*finished, counted]).sort_by("low")
     owners, *facts = (cells[name].to_numpy() for name in ("column", "low", "high", "n"))
@@ -61,8 +61,9 @@ def _count(values: DataFrame) -> pa.Table:
     return values.groupBy("column", "cell").agg(*facts).toArrow()
 
 
-def _divide(values: DataFrame, cells: pa.Table, n_parts: np.ndarray) -> DataFrame:
+def _divide(values: DataFrame, cells: pa.Table, total_parts: int) -> DataFrame:
     """The values of the given cells, of which each column has fewer than ``resolution``, in new and finer ones."""
+    n_parts = np.ceil(cells["n"].to_numpy() / pc.sum(cells["n"]).as_py() * total_parts)
     extents = {name: cells[name] for name in ("cell", "low", "high")}
     parts = {"n_parts": n_parts, "last_part": np.cumsum(n_parts + 1)}
     rules = values.sparkSession.createDataFrame(pa.table(extents | parts))

@@ -18,14 +18,13 @@ def with_row_numbers(rows: DataFrame, column: str) -> DataFrame:
     numbers start, and those starts are broadcast. If there are too many, they are joined once and for all.
     """
     places = {"_file": F.input_file_name(), "_start": F.input_file_block_start()}
-    stored = materialize(rows.withColumns(places | {column: F.monotonically_increasing_id()}), "numbered")
-    blocks = stored.groupBy(*places).agg(F.count("*").alias("n"), F.max(column).alias("last"))
-    block = F.xxhash64(*places).alias("_block")
-    shift = F.sum("n").over(Window.orderBy(*places)) - F.col("last")
-    shifts = blocks.select(block, shift.alias("_shift"))
+    serials = {"_block": F.xxhash64(*places), column: F.monotonically_increasing_id()}
+    stored = materialize(rows.withColumns(places).withColumns(serials), "numbered")
+    blocks = stored.groupBy(*places, "_block").agg(F.count("*").alias("n"), F.max(column).alias("last"))
+    shifts = blocks.select("_block", (F.sum("n").over(Window.orderBy(*places)) - F.col("last")).alias("_shift"))
 
     def shifted(by: DataFrame) -> DataFrame:
-        joined = stored.select("*", block).drop(*places).join(by, "_block")
+        joined = stored.drop(*places).join(by, "_block")
         return joined.withColumn(column, F.col(column) + F.col("_shift")).drop("_block", "_shift")
 
     head = shifts.limit(MAX_BROADCAST_BLOCKS + 1).toArrow()
