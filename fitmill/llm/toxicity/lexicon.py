@@ -11,7 +11,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.llm.common.arrays import count_pairs, run_starts
@@ -102,8 +102,9 @@ def without_copies(sample: DataFrame) -> DataFrame:
     Otherwise every word of a toxic document that was copied often would look toxic.
     """
     signed = map_slices(sample.select("doc_id", "text"), _signatures, "doc_id bigint, signature bigint")
-    first = F.min("doc_id").over(Window.partitionBy("signature"))
-    later = signed.withColumn("first", first).where("doc_id > first").select("doc_id")
+    signed = materialize(signed, "signatures")
+    firsts = signed.groupBy("signature").agg(F.min("doc_id").alias("first"))
+    later = signed.join(F.broadcast(firsts), "signature").where("doc_id > first").select("doc_id")
     return sample.join(F.broadcast(materialize(later, "copies")), "doc_id", "left_anti")
 
 
