@@ -27,20 +27,25 @@ _PACKAGE_ARCHIVE = "fitmill-modules.zip"
 Columns = Mapping[str, "pa.Array | np.ndarray | list"]
 
 
-def add_columns(rows: DataFrame, work: Callable[..., Columns], schema: str, *inputs: Column | str) -> DataFrame:
+def add_columns(
+    rows: DataFrame, work: Callable[..., Columns], schema: str, *inputs: Column | str, slice_size: int = SLICE_BYTES
+) -> DataFrame:
     """Add the columns of ``schema``, which ``work`` computes from slices of the ``inputs``, the first being text.
 
     All other columns stay in the JVM, and no row is shuffled.
     """
     ship_package(rows.sparkSession)
     added = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(added)
+    arrow_schema, names = to_arrow_schema(added), [f"input_{number}" for number in range(len(inputs))]
 
     @F.arrow_udf(added)
-    def per_slice(*arrays: pa.Array) -> pa.Array:
-        batch = pa.record_batch(list(arrays), names=[str(number) for number in range(len(arrays))])
-        results = [as_batch(work(*part.columns), arrow_schema) for part in slices([batch], "0")]
-        return pa.concat_batches(results).to_struct_array()
+    def per_slice(arguments: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        # Spark passes a single input bare, and several as a tuple.
+        batches = (pa.record_batch(list(arrays) if len(names) > 1 else [arrays], names) for arrays in arguments)
+        for part in slices(batches, names[0], slice_size):
+            yield as_batch(work(*part.columns), arrow_schema).to_struct_array()
+        # The worker now idles until it is needed again, and should not hold on to memory meanwhile.
+        pa.default_memory_pool().release_unused()
 
     result = unused_name(rows, "result")
     rows = with_column_once(rows, result, per_slice(*inputs))
@@ -69,15 +74,15 @@ def map_groups(rows: DataFrame, key: str, work: Callable[[pa.RecordBatch], Colum
     return rows.groupBy(key).applyInArrow(per_group, schema)
 
 
-def slices(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut batches into runs of whole rows with at most ``SLICE_BYTES`` bytes or list elements in ``column``."""
+def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with at most ``size`` bytes or list elements in ``column``."""
     for batch in batches:
         values = batch.column(column)
         sizes = pc.list_value_length(values) if pa.types.is_list(values.type) else pc.binary_length(values)
         bounds = np.concatenate([[0], np.cumsum(sizes.fill_null(0).to_numpy())])
         start = 0
         while start < len(batch):
-            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + SLICE_BYTES, "right")) - 1)
+            end = max(start + 1, int(np.searchsorted(bounds, bounds[start] + size, "right")) - 1)
             yield batch.slice(start, end - start)
             start = end
 

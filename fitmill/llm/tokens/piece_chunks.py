@@ -12,20 +12,26 @@ two neighbours are the encoding of their own text (Berglund and van der Merwe, 2
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable
 from functools import cached_property
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 from sentencepiece.sentencepiece_model_pb2 import ModelProto, TrainerSpec
 
 from fitmill.errors import InputError
+from fitmill.llm.common.arrays import binary_array, flat_bytes
+from fitmill.llm.tokens.word_memo import WordMemo
 
 CHUNK = "struct<text: string, start: int, end: int>"
+MEMO_BYTES = 8 * 2**20
 
 # The place before a space marker that follows another character.
 _WORD_EDGE = re.compile("(?<=[^▁])▁")
+_MARKER = "▁".encode()
 
 
 class Chunk(NamedTuple):
@@ -46,6 +52,7 @@ class PieceModel:
         if has_own_symbols or model.trainer_spec.model_type not in (TrainerSpec.UNIGRAM, TrainerSpec.BPE):
             raise InputError("Only unigram and BPE models without user-defined symbols can be encoded in chunks")
         self.longest_piece = max(len(piece.piece) for piece in model.pieces if piece.type == piece.NORMAL)
+        self._spells_unknown = model.trainer_spec.byte_fallback
 
     @cached_property
     def processor(self) -> SentencePieceProcessor:
@@ -75,7 +82,24 @@ class PieceModel:
 
     @cached_property
     def _keeps_words_apart(self) -> bool:
-        return not any(map(_WORD_EDGE.search, self._pieces))
+        return "▁" in self._pieces and not any(map(_WORD_EDGE.search, self._pieces))
+
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(self._segment_each, MEMO_BYTES)
+
+    def segment(self, texts: list[str]) -> pa.ListArray:
+        """The ids of normalized texts. Where no piece spans two words, each distinct word is segmented once."""
+        if not self._keeps_words_apart:
+            return self._segment_each(texts)
+        content, offsets = flat_bytes(pa.array(texts, pa.large_string()))
+        data = np.frombuffer(content, np.uint8)
+        markers = np.flatnonzero((data[:-2] == _MARKER[0]) & (data[1:-1] == _MARKER[1]) & (data[2:] == _MARKER[2]))
+        is_edge = np.zeros(len(data) + 1, bool)
+        is_edge[markers], is_edge[markers + len(_MARKER)], is_edge[offsets] = True, False, True
+        edges = np.flatnonzero(is_edge)
+        words = binary_array(content, edges).dictionary_encode()
+        return self._memo.encode(words.dictionary, words.indices, np.searchsorted(edges, offsets))
 
     def cut(self, text: str, chunk_chars: int) -> list[Chunk]:
         """Normalize a text and cut it every ``chunk_chars`` characters, wherever that falls."""
@@ -102,14 +126,21 @@ class PieceModel:
                     matrix[entries.index(first), exits.index(last)] = scores[own].sum()
         return matrix
 
-    def trace(self, chunk: Chunk, entry: int, leave: int) -> list[int]:
-        """The ids from the piece of the entry state up to, but without, that of the state it leaves in."""
+    def trace(self, chunks: Iterable[Chunk], entries: Iterable[int], exits: Iterable[int]) -> pa.ListArray:
+        """Each chunk's ids, from the piece of its entry state up to, but without, that of its exit state."""
+        return self.segment(list(map(self._between, chunks, entries, exits)))
+
+    def _between(self, chunk: Chunk, entry: int, leave: int) -> str:
         text, start, end = chunk
         left, right = self._states(text, start)[entry][0], self._states(text, end)[leave][0]
-        ids = self._segmenter.encode(text[left:right])
-        # A run of unknown characters is one piece, which the chunk where it begins has emitted.
-        continues_unknown = left > 0 and ids[:1] == [self.processor.unk_id()] and text[left - 1] not in self._pieces
-        return ids[1:] if continues_unknown else ids
+        # Unless they are spelled in bytes, a run of unknown characters is one piece of the chunk where it begins.
+        if not self._spells_unknown:
+            while 0 < left < right and text[left - 1] not in self._pieces and text[left] not in self._pieces:
+                left += 1
+        return text[left:right]
+
+    def _segment_each(self, texts: list[str]) -> pa.ListArray:
+        return pa.array(self._segmenter.encode(texts, num_threads=1), pa.list_(pa.int32()))
 
     def _states(self, text: str, boundary: int) -> list[tuple[int, int]]:
         """The extents of the pieces that could cover the character at a boundary. The text's end has one state."""

@@ -8,6 +8,9 @@ SentencePiece library gives for the whole text.
 
 from __future__ import annotations
 
+from collections.abc import Iterator, Sequence
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
@@ -22,6 +25,9 @@ from fitmill.llm.tokens.vocabularies import read_tokenizer
 
 CHUNK_CHARS = 16_384
 
+# Encoding and decoding may run in one task, each in a worker of its own, so they take small slices.
+_add_columns = partial(add_columns, slice_size=2**20)
+
 
 def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHARS) -> DataFrame:
     """One row per input row: ``doc_id``, ``token_ids``, ``n_chunks`` and ``text_hash``, the XXH64 of the text.
@@ -36,12 +42,12 @@ def encode_pieces(docs: DataFrame, model_path: str, chunk_chars: int = CHUNK_CHA
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def trace_whole(texts: pa.Array) -> Columns:
-        token_ids = shared.value.processor.encode(texts.to_pylist(), num_threads=1)
+        token_ids = shared.value.segment(shared.value.processor.normalize(texts.to_pylist()))
         return {"token_ids": token_ids, "n_chunks": np.ones(len(texts), np.int32)}
 
     texts = docs.select("doc_id", or_empty("text").alias("text")).withColumn("text_hash", F.xxhash64("text"))
     is_long = F.length("text") > chunk_chars
-    whole = add_columns(texts.where(~is_long), trace_whole, "token_ids array<int>, n_chunks int", "text")
+    whole = _add_columns(texts.where(~is_long), trace_whole, "token_ids array<int>, n_chunks int", "text")
     columns = ["doc_id", "token_ids", "n_chunks", "text_hash"]
     return whole.select(columns).union(_encode_in_chunks(texts.where(is_long), shared, chunk_chars).select(columns))
 
@@ -57,7 +63,7 @@ def decode_pieces(encoded: DataFrame, model_path: str) -> DataFrame:
         rows = token_ids.fill_null([]).to_numpy(zero_copy_only=False)
         return {"text": [shared.value.processor.decode(ids.tolist()) if len(ids) else "" for ids in rows]}
 
-    return add_columns(encoded, decode, "text string", "token_ids")
+    return _add_columns(encoded, decode, "text string", "token_ids")
 
 
 def _encode_in_chunks(texts: DataFrame, shared: Broadcast[PieceModel], chunk_chars: int) -> DataFrame:
@@ -65,11 +71,12 @@ def _encode_in_chunks(texts: DataFrame, shared: Broadcast[PieceModel], chunk_cha
         return {"chunks": [shared.value.cut(text, chunk_chars) for text in long_texts.to_pylist()]}
 
     def trace(*columns: pa.Array) -> Columns:
-        return {"ids": [shared.value.trace(Chunk(*chunk), entry, leave) for *chunk, entry, leave in _rows(columns)]}
+        *fields, entries, exits = columns
+        return {"ids": shared.value.trace(_chunks(fields), entries.to_pylist(), exits.to_pylist())}
 
     keyed = texts.withColumn("key", F.concat_ws(":", "doc_id", "text_hash"))
     document = ["key", "doc_id", "text_hash"]
-    numbered = add_columns(keyed, cut, f"chunks array<{CHUNK}>", "text").select(
+    numbered = _add_columns(keyed, cut, f"chunks array<{CHUNK}>", "text").select(
         *document, F.posexplode("chunks").alias("number", "chunk")
     )
     # One shuffle spreads the chunks, merges those of repeated rows, and serves the join with the states.
@@ -77,7 +84,7 @@ def _encode_in_chunks(texts: DataFrame, shared: Broadcast[PieceModel], chunk_cha
     chunks = spread.groupBy(*spread.columns).agg(F.count("*").cast("int").alias("n_copies"))
 
     resolved = chunks.join(_boundary_states(chunks, shared), ["key", "number"])
-    traced = add_columns(resolved, trace, "ids array<int>", *Chunk._fields, "entry", "leave")
+    traced = _add_columns(resolved, trace, "ids array<int>", *Chunk._fields, "entry", "leave")
     parts = traced.groupBy(*document, "n_copies").agg(F.sort_array(F.collect_list(F.struct("number", "ids"))).ids)
     return parts.toDF(*document, "n_copies", "parts").select(
         *document,
@@ -90,19 +97,19 @@ def _encode_in_chunks(texts: DataFrame, shared: Broadcast[PieceModel], chunk_cha
 def _boundary_states(chunks: DataFrame, shared: Broadcast[PieceModel]) -> DataFrame:
     """The states in which the best path enters and leaves each chunk."""
 
-    def weigh(*columns: pa.Array) -> Columns:
-        return {"matrix": [shared.value.transfer_matrix(Chunk(*chunk)).tolist() for chunk in _rows(columns)]}
+    def weigh(*fields: pa.Array) -> Columns:
+        return {"matrix": [shared.value.transfer_matrix(chunk).tolist() for chunk in _chunks(fields)]}
 
     def scan(chains: pa.ListArray) -> Columns:
         return {"states": [best_states(list(map(np.array, chain.as_py()))) for chain in chains]}
 
-    weighed = add_columns(chunks, weigh, "matrix array<array<double>>", *Chunk._fields)
+    weighed = _add_columns(chunks, weigh, "matrix array<array<double>>", *Chunk._fields)
     chain = F.sort_array(F.collect_list(F.struct("number", "matrix"))).matrix
-    scanned = add_columns(weighed.groupBy("key").agg(chain.alias("chain")), scan, "states array<int>", "chain")
+    scanned = _add_columns(weighed.groupBy("key").agg(chain.alias("chain")), scan, "states array<int>", "chain")
     number, states = F.col("number"), F.col("states")
     numbered = scanned.select("key", states, F.explode(F.sequence(F.lit(0), F.size(states) - 2)).alias("number"))
     return numbered.select("key", number, states[number].alias("entry"), states[number + 1].alias("leave"))
 
 
-def _rows(columns: tuple[pa.Array, ...]) -> zip:
-    return zip(*(column.to_pylist() for column in columns))
+def _chunks(fields: Sequence[pa.Array]) -> Iterator[Chunk]:
+    return map(Chunk, *(field.to_pylist() for field in fields))

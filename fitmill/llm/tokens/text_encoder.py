@@ -6,12 +6,12 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from fitmill.llm.common.arrays import group_into_lists, list_lengths, offsets_of
+from fitmill.llm.common.arrays import group_into_lists, list_lengths
 from fitmill.llm.common.words import Words
 from fitmill.llm.tokens.vocabularies import read_tokenizer
+from fitmill.llm.tokens.word_memo import WordMemo
 
 MEMO_BYTES = 48 * 2**20
 _WORDS_PER_CALL = 1_000
@@ -21,14 +21,13 @@ class TextEncoder:
     """Encodes texts without special tokens, and closes each with ``end_id``.
 
     Set ``drops_white_space`` if the tokenizer splits at white space and keeps none of it. A text's ids are then
-    those of its words in a row, and a worker encodes a word once and remembers it, up to ``MEMO_BYTES``.
+    those of its words in a row, and a worker encodes a word once and remembers it.
     """
 
     def __init__(self, path: str, end_id: int, drops_white_space: bool = False):
         self._definition = read_tokenizer(path).decode()
         self._end_id, self._drops_white_space = end_id, drops_white_space
         self.id_bits = max(end_id, *Tokenizer.from_str(self._definition).get_vocab().values()).bit_length()
-        self._known_words, self._known_ids = pa.array([], pa.large_binary()), pa.array([], pa.list_(pa.uint32()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
@@ -37,38 +36,26 @@ class TextEncoder:
         tokenizer.no_padding()
         return tokenizer
 
+    @cached_property
+    def _memo(self) -> WordMemo:
+        return WordMemo(self._encode_words, MEMO_BYTES)
+
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in a row, and how many each has. A null text has the end id only."""
-        ids, offsets = self._word_by_word(texts) if self._drops_white_space else self._text_by_text(texts)
-        return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets) + 1
-
-    def _text_by_text(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
-        lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.uint32()))
-        return lists.flatten().to_numpy(), offsets_of(list_lengths(lists))
-
-    def _word_by_word(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        words = Words(texts)
-        lists = self._look_up(words.vocabulary).take(words.ids)
-        return lists.flatten().to_numpy(), offsets_of(list_lengths(lists))[words.offsets]
-
-    def _look_up(self, vocabulary: pa.Array) -> pa.ListArray:
-        places = pc.index_in(self._known_words, vocabulary)
-        known = places.drop_null().to_numpy()
-        new = np.delete(np.arange(len(vocabulary)), known)
-        known_ids, new_words = self._known_ids.filter(places.is_valid()), vocabulary.take(new)
-        new_ids = self._encode_words(new_words)
-        if self._known_words.nbytes + self._known_ids.nbytes + new_words.nbytes + new_ids.nbytes <= MEMO_BYTES:
-            self._known_words = pa.concat_arrays([self._known_words, new_words])
-            self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
-        return pa.concat_arrays([known_ids, new_ids]).take(np.argsort(np.concatenate([known, new])))
-
-    def _encode_words(self, words: pa.Array) -> pa.ListArray:
-        spellings = words.cast(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        ids, owners = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
+        if self._drops_white_space:
+            words = Words(texts)
+            lists = self._memo.encode(words.vocabulary, words.ids, words.offsets)
+        else:
+            encodings = (self._tokenizer.encode(text or "", add_special_tokens=False) for text in texts.to_pylist())
+            lists = pa.array([encoding.ids for encoding in encodings], pa.list_(pa.int32()))
+        lengths = list_lengths(lists)
+        return np.insert(lists.flatten().to_numpy().view(np.uint32), np.cumsum(lengths), self._end_id), lengths + 1
+
+    def _encode_words(self, spellings: list[str]) -> pa.ListArray:
+        ids, owners = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)]
         for start in range(0, len(spellings), _WORDS_PER_CALL):
             batch = spellings[start : start + _WORDS_PER_CALL]
             encoding = self._tokenizer.encode(batch, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoding.ids, np.uint32))
+            ids.append(np.array(encoding.ids, np.int32))
             owners.append(np.array(encoding.word_ids, np.int64) + start)
         return group_into_lists(np.concatenate(ids), np.concatenate(owners), len(spellings))

@@ -45,10 +45,9 @@ def test_runs_merge_within_a_text_but_not_across_two():
     assert [[tuple(span.values()) for span in own] for own in spans.to_pylist()] == [[(0, 4, 0, 8)], [], [(0, 1, 1, 2)]]
 
 
-def test_slices_are_bounded_and_a_longer_text_stands_alone(monkeypatch):
-    monkeypatch.setattr(tasks, "SLICE_BYTES", 5)
+def test_slices_are_bounded_and_a_longer_text_stands_alone():
     batch = pa.record_batch({"text": ["ab", None, "cde", "f", "x" * 9, "", "g"]})
-    parts = [part["text"].to_pylist() for part in tasks.slices([batch], "text")]
+    parts = [part["text"].to_pylist() for part in tasks.slices([batch], "text", size=5)]
     assert parts == [["ab", None, "cde"], ["f"], ["x" * 9], ["", "g"]]
 
 

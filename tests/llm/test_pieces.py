@@ -44,7 +44,7 @@ def unigram_model(seed, model_type=TrainerSpec.UNIGRAM):
 def in_chunks(model, text, chunk_chars):
     chunks = model.cut(text, chunk_chars)
     states = max_plus.best_states([model.transfer_matrix(chunk) for chunk in chunks])
-    return [piece for traced in map(model.trace, chunks, states, states[1:]) for piece in traced]
+    return model.trace(chunks, states, states[1:]).flatten().to_pylist()
 
 
 @pytest.mark.parametrize("n_matrices", [1, 2, 3, 6, 7])

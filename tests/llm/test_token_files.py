@@ -1,7 +1,6 @@
 import numpy as np
 import pyarrow as pa
 import pytest
-import zstandard
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -58,9 +57,9 @@ def test_planes_by_hand():
     assert Layout(id_bits=3, plane_bits=1).to_planes(ids) == [b"\x20", b"\x80", b"\x40"]
 
 
-def test_planes_are_smaller_than_the_ids_compressed_as_they_are(encoder, tiny_dir):
+def test_a_file_is_smaller_than_its_ids_at_two_bytes_each(encoder, tiny_dir):
     ids, _ = encoder.encode(pa.array(text for (text,) in stored_rows(tiny_dir, "documents", "text")))
-    assert len(file_of([ids], Layout(id_bits=16))) < len(zstandard.compress(ids.tobytes()))
+    assert len(file_of([ids], Layout(id_bits=16))) < 0.75 * 2 * len(ids)
 
 
 @pytest.mark.parametrize("place", [20, -45, -1], ids=["frame", "index", "trailer"])
