@@ -34,6 +34,7 @@ _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.I)
 # Names such as has-sidebar or tag-social speak of something else than the element that bears them.
 _QUALIFIER = re.compile(r"(?<!\S)(?:has|no|with|tag|category)[-_]\S*")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
+_LONG_REFERENCE = re.compile(r"&#([0-9]{9,})")
 
 
 @dataclass(slots=True)
@@ -59,8 +60,7 @@ class Page(NamedTuple):
 def parse_page(html: str | None) -> Page:
     """Build the tree. Character references are decoded, and scripts, controls and hidden elements left out."""
     builder = _TreeBuilder()
-    # Browsers read a marked section as a comment, whereas the standard parser rejects most.
-    builder.feed((html or "").replace("<![", "<!-["))
+    builder.feed(_defused(html or ""))
     builder.close()
     return Page(builder.nodes, " ".join("".join(builder.title).split()))
 
@@ -71,6 +71,16 @@ def join_blocks(runs: Iterable[Node]) -> str:
     return "\n".join(" ".join(block.split()) for block in blocks)
 
 
+def _defused(html: str) -> str:
+    """Rewrite what browsers take calmly but the standard parser rejects or mistakes for text.
+
+    A marked section becomes a comment, and an endless character number one that is merely too high. A last
+    comment closes any tag or comment in which the page was cut off.
+    """
+    html = _LONG_REFERENCE.sub(lambda found: f"&#0{found[1].lstrip('0')[:8]}", html.replace("<![", "<!-["))
+    return html + """<!--"'-->"""
+
+
 class _Open(NamedTuple):
     """An open element: the node that its text goes to, and the place of the innermost open block."""
 

@@ -62,6 +62,10 @@ def model(spark, data_dir):
         ('<title>t</title><script>"</p>"</script><style>p{}</style><!-- <p>c --><![if x]>a</i></div>', "a"),
         ('<p>a<span hidden>b</span><button>c</button></p><div style="display: none"><p>d</div>e', "a\ne"),
         ("<P TITLE='a>b'>cut sho", "cut sho"),
+        ('a<a href="cut sho', "a"),
+        ("a</di", "a"),
+        ("a<!-- cut <p>sho", "a"),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", "A\ufffd", id="endless numbers"),
     ],
 )
 def test_blocks_of_broken_markup(html, text):
