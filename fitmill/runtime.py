@@ -1,4 +1,4 @@
-"""Support for jobs that make several passes: shared scratch space, caching and small tables."""
+"""Support for jobs that make several passes: shared scratch and output space, caching and small tables."""
 
 from __future__ import annotations
 
