@@ -6,8 +6,9 @@ from fitmill.llm.tables import SCHEMAS, read_corpus_table
 from fitmill.llm.tokens.vocabularies import PIECE_MODEL, tokenizer_path
 from fitmill.runtime import local_table, materialize
 from fitmill.sources.tables import table_path
+from tests.comparison import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows
+from tests.llm.corpora import ODD_TEXTS, documents, prose, stored_rows, with_clashing_columns
 
 
 @pytest.fixture(scope="module")
@@ -16,7 +17,7 @@ def processor():
 
 
 def write_folder(spark, folder, rows, items):
-    documents(spark, rows).write.parquet(table_path(folder, "documents"))
+    with_clashing_columns(documents(spark, rows)).write.parquet(table_path(folder, "documents"))
     local_table(spark, items, SCHEMAS["benchmark"]).write.parquet(table_path(folder, "benchmark"))
     local_table(spark, [], SCHEMAS["labels"]).write.parquet(table_path(folder, "labels"))
     return str(folder)
@@ -69,6 +70,25 @@ def without(words, places):
     return [words[place] for place in sorted(set(range(len(words))) - set(places))]
 
 
+@pytest.mark.parametrize(
+    ("name", "kept_ids"),
+    [
+        ("quality_rules", [3, 3, None]),
+        ("simhash_near_dedup", [1, 3, None]),
+        ("substring_dedup", [1, 2, 3, 3, None]),
+        ("benchmark_decontamination", [1, 2, 3, 3, None]),
+        ("sentencepiece_encoding", [1, 2, 3, 3, None]),
+    ],
+)
+def test_a_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, tmp_path, name, kept_ids):
+    rows = [(1, None), (2, ""), (3, prose(1, 60)), (3, prose(1, 60)), (None, prose(2, 20_000))]
+    folder = write_folder(spark, tmp_path, rows, [(None, None)])
+    docs = read_corpus_table(spark, folder, "documents")
+    result = dict(corpus_pipeline.STAGES)[name](spark, docs, folder)
+    assert_same_rows(result.select("doc_id").collect(), zip(kept_ids))
+    assert name == "sentencepiece_encoding" or result.exceptAll(docs).isEmpty()
+
+
 def test_empty_tables_give_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []))
     assert result.collect() == [] and result.columns == ["doc_id", "token_ids", "n_tokens"]
