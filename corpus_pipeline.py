@@ -1,7 +1,11 @@
 """From raw documents to token ids for training: filter, deduplicate, decontaminate and encode.
 
 Each stage takes a session, the documents that the stage before it kept, and the data folder. All but the
-last return the columns of ``documents``.
+last return the columns of ``documents``, and pass any further ones on unchanged, whatever their names.
+
+A null or empty text fails the quality rules; a later stage that is given one takes it as a text without words.
+Of repeated rows and of rows that tie, the near-duplicate stage keeps one, and the others judge each row alike.
+Nulls in other columns pass through. Long texts are processed whole, and an empty table gives an empty one.
 """
 
 from __future__ import annotations
