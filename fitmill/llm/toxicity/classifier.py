@@ -31,6 +31,7 @@ MAX_SAMPLE_DOCUMENTS = 20_000
 OWN_WEIGHT_TERMS = 128
 PENALTY = 1.0
 
+_SAMPLE_TASKS = 8
 _DENSITY_SCALES = (0.003, 0.01, 0.03)
 _N_FEATURES = OWN_WEIGHT_TERMS + 2 + len(_DENSITY_SCALES) + len(PATTERNS)
 
@@ -63,7 +64,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPL
     """
     docs = docs.select("doc_id", "text")
     known = sample_by_id(usable_labels(labels, "toxic"), max_sample, "toxicity-labels")
-    voters = Voters.with_mined(mine_lexicon(without_copies(materialize(docs.join(known, "doc_id"), "labelled"))))
+    voters = Voters.with_mined(mine_lexicon(_stored(_spread(docs.join(known, "doc_id")))))
     label_model = _fit_label_model(docs.join(known, "doc_id", "left"), voters)
     log.info("Voter accuracies: %s", dict(zip(voters.names, label_model.accuracies.round(3).tolist())))
 
@@ -71,14 +72,22 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, max_sample: int = MAX_SAMPL
         return {"posterior": label_model.posterior(voters.ballots(texts))}
 
     drawn = sample_by_id(docs.select("doc_id").dropna(), max_sample, "toxicity-training")
-    sample = add_columns(docs.join(drawn, "doc_id", "left_semi"), soft_labels, "posterior double", "text")
-    sample = sample.join(known, "doc_id", "left").withColumn("label", F.coalesce("label", "posterior"))
-    sample = without_copies(materialize(sample, "softly-labelled"))
+    sample = add_columns(_spread(docs.join(drawn, "doc_id", "left_semi")), soft_labels, "posterior double", "text")
+    sample = _stored(sample.join(known, "doc_id", "left").withColumn("label", F.coalesce("label", "posterior")))
     terms = [*mine_lexicon(sample).terms, *voters.trusted(label_model.accuracies).all_terms.terms]
     lexicon = Lexicon(tuple(dict.fromkeys(terms)))
     return ToxicityModel(voters, label_model, lexicon, _fit_classifier(sample, lexicon, max_sample))
 
 
+def _spread(sample: DataFrame) -> DataFrame:
+    """A sample lies thinly over all splits of a large corpus, and in one split of a small one."""
+    return sample.repartition(_SAMPLE_TASKS)
+
+
+def _stored(sample: DataFrame) -> DataFrame:
+    return without_copies(materialize(sample, "toxicity-sample"))
+
+
 def _fit_label_model(docs: DataFrame, voters: Voters) -> LabelModel:
     voted = add_columns(docs, lambda texts: {"ballot": voters.ballots(texts)}, "ballot bigint", "text")
     tally = voted.groupBy("ballot", F.col("label").cast("double").alias("label")).count().toArrow()
