@@ -54,9 +54,7 @@ def _parser() -> argparse.ArgumentParser:
     loads.add_argument("--model", required=True, help="the table of stored models")
     loads.add_argument("--name", default=deployment.TRAINED, help="the model's name in that table")
     predicts.add_argument("--predictions", help="the folder for the id,trip_duration CSV")
-    predicts.add_argument(
-        "--mode", choices=["errorifexists", "overwrite"], default="errorifexists", help="Spark's save mode for them"
-    )
+    predicts.add_argument("--supersede", action="store_true", help="publish them as that folder's next edition")
     predicts.add_argument("--single-file", action="store_true", help="write the predictions as one file")
     shows.add_argument("--output", help="a new folder for the result as Parquet; otherwise its first rows are shown")
 
@@ -150,7 +148,7 @@ def _query_arguments(args: argparse.Namespace) -> dict[str, object]:
 
 
 def _prediction_folder(args: argparse.Namespace) -> PredictionFolder | None:
-    return PredictionFolder(args.predictions, args.mode, args.single_file) if args.predictions else None
+    return PredictionFolder(args.predictions, args.supersede, args.single_file) if args.predictions else None
 
 
 def _deliver(result: DataFrame, path: str | None) -> None:

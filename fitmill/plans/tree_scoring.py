@@ -24,9 +24,9 @@ def tree_predict(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_predictions_csv(spark: SparkSession, data_dir: str, output: PredictionFolder | None = None) -> DataFrame:
     """Publish each tree's predictions for all requests as a CSV subfolder, and return what the files hold.
 
-    ``output`` is by default a new folder among the data folder's lasting outputs.
+    ``output`` is by default among the data folder's lasting outputs, where each run supersedes the one before.
     """
-    output = replace(output or PredictionFolder.new(spark, data_dir), per_model=True)
+    output = replace(output or PredictionFolder.standing(spark, data_dir, "stored-trees"), per_model=True)
     trees = stored_trees(spark, data_dir)
     output.write(score_with_trees(with_features(read_table(spark, data_dir, "trip_requests")), trees), trees)
     return output.read(spark)

@@ -53,7 +53,8 @@ def trip_job_cross_validated(spark: SparkSession, data_dir: str, output: Predict
     """From CSV files to a cross-validated tree and a published prediction for every request."""
     trips_path = export_csv(read_table(spark, data_dir, "taxi_trips"))
     requests_path = export_csv(read_table(spark, data_dir, "trip_requests"))
-    run = run_cross_validated_job(spark, trips_path, requests_path, output or PredictionFolder.new(spark, data_dir))
+    output = output or PredictionFolder.standing(spark, data_dir, "cross-validated")
+    run = run_cross_validated_job(spark, trips_path, requests_path, output)
     rows = _trips_and_requests(run.trips, run.requests)
     return rows.select("origin", "id", "pickup_datetime", DISTANCE, "actual", "dataset", "prediction")
 
@@ -61,7 +62,7 @@ def trip_job_cross_validated(spark: SparkSession, data_dir: str, output: Predict
 def trip_job_binned(spark: SparkSession, data_dir: str, output: PredictionFolder | None = None) -> DataFrame:
     """From raw lines to a binned tree without the distance, and a published prediction for every request."""
     trip_lines, request_lines = (read_table(spark, data_dir, name) for name in ("trip_lines", "request_lines"))
-    run = run_binned_job(trip_lines, request_lines, output or PredictionFolder.new(spark, data_dir))
+    run = run_binned_job(trip_lines, request_lines, output or PredictionFolder.standing(spark, data_dir, "binned"))
     rows = _trips_and_requests(run.trips.where("dataset != 'outlier'"), run.requests)
     return rows.select("origin", "line_id", "id", "actual", "dataset", "prediction")
 

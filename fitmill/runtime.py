@@ -126,10 +126,10 @@ def commit_folder(writer: DataFrameWriter, parent: str, prefix: str) -> str:
     return folder
 
 
-def committed_folders(spark: SparkSession, parent: str) -> list[str]:
-    """The subfolders that Spark has finished writing. What a failed write leaves behind has no success marker."""
-    file_system, markers = _hadoop_path(spark, f"{parent}/*/_SUCCESS")
-    return sorted(marker.getPath().getParent().toString() for marker in file_system.globStatus(markers))
+def committed_folders(spark: SparkSession, parent: str, marker: str = "_SUCCESS") -> list[str]:
+    """The subfolders that were written to the end. What a failed write leaves behind has no ``marker`` file."""
+    file_system, markers = _hadoop_path(spark, f"{parent}/*/{marker}")
+    return sorted(found.getPath().getParent().toString() for found in file_system.globStatus(markers))
 
 
 def _hadoop_path(spark: SparkSession, location: str):

@@ -20,24 +20,16 @@ DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ign
 CLOCK_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def write_csv(
-    rows: DataFrame,
-    path: str,
-    *,
-    mode: str = "errorifexists",
-    single_file: bool = False,
-    folder_per: Sequence[str] = (),
-) -> None:
-    """Write a folder of headed files, or one subfolder per value of ``folder_per``. Null is an empty field.
+def write_csv(rows: DataFrame, path: str, *, single_file: bool = False, folder_per: Sequence[str] = ()) -> None:
+    """Write a new folder of headed files, or one subfolder per value of ``folder_per``. Null is an empty field.
 
-    ``mode`` is Spark's save mode; only "overwrite" replaces earlier output, and then all of it.
     ``single_file`` sends each folder through one task, so it suits small outputs only.
     """
     if single_file:
         rows = rows.repartition(*folder_per) if folder_per else rows.repartition(1)
     writer = rows.write.options(**DIALECT, timestampNTZFormat=CLOCK_FORMAT, partitionOverwriteMode="static")
     with writing(path):
-        writer.partitionBy(*folder_per).mode(mode).csv(path)
+        writer.partitionBy(*folder_per).csv(path)
 
 
 def export_csv(rows: DataFrame) -> str:

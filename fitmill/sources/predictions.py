@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import logging
 import re
-import time
 import uuid
 from collections.abc import Iterable
 from dataclasses import dataclass
@@ -14,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fitmill.errors import OutputError, reading, writing
-from fitmill.runtime import output_path, path_exists, write_file
+from fitmill.runtime import committed_folders, output_path, path_exists, write_file
 from fitmill.sources.csv_files import DIALECT, write_csv
 
 logger = logging.getLogger(__name__)
@@ -23,47 +22,66 @@ logger = logging.getLogger(__name__)
 _ESCAPED = re.compile(r"""[\x01-\x1F"#%'*/:=?\\\x7F{\[\]^]""")
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
+_EDITION = re.compile(r"/edition-(\d+)-\w+$")
+_PUBLISHED = "_PUBLISHED"
+
 
 @dataclass(frozen=True)
 class PredictionFolder:
-    """Where predictions go. ``mode`` and ``single_file`` are those of ``write_csv``.
+    """Where predictions go: by default straight into ``path``, which must be new. Nothing is ever deleted.
 
-    With ``per_model``, each model_name gets a subfolder of its own.
+    With ``supersede``, each write makes a numbered edition under ``path`` and marks it as published once it is
+    whole. The highest published edition replaces all earlier output, so readers never see a mixture, and a
+    failed write leaves the last good edition in force. With ``per_model``, each model_name gets a subfolder of
+    its own. ``single_file`` is that of ``write_csv``.
     """
 
     path: str
-    mode: str = "errorifexists"
+    supersede: bool = False
     single_file: bool = False
     per_model: bool = False
 
     @classmethod
-    def new(cls, spark: SparkSession, data_dir: str) -> PredictionFolder:
-        """A folder of its own among a data folder's lasting outputs, so that nothing earlier is touched."""
-        return cls(output_path(spark, data_dir, f"predictions-{time.strftime('%Y%m%d-%H%M%S')}-{uuid.uuid4().hex[:8]}"))
+    def standing(cls, spark: SparkSession, data_dir: str, job: str) -> PredictionFolder:
+        """A job's folder among a data folder's lasting outputs, in which each run supersedes the one before."""
+        return cls(output_path(spark, data_dir, f"{job}-predictions"), supersede=True)
 
     def check(self, spark: SparkSession) -> None:
         """Fail now if the write would be refused, and not after hours of training."""
-        if self.mode == "errorifexists" and path_exists(spark, self.path):
-            raise OutputError(f"Cannot write {self.path}: it already exists, and the mode is not 'overwrite'")
+        if not self.supersede and path_exists(spark, self.path):
+            raise OutputError(f"Cannot write {self.path}: it already exists, and is not to be superseded")
 
     def write(self, scored: DataFrame, model_names: Iterable[str] = ()) -> None:
         """Write one line per row of ``scored``, from its id and prediction.
 
         With ``per_model``, each of ``model_names`` gets its subfolder even without rows: a file of just the header.
         """
-        folder_per = ["model_name"] if self.per_model else []
+        spark, folder_per = scored.sparkSession, ["model_name"] if self.per_model else []
         lines = scored.select(*folder_per, "id", F.col("prediction").alias("trip_duration"))
-        write_csv(lines, self.path, mode=self.mode, single_file=self.single_file, folder_per=folder_per)
-        for name in model_names if self.per_model else ():
-            escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME
-            if not path_exists(scored.sparkSession, folder := f"{self.path}/model_name={escaped}"):
-                with writing(folder):
-                    write_file(scored.sparkSession, f"{folder}/part-00000.csv", b"id,trip_duration\n")
-        logger.info("Published predictions in %s", self.path)
+        with writing(self.path):
+            target = self._next_edition(spark) if self.supersede else self.path
+            write_csv(lines, target, single_file=self.single_file, folder_per=folder_per)
+            for name in model_names if self.per_model else ():
+                escaped = _ESCAPED.sub(lambda found: f"%{ord(found[0]):02X}", name) or _EMPTY_NAME
+                if not path_exists(spark, folder := f"{target}/model_name={escaped}"):
+                    write_file(spark, f"{folder}/part-00000.csv", b"id,trip_duration\n")
+            if self.supersede:
+                write_file(spark, f"{target}/{_PUBLISHED}", b"")
+        logger.info("Published predictions in %s", target)
+
+    def current(self, spark: SparkSession) -> str:
+        """The folder whose files are in force: the highest published edition, or without any ``path`` itself."""
+        return max(committed_folders(spark, self.path, _PUBLISHED), default=self.path)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """What a consumer of the files gets. Ids and names are never null, so an empty field is empty text."""
         folder_column = "model_name string, " if self.per_model else ""
         schema = StructType.fromDDL(f"{folder_column}id string, trip_duration double")
         with reading(self.path):
-            return spark.read.options(**DIALECT).schema(schema).csv(self.path).select(*schema.names).fillna("")
+            lines = spark.read.options(**DIALECT).schema(schema).csv(self.current(spark))
+        return lines.select(*schema.names).fillna("")
+
+    def _next_edition(self, spark: SparkSession) -> str:
+        """The random ending keeps a write clear of what a failed or concurrent one has left under its number."""
+        latest = _EDITION.search(self.current(spark))
+        return f"{self.path}/edition-{int(latest[1]) + 1 if latest else 1:08d}-{uuid.uuid4().hex[:8]}"

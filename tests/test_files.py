@@ -75,7 +75,7 @@ def test_predictions_come_back_as_written(spark, tmp_path):
 
 
 def test_earlier_predictions_are_replaced_completely_but_only_on_request(spark, tmp_path):
-    output = PredictionFolder(str(tmp_path / "out"), mode="overwrite", per_model=True)
+    output = PredictionFolder(str(tmp_path / "out"), supersede=True, per_model=True)
     output.write(predictions(spark, [("old", "a", 1.0), ("kept", "b", 2.0)]))
     output.write(predictions(spark, [("kept", "c", 3.0)]))
     with pytest.raises(OutputError, match="already exists"):
@@ -83,6 +83,26 @@ def test_earlier_predictions_are_replaced_completely_but_only_on_request(spark,
     assert output.read(spark).collect() == [("kept", "c", 3.0)]
 
 
+def test_superseding_deletes_nothing_and_leaves_an_open_reader_its_rows(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("mine")
+    output = PredictionFolder(str(tmp_path), supersede=True)
+    output.write(predictions(spark, [("m", "a", 1.0)]))
+    files, earlier = set(tmp_path.rglob("*")), output.read(spark)
+    output.write(predictions(spark, [("m", "b", 2.0)]))
+    assert files < set(tmp_path.rglob("*")) and "/edition-00000002-" in output.current(spark)
+    assert (earlier.collect(), output.read(spark).collect()) == ([("a", 1.0)], [("b", 2.0)])
+
+
+def test_a_failed_write_leaves_the_last_good_edition_in_force(spark, tmp_path):
+    output = PredictionFolder(str(tmp_path / "out"), supersede=True)
+    output.write(predictions(spark, [("m", "a", 1.0)]))
+    with pytest.raises(OutputError, match="Cannot write"):
+        output.write(spark.range(4).selectExpr("string(id) AS id", "if(id < 3, 1d, raise_error('lost')) AS prediction"))
+    assert output.read(spark).collect() == [("a", 1.0)]
+    output.write(predictions(spark, []))
+    assert output.read(spark).collect() == []
+
+
 @pytest.mark.parametrize(("per_model", "n_files"), [(False, 1), (True, 2)])
 def test_a_single_file_per_folder_can_be_asked_for(spark, tmp_path, per_model, n_files):
     output = PredictionFolder(str(tmp_path / "out"), single_file=True, per_model=per_model)

@@ -84,7 +84,7 @@ def test_the_binned_job_fits_the_train_rows_and_predicts_every_request(spark, fo
 def test_the_cross_validated_job_refits_on_all_survivors_and_publishes(spark, folder, tmp_path):
     paths = [export_csv(read_table(spark, folder, name)) for name in ("taxi_trips", "trip_requests")]
     (tmp_path / "stale.csv").write_text("id,trip_duration\nstale,1.0\n")
-    output = PredictionFolder(str(tmp_path), mode="overwrite")
+    output = PredictionFolder(str(tmp_path), supersede=True)
     run = run_cross_validated_job(spark, *paths, output)
 
     survivors = run.trips.where("dataset != 'outlier'").toPandas()
