@@ -5,7 +5,7 @@ A term is a word, or the first letters of words followed by ``*``.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -27,6 +27,8 @@ MIN_EVIDENCE = 8.0
 # Each different word with a term is a sighting of it. One document gives only so many, and cannot decide alone.
 MAX_SIGHTINGS = 3
 MIN_TOXIC_DOCUMENTS = 2.5
+# A stem gives way to a longer term that has this share of its toxic sightings.
+EXPLAINED_SHARE = 0.9
 # Added to a text's length, so that one word in a very short text is not a high density.
 DENSITY_SMOOTHING_WORDS = 50
 
@@ -93,7 +95,19 @@ def mine_lexicon(sample: DataFrame) -> Lexicon:
     evidence = F.col("sightings") * (_surprise(share, prior) + _surprise(1 - share, 1 - prior))
     telling = (share > prior) & (F.col("toxic_use") >= MIN_PRECISION * F.col("use")) & (evidence >= MIN_EVIDENCE)
     best = totals.where(telling).orderBy(F.round(evidence, 6).desc(), "term").limit(MAX_TERMS)
-    return Lexicon(tuple(row.term for row in best.collect()))
+    return Lexicon(narrowest_terms({row.term: row.toxic_sightings for row in best.collect()}))
+
+
+def narrowest_terms(sightings: Mapping[str, float]) -> tuple[str, ...]:
+    """The terms in their order, less the stems whose toxic sightings a longer term explains.
+
+    If "moron" is all that speaks against ``mor*``, then "more" and "morning" are not to blame.
+    """
+    explained = set()
+    for term, n_seen in sightings.items():
+        stems = {f"{term.removesuffix('*')[:length]}*" for length in STEM_LENGTHS} - {term}
+        explained.update(stem for stem in stems if n_seen >= EXPLAINED_SHARE * sightings.get(stem, 0))
+    return tuple(term for term in sightings if term not in explained)
 
 
 def without_copies(sample: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ import pytest
 from fitmill.llm.tables import SCHEMAS
 from fitmill.llm.toxicity.classifier import fit_toxicity
 from fitmill.llm.toxicity.label_model import fit_label_model
-from fitmill.llm.toxicity.lexicon import Lexicon, WordCounts
+from fitmill.llm.toxicity.lexicon import Lexicon, WordCounts, narrowest_terms
 from fitmill.llm.toxicity.voters import Voters
 from fitmill.runtime import local_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -85,6 +85,18 @@ def test_labels_teach_words_and_stems_that_work_on_new_documents(spark):
     assert scores(spark, model, ODD_TEXTS).max() < 0.1
 
 
+def test_a_stem_stays_only_if_no_longer_term_explains_it():
+    sightings = {"mor*": 21, "moron*": 20, "moron": 20, "gro*": 30, "grobn*": 30, "grobnak": 12, "grobnix": 18}
+    assert narrowest_terms(sightings) == ("moron", "grobn*", "grobnak", "grobnix")
+
+
+def test_new_words_that_only_begin_like_an_insult_are_not_blamed(spark):
+    rows = list(corpus(range(300), ["moron", "trash", "worthless", "disgusting", "clown"]))
+    calm, abusive = (f"{prose(1, 60)} {words}" for words in ("more trains work close to the district", "trash clown"))
+    calm_score, abusive_score = scores(spark, fitted(spark, rows, rows), [calm, abusive])
+    assert calm_score < 0.1 and abusive_score > 0.5
+
+
 def test_without_labels_the_classifier_learns_beyond_its_voters(spark):
     rows = list(corpus(range(600), ["idiot", "moron", "vile", "scum", "zurf", "plonx"]))
     model = fitted(spark, rows, [])
