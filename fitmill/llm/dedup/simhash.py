@@ -16,10 +16,11 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fitmill.llm.common.arrays import offsets_of, owners_of, ranges
+from fitmill.llm.common.repeated_rows import has_repeated_ids, one_row_per
 from fitmill.llm.common.tasks import Columns, add_columns, map_groups, unused_name
 from fitmill.llm.common.words import Words
 from fitmill.llm.dedup.components import connected_components, local_roots
@@ -66,17 +67,17 @@ def find_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> Data
 
 def drop_near_duplicates(docs: DataFrame, settings: SimHash = SimHash()) -> DataFrame:
     """Keep exactly one row of each group, with all its columns: that of the lowest id, a null id coming last."""
-    leaders = _leaders(_members(_fingerprinted(docs, settings), settings))
-    key, copy = unused_name(docs, "row_key"), unused_name(docs, "copy")
+    rows, key = _fingerprinted(docs, settings), unused_name(docs, "row_key")
+    leaders = _leaders(_members(rows, settings))
 
     def row_key(doc_id: Column | str, text_key: Column | str) -> Column:
-        """One column that is never null, so that the join and the window after it share a shuffle."""
+        """One column that is never null, so that thinning out repeated rows and the join share a shuffle."""
         return F.concat_ws(":", doc_id, text_key).alias(key)
 
     keyed = docs.select("*", row_key("doc_id", F.xxhash64("text")))
-    kept = keyed.join(leaders.select(row_key("leader.doc_id", "leader.text_key")), key, "left_semi")
-    numbered = kept.withColumn(copy, F.row_number().over(Window.partitionBy(key).orderBy(key)))
-    return numbered.where(F.col(copy) == 1).drop(key, copy)
+    if has_repeated_ids(rows):
+        keyed = one_row_per(keyed, key)
+    return keyed.join(leaders.select(row_key("leader.doc_id", "leader.text_key")), key).drop(key)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> Columns:

@@ -20,6 +20,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fitmill.llm.common.repeated_rows import has_repeated_ids, one_row_per
 from fitmill.llm.common.spans import SPANS, Runs, remove_spans, words_covered
 from fitmill.llm.common.tasks import add_columns, map_groups, map_slices, unused_name
 from fitmill.llm.common.words import Words
@@ -57,7 +58,7 @@ def _with_spans(docs: DataFrame, column: str, window: int, words_per_shard: int)
         raise ValueError(f"A window needs between 1 and {words_per_shard} words, not {window}")
     key, runs = unused_name(docs, "text_key"), unused_name(docs, "runs")
     docs = docs.withColumn(key, F.xxhash64("text"))
-    search = _Search(window, math.ceil(window / 3), words_per_shard)
+    search = _Search(window, math.ceil(window / 3), words_per_shard, has_repeated_ids(docs))
     docs = _attach(docs, key, search.repeats(docs.select("doc_id", "text", key), key), runs).drop(key)
 
     def merge(texts, found):
@@ -73,6 +74,7 @@ class _Search:
     window: int
     anchor_words: int
     words_per_shard: int
+    rows_may_repeat: bool
 
     def repeats(self, texts: DataFrame, key: str) -> DataFrame:
         """Rows of ``REPEATS`` for texts that ``doc_id`` and the column ``key`` tell apart."""
@@ -113,7 +115,8 @@ class _Search:
 
         def quotes(anchors: DataFrame) -> DataFrame:
             wanted = distinct.join(anchors, "anchor", "left_semi")
-            return map_slices(_attach(texts, key, wanted, "wanted", "inner"), quote_passages, QUOTES)
+            quoted = map_slices(_attach(texts, key, wanted, "wanted", "inner"), quote_passages, QUOTES)
+            return one_row_per(quoted, "anchor", "digest") if self.rows_may_repeat else quoted
 
         shard = F.pmod(F.xxhash64("anchor"), F.lit(math.ceil((n_words or 1) / self.words_per_shard)))
         sharded = quotes(loads.where(fits)).withColumn("shard", shard).drop("anchor")
@@ -122,7 +125,7 @@ class _Search:
             return found
         doc_id = F.explode(F.array_distinct(F.array("first_doc", "last_doc"))).alias("doc_id")
         crowded = materialize(quotes(loads.where(~fits)).select(doc_id, "text", "digest"), "crowded-passages")
-        finer = replace(self, anchor_words=self.window - (self.window - self.anchor_words) // 4)
+        finer = replace(self, anchor_words=self.window - (self.window - self.anchor_words) // 4, rows_may_repeat=False)
         return found.unionByName(finer.repeats(crowded, "digest"))
 
 

@@ -12,7 +12,7 @@ from fitmill.llm.dedup.simhash import SimHash, drop_near_duplicates, find_near_d
 from fitmill.runtime import local_table
 from tests.comparison import assert_same_rows
 from tests.llm import brute_force
-from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpora import ODD_TEXTS, documents, plan_of, prose, with_clashing_columns
 
 
 def near_copies(seed, n_copies):
@@ -93,6 +93,14 @@ def test_exactly_one_row_of_each_group_stays(spark):
     assert_same_rows(kept.select("doc_id", "text").collect(), [(3, "A  b"), (None, "c"), (3, "d"), (8, None)])
 
 
+def test_repeated_rows_are_thinned_out_before_the_texts_are_shuffled(spark):
+    kept = drop_near_duplicates(documents(spark, [*[(None, "a b")] * 200, (1, "c")]))
+    plan = plan_of(kept).splitlines()
+    (thinning,) = (at for at, step in enumerate(plan) if "WindowGroupLimit" in step and "Partial" in step)
+    assert "Exchange hashpartitioning" in plan[thinning - 1] and kept.count() == 2
+    assert "Window" not in plan_of(drop_near_duplicates(documents(spark, [(None, "a b"), (1, "a b")])))
+
+
 def test_an_empty_table_and_impossible_settings(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
     with pytest.raises(ValueError, match="room in a cell"):

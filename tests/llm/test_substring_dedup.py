@@ -46,17 +46,29 @@ def test_planted_passages_odd_ids_and_periodic_text(spark):
     assert_equals_brute_force(spark, rows, 50)
 
 
-def test_copies_and_boilerplate_never_overfill_a_shard(spark, monkeypatch):
-    base, draw, loads = prose(1, 40).split(), random.Random(2), []
-    near_copies = [" ".join(f"x{draw.random()}" if draw.random() < 0.06 else w for w in base) for _ in range(150)]
-    framed = [f"{prose(seed, 15)} {prose(9, 8)} {prose(-seed - 1000, 15)}" for seed in range(10, 160)]
-    map_groups = substrings.map_groups
+@pytest.fixture
+def loads(monkeypatch):
+    """The words in the fullest shard of each search that the test causes."""
+    loads, map_groups = [], substrings.map_groups
 
     def measured(quotes, key, *arguments):
         loads.append(quotes.groupBy(key).agg(F.sum(F.size(words_of("text"))).alias("n")).agg(F.max("n")).first()[0])
         return map_groups(quotes, key, *arguments)
 
     monkeypatch.setattr(substrings, "map_groups", measured)
+    return loads
+
+
+def test_a_row_repeated_with_its_id_enters_a_shard_once(spark, loads):
+    rows = [*[(1, prose(1, 40))] * 300, (2, f"{prose(2, 20)} {prose(1, 40)}")]
+    assert_equals_brute_force(spark, rows, 12, words_per_shard=200)
+    assert max(loads) <= 200
+
+
+def test_copies_and_boilerplate_never_overfill_a_shard(spark, loads):
+    base, draw = prose(1, 40).split(), random.Random(2)
+    near_copies = [" ".join(f"x{draw.random()}" if draw.random() < 0.06 else w for w in base) for _ in range(150)]
+    framed = [f"{prose(seed, 15)} {prose(9, 8)} {prose(-seed - 1000, 15)}" for seed in range(10, 160)]
     rows = list(enumerate([*near_copies, *framed, *[prose(3, 40)] * 150]))
     assert_equals_brute_force(spark, rows, 12, words_per_shard=200)
     assert len(loads) > 1 and max(filter(None, loads)) < 5 * 200
