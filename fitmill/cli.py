@@ -5,15 +5,14 @@ from __future__ import annotations
 import argparse
 import inspect
 import json
-import logging
-import sys
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fitmill.commands import command_parser, run_command
 from fitmill.domains import payments
 from fitmill.domains.trips import load_trip_csv
-from fitmill.errors import FitmillError, writing
+from fitmill.errors import writing
 from fitmill.jobs import deployment, fraud, trips
 from fitmill.jobs.fraud_from_header import fit_delivery
 from fitmill.plans.catalog import find_queries
@@ -31,20 +30,11 @@ def main(argv: Sequence[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if complaint := _misuse(args):
         parser.error(complaint)
-    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
-    logging.getLogger("fitmill").setLevel(logging.INFO)
-    settings = {"spark.ui.enabled": "false"} | dict(args.conf)
-    try:
-        args.command(SparkSession.builder.appName("fitmill").config(map=settings).getOrCreate(), args)
-    except FitmillError as error:
-        print(f"fitmill: {error}", file=sys.stderr)
-        return 1
-    return 0
+    return run_command(args)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="fitmill", description=__doc__)
-    parser.add_argument("--conf", type=_setting, action="append", default=[], help="a Spark setting as KEY=VALUE")
+    parser = command_parser("fitmill", __doc__)
     commands = parser.add_subparsers(required=True)
 
     files, lines, stores, loads, predicts, shows = (argparse.ArgumentParser(add_help=False) for _ in range(6))
@@ -80,13 +70,6 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
-def _setting(text: str) -> tuple[str, str]:
-    key, equals, value = text.partition("=")
-    if not equals:
-        raise argparse.ArgumentTypeError(f"expected KEY=VALUE, not {text!r}")
-    return key, value
-
-
 def _misuse(args: argparse.Namespace) -> str | None:
     if args.command is _run_trips and args.recipe != "exact" and not (args.requests and args.predictions):
         return f"the {args.recipe} recipe needs --requests and --predictions"
