@@ -6,17 +6,26 @@ last return the columns of ``documents``, and pass any further ones on unchanged
 A null or empty text fails the quality rules; a later stage that is given one takes it as a text without words.
 Of repeated rows and of rows that tie, the near-duplicate stage keeps one, and the others judge each row alike.
 Nulls in other columns pass through. Long texts are processed whole, and an empty table gives an empty one.
+
+Run as a script, it keeps the result of every stage, reports what each one dropped, and resumes after a failure.
 """
 
 from __future__ import annotations
 
+import argparse
+import json
+from collections.abc import Sequence
+from dataclasses import asdict
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fitmill.commands import command_parser, run_command
 from fitmill.llm.decontamination import decontaminate
 from fitmill.llm.dedup.simhash import SimHash, drop_near_duplicates
 from fitmill.llm.dedup.substrings import remove_repeats
 from fitmill.llm.quality.rules import keep_good_documents
+from fitmill.llm.stages import run_resumably
 from fitmill.llm.tables import read_corpus_table
 from fitmill.llm.tokens.pieces import encode_pieces
 from fitmill.llm.tokens.vocabularies import PIECE_MODEL, tokenizer_path
@@ -64,3 +73,21 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run the stages into a lasting folder, print a line of JSON about each, and return the exit status."""
+    parser = command_parser("corpus_pipeline", "Turn raw documents into token ids for training.")
+    parser.add_argument("data_dir", help="the folder with the tables documents, labels and benchmark")
+    parser.add_argument("folder", help="where the stages' results stay; name it again to resume")
+    parser.set_defaults(command=_run_and_report)
+    return run_command(parser.parse_args(argv))
+
+
+def _run_and_report(spark: SparkSession, args: argparse.Namespace) -> None:
+    for result in run_resumably(spark, STAGES, args.data_dir, args.folder, side_tables=("labels", "benchmark")):
+        print(json.dumps(asdict(result)), flush=True)
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
