@@ -14,6 +14,7 @@ from fitmill.llm.common.tasks import Columns, add_columns
 from fitmill.llm.extraction.cues import Cues
 from fitmill.llm.extraction.dom import Node, join_blocks, parse_page
 from fitmill.llm.extraction.tree_model import ContentModel, Forest, train
+from fitmill.runtime import materialize
 
 MAX_TRAINING_PAGES = 500
 MAX_TRAINING_PAGE_BYTES = 2**18
@@ -69,6 +70,12 @@ def fit_content_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES)
     return train(Forest(examples), np.array(is_content, bool))
 
 
+def fit_from_markup(pages: DataFrame, max_pages: int = MAX_TRAINING_PAGES) -> ContentModel:
+    """Train without hand-made labels, on the sampled pages whose markup declares their article."""
+    labelled = label_by_markup(training_sample(pages.select("html"), max_pages))
+    return fit_content_model(materialize(labelled, "labelled-pages"), max_pages)
+
+
 def _align(nodes: list[Node], main_text: str) -> list[bool]:
     """Which nodes are runs of a block that is a line of the main text."""
     blocks: dict[int, list[Node]] = {}

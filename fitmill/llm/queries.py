@@ -15,7 +15,7 @@ from fitmill.llm.common.spans import cut_spans
 from fitmill.llm.decontamination import find_contamination
 from fitmill.llm.dedup.simhash import find_near_duplicates
 from fitmill.llm.dedup.substrings import find_repeats
-from fitmill.llm.extraction.main_text import extract_main_text, fit_content_model, label_by_markup, training_sample
+from fitmill.llm.extraction.main_text import extract_main_text, fit_from_markup
 from fitmill.llm.quality.cotraining import score_quality
 from fitmill.llm.quality.measures import COUNTS
 from fitmill.llm.quality.rules import judge_quality
@@ -26,7 +26,7 @@ from fitmill.llm.tokens.text_encoder import TextEncoder
 from fitmill.llm.tokens.token_files import read_token_files, write_token_files
 from fitmill.llm.tokens.vocabularies import PIECE_MODEL, WORD_TOKENIZER, tokenizer_path
 from fitmill.llm.toxicity.classifier import fit_toxicity
-from fitmill.runtime import materialize, scratch_folder
+from fitmill.runtime import scratch_folder
 
 TOXIC_FROM_SCORE = 0.3
 GOOD_FROM_SCORE = 0.5
@@ -98,8 +98,7 @@ def token_file_round_trip(
 def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's article, by a model that is trained on sampled pages whose markup declares theirs."""
     pages = read_corpus_table(spark, data_dir, "pages")
-    model = fit_content_model(materialize(label_by_markup(training_sample(pages.select("html"))), "labelled-pages"))
-    extracted = extract_main_text(pages, model)
+    extracted = extract_main_text(pages, fit_from_markup(pages))
     return extracted.select("page_id", "url", "text", F.length("text").cast("bigint").alias("n_chars"))
 
 

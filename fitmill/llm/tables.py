@@ -18,9 +18,13 @@ SCHEMAS = {
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Open a corpus table of a data folder. It needs the columns of its schema, and may have others or wider types."""
-    path = table_path(data_dir, name)
+    return read_parquet(spark, table_path(data_dir, name), *StructType.fromDDL(SCHEMAS[name]).names)
+
+
+def read_parquet(spark: SparkSession, path: str, *needed: str) -> DataFrame:
+    """Open a Parquet table with all its columns, and refuse it if one of the ``needed`` ones is missing."""
     with reading(path):
         table = spark.read.parquet(path)
-    if missing := [column for column in StructType.fromDDL(SCHEMAS[name]).names if column not in table.columns]:
+    if missing := [column for column in needed if column not in table.columns]:
         raise InputError(f"Cannot read {path}: it lacks the columns {missing}")
     return table

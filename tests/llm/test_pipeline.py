@@ -1,3 +1,5 @@
+import json
+
 import pytest
 from sentencepiece import SentencePieceProcessor
 
@@ -92,3 +94,13 @@ def test_a_stage_takes_odd_rows_that_no_earlier_one_has_removed(spark, tmp_path,
 def test_empty_tables_give_no_rows(spark, tmp_path):
     result = corpus_pipeline.run(spark, write_folder(spark, tmp_path, [], []))
     assert result.collect() == [] and result.columns == ["doc_id", "token_ids", "n_tokens"]
+
+
+def test_the_script_reports_each_stage_and_does_no_work_twice(spark, tmp_path, capsys, processor):
+    rows = [(1, "too short"), (2, prose(1, 60)), (3, prose(1, 60)), (4, prose(2, 60))]
+    arguments = [write_folder(spark, tmp_path, rows, [(0, prose(2, 60))]), str(tmp_path / "run")]
+    assert corpus_pipeline.main(arguments) == corpus_pipeline.main(arguments) == 0
+    reports = [json.loads(line) for line in capsys.readouterr().out.splitlines()]
+    assert [report["rows_out"] for report in reports] == [3, 2, 2, 1, 1] * 2
+    assert [report["reused"] for report in reports] == [False] * 5 + [True] * 5
+    assert spark.read.parquet(reports[-1]["path"]).first().token_ids == processor.encode(prose(1, 60))
