@@ -32,7 +32,8 @@ EXPLAINED_SHARE = 0.9
 # Added to a text's length, so that one word in a very short text is not a high density.
 DENSITY_SMOOTHING_WORDS = 50
 
-_SHINGLE_WORDS, _N_SIGNATURES = 5, 3
+# Two texts that share 80% of their shingles share a signature with a chance of 97%; at 5% it is under 0.1%.
+_SHINGLE_WORDS, _N_SIGNATURES, _HASHES_PER_SIGNATURE = 5, 5, 3
 _NON_ASCII_PUNCTUATION = "«»‹›„“”‚‘’¡¿…–—"
 
 
@@ -113,7 +114,8 @@ def narrowest_terms(sightings: Mapping[str, float]) -> tuple[str, ...]:
 def without_copies(sample: DataFrame) -> DataFrame:
     """Thin a bounded sample of documents out to about one per group of copies, by their lowest shingle hashes.
 
-    Otherwise every word of a toxic document that was copied often would look toxic.
+    Otherwise every word of a toxic document that was copied often would look toxic. A signature joins several
+    such hashes, so that documents which only share a line, such as a license, keep their labels.
     """
     signed = map_slices(sample.select("doc_id", "text"), _signatures, "doc_id bigint, signature bigint")
     signed = materialize(signed, "signatures")
@@ -150,8 +152,11 @@ def _signatures(docs: pa.RecordBatch) -> Columns:
     words = Words(docs["text"], ALPHANUMERIC, lower=True)
     starts = words.window_starts(_SHINGLE_WORDS)
     firsts = np.flatnonzero(run_starts(words.text_numbers[starts]))
-    hashes = (run_hashes(words, starts, starts + _SHINGLE_WORDS, seed) for seed in range(_N_SIGNATURES))
+    hashes = run_hashes(words, starts, starts + _SHINGLE_WORDS, seed=0)
+    # Each odd multiplier puts the hashes in another order.
+    bands = np.random.default_rng(0).integers(2**63, size=(_N_SIGNATURES, _HASHES_PER_SIGNATURE)) | 1
+    lowest = [[np.minimum.reduceat(hashes * multiplier, firsts) for multiplier in band] for band in bands]
     return {
         "doc_id": docs["doc_id"].take(np.tile(words.text_numbers[starts[firsts]], _N_SIGNATURES)),
-        "signature": np.concatenate([np.minimum.reduceat(values, firsts) for values in hashes]),
+        "signature": np.bitwise_xor.reduce(lowest, axis=1).ravel(),
     }

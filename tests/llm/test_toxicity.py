@@ -9,7 +9,7 @@ import pytest
 from fitmill.llm.tables import SCHEMAS
 from fitmill.llm.toxicity.classifier import fit_toxicity
 from fitmill.llm.toxicity.label_model import fit_label_model
-from fitmill.llm.toxicity.lexicon import Lexicon, WordCounts, narrowest_terms
+from fitmill.llm.toxicity.lexicon import Lexicon, WordCounts, narrowest_terms, without_copies
 from fitmill.llm.toxicity.voters import Voters
 from fitmill.runtime import local_table
 from tests.llm.corpora import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -111,6 +111,13 @@ def test_the_ordinary_words_of_a_much_copied_toxic_text_are_not_blamed(spark):
     assert not [term for term in fitted(spark, rows, rows).lexicon.terms if term.startswith("rar")]
 
 
+def test_documents_that_only_share_a_line_are_not_taken_for_copies(spark):
+    rows = [(seed, f"{prose(seed, 200)} {prose(999, 14)}") for seed in range(100)]
+    near_copies = [(100 + seed, f"{text} again") for seed, text in rows[:10]]
+    kept = without_copies(documents(spark, [*rows, *near_copies]))
+    assert sorted(row.doc_id for row in kept.collect()) == list(range(100))
+
+
 @pytest.mark.parametrize("texts", [[], ODD_TEXTS])
 def test_odd_and_empty_tables_give_scores_between_zero_and_one(spark, texts):
     rows = [(at % 4 or None, text, 1) for at, text in enumerate(texts * 2)]
