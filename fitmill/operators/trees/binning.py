@@ -2,24 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from contextlib import AbstractContextManager
+from typing import NamedTuple
 
 import numpy as np
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import double_array
 from fitmill.operators.cleaning import keep_finite
-from fitmill.operators.value_cells import Cells, value_cells
-from fitmill.runtime import cached, even_out
+from fitmill.operators.group_sizes import MAX_ROWS_IN_ONE_TASK
+from fitmill.operators.value_cells import Cells, LabelledCells, value_cells
+from fitmill.runtime import cached, even_out, local_table
 
 # The exact search uses bins only to divide its work. Their number is the same for every table.
 SEARCH_BINS = 256
 # Edges are placed between cells of values that hold at most one in this many rows, or a single value.
 EDGE_RESOLUTION = 256
 
+_BIN_COLUMNS = (
+    "feature int, bin int, x_low double, x_high double, n bigint, "
+    "sum double, sum_sq double, y_low double, y_high double"
+)
+
+
+class SearchBins(NamedTuple):
+    """The bins of the exact search, their histograms over all rows, and the most rows in a bin of several values."""
+
+    edges: list[list[float]]
+    histograms: DataFrame
+    most_rows: int
+
 
 def training_rows(
     rows: DataFrame, features: Sequence[str], label: str, keep: Sequence[str] = ()
@@ -28,15 +43,19 @@ def training_rows(
     return cached(keep_finite(rows, [*features, label]).select(*dict.fromkeys([*keep, *features, label])))
 
 
-def bin_edges(rows: DataFrame, features: Sequence[str], max_bins: int) -> list[list[float]]:
+def bin_edges(
+    rows: DataFrame, features: Sequence[str], max_bins: int, cells: Sequence[LabelledCells] | None = None
+) -> list[list[float]]:
     """For each feature, at most ``max_bins - 1`` ascending thresholds that split the rows about evenly.
 
     They come from exact counts of all rows, so neither the rows' order nor their partitioning can move them.
+    A caller that has the features' ``cells`` already saves the counting.
     """
-    return [_even_edges(cells, max_bins) for cells in value_cells(rows, features, max(EDGE_RESOLUTION, max_bins))]
+    counted = cells or value_cells(rows, features, max(EDGE_RESOLUTION, max_bins))
+    return [_even_edges(own, max_bins) for own in counted]
 
 
-def _even_edges(cells: Cells, max_bins: int) -> list[float]:
+def _even_edges(cells: Cells | LabelledCells, max_bins: int) -> list[float]:
     gaps = np.arange(len(cells.counts) - 1)
     if len(cells.counts) > max_bins:
         # A very common value can fill only one bin, so it must not use up the edges of several.
@@ -73,7 +92,46 @@ def binned_examples(
 
 
 def search_examples(
-    rows: DataFrame, n_rows: int, features: Sequence[str], label: str, keep: Sequence[str] = ()
+    rows: DataFrame,
+    n_rows: int,
+    features: Sequence[str],
+    label: str,
+    keep: Sequence[str] = (),
+    edges: list[list[float]] | None = None,
 ) -> DataFrame:
-    """``binned_examples`` with the bins of the exact search."""
-    return binned_examples(rows, n_rows, features, label, bin_edges(rows, features, SEARCH_BINS), keep)
+    """``binned_examples`` with the bins of the exact search, whose ``edges`` may be known from ``search_bins``."""
+    return binned_examples(rows, n_rows, features, label, edges or bin_edges(rows, features, SEARCH_BINS), keep)
+
+
+def search_bins(rows: DataFrame, features: Sequence[str], label: str) -> SearchBins:
+    """Place the bins of the exact search, and pool their histograms from the same counts without another pass.
+
+    These bins only divide the work, so no third pass is spent on cells that one task sorts with ease.
+    """
+    cells = value_cells(rows, features, max(EDGE_RESOLUTION, SEARCH_BINS), label, few_rows=MAX_ROWS_IN_ONE_TASK)
+    edges = list(map(_at_cell_ends, cells, bin_edges(rows, features, SEARCH_BINS, cells)))
+    bins = [row for feature, own in enumerate(cells) for row in _pooled_bins(feature, own, edges[feature])]
+    most_rows = max((row.n for row in bins if row.x_low < row.x_high), default=0)
+    return SearchBins(edges, local_table(rows.sparkSession, bins, _BIN_COLUMNS), most_rows)
+
+
+def _at_cell_ends(cells: LabelledCells, edges: Sequence[float]) -> list[float]:
+    """Lower each edge to the end of a cell. Between neighbouring doubles it may have been rounded into the next."""
+    return np.unique(cells.highs[np.searchsorted(cells.highs, edges, side="right") - 1]).tolist()
+
+
+def _pooled_bins(feature: int, cells: LabelledCells, edges: Sequence[float]) -> Iterator[Row]:
+    bin_of_cell = np.searchsorted(edges, cells.highs)
+    for number in np.unique(bin_of_cell):
+        inside = bin_of_cell == number
+        yield Row(
+            feature=feature,
+            bin=number,
+            x_low=cells.lows[inside].min(),
+            x_high=cells.highs[inside].max(),
+            n=int(cells.counts[inside].sum()),
+            sum=cells.label_sums[inside].sum(),
+            sum_sq=cells.label_squares[inside].sum(),
+            y_low=cells.label_lows[inside].min(),
+            y_high=cells.label_highs[inside].max(),
+        )

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import constant_array
-from fitmill.operators.trees.binning import search_examples, training_rows
+from fitmill.operators.trees.binning import SearchBins, search_bins, search_examples, training_rows
 from fitmill.operators.trees.exact_search import best_exact_splits
 from fitmill.operators.trees.model import DEFAULT_LIMITS, ROOT, Node, RegressionTree, Split, TreeLimits
 from fitmill.operators.trees.scoring import route
@@ -18,27 +18,29 @@ from fitmill.runtime import cached, local_table
 def fit_exact_tree(
     rows: DataFrame, features: Sequence[str], label: str, limits: TreeLimits = DEFAULT_LIMITS
 ) -> RegressionTree:
-    """Grow a tree in two passes per level, and a few more once a level has hundreds of millions of rows.
+    """Grow a tree in one pass for the root, two per further level, and a few more with hundreds of millions of rows.
 
     A node is split, even at zero gain, unless it is at the depth limit, its label is constant or no
     split leaves enough rows on both sides. No rows at all give a single leaf that predicts 0.
     """
     with training_rows(rows, features, label) as usable:
         n_rows, mean = usable.agg(F.count("*"), F.avg(label)).first()
-        with cached(search_examples(usable, n_rows, features, label)) as examples:
-            return _grow(examples, RegressionTree.of(features, [Node(ROOT, mean or 0.0, n_rows)]), limits)
+        bins = search_bins(usable, features, label)
+        with cached(search_examples(usable, n_rows, features, label, edges=bins.edges)) as examples:
+            return _grow(examples, bins, RegressionTree.of(features, [Node(ROOT, mean or 0.0, n_rows)]), limits)
 
 
-def _grow(examples: DataFrame, tree: RegressionTree, limits: TreeLimits) -> RegressionTree:
+def _grow(examples: DataFrame, bins: SearchBins, tree: RegressionTree, limits: TreeLimits) -> RegressionTree:
     for depth in range(limits.max_depth):
         open_leaves = set(tree.open_leaves(depth, limits))
         if not open_leaves:
             break
         routed, leaves = route(examples.withColumn("_tree", F.lit(0)), [tree], limits.max_depth - 1)
         is_open = constant_array((leaf in open_leaves for _, leaf in leaves), "boolean")[F.col("_leaf")]
-        most_rows = max(leaf.n_rows for leaf in open_leaves)
-        winners = best_exact_splits(routed.where(is_open), ["_leaf"], limits.min_rows, most_rows).collect()
-        tree = tree.grown({leaves[row["_leaf"]].node: Split.of(row) for row in winners})
+        most_rows = min(bins.most_rows, max(leaf.n_rows for leaf in open_leaves))
+        known = bins.histograms.withColumn("_leaf", F.lit(0)) if depth == 0 else None
+        winners = best_exact_splits(routed.where(is_open), ["_leaf"], limits.min_rows, most_rows, histograms=known)
+        tree = tree.grown({leaves[row["_leaf"]].node: Split.of(row) for row in winners.collect()})
     return tree
 
 
@@ -46,8 +48,11 @@ def best_split_by_feature(rows: DataFrame, features: Sequence[str], label: str,
     """Each feature's best single split and the variance it leaves (score); is_best marks the overall winner."""
     with training_rows(rows, features, label) as usable:
         n_rows, variance = usable.agg(F.count("*"), F.var_pop(label)).first()
-        examples = search_examples(usable, n_rows, features, label)
-        winners = best_exact_splits(examples, [], min_rows, n_rows, per_feature=True).collect()
+        bins = search_bins(usable, features, label)
+        examples = search_examples(usable, n_rows, features, label, edges=bins.edges)
+        winners = best_exact_splits(
+            examples, [], min_rows, bins.most_rows, per_feature=True, histograms=bins.histograms
+        ).collect()
     top_gain = max((row.gain for row in winners), default=0)
     best_feature = min((row.feature for row in winners if row.gain + row.tolerance >= top_gain), default=None)
 

@@ -27,17 +27,23 @@ _BIN_CONTEXT = ("n_before", "sum_before", "n_total", "sum_total", "tolerance", "
 
 
 def best_exact_splits(
-    examples: DataFrame, node: Sequence[str], min_rows: int, most_rows: int, per_feature: bool = False
+    examples: DataFrame,
+    node: Sequence[str],
+    min_rows: int,
+    most_rows: int,
+    per_feature: bool = False,
+    histograms: DataFrame | None = None,
 ) -> DataFrame:
     """For each node, the best of all midpoints of adjacent feature values, even if it gains nothing.
 
     ``node`` names the columns that identify a node, and one whose label is constant is not split. No node has
-    over ``most_rows`` rows. ``per_feature`` asks instead for a winner for every feature of every node.
+    over ``most_rows`` rows in a bin of several values. ``per_feature`` asks instead for a winner for every feature
+    of every node. A caller that has the nodes' ``histograms`` already saves the first pass.
     """
     contest = [*node, "feature"] if per_feature else list(node)
     values = feature_values(examples, node)
     along = frames([*node, "feature"], "bin").ordered
-    bins = _histograms(values, node).repartition(*contest)
+    bins = _histograms(values, node, histograms).repartition(*contest)
     bins = with_split_after_bin(bins, node, x_after=F.lead("x_low").over(along))
     contenders = _contending_bins(bins if per_feature else bins.where("y_range > 0"), contest, min_rows)
     while most_rows > MAX_ROWS_TO_SORT:
@@ -50,7 +56,9 @@ def best_exact_splits(
     return winners(_best_within_bins(values, contenders, [*node, "feature", "bin"], min_rows), contest)
 
 
-def _histograms(values: DataFrame, node: Sequence[str]) -> DataFrame:
+def _histograms(values: DataFrame, node: Sequence[str], known: DataFrame | None = None) -> DataFrame:
+    if known is not None:
+        return known
     spread = [F.expr("sum(y * y) AS sum_sq"), F.min("x").alias("x_low"), F.max("x").alias("x_high")]
     return count_bins(values, node, *spread)
 

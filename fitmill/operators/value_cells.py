@@ -30,19 +30,35 @@ class Cells(NamedTuple):
     counts: np.ndarray
 
 
+class LabelledCells(NamedTuple):
+    """``Cells`` with the sum, the sum of squares and the extremes of a label over the rows of each."""
+
+    lows: np.ndarray
+    highs: np.ndarray
+    counts: np.ndarray
+    label_sums: np.ndarray
+    label_squares: np.ndarray
+    label_lows: np.ndarray
+    label_highs: np.ndarray
+
+
 def log_grid_sql(value: str) -> str:
     """The cell of a finite double on a logarithmic grid. It never falls as the value rises."""
     magnitude = f"log2(least(greatest(abs({value}), {2.0**-DOUBLINGS}d), {2.0**DOUBLINGS}d))"
     return f"signum({value}) * rint(({magnitude} + {DOUBLINGS + 1}) * {CELLS_PER_DOUBLING})"
 
 
-def value_cells(rows: DataFrame, columns: Sequence[str], resolution: int) -> list[Cells]:
+def value_cells(
+    rows: DataFrame, columns: Sequence[str], resolution: int, label: str | None = None, few_rows: int = 0
+) -> list[Cells] | list[LabelledCells]:
     """For each column of finite values, cells that each hold one value, or at most one in ``resolution`` rows.
 
     One pass counts all columns on a logarithmic grid, and further passes divide the cells that are too full.
-    The number of cells in a pass is bounded whatever the number of rows.
+    The number of cells in a pass is bounded whatever the number of rows. A ``label`` is summed up in the same passes.
+    A part of a divided cell that is still too full, but has at most ``few_rows`` rows, is left as it is.
     """
-    values = rows.select(F.posexplode(double_array(columns)).alias("column", "x"))
+    y = [F.col(label).cast("double").alias("y")] if label else []
+    values = rows.select(*y, F.posexplode(double_array(columns)).alias("column", "x"))
     values = values.withColumn("cell", F.expr(f"bigint(column * {_CELLS_PER_COLUMN}d + {log_grid_sql('x')})"))
     counted, finished = _count(values), []
     limit = (pc.sum(counted["n"]).as_py() or 0) / len(columns) / resolution
@@ -51,13 +67,18 @@ def value_cells(rows: DataFrame, columns: Sequence[str], resolution: int) -> lis
         finished.append(counted.filter(~is_too_full))
         values = _divide(values, too_full, PARTS_PER_WANTED_CELL * resolution * len(columns))
         counted = _count(values)
+        is_too_full &= pc.field("n") > few_rows
     cells = pa.concat_tables([*finished, counted]).sort_by("low")
-    owners, *facts = (cells[name].to_numpy() for name in ("column", "low", "high", "n"))
-    return [Cells(*(fact[owners == number] for fact in facts)) for number in range(len(columns))]
+    owners, *facts = (fact.to_numpy() for fact in cells.drop_columns("cell").columns)
+    kind = LabelledCells if label else Cells
+    return [kind(*(fact[owners == number] for fact in facts)) for number in range(len(columns))]
 
 
 def _count(values: DataFrame) -> pa.Table:
-    facts = (F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n"))
+    """Each column's cells, with their facts in the order of ``Cells`` or ``LabelledCells``."""
+    facts = [F.min("x").alias("low"), F.max("x").alias("high"), F.count("*").alias("n")]
+    if "y" in values.columns:
+        facts += [F.sum("y"), F.expr("sum(y * y)"), F.min("y"), F.max("y")]
     return values.groupBy("column", "cell").agg(*facts).toArrow()
 
 
@@ -66,6 +87,8 @@ def _divide(values: DataFrame, cells: pa.Table, total_parts: int) -> DataFrame:
     n_parts = np.ceil(cells["n"].to_numpy() / pc.sum(cells["n"]).as_py() * total_parts)
     extents = {name: cells[name] for name in ("cell", "low", "high")}
     parts = {"n_parts": n_parts, "last_part": np.cumsum(n_parts + 1)}
-    rules = values.sparkSession.createDataFrame(pa.table(extents | parts))
+    # Filtering can leave empty chunks in an Arrow table, and Spark drops the rows that follow one.
+    rules = values.sparkSession.createDataFrame(pa.table(extents | parts).combine_chunks())
     part = F.expr("bigint(last_part - rint((high - x) / (high - low) * n_parts))")
-    return values.join(F.broadcast(rules), "cell").select("column", "x", part.alias("cell"))
+    crowded = values.where(F.col("column").isin(cells["column"].unique().sort().to_pylist()))
+    return crowded.join(F.broadcast(rules), "cell").withColumn("cell", part).select(*values.columns)

@@ -2,13 +2,14 @@
 
 import contextlib
 import re
+from unittest.mock import Mock
 
 import pytest
 
 from fitmill.domains.trips import DURATION, FEATURES, cleaned_trips
 from fitmill.operators import running_totals
 from fitmill.operators.trees import binned, binning, exact_search
-from fitmill.operators.trees.exact import fit_exact_tree
+from fitmill.operators.trees.exact import best_split_by_feature, fit_exact_tree
 from fitmill.operators.trees.model import TreeLimits
 from fitmill.operators.trees.tuning import cross_validate_tree
 from fitmill.plans import fraud_scoring, payment_preparation, tree_scoring, tree_training, trip_preparation
@@ -67,6 +68,27 @@ def test_the_exact_search_sorts_only_a_small_share_of_the_values(spark, monkeypa
     assert len(shares) == 5 and max(shares) < 0.05
 
 
+def test_only_the_levels_below_the_root_need_a_pass_for_their_histograms(spark, monkeypatch):
+    count_bins = Mock(wraps=exact_search.count_bins)
+    monkeypatch.setattr(exact_search, "count_bins", count_bins)
+    rows = spark.range(4000).selectExpr("id AS a", "id DIV 1000 AS y")
+    assert best_split_by_feature(rows, ["a"], "y", 5).first().threshold == 1999.5
+    assert count_bins.call_count == 0
+    tree = fit_exact_tree(rows, ["a"], "y", TreeLimits(2, 5))
+    assert [node.threshold for node in tree.splits] == [1999.5, 999.5, 2999.5]
+    assert count_bins.call_count == 1
+
+
+def test_a_large_node_stores_no_contenders_if_all_its_bins_are_small(spark, monkeypatch):
+    materialize = Mock(wraps=exact_search.materialize)
+    monkeypatch.setattr(exact_search, "materialize", materialize)
+    monkeypatch.setattr(exact_search, "MAX_ROWS_TO_SORT", 100)
+    rows = spark.range(4000).selectExpr("id AS a", "id % 2 AS b", "id DIV 1000 AS y")
+    tree = fit_exact_tree(rows, ["a", "b"], "y", TreeLimits(2, 5))
+    assert [node.threshold for node in tree.splits] == [1999.5, 999.5, 2999.5]
+    assert materialize.call_count == 0
+
+
 def test_cross_validation_gives_the_same_result_if_its_cache_is_lost_before_every_pass(spark, monkeypatch, awkward_dir):
     kept = tree_training.cross_validate_grid(spark, awkward_dir).collect()
     for module in (binned, binning):

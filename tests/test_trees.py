@@ -12,12 +12,13 @@ from fitmill.operators.trees import binning, exact_search
 from fitmill.operators.trees.binned import TreeSpec, fit_binned_tree, fit_binned_trees
 from fitmill.operators.trees.exact import best_split_by_feature, fit_exact_tree
 from fitmill.operators.trees.groups import fit_trees_by_group
+from fitmill.operators.trees.histograms import feature_values
 from fitmill.operators.trees.model import Node, RegressionTree, TreeLimits
 from fitmill.operators.trees.scoring import node_statistics, predict, score_with_trees
 from fitmill.operators.trees.tuning import cross_validate_tree
 from fitmill.operators.value_cells import value_cells
 from fitmill.plans import shared_sql, tree_training, tree_training_sql
-from fitmill.runtime import local_table
+from fitmill.runtime import in_own_session, local_table
 from fitmill.sources.models import load_trees
 from fitmill.sources.tables import read_table
 from tests.brute_force import exact_tree_predictions, exhaustive_tree, is_plausible_draw
@@ -25,6 +26,7 @@ from tests.comparison import assert_matches_sql, assert_same_rows
 from tests.folders import run_sql
 
 NAMES = ["a", "b", "c", "d"]
+MANY_PARTITIONS = {"spark.sql.shuffle.partitions": 23, "spark.sql.adaptive.coalescePartitions.enabled": False}
 XOR = [(0, 0, 0), (0, 1, 1), (1, 0, 1), (1, 1, 0)]
 
 
@@ -130,6 +132,37 @@ def test_neighbouring_doubles_can_be_split(spark):
     assert all(row.prediction == row.y for row in scored.collect())
 
 
+@pytest.mark.parametrize(("n_bins", "few_rows"), [(3, 0), (256, 0), (256, 6000)])
+def test_the_histograms_that_come_with_the_bins_equal_those_counted_from_the_rows(spark, monkeypatch, n_bins, few_rows):
+    monkeypatch.setattr(binning, "SEARCH_BINS", n_bins)
+    monkeypatch.setattr(binning, "MAX_ROWS_IN_ONE_TASK", few_rows)
+    features = {
+        "neighbours": f"1d + id * {math.ulp(1.0)}d",
+        "common": "if(id % 3 = 0, 40.7d, 40.7d + sin(id) / 1e6)",
+        "zeros": "array(0d, -0d, 5e-324d, -5e-324d, 1e300d)[int(id % 5)]",
+        "y": "7",
+    }
+    columns = [f"{value} AS {name}" for name, value in features.items()]
+    rows = in_own_session(spark.range(6000).selectExpr(*columns, "hash(id) % 1000 AS x"), MANY_PARTITIONS)
+    bins = binning.search_bins(rows, list(features), "x")
+    examples = binning.search_examples(rows, 6000, list(features), "x", edges=bins.edges)
+    counted = exact_search._histograms(feature_values(examples, []), []).select(bins.histograms.columns).collect()
+    assert sorted(bins.histograms.collect()) == sorted(counted)
+    assert bins.most_rows == max(row.n for row in counted if row.x_low < row.x_high)
+
+
+def test_splits_count_repeated_rows_and_skip_incomplete_ones(spark):
+    incomplete = [(None, 9), (7, None), (math.nan, 1), (math.inf, 2), (3, -math.inf)]
+    rows = [(1, 10), (1, 10), (2, 16), (3, 40), (3, 40), *incomplete]
+    best = best_split_by_feature(table(spark, rows, 1), ["a"], "y", 2)
+    assert_same_rows(best.collect(), [("a", 2.5, 3, 2, 4.8, True)])
+    nodes = [(1, 0, 2.5, 5, 23.2), (2, None, None, 3, 12.0), (3, None, None, 2, 40.0)]
+    assert_same_rows(plain(fit(spark, rows, 2, 2).nodes.values()), nodes)
+    for unusable in (table(spark, incomplete, 1), table(spark, [], 1)):
+        assert best_split_by_feature(unusable, ["a"], "y", 2).collect() == []
+        assert fit_exact_tree(unusable, ["a"], "y").leaves == [Node(1, 0.0, 0)]
+
+
 def test_with_a_constant_label_the_first_legal_split_is_best(spark):
     rows = table(spark, [(1, x, -x, 0.1) for x in range(8)], 3)
     best = best_split_by_feature(rows, NAMES[:3], "y", 2)
@@ -204,6 +237,20 @@ def test_value_cells_count_every_row_and_resolve_tight_clusters(spark):
     assert cells.counts[cells.lows < cells.highs].max() <= len(values) / 100
 
 
+def test_value_cells_lose_no_rows_if_most_partitions_have_no_crowded_cell(spark):
+    rows = spark.range(4000).selectExpr("if(id < 1000, id, 2000 * (1 + id % 5) + id / 1e6) AS a")
+    (cells,) = value_cells(in_own_session(rows, MANY_PARTITIONS), ["a"], 100)
+    assert cells.counts.sum() == 4000 and cells.counts.max() <= 40
+
+
+@pytest.mark.parametrize(("few_rows", "is_divided_again"), [(500, True), (2000, False)])
+def test_a_common_value_gets_a_cell_of_its_own_unless_its_rows_are_few(spark, few_rows, is_divided_again):
+    rows = spark.range(4000).selectExpr("2000 + least(id, 3000) / 1e6 AS a")
+    (cells,) = value_cells(rows, ["a"], 10, few_rows=few_rows)
+    assert cells.counts.sum() == 4000 and cells.counts[:-1].max() <= 400
+    assert (cells.counts[-1] == 1000) == is_divided_again
+
+
 def test_trees_grown_together_equal_trees_grown_alone(spark):
     draw = random.Random(10)
     rows = [(draw.randint(0, 9), draw.randint(0, 9), draw.randint(0, 2), draw.randint(0, 999)) for _ in range(400)]
