best_split: leave evenly spread training rows where they are

Symptom: The exact split search reshuffled every modest training set over the cores, even one that was spread evenly already.
Evidence: On 1.6 million trips in eight even files, that exchange moved all 1,331,534 training rows and made 76 of the query's 96 MB of shuffle.
Fix: The existing row count also finds the fullest partition, and the rows are moved only if they are bunched up or scattered over many partitions. Large sets were never moved and are not affected.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 357 -> 293 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.35 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1201 -> 880 s, shuffle 0.09 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 29.76 -> 26.12 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 68 -> 134 MB; with hot keys, at 1 GB of input CPU 352 -> 304 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.35 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -71,6 +71,7 @@ def binned_examples(
     label: str,
     edges: list[list[float]],
     keep: Sequence[str] = (),
+    fullest_partition: int | None = None,
 ) -> DataFrame:
     """The columns ``keep``, the features ``_x``, their bins ``_bins`` and the label ``_y``.
 
@@ -81,7 +82,7 @@ def binned_examples(
     splits = [[-np.inf, *(np.nextafter(own, np.inf).tolist() or [np.finfo(float).max.item()]), np.inf] for own in edges]
     most_edges = max(map(len, edges))
     bin_type = "tinyint" if most_edges < 2**7 else "smallint" if most_edges < 2**15 else "int"
-    narrow = even_out(rows.select(*dict.fromkeys([*keep, *features, label])), n_rows)
+    narrow = even_out(rows.select(*dict.fromkeys([*keep, *features, label])), n_rows, fullest_partition)
     bucketed = Bucketizer(splitsArray=splits, inputCols=list(features), outputCols=bins).transform(narrow)
     return bucketed.select(
         *keep,
@@ -98,9 +99,11 @@ def search_examples(
     label: str,
     keep: Sequence[str] = (),
     edges: list[list[float]] | None = None,
+    fullest_partition: int | None = None,
 ) -> DataFrame:
     """``binned_examples`` with the bins of the exact search, whose ``edges`` may be known from ``search_bins``."""
-    return binned_examples(rows, n_rows, features, label, edges or bin_edges(rows, features, SEARCH_BINS), keep)
+    edges = edges or bin_edges(rows, features, SEARCH_BINS)
+    return binned_examples(rows, n_rows, features, label, edges, keep, fullest_partition)
 
 
 def search_bins(rows: DataFrame, features: Sequence[str], label: str) -> SearchBins:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from fitmill.functions.columns import constant_array
@@ -12,7 +12,7 @@ from fitmill.operators.trees.binning import SearchBins, search_bins, search_exam
 from fitmill.operators.trees.exact_search import best_exact_splits
 from fitmill.operators.trees.model import DEFAULT_LIMITS, ROOT, Node, RegressionTree, Split, TreeLimits
 from fitmill.operators.trees.scoring import route
-from fitmill.runtime import cached, local_table
+from fitmill.runtime import cached, local_table, place_in_partition
 
 
 def fit_exact_tree(
@@ -24,12 +24,19 @@ def fit_exact_tree(
     split leaves enough rows on both sides. No rows at all give a single leaf that predicts 0.
     """
     with training_rows(rows, features, label) as usable:
-        n_rows, mean = usable.agg(F.count("*"), F.avg(label)).first()
+        n_rows, fullest, mean = _summary(usable, label, F.avg(label))
         bins = search_bins(usable, features, label)
-        with cached(search_examples(usable, n_rows, features, label, edges=bins.edges)) as examples:
+        binned = search_examples(usable, n_rows, features, label, edges=bins.edges, fullest_partition=fullest)
+        with cached(binned) as examples:
             return _grow(examples, bins, RegressionTree.of(features, [Node(ROOT, mean or 0.0, n_rows)]), limits)
 
 
+def _summary(rows: DataFrame, label: str, statistic: Column) -> Row:
+    """The number of rows, the most of them in one partition, and a statistic of the label."""
+    placed = rows.select(label, place_in_partition().alias("_place"))
+    return placed.agg(F.count("*"), F.max("_place"), statistic).first()
+
+
 def _grow(examples: DataFrame, bins: SearchBins, tree: RegressionTree, limits: TreeLimits) -> RegressionTree:
     for depth in range(limits.max_depth):
         open_leaves = set(tree.open_leaves(depth, limits))
@@ -47,9 +54,9 @@ def _grow(examples: DataFrame, bins: SearchBins, tree: RegressionTree, limits: T
 def best_split_by_feature(rows: DataFrame, features: Sequence[str], label: str, min_rows: int) -> DataFrame:
     """Each feature's best single split and the variance it leaves (score); is_best marks the overall winner."""
     with training_rows(rows, features, label) as usable:
-        n_rows, variance = usable.agg(F.count("*"), F.var_pop(label)).first()
+        n_rows, fullest, variance = _summary(usable, label, F.var_pop(label))
         bins = search_bins(usable, features, label)
-        examples = search_examples(usable, n_rows, features, label, edges=bins.edges)
+        examples = search_examples(usable, n_rows, features, label, edges=bins.edges, fullest_partition=fullest)
         winners = best_exact_splits(
             examples, [], min_rows, bins.most_rows, per_feature=True, histograms=bins.histograms
         ).collect()

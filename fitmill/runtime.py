@@ -13,7 +13,7 @@ from typing import TypeVar
 
 import pyarrow as pa
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -25,6 +25,9 @@ OUTPUT_SETTING = "spark.fitmill.output.dir"
 
 MIN_ROWS_PER_TASK = 16_000
 EVEN_OUT_BELOW_ROWS_PER_CORE = 250_000
+# Rows are spread well already if no partition has much more than a task's share, and there are few per task.
+MAX_SHARES_PER_PARTITION = 1.1
+MAX_PARTITIONS_PER_TASK = 2
 # Each concurrent fit caches a working set of its own.
 MAX_CONCURRENT_JOBS = 3
 
@@ -177,16 +180,26 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-def even_out(rows: DataFrame, n_rows: int) -> DataFrame:
+def even_out(rows: DataFrame, n_rows: int, fullest_partition: int | None = None) -> DataFrame:
     """Spread a modest training set evenly over the cores before it is read many times.
 
     Such a set sits in one file, or is what a filter left of thousands. A large set already keeps
-    every core busy and is not shuffled.
+    every core busy and is not shuffled. Nor is one that is spread well, as far as the number of rows
+    in its ``fullest_partition`` is given and shows it.
     """
     spark = rows.sparkSession
     if n_rows >= spark.sparkContext.defaultParallelism * EVEN_OUT_BELOW_ROWS_PER_CORE:
         return rows
-    return rows.repartition(useful_tasks(spark, n_rows))
+    n_tasks = useful_tasks(spark, n_rows)
+    is_even = fullest_partition is not None and fullest_partition <= MAX_SHARES_PER_PARTITION * n_rows / n_tasks
+    if is_even and rows.rdd.getNumPartitions() <= MAX_PARTITIONS_PER_TASK * n_tasks:
+        return rows
+    return rows.repartition(n_tasks)
+
+
+def place_in_partition() -> Column:
+    """Each row's number within its partition, from 1. Spark keeps it in the lower 33 bits of its row ids."""
+    return F.monotonically_increasing_id() % 2**33 + 1
 
 
 def useful_tasks(spark: SparkSession, n_rows: int) -> int:

@@ -6,6 +6,7 @@ from unittest.mock import Mock
 
 import pytest
 
+from fitmill import runtime
 from fitmill.domains.trips import DURATION, FEATURES, cleaned_trips
 from fitmill.operators import running_totals
 from fitmill.operators.trees import binned, binning, exact_search
@@ -89,6 +90,24 @@ def test_a_large_node_stores_no_contenders_if_all_its_bins_are_small(spark, monk
     assert materialize.call_count == 0
 
 
+@pytest.mark.parametrize(
+    ("n_ids", "n_partitions", "is_shuffled"),
+    [(4000, 4, False), (4000, 6, False), (4000, 1, True), (16_000, 4, True), (4000, 40, True)],
+    ids=["even", "a few more than tasks", "one partition", "all in the first", "scattered"],
+)
+def test_the_split_search_moves_rows_only_if_they_are_badly_spread(
+    spark, monkeypatch, n_ids, n_partitions, is_shuffled
+):
+    feature_values = Mock(wraps=exact_search.feature_values)
+    monkeypatch.setattr(exact_search, "feature_values", feature_values)
+    monkeypatch.setattr(runtime, "useful_tasks", lambda spark, n_rows: 4)
+    # Every row comes twice, and only the first 4,000 have a label.
+    rows = spark.range(0, n_ids, 1, n_partitions).selectExpr("id DIV 2 AS a", "if(id < 4000, id DIV 1000, null) AS y")
+    assert_same_rows(best_split_by_feature(rows, ["a"], "y", 5).collect(), [("a", 999.5, 2000, 2000, 0.25, True)])
+    examples = feature_values.call_args.args[0]
+    assert ("Repartition" in examples._jdf.queryExecution().analyzed().toString()) == is_shuffled
+
+
 def test_cross_validation_gives_the_same_result_if_its_cache_is_lost_before_every_pass(spark, monkeypatch, awkward_dir):
     kept = tree_training.cross_validate_grid(spark, awkward_dir).collect()
     for module in (binned, binning):
