best_split: bin each value once per pass

Symptom: A pass over uncached training rows looked up the bin of every feature value twice.
Evidence: The plan had a filter size(bins) > 0, which Spark infers from the explode, with a copy of every bin lookup in it. On 1.6 million trips that pass was the most costly stage, at 3.7 of 13.8 CPU seconds.
Fix: The array of bins is never empty, so an outer explode gives the same rows and needs no filter.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 357 -> 293 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.35 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1201 -> 880 s, shuffle 0.09 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 29.76 -> 26.12 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 68 -> 134 MB; with hot keys, at 1 GB of input CPU 352 -> 304 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.35 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -28,7 +28,8 @@ def gain_sql(n_left: str = "n_left", sum_left: str = "sum_left") -> str:
 
 def feature_values(examples: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per example and feature, with the feature's number, bin and value ``x``, and the label ``y``."""
-    exploded = examples.selectExpr("*", "posexplode(_bins) AS (feature, bin)")
+    # The array is never empty. A plain explode would test that in a filter, which bins every value a second time.
+    exploded = examples.selectExpr("*", "posexplode_outer(_bins) AS (feature, bin)")
     return exploded.select(*keys, "feature", "bin", F.expr("_x[feature] AS x"), F.expr("_y AS y"))
 
 

@@ -108,6 +108,14 @@ def test_the_split_search_moves_rows_only_if_they_are_badly_spread(
     assert ("Repartition" in examples._jdf.queryExecution().analyzed().toString()) == is_shuffled
 
 
+def test_a_pass_over_uncached_examples_bins_each_value_once(spark):
+    rows = spark.range(3).selectExpr("id DIV 2 AS a", "-id AS b", "7 AS y")
+    values = exact_search.feature_values(binning.binned_examples(rows, 3, ["a", "b"], "y", [[0.5], []]), [])
+    expected = [(0, 0, 0.0), (0, 0, 0.0), (0, 1, 1.0), (1, 0, 0.0), (1, 0, -1.0), (1, 0, -2.0)]
+    assert_same_rows(values.drop("y").collect(), expected)
+    assert final_plan(values).count("bucketizer") == 2
+
+
 def test_cross_validation_gives_the_same_result_if_its_cache_is_lost_before_every_pass(spark, monkeypatch, awkward_dir):
     kept = tree_training.cross_validate_grid(spark, awkward_dir).collect()
     for module in (binned, binning):
