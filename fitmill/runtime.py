best_split: keep a very small training set in one partition

Symptom: Since evenly spread rows stay in place, a set small enough for one task ran more stages than it used to.
Evidence: On 16,000 trips, trip_prediction_after_training, which shares the search, ran 61 stages instead of 43. Spark no longer knew that the rows were in one partition.
Fix: Such a set is moved into a single partition again, so later passes need no exchange. Sets of 32,000 rows or more are not affected.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 357 -> 293 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.35 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB; at 6 GB of input CPU 1201 -> 880 s, shuffle 0.09 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 29.76 -> 26.12 GB, longest task 7 -> 7 s, peak JVM execution memory of a task 68 -> 134 MB; with hot keys, at 1 GB of input CPU 352 -> 304 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 4.96 -> 4.35 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 67 -> 67 MB.

@@ -192,7 +192,8 @@ def even_out(rows: DataFrame, n_rows: int, fullest_partition: int | None = None)
         return rows
     n_tasks = useful_tasks(spark, n_rows)
     is_even = fullest_partition is not None and fullest_partition <= MAX_SHARES_PER_PARTITION * n_rows / n_tasks
-    if is_even and rows.rdd.getNumPartitions() <= MAX_PARTITIONS_PER_TASK * n_tasks:
+    # For a single task the move pays all the same: Spark then plans no exchange in any later pass.
+    if n_tasks > 1 and is_even and rows.rdd.getNumPartitions() <= MAX_PARTITIONS_PER_TASK * n_tasks:
         return rows
     return rows.repartition(n_tasks)
 

@@ -52,6 +52,13 @@ def test_cached_leaves_an_earlier_cache_alone(spark):
         assert rows.storageLevel.useMemory
 
 
+def test_a_set_for_one_task_is_grouped_without_a_further_exchange(spark):
+    rows = runtime.even_out(spark.range(0, 200, 1, 2).where("id < 100"), 100, fullest_partition=100)
+    counts = rows.groupBy(F.col("id") % 2).count()
+    assert_same_rows(counts.collect(), [(0, 50), (1, 50)])
+    assert "hashpartitioning" not in counts._jdf.queryExecution().executedPlan().toString()
+
+
 def test_concurrent_work_comes_back_in_order_and_raises_its_errors(spark):
     assert map_concurrently(spark, lambda n: spark.range(n).count(), [30, 2, 10]) == [30, 2, 10]
     with pytest.raises(ZeroDivisionError):
